@@ -1,3 +1,10 @@
 """Stockpot: ingest, search and analyse recipes and the chat that asks for them, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs in tasks travels with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

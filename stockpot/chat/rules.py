@@ -2,17 +2,10 @@
 
 ``/start`` opens a dialog, the next four plain texts answer its questions, and ``/cancel`` abandons
 it. A user's *stage* is ``IDLE`` or the number, from 1, of the question that awaits an answer.
-
-This module runs on executors. It is sent along with the tasks, so the package does not have to be
-installed there.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
 QUESTIONS = ("groceries", "meal_type", "prep_time", "diet")
 
 IDLE = 0
@@ -48,6 +41,3 @@ def walk(position: tuple, users: list[int], events: list[int], moves: list[int])
         dialogs.append(dialog)
         stage = next_stage(stage, move)
     return (user, stage, dialog), stages, dialogs
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

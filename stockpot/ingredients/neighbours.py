@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import field_text, tokens
-from stockpot.operators.overlap import TermSets, weighted_overlap
+from stockpot.operators.overlap import Scoring, TermSets, weight_product
 from stockpot.operators.rows import top_rows
-from stockpot.operators.top_matches import Scoring, top_matches
+from stockpot.operators.tiles import Columns
+from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize, materialize_table
 from stockpot.search.postings import count_terms
 
@@ -30,20 +32,14 @@ def by_shared_names(recipes: DataFrame, k: int = 5, threshold: float = 0.5) -> D
         right=sets.right.withColumn("right_need", _share_of("other_size", F.lit(threshold))),
     )
 
-    def jaccard(shared: Column) -> Column:
-        shared = F.least(shared, "size", "other_size")
-        similarity = shared / (F.col("size") + F.col("other_size") - shared)
-        return F.when(similarity >= threshold, similarity)
-
-    scoring = Scoring(
-        overlap=F.size("shared").cast("bigint"),
-        score=jaccard,
-        ties=["other_id"],
-        least_overlap=lambda bar: _share_of("size", bar),
-        traits=["other_size"],
+    def jaccard(shared: np.ndarray, pair: Columns) -> np.ndarray:
+        similarity = shared / (pair("size") + pair("other_size") - shared)
+        return np.where(similarity >= threshold, similarity, np.nan)
+
+    scoring = Scoring(jaccard, ties=["other_id"], traits=["other_size"])
+    return _nearest_others(members, sets, scoring, k, _share_of("size", F.col("score"))).selectExpr(
+        "id", "rank", "other_id", "bigint(overlap) AS shared", "score AS similarity"
     )
-    neighbours = _nearest_others(members, sets, scoring, k)
-    return neighbours.selectExpr("id", "rank", "other_id", "overlap AS shared", "score AS similarity")
 
 
 def by_similar_words(recipes: DataFrame, k: int = 5, threshold: float = 0.4) -> DataFrame:
@@ -61,14 +57,13 @@ def by_similar_words(recipes: DataFrame, k: int = 5, threshold: float = 0.4) ->
         "left_need": F.lit(threshold),
         "left_gains": F.transform("left_weights", lambda weight: weight * weight),
     }
-    scoring = Scoring(
-        overlap=weighted_overlap(),
-        score=lambda cosine: F.when(cosine >= threshold, F.least(cosine, F.lit(1.0))),
-        ties=["other_id"],
-        least_overlap=lambda bar: bar,
-    )
-    sets = replace(sets, left=sets.left.withColumns(estimates))
-    neighbours = _nearest_others(members, sets, scoring, k)
+    sets = replace(sets, left=materialize(sets.left.withColumns(estimates)))
+
+    def cosine(product: np.ndarray, pair: Columns) -> np.ndarray:
+        return np.where(product >= threshold, np.minimum(product, 1.0), np.nan)
+
+    scoring = Scoring(cosine, weight_product, ties=["other_id"])
+    neighbours = _nearest_others(members, sets, scoring, k, need=F.col("score"))
     return neighbours.selectExpr("id", "rank", "other_id", "score AS similarity")
 
 
@@ -89,17 +84,19 @@ def _unit_tf_idf(members: DataFrame) -> DataFrame:
     return materialize(raw.selectExpr("kind", "term", f"weight / {length} AS weight"))
 
 
-def _nearest_others(members: DataFrame, sets: TermSets, scoring: Scoring, k: int) -> DataFrame:
+def _nearest_others(
+    members: DataFrame, sets: TermSets, scoring: Scoring, k: int, need: Column
+) -> DataFrame:
     """Search once for each ``kind`` of equal recipes, then hand the list to all its members.
 
     A kind finds itself too, so its list has a spare place for the member that receives it.
     """
-    lowest = top_rows(members.selectExpr("kind AS other", "id AS other_id"), ["other"], ["other_id"], k + 1)
-    lowest = materialize(lowest)
+    others = members.selectExpr("kind AS other", "id AS other_id")
+    lowest = materialize(top_rows(others, ["other"], ["other_id"], k + 1))
     right = materialize(sets.right.join(lowest.where("rank = 1").drop("rank"), "other"))
-    kinds = top_matches(replace(sets, right=right), "kind", scoring, k + 1, ["other", "overlap"])
+    kinds = top_matches(replace(sets, right=right), "kind", scoring, k + 1, need)
     order = [F.desc("score"), "other_id"]
     listed = kinds.drop("other_id", "rank").join(lowest.drop("rank"), "other")
     lists = materialize(top_rows(listed, ["kind"], order, k + 1))
-    others = members.select("id", "kind").join(lists, "kind").where("id != other_id")
-    return top_rows(others, ["id"], order, k)
+    handed_out = members.select("id", "kind").join(lists, "kind").where("id != other_id")
+    return top_rows(handed_out, ["id"], order, k)

@@ -1,61 +1,95 @@
 """Joining two tables of term sets on what they share, without pairing up common terms.
 
-A plain join on the term pairs every request that lists salt with every recipe that uses it. Three
-exact techniques avoid that:
+A plain join on the term emits a row for every request that lists salt and every recipe that uses
+it. This join gives the same answers and emits only the pairs that the caller keeps:
 
 * Terms are ordered rarest first, and a pair meets only at the first term that it shares. A row
   skips its commonest terms when these alone cannot give the overlap it needs (prefix filtering;
   Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
-* Each row carries all its terms and a bit signature of them. Pairs are bounded, scored and
-  discarded inside the join, so that only useful ones are ever shuffled.
-* Where many rows of both sides still meet at one term, they move on to meet at their first two
-  shared terms, then three. Such a sequence of terms is called a path.
-
-What remains uneven is a path with few rows on one side and many on the other, which adaptive
-execution splits like any skewed join.
+* Where many rows of both sides still meet at one term, those that have become interchangeable are
+  merged, and the others move on to meet at their first two shared terms, then three. Such a
+  sequence of terms is called a *path*.
+* The rows of a path are salted into *tiles* of bounded size. Each row carries all its terms, so a
+  task scores a tile on its own and no pair is shuffled just to be added up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.rows import evaluate_once, union_all
+from stockpot.operators.meetings import Meeting, Thinning
+from stockpot.operators.rows import top_rows, union_all
+from stockpot.operators.tiles import Columns, Tiles, best_cells
 from stockpot.scratch import materialize, materialize_table
 
-# Below this many rows of a plain join, looking for crowded paths costs more than it can save.
-SPLIT_FROM_MATCHES = 100_000_000
+# More than any list has elements, and small enough for its square to be exact in a double.
+_LIST_LIMIT = 2.0**26
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """How pairs are scored and ranked. The two functions work on NumPy arrays inside tasks.
+
+    Attributes:
+        score: Gives scores from overlaps and the rows' other columns. A score must not fall as
+            the overlap rises. NaN rules a pair out, and must stay NaN.
+        contribution: What one shared term adds to the overlap. By default terms are counted.
+        ties: Right columns that identify a row. Among equal scores, the lowest comes first.
+        traits: The other right columns that decide a score.
+        one_per: A right column, first in ``ties``, whose values are each listed only once.
+        contenders: By default, of right rows with equal overlap and ``traits``, only the first in
+            ``ties`` can win. This replaces that rule.
+    """
+
+    score: Callable[[np.ndarray, Columns], np.ndarray]
+    contribution: Callable[[Columns], np.ndarray] | None = None
+    ties: Sequence[str] = ()
+    traits: Sequence[str] = ()
+    one_per: str | None = None
+    contenders: Thinning | None = None
+
+    def first(self, rows: DataFrame, group: list[str], k: int, *order: Column) -> DataFrame:
+        """The first ``k`` rows of each group by ``order`` and ``ties``, with their ``rank``."""
+        if self.one_per:
+            rows = top_rows(rows, [*group, self.one_per], [*order, *self.ties], 1)
+        return top_rows(rows, group, [*order, *self.ties], k)
+
+
+def weight_product(term: Columns) -> np.ndarray:
+    """The contribution that makes the overlap a dot product."""
+    return term("left_weights") * term("right_weights")
 
-# How many pairs can be tested, or counted, for the cost of moving one row on to a longer path.
-TESTS_PER_STEP = 512
-COUNTS_PER_STEP = 64
 
-# Long lists have very many paths, so paths grow no longer than this. The rest is joined as it is.
-MAX_PATH_LENGTH = 4
+def in_turn(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One score that ranks by the count ``first``, and among equals by the count ``second``."""
+    return first * _LIST_LIMIT + second
 
-# A signature has one bit for each of the commonest terms. All others share its last word.
-_WORDS = range(5)
-_WORD_OF_TERM = f"least(term div 64, {_WORDS[-1]})"
 
-Reshape = Callable[[DataFrame], DataFrame]
+def most_shared(size: str) -> Scoring:
+    """Rank by most shared terms, then by the lowest ``size`` column, then by the lowest ``id``."""
+    return Scoring(lambda shared, pair: in_turn(shared, -pair(size)), ties=["id"], traits=[size])
 
 
 @dataclass(frozen=True)
 class TermSets:
     """Two tables whose rows hold sets of numbered terms, in ``left_terms`` and ``right_terms``.
 
-    Rows may state what they need from any partner: ``left_need`` is the least overlap, and
-    ``right_need`` the least number of shared terms. The overlap of a pair is the sum of left
-    weight times right weight over its shared terms, or their number if there are no weights.
-    ``matches`` is the size that a plain join on the term would have.
+    Optional columns narrow the join. ``left_need`` is the least overlap that a row can use, and
+    ``left_gains`` the most that each of its terms can add (1 by default). ``right_need`` is a
+    least number of shared terms. A pair is ruled out if the lists ``left_vetoes`` and
+    ``right_vetoes`` have an element in common, or if its rows differ in the ``within`` columns.
     """
 
     left: DataFrame
     right: DataFrame
-    matches: float
+    within: Sequence[str] = ()
 
     @classmethod
     def encode(
@@ -66,243 +100,126 @@ class TermSets:
         Terms that only one side has are left out. Any further column, such as ``weight``, becomes
         a list that runs parallel to the terms, such as ``left_weights``.
         """
-        weight = F.col("weight") if "weight" in right.columns else F.lit(1.0)
-        wanted = left.groupBy("term").agg(F.count("*").alias("left_rows"))
+        sides = left.selectExpr("term", "true AS is_left").union(right.selectExpr("term", "false"))
         vocabulary = materialize_table(
-            right.groupBy("term")
-            .agg(F.count("*").alias("right_rows"), F.max(weight).alias("peak"))
-            .join(wanted, "term")
-            .orderBy(F.desc("right_rows"), "term")
-            .withColumn("number", F.monotonically_increasing_id()),
+            sides.groupBy("term")
+            .agg(F.max("is_left").alias("wanted"), F.count_if(~F.col("is_left")).alias("frequency"))
+            .where("wanted AND frequency > 0")
+            .select("term", "frequency", F.monotonically_increasing_id().alias("number")),
             "vocabulary",
         )
-        left = left.join(vocabulary.select("term", "number", "peak"), "term")
-        if "weight" in left.columns:
-            left = left.withColumn("gain", F.col("weight") * F.col("peak"))
         return cls(
-            _gather(left.drop("peak"), left_key, "left"),
-            _gather(right.join(vocabulary.select("term", "number"), "term"), right_key, "right"),
-            _plain_join_size(vocabulary),
+            _gather(left, left_key, "left", vocabulary),
+            _gather(right, right_key, "right", vocabulary),
         )
 
-    def remeasured(self) -> TermSets:
-        """The same sets with ``matches`` counted anew, after rows or terms have been removed."""
-        left, right = (
-            rows.select(F.explode(f"{side}_terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias(f"{side}_rows"))
-            for side, rows in (("left", self.left), ("right", self.right))
-        )
-        return TermSets(self.left, self.right, _plain_join_size(left.join(right, "term")))
-
-    def pairs(
-        self,
-        enough: Callable[[Column], Column],
-        contenders: Callable[[DataFrame, list[str]], DataFrame] | None = None,
-    ) -> DataFrame:
-        """Pairs that share terms, each once, with both rows' columns and the ``shared`` terms.
-
-        ``enough`` says whether an overlap would make a pair useful. It is asked about an upper
-        bound, so all useful pairs are returned, along with some that the caller must drop.
-        ``contenders`` may thin out right rows that agree in the given columns: on a crowded path
-        they all offer the same overlap.
+    @property
+    def comparisons(self) -> float:
+        """How many pairs would be compared if no path were split."""
+        return self._first_meeting.totals.pairs
+
+    def pairs(self, scoring: Scoring, k: int | None = None) -> DataFrame:
+        """Each pair that shares a term and has a ``score``, once, with its ``overlap``.
+
+        With ``k``, pairs that cannot be among a left row's ``k`` best may be left out. The result
+        has both rows' columns, except for lists and needs.
         """
-        left = _with_defaults(self.left, "left", ["weights", "gains"])
-        left = left.withColumns({"left_taken": F.lit(0.0), "left_gained": F.lit(0.0)})
-        right = _with_defaults(self.right, "right", ["weights"]).withColumns(
-            {"right_taken": F.array().cast("array<double>"), **_signature("right", "right_terms")}
-        )
-        later = " + ".join(f"bit_count(left_bits_{w} & right_bits_{w}) * bit_{w}" for w in _WORDS)
-        bound = F.expr(f"left_taken * right_path_peak + ({later}) * right_later_peak")
-
-        found = []
-        meetings = self._meetings(left, right, [], TESTS_PER_STEP, _take_left, _take_right)
-        for left, right, crowded in meetings:
-            met_at = F.slice("shared", 1, F.size("path"))
-            if crowded:
-                # Pairs that share more than this path meet again on a longer one.
-                met_at = F.col("shared")
-                left = left.where("left_gained >= left_need")
-                left = left.withColumn("left_at", F.size("left_terms"))
-                right = right.where("size(path) >= right_need")
-                right = contenders(right, ["path", "right_taken"]) if contenders else right
-            joined = _join(_with_bit_weights(left), _with_peaks(right), []).where(enough(bound))
-            joined = evaluate_once(joined, "shared", F.array_intersect("left_terms", "right_terms"))
-            columns = [*self.left.columns, *self.right.columns, "shared"]
-            found.append(joined.where(met_at == F.col("path")).select(columns))
-        return union_all(found)
-
-    def count_partners(self, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+
+        def contenders(rows: DataFrame, alike: list[str]) -> DataFrame:
+            return scoring.first(rows, [*alike, *scoring.traits], k).drop("rank") if k else rows
+
+        meetings = self._meetings(scoring.contenders or contenders)
+        columns = [_plain_columns(rows) for rows in (self.left, self.right)]
+        return union_all(_score_pairs(meeting, *columns, scoring, k) for meeting in meetings)
+
+    def count_partners(self, key: Sequence[str]) -> DataFrame:
         """For each left row, the sum of ``copies`` over the right rows that share a term with it.
 
-        Only rows that agree in ``within`` count. Returns ``key`` and ``partners``, for left rows
-        that have any. By inclusion and exclusion, a crowded path contributes just its size, with
-        the sign alternating by length; on other paths a pair counts if it shares no later term.
+        Returns ``key`` and ``partners``, and may leave out rows without any. By inclusion and
+        exclusion, a crowded path contributes just its size, with the sign alternating by length.
+        On other paths a pair counts if it shares no later term.
         """
-        right = self.right.withColumns(_signature("right", "right_terms"))
-        *own_bits, shared_bits = (f"(left_bits_{w} & right_bits_{w}) = 0" for w in _WORDS)
-        nothing_later = " AND ".join(
-            [*own_bits, f"({shared_bits} OR NOT arrays_overlap(left_later, right_terms))"]
+
+        def add_up(rows: DataFrame, alike: list[str]) -> DataFrame:
+            sample = F.first(F.struct("right_terms", "right_at")).alias("sample")
+            merged = rows.groupBy(*alike).agg(sample, F.sum("copies").alias("copies"))
+            return merged.select(*alike, "sample.*", "copies")
+
+        counts = union_all(
+            _count_pairs(meeting, key).withColumn("sign", F.lit(1 if meeting.length % 2 else -1))
+            for meeting in self._meetings(add_up)
         )
-        signed = F.expr("IF(size(path) % 2 = 1, copies, -copies)").alias("copies")
-
-        parts = []
-        for left, right, crowded in self._meetings(self.left, right, within, COUNTS_PER_STEP):
-            if crowded:
-                sizes = right.groupBy(*within, "path").agg(F.sum("copies").alias("copies"))
-                counted = left.join(sizes, [*within, "path"])
-            else:
-                left = left.withColumn("left_later", F.expr(_later("left", "terms")))
-                left = left.withColumns(_signature("left", "left_later"))
-                counted = _join(left, right, within).where(nothing_later)
-            parts.append(counted.select(*key, signed).groupBy(*key).sum("copies"))
-        return union_all(parts).groupBy(*key).agg(F.sum("sum(copies)").alias("partners"))
-
-    def _meetings(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        within: Sequence[str],
-        pairs_per_step: int,
-        take_left: Reshape = lambda rows: rows,
-        take_right: Reshape = lambda rows: rows,
-    ) -> Iterator[tuple[DataFrame, DataFrame, bool]]:
-        """Yield both sides' rows on ever longer paths, and whether those paths are crowded."""
-        on = [*within, "path"]
-        start = F.array().cast("array<bigint>")
-        left = left.withColumns({"path": start, "left_at": F.lit(0)})
-        right = right.withColumns({"path": start, "right_at": F.lit(0)})
-        for length in range(1, MAX_PATH_LENGTH + 1):
-            left, right = take_left(_step(left, "left")), take_right(_step(right, "right"))
-            if length == MAX_PATH_LENGTH or self.matches < SPLIT_FROM_MATCHES:
-                break
-            crowded = _crowded_paths(left, right, on, pairs_per_step)
-            if crowded.isEmpty():
-                break
-            yield left.join(crowded, on, "left_anti"), right.join(crowded, on, "left_anti"), False
-            left = materialize(left.join(crowded, on, "left_semi"))
-            right = materialize(right.join(crowded, on, "left_semi"))
-            yield left, right, True
-        yield left, right, False
-
-
-def value_of(side: str, values: str, term: Column) -> Column:
-    """A term's entry in one of the lists that run parallel to a side's terms."""
-    position = F.array_position(f"{side}_terms", term).cast("int")
-    return F.element_at(f"{side}_{values}", position)
-
-
-def sum_over_shared(contribution: Callable[[Column], Column]) -> Column:
-    """Add up a value for each term that a pair shares, always in the same order."""
-    return F.aggregate("shared", F.lit(0.0), lambda total, term: total + contribution(term))
-
-
-def weighted_overlap() -> Column:
-    """The sum of left weight times right weight over the terms that a pair shares."""
-    return sum_over_shared(
-        lambda term: value_of("left", "weights", term) * value_of("right", "weights", term)
-    )
+        return counts.groupBy(*key).agg(F.expr("sum(sign * copies) AS partners"))
 
+    @cached_property
+    def _first_meeting(self) -> Meeting:
+        return Meeting.first(self.left, self.right, list(self.within))
 
-def _plain_join_size(terms: DataFrame) -> float:
-    return terms.selectExpr("coalesce(sum(double(left_rows) * right_rows), 0D)").first()[0]
+    def _meetings(self, thin: Thinning) -> Iterator[Meeting]:
+        meeting = self._first_meeting
+        yield meeting
+        while meeting.totals.crowded:
+            crowds = meeting.crowds(thin)
+            yield crowds.close(thin)
+            meeting = crowds.step()
+            yield meeting
 
 
-def _gather(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
-    values = [name for name in rows.columns if name not in (*key, "term", "number")]
-    entries = F.sort_array(F.collect_list(F.struct("number", *values)), asc=False)
+def _gather(rows: DataFrame, key: Sequence[str], side: str, vocabulary: DataFrame) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*key, "term")]
     lists = {f"{side}_terms": "number", **{f"{side}_{name}s": name for name in values}}
     return materialize(
-        rows.groupBy(*key)
-        .agg(entries.alias("entries"))
+        rows.join(vocabulary, "term")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "number", *values))).alias("entries"))
         .select(*key, *(F.col("entries")[name].alias(alias) for alias, name in lists.items()))
     )
 
 
-def _with_defaults(rows: DataFrame, side: str, weight_lists: Sequence[str]) -> DataFrame:
-    ones = F.array_repeat(F.lit(1.0), F.size(f"{side}_terms"))
-    defaults = {f"{side}_need": F.lit(0), **{f"{side}_{name}": ones for name in weight_lists}}
-    return rows.withColumns({n: value for n, value in defaults.items() if n not in rows.columns})
-
-
-def _later(side: str, values: str) -> str:
-    """SQL for the part of a list that comes after the end of the row's path."""
-    return f"slice({side}_{values}, {side}_at + 1, size({side}_{values}) - {side}_at)"
-
-
-def _step(rows: DataFrame, side: str) -> DataFrame:
-    """Extend each row's path by each of its later terms."""
-    at, terms = f"{side}_at", f"{side}_terms"
-    positions = F.expr(f"IF({at} < size({terms}), sequence({at} + 1, size({terms})), NULL)")
-    longer = F.expr(f"array_append(path, element_at({terms}, {at}))")
-    return rows.withColumn(at, F.explode(positions)).withColumn("path", longer)
-
-
-def _take_left(rows: DataFrame) -> DataFrame:
-    """Book the newest term of the path, and drop rows that can no longer get what they need."""
-    booked = {
-        "left_taken": F.expr("left_taken + element_at(left_weights, left_at)"),
-        "left_gained": F.expr("left_gained + element_at(left_gains, left_at)"),
-    }
-    reach = f"aggregate({_later('left', 'gains')}, left_gained, (total, gain) -> total + gain)"
-    return rows.withColumns(booked).where(f"{reach} >= left_need")
-
-
-def _take_right(rows: DataFrame) -> DataFrame:
-    taken = F.expr("array_append(right_taken, element_at(right_weights, right_at))")
-    reach = "size(path) + size(right_terms) - right_at"
-    return rows.withColumn("right_taken", taken).where(f"{reach} >= right_need")
+def _plain_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if not name.startswith(("left_", "right_"))]
 
 
-def _signature(side: str, terms: str) -> dict[str, Column]:
-    bit = "shiftleft(1L, int(term % 64))"
-    return {
-        f"{side}_bits_{w}": F.expr(
-            f"aggregate({terms}, 0L, (bits, term) -> IF({_WORD_OF_TERM} = {w}, bits | {bit}, bits))"
-        )
-        for w in _WORDS
-    }
-
-
-def _with_bit_weights(left: DataFrame) -> DataFrame:
-    """Add the signature of the later terms, and the most that a bit of each word can weigh."""
-    terms, weights = _later("left", "terms"), _later("left", "weights")
-    peaks = {
-        f"bit_{w}": f"array_max(array_append(zip_with({terms}, {weights}, "
-        f"(term, weight) -> IF({_WORD_OF_TERM} = {w}, weight, 0D)), 0D))"
-        for w in _WORDS
-    }
-    bits_set = " + ".join(f"bit_count(left_bits_{w})" for w in _WORDS)
-    most_terms_on_a_bit = f"(1 + size({terms}) - ({bits_set}))"
-    peaks[f"bit_{_WORDS[-1]}"] += f" * {most_terms_on_a_bit}"
-    signed = left.withColumns(_signature("left", terms))
-    return signed.withColumns({name: F.expr(sql) for name, sql in peaks.items()})
-
-
-def _with_peaks(right: DataFrame) -> DataFrame:
-    later_peak = F.expr(f"coalesce(array_max({_later('right', 'weights')}), 0D)")
-    return right.withColumns(
-        {"right_path_peak": F.array_max("right_taken"), "right_later_peak": later_peak}
-    )
-
-
-def _crowded_paths(
-    left: DataFrame, right: DataFrame, on: list[str], pairs_per_step: int
+def _score_pairs(
+    meeting: Meeting, of_left: list[str], of_right: list[str], scoring: Scoring, k: int | None
 ) -> DataFrame:
-    """The paths on which pairing the rows costs more than moving them all one step further."""
-
-    def load(rows: DataFrame, side: str) -> DataFrame:
-        steps = F.expr(f"1 + size({side}_terms) - {side}_at")
-        loads = rows.groupBy(*on).agg(
-            F.count("*").alias(f"{side}_rows"), F.sum(steps).alias(f"{side}_steps")
-        )
-        return loads.where(F.col(f"{side}_rows") > pairs_per_step)
-
-    costly = f"double(left_rows) * right_rows > {pairs_per_step}D * (left_steps + right_steps)"
-    paths = load(left, "left").join(load(right, "right"), on).where(costly).select(on)
-    return materialize_table(paths, "crowded-paths")
-
-
-def _join(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
-    # Spark's size estimates ignore exploded rows, so it must not pick a broadcast by them.
-    return left.hint("merge").join(right, [*within, "path"])
+    score, contribution = scoring.score, scoring.contribution
+    ties, one_per = scoring.ties, scoring.one_per
+
+    def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
+        tiles = Tiles(left, right, ties)
+        overlaps = tiles.matcher("terms", contribution, spoilers=tiles.passed_over())
+        vetoes = tiles.matcher("vetoes") if "left_vetoes" in left.column_names else None
+        kept = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
+        for rows, partners in tiles.blocks():
+            overlap, pair = overlaps(rows, partners), tiles.columns((rows, None), partners)
+            if vetoes:
+                overlap[vetoes(rows, partners) > 0] = np.nan
+            scores = score(overlap, pair)
+            at = best_cells(scores, k, pair(one_per) if one_per else None)
+            kept.append((at[0] + rows.start, at[1] + partners.start, overlap[at], scores[at]))
+        rows, partners, overlap, scores = map(np.concatenate, zip(*kept))
+        sides = tiles.left.select(of_left).take(rows), tiles.right.select(of_right).take(partners)
+        values = [*sides[0].columns, *sides[1].columns, overlap, scores]
+        return pa.table(values, [*of_left, *of_right, "overlap", "score"])
+
+    schemas = (meeting.left.select(of_left).schema, meeting.right.select(of_right).schema)
+    columns = [schema.toNullable().toDDL() for schema in schemas]
+    return meeting.compare(kernel, ", ".join([*columns, "overlap double", "score double"]))
+
+
+def _count_pairs(meeting: Meeting, key: Sequence[str]) -> DataFrame:
+    """For each left row of a meeting, the ``copies`` that count there."""
+    if meeting.closing:
+        return meeting.left.join(meeting.right, meeting.on).select(*key, "copies")
+
+    def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
+        tiles = Tiles(left, right)
+        shared_later, counts = tiles.matcher("terms", only=tiles.later()), np.zeros(len(left), int)
+        for rows, partners in tiles.blocks():
+            copies = tiles.columns(rows, partners)("copies")
+            counts[rows] = (shared_later(rows, partners) == 0) @ copies
+        return tiles.left.select(key).append_column("copies", pa.array(counts))
+
+    schema = meeting.left.select(*key).schema.toNullable().toDDL()
+    return meeting.compare(kernel, f"{schema}, copies bigint")

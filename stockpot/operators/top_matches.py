@@ -1,127 +1,60 @@
 """The exact k best partners of every left row of two tables of term sets.
 
-The right rows are searched in waves of growing size, in tie-break order. The k-th score so far is
-a bar that a later row has to beat outright. The higher the bar, the more common terms a left row
-skips (MaxScore; Turtle and Flood, "Query Evaluation: Strategies and Optimizations", 1995) and the
-fewer pairs are scored: about the same number in each wave, however large it is.
+Large inputs are searched in waves: a small share of the right rows first, then ever larger ones,
+until all have been searched. The k-th score so far is a bar for the next wave. The higher the bar,
+the more of its common terms a left row can skip (MaxScore; Turtle and Flood, "Query Evaluation:
+Strategies and Optimizations", 1995).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.overlap import TermSets
-from stockpot.operators.rows import evaluate_once, top_rows
+from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.scratch import materialize
 
-# Waves are sized to score about this many pairs per left row, and at least this many in all.
-PAIRS_PER_ROW = 128
-PAIRS_PER_WAVE = 1_000_000
+# Up to this many comparisons, a single wave is cheaper than several.
+SINGLE_WAVE_COMPARISONS = 1_000_000_000
 
-# A wave ends at the last of this many sampled rows, which sets its size to within a fifth or so.
-_BOUNDARY_SAMPLE = 32
+# The first wave compares about this many pairs per left row, and each further one is this many
+# times larger than the one before.
+FIRST_WAVE_PAIRS_PER_ROW = 4096
+WAVE_GROWTH = 64
 
 
-@dataclass(frozen=True)
-class Scoring:
-    """How the pairs of two tables of term sets are ranked.
-
-    Attributes:
-        overlap: The true overlap of a pair. It may not exceed what the weights promise.
-        score: The score for a given overlap, which must not fall as the overlap rises. It may be
-            of any ordered type and use both rows' columns. Null rules a pair out.
-        ties: Right columns that identify a row. Among equal scores, the lowest comes first.
-        least_overlap: The overlap that a left row needs, with any partner, to beat a given score.
-        traits: The other right columns that ``score`` uses.
-        one_per: A right column, first in ``ties``, whose values are each listed only once.
-        contenders: Picks the rows that can still win among right rows with equal overlap. By
-            default these are the first in ``ties`` of those with equal ``traits``.
-    """
-
-    overlap: Column
-    score: Callable[[Column], Column]
-    ties: Sequence[str]
-    least_overlap: Callable[[Column], Column]
-    traits: Sequence[str] = ()
-    one_per: str | None = None
-    contenders: Callable[[DataFrame, list[str]], DataFrame] | None = None
-
-
-def most_shared(size: str) -> Scoring:
-    """Rank by most shared terms, then by the lowest ``size`` column, then by the lowest ``id``."""
-    return Scoring(
-        overlap=F.size("shared").cast("double"),
-        score=lambda shared: F.struct(shared.alias("shared"), (-F.col(size)).alias("brevity")),
-        ties=["id"],
-        least_overlap=lambda bar: bar["shared"],
-        traits=[size],
-    )
-
-
-def top_matches(
-    sets: TermSets, key: str, scoring: Scoring, k: int, keep: Sequence[str] = ()
-) -> DataFrame:
+def top_matches(sets: TermSets, key: str, scoring: Scoring, k: int, need: Column) -> DataFrame:
     """Rank the right rows that share a term with each left row, which ``key`` identifies.
 
-    Returns ``key``, ``rank`` (1 to ``k``), ``score``, the tie-break columns and those in ``keep``.
+    Returns the columns of :meth:`TermSets.pairs` and ``rank``, from 1 to ``k``. ``need`` is an
+    expression over such a row: the overlap without which no partner can score as high.
     """
-
-    def first_k(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
-        if scoring.one_per:
-            rows = top_rows(rows, [*group, scoring.one_per], order, 1)
-        return top_rows(rows, group, order, k)
-
-    def first_of_alike(rows: DataFrame, alike: list[str]) -> DataFrame:
-        return first_k(rows, [*alike, *scoring.traits], list(scoring.ties)).drop("rank")
-
-    def search(left: DataFrame, right: DataFrame, share: float, passes) -> DataFrame:
-        pairs = TermSets(left, right, sets.matches * share).pairs(
-            lambda bound: passes(scoring.score(bound)), scoring.contenders or first_of_alike
-        )
-        measured = evaluate_once(pairs, "overlap", scoring.overlap)
-        scored = measured.withColumn("score", scoring.score(F.col("overlap")))
-        return scored.where(passes(F.col("score"))).select(key, "score", *scoring.ties, *keep)
-
-    def beats_bar(score: Column) -> Column:
-        return F.when(F.isnull("bar"), score.isNotNull()).otherwise(score > F.col("bar"))
-
     best = None
-    for wave, share in _waves(sets, scoring.ties, k):
+    for wave in _waves(sets, scoring):
         if best is None:
-            found = search(sets.left, wave, share, lambda score: score.isNotNull())
+            found = wave.pairs(scoring, k)
         else:
-            left = _with_bar(sets.left, best.where(F.col("rank") == k), key, scoring)
-            found = search(left, wave, share, beats_bar).unionByName(best.drop("rank"))
-        best = materialize(first_k(found, [key], [F.desc("score"), *scoring.ties]))
+            bars = best.where(F.col("rank") == k).select(key, need.alias("bar"))
+            own_need = F.col("left_need") if "left_need" in sets.left.columns else F.lit(0)
+            left = sets.left.join(bars, key, "left").withColumn("left_need", F.greatest(own_need, "bar"))
+            found = replace(wave, left=materialize(left.drop("bar"))).pairs(scoring, k)
+            found = found.unionByName(best.drop("rank"))
+        best = materialize(scoring.first(found, [key], k, F.desc("score")))
     return best
 
 
-def _with_bar(left: DataFrame, last_listed: DataFrame, key: str, scoring: Scoring) -> DataFrame:
-    """Add the score to beat and raise the row's need to it. It is null while a list has room."""
-    own_need = F.col("left_need") if "left_need" in left.columns else F.lit(0)
-    barred = left.join(last_listed.select(key, F.col("score").alias("bar")), key, "left")
-    return barred.withColumn("left_need", F.greatest(own_need, scoring.least_overlap(F.col("bar"))))
-
-
-def _waves(sets: TermSets, order: Sequence[str], k: int) -> Iterator[tuple[DataFrame, float]]:
-    """Cut all right rows into consecutive ranges of ``order``, each with its rough share."""
-    remaining = sets.right
-    if sets.matches > 2 * PAIRS_PER_WAVE:
-        rows = sets.right.count()
-        first_share = max(PAIRS_PER_WAVE, PAIRS_PER_ROW * sets.left.count()) / sets.matches
-        growth = max(4, PAIRS_PER_ROW / k)
-        early_waves = math.ceil(math.log(1 / first_share, growth))
-        for wave in range(early_waves):
-            share = first_share ** (1 - wave / early_waves)
-            rate = min(1.0, _BOUNDARY_SAMPLE / max(1.0, share * rows))
-            sample = sets.right.select(*order).sample(rate, seed=wave).orderBy(*order)
-            if marks := sample.take(_BOUNDARY_SAMPLE):
-                boundary = F.struct(*(F.lit(marks[-1][name]).alias(name) for name in order))
-                yield remaining.where(F.struct(*order) <= boundary), share
-                remaining = remaining.where(F.struct(*order) > boundary)
-    yield remaining, 1.0
+def _waves(sets: TermSets, scoring: Scoring) -> list[TermSets]:
+    """Deal every right row to exactly one wave, by a hash of its identity."""
+    if sets.comparisons <= SINGLE_WAVE_COMPARISONS:
+        return [sets]
+    first_share = min(0.25, FIRST_WAVE_PAIRS_PER_ROW * sets.left.count() / sets.comparisons)
+    early = math.ceil(math.log(1 / first_share, WAVE_GROWTH))
+    ends = [-1.0, *(first_share ** (1 - wave / early) for wave in range(early)), 1.0]
+    place = F.xxhash64(*scoring.ties) / 2.0**64 + 0.5
+    return [
+        replace(sets, right=sets.right.where((place > start) & (place <= end)))
+        for start, end in zip(ends, ends[1:])
+    ]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.names import grocery_names
-from stockpot.operators.overlap import TermSets
+from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.scratch import materialize
 
 
@@ -25,7 +27,7 @@ def distinct_name_sets(recipes: DataFrame) -> DataFrame:
     return materialize(sets).where(F.size("names") > 0)
 
 
-def baskets_against(baskets: DataFrame, recipes: DataFrame, key: str = "id") -> TermSets:
+def baskets_against(baskets: DataFrame, recipes: DataFrame, key: Sequence[str]) -> TermSets:
     """Set the distinct baskets against rows with a ``key`` and ``names``.
 
     Left rows have ``basket`` and ``basket_size``; right rows have ``key`` and ``size``.
@@ -35,21 +37,20 @@ def baskets_against(baskets: DataFrame, recipes: DataFrame, key: str = "id") ->
     return TermSets.encode(
         left.select("basket", size.alias("basket_size"), term),
         ["basket", "basket_size"],
-        recipes.select(key, size.alias("size"), term),
-        [key, "size"],
+        recipes.select(*key, size.alias("size"), term),
+        [*key, "size"],
     )
 
 
 def covered_recipes(
-    baskets: DataFrame, recipes: DataFrame, lacking: int = 0, key: str = "id"
+    baskets: DataFrame, recipes: DataFrame, key: Sequence[str], lacking: int = 0
 ) -> DataFrame:
     """Pair each ``basket`` with the recipes of which it has some names and lacks ``lacking``.
 
     A recipe is looked up only under its ``lacking + 1`` rarest names, since a basket that
-    qualifies has one of them. Returns ``basket``, ``size`` and the columns of ``recipes``.
+    qualifies has one of them. Returns ``basket``, and the recipe's ``key`` and ``size``.
     """
     sets = baskets_against(baskets, recipes, key)
-    need = F.col("right_need")
-    right = sets.right.join(recipes, key).withColumn("right_need", F.col("size") - lacking)
-    pairs = replace(sets, right=right).pairs(lambda shared: shared >= need)
-    return pairs.where(F.size("shared") == need).select("basket", "size", *recipes.columns)
+    right = sets.right.withColumn("right_need", F.col("size") - lacking)
+    exactly = Scoring(lambda shared, pair: np.where(shared == pair("right_need"), shared, np.nan))
+    return replace(sets, right=right).pairs(exactly).select("basket", *key, "size")

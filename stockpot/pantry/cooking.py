@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.names import grocery_names, missing_names
+from stockpot.operators.overlap import Scoring, in_turn, most_shared
 from stockpot.operators.rows import top_rows, union_all
-from stockpot.operators.top_matches import Scoring, most_shared, top_matches
+from stockpot.operators.top_matches import top_matches
 from stockpot.pantry.baskets import (
     baskets_against,
     covered_recipes,
@@ -29,14 +30,12 @@ def closest_recipes(requests: DataFrame, recipes: DataFrame, k: int = 3) -> Data
     baskets = with_baskets(requests)
     # Recipes with the same names tie everywhere, so only the lowest ids can be listed.
     entrants = materialize(top_rows(recipes, ["names"], ["id"], k).drop("rank"))
-    fewest_missing = Scoring(
-        overlap=F.size("shared").cast("double"),
-        score=lambda shared: F.struct((shared - F.col("size")).alias("gap"), shared.alias("shared")),
-        ties=["id"],
-        least_overlap=lambda bar: F.when(bar["gap"] == 0, bar["shared"] + 1),
-        traits=["size"],
+    scoring = Scoring(
+        lambda shared, pair: in_turn(shared - pair("size"), shared), ties=["id"], traits=["size"]
     )
-    ranked = top_matches(baskets_against(baskets, entrants), "basket", fewest_missing, k)
+    # Only a complete recipe, which scores above 0, cannot be matched by a smaller one.
+    need = F.when(F.col("score") > 0, F.col("overlap"))
+    ranked = top_matches(baskets_against(baskets, entrants, ["id"]), "basket", scoring, k, need)
     return (
         ranked.join(entrants.withColumnRenamed("names", "need"), "id")
         .join(baskets, "basket")
@@ -44,7 +43,7 @@ def closest_recipes(requests: DataFrame, recipes: DataFrame, k: int = 3) -> Data
             "request_id",
             "rank",
             "id",
-            F.col("score.shared").cast("bigint").alias("matched"),
+            F.col("overlap").cast("bigint").alias("matched"),
             missing_names("names", "need").alias("missing"),
         )
     )
@@ -54,7 +53,7 @@ def cookable_recipes(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """How many recipes each request's groceries cover completely, and the one with most names."""
     baskets = with_baskets(requests)
     covered = (
-        covered_recipes(baskets, distinct_name_sets(recipes))
+        covered_recipes(baskets, distinct_name_sets(recipes), ["id", "recipes"])
         .groupBy("basket", "size")
         .agg(F.sum("recipes").alias("recipes"), F.min("id").alias("id"))
         .groupBy("basket")
@@ -71,10 +70,11 @@ def cookable_recipes(requests: DataFrame, recipes: DataFrame) -> DataFrame:
 def next_purchases(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """The one name to ``buy`` that completes the most recipes, for requests that have one."""
     baskets = with_baskets(requests)
-    at_hand = baskets.select("basket", F.col("names").alias("have")).distinct()
+    sets = distinct_name_sets(recipes)
     options = (
-        covered_recipes(baskets, distinct_name_sets(recipes), lacking=1)
-        .join(at_hand, "basket")
+        covered_recipes(baskets, sets, ["id"], lacking=1)
+        .join(sets, "id")
+        .join(baskets.select("basket", F.col("names").alias("have")).distinct(), "basket")
         .groupBy("basket", F.array_except("names", "have")[0].alias("buy"))
         .agg(F.sum("recipes").alias("unlocked"), F.min("id").alias("example_id"))
     )
@@ -89,20 +89,20 @@ def leftover_menus(requests: DataFrame, recipes: DataFrame, meals: int = 5) -> D
     the same names share one search.
     """
     baskets = with_baskets(requests)
-    sets = baskets_against(baskets, distinct_name_sets(recipes))
+    sets = baskets_against(baskets, distinct_name_sets(recipes), ["id"])
     stocks = sets.left.withColumnRenamed("basket_size", "remaining")
     picks = []
     for pick in range(1, meals + 1):
         stocks = stocks.withColumn("leftovers", fingerprint("left_terms"))
-        leftovers = replace(sets, left=stocks.select("leftovers", "left_terms").distinct())
-        best = top_matches(leftovers.remeasured(), "leftovers", most_shared("size"), 1, ["shared"])
-        picked = stocks.join(best, "leftovers").select(
+        searches = replace(sets, left=stocks.select("leftovers", "left_terms").distinct())
+        best = top_matches(searches, "leftovers", most_shared("size"), 1, need=F.col("overlap"))
+        picked = stocks.join(best.join(sets.right, "id"), "leftovers").selectExpr(
             "basket",
-            F.lit(pick).cast("bigint").alias("pick"),
+            f"{pick}L AS pick",
             "id",
-            F.size("shared").cast("bigint").alias("used"),
-            (F.col("remaining") - F.size("shared")).alias("remaining"),
-            F.array_except("left_terms", "shared").alias("left_terms"),
+            "bigint(overlap) AS used",
+            "remaining - bigint(overlap) AS remaining",
+            "array_except(left_terms, right_terms) AS left_terms",
         )
         picks.append(materialize(picked))
         stocks = picks[-1].where("size(left_terms) > 0").select("basket", "remaining", "left_terms")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.operators.ordered import OrderedGroups, fold_past_events
-from stockpot.operators.overlap import sum_over_shared, value_of
+from stockpot.operators.overlap import Scoring
+from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize
 from stockpot.search import bm25
@@ -31,25 +33,22 @@ def best_matches_as_of(requests: DataFrame, index: SearchIndex) -> DataFrame:
     )
     # Requests that see equally many documents see the same ones.
     queries = materialize(as_queries(_with_sizes(requests, arrivals, index), ["visible_docs"]))
-    asked = materialize(_weighted_terms(queries, arrivals, index))
-    sets = index.against(asked, ["query", "requested_at"], details=["tf", "dl"])
+    asked = _weighted_terms(queries, arrivals, index)
+    sets = index.against(asked, ["query", "requested_at"], ["tf", "dl"])
     entrants = _ever_first(arrivals, ["profile"]).join(sets.right.drop(*bm25.TIES), "profile")
+    sets = replace(sets, right=materialize(entrants))
+    scoring = Scoring(_score_if_visible, _contribution, bm25.TIES, contenders=_ever_first)
+    best = top_matches(sets, "query", scoring, 1, bm25.least_total()).select("query", *HIT_COLUMNS)
+    return queries.join(best, "query", "left").select(*requests.columns, "visible_docs", *HIT_COLUMNS)
 
-    def contribution(term: Column) -> Column:
-        tf, dl = value_of("right", "tfs", term), value_of("right", "dls", term)
-        saturation = bm25.saturation(tf, dl, value_of("left", "avgdls", term))
-        return value_of("left", "factors", term) * saturation
-
-    visible = F.col("indexed_at") <= F.col("requested_at")
-    scoring = replace(
-        bm25.scoring(),
-        overlap=sum_over_shared(contribution),
-        score=lambda total: F.when(visible, bm25.to_score(total)),
-        contenders=_ever_first_of_alike,
-    )
-    best = top_matches(replace(sets, right=materialize(entrants)), "query", scoring, 1)
-    matched = queries.join(best, "query", "left")
-    return matched.select(*requests.columns, "visible_docs", *HIT_COLUMNS)
+
+def _contribution(term: Columns) -> np.ndarray:
+    saturation = bm25.saturation(term("right_tfs"), term("right_dls"), term("left_avgdls"))
+    return term("left_weights") * saturation
+
+
+def _score_if_visible(total: np.ndarray, pair: Columns) -> np.ndarray:
+    return np.where(pair("indexed_at") <= pair("requested_at"), bm25.to_score(total), np.nan)
 
 
 def _with_sizes(requests: DataFrame, arrivals: DataFrame, index: SearchIndex) -> DataFrame:
@@ -72,28 +71,24 @@ def _with_sizes(requests: DataFrame, arrivals: DataFrame, index: SearchIndex) ->
 
 
 def _weighted_terms(queries: DataFrame, arrivals: DataFrame, index: SearchIndex) -> DataFrame:
-    """Each query's terms with ``factor`` (``qtf * idf``) and ``avgdl`` as they were then.
+    """Each query's terms with ``weight`` (``qtf * idf``) and ``avgdl`` as they were then.
 
-    The index weighs documents by today's mean length. ``weight`` is raised by as much as a longer
-    mean back then could have favoured a document, so it still bounds the true contribution.
+    A term's ``peak`` saturation assumes today's mean length. ``gain`` is raised by as much as a
+    longer mean back then could have favoured a document, so it still bounds the contribution.
     """
     asked = query_terms(queries, ["query", "requested_at", "sizes"])
     asked = asked.withColumn("size", F.col("sizes")[F.col("field")]).drop("sizes")
-    asked = asked.join(index.terms.selectExpr("field", "term", "avgdl AS today"), ["field", "term"])
+    today = index.terms.selectExpr("field", "term", "peak", "avgdl AS avgdl_today")
+    asked = materialize(asked.join(today, ["field", "term"]))
     postings = index.postings.join(asked, ["field", "term"], "left_semi")
     growth = postings.select("profile", "field", "term").join(arrivals, "profile")
     order, df = ("requested_at", "query"), (F.sum, F.col("arrived"))
     dated = fold_past_events(asked, order, growth, "indexed_at", ["field", "term"], df=df)
     avgdl = F.col("size.tokens") / F.col("size.n")
-    factor = F.col("qtf") * bm25.idf(F.col("df"), F.col("size.n"))
-    return dated.where("df > 0").select(
-        "query",
-        "requested_at",
-        field_term(),
-        (factor * F.greatest(F.lit(1.0), avgdl / F.col("today"))).alias("weight"),
-        factor.alias("factor"),
-        avgdl.alias("avgdl"),
-    )
+    weight = F.col("qtf") * bm25.idf(F.col("df"), F.col("size.n"))
+    gain = weight * F.col("peak") * F.greatest(F.lit(1.0), avgdl / F.col("avgdl_today"))
+    values = (weight.alias("weight"), gain.alias("gain"), avgdl.alias("avgdl"))
+    return dated.where("df > 0").select("query", "requested_at", field_term(), *values)
 
 
 def _ever_first(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
@@ -102,11 +97,3 @@ def _ever_first(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
     groups = OrderedGroups.of(rows, alike, ["indexed_at", *bm25.TIES])
     compared = groups.preceding(leader=(F.min, own)).rows
     return compared.where(F.isnull("leader") | (own < F.col("leader"))).select(rows.columns)
-
-
-def _ever_first_of_alike(rows: DataFrame, alike: list[str]) -> DataFrame:
-    def counts(term: Column) -> Column:
-        return F.array(value_of("right", "tfs", term), value_of("right", "dls", term))
-
-    counted = rows.withColumn("counts", F.transform("path", counts))
-    return _ever_first(counted, [*alike, "counts"]).drop("counts")

@@ -6,12 +6,10 @@ hit if it shares any word, and scores the sum of ``qtf * idf * saturation`` over
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.operators.overlap import weighted_overlap
-from stockpot.operators.top_matches import Scoring
-
 K1 = 1.2
 B = 0.75
 
@@ -29,16 +27,20 @@ def idf(df: Column, n: Column) -> Column:
     return F.log(1 + (n - df + 0.5) / (df + 0.5))
 
 
-def saturation(tf: Column, dl: Column, avgdl: Column) -> Column:
-    """What ``tf`` occurrences of a term are worth in a field of ``dl`` tokens."""
+def saturation(tf, dl, avgdl):
+    """What ``tf`` occurrences of a term are worth in a field of ``dl`` tokens.
+
+    The arguments may be columns or arrays.
+    """
     return tf * (K1 + 1) / (tf + K1 * (1 - B + B * dl / avgdl))
 
 
-def to_score(total: Column) -> Column:
-    """Keep six decimals, so that the order of additions cannot decide a tie."""
-    return F.floor(total * _SCORE_UNITS + 0.5) / _SCORE_UNITS
+def to_score(total):
+    """Keep six decimals of a column or array, so that the order of additions decides no tie."""
+    floor = F.floor if isinstance(total, Column) else np.floor
+    return floor(total * _SCORE_UNITS + 0.5) / _SCORE_UNITS
 
 
-def scoring() -> Scoring:
-    """Rank by score, for left weights ``qtf * idf`` and right weights :func:`saturation`."""
-    return Scoring(weighted_overlap(), to_score, TIES, least_overlap=lambda bar: bar)
+def least_total() -> Column:
+    """A total that every hit exceeds whose score is at least the row's ``score``."""
+    return F.col("score") - 1 / _SCORE_UNITS

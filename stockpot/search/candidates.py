@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.overlap import TermSets
+from stockpot.scratch import materialize
 from stockpot.search.index import SearchIndex, as_queries, field_term, query_terms, request_terms
 
 # Each count, and the answers that it takes into account.
@@ -33,13 +33,9 @@ def hit_counts(requests: DataFrame, index: SearchIndex) -> DataFrame:
         )
         return F.struct(F.lit(count).alias("count"), *answers)
 
-    queries = as_queries(requests.select("request_id", F.inline(F.array(*map(variant, _COUNTS)))))
-    sets = TermSets.encode(
-        query_terms(queries, ["query"]).select("query", field_term()),
-        ["query"],
-        index.postings.select("profile", "copies", field_term()),
-        ["profile", "copies"],
-    )
+    variants = requests.select("request_id", F.inline(F.array(*map(variant, _COUNTS))))
+    queries = materialize(as_queries(variants))
+    sets = index.against(query_terms(queries, ["query"]).select("query", field_term()), ["query"])
     counted = queries.join(sets.count_partners(["query"]), "query", "left").fillna(0, "partners")
     return counted.groupBy("request_id").agg(
         *(F.max(F.when(F.col("count") == name, F.col("partners"))).alias(name) for name in _COUNTS)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import tokens
-from stockpot.operators.overlap import TermSets
-from stockpot.scratch import materialize_table
+from stockpot.operators.overlap import Scoring, TermSets, weight_product
+from stockpot.scratch import materialize, materialize_table
 from stockpot.search import bm25
-from stockpot.search.postings import count_terms, recipe_texts, term_statistics, term_totals
+from stockpot.search.postings import count_terms, recipe_texts
+
+# Ranks the term sets of ``SearchIndex.look_up``.
+SCORING = Scoring(lambda total, pair: bm25.to_score(total), weight_product, bm25.TIES)
 
 
 @dataclass(frozen=True)
@@ -25,9 +28,10 @@ class SearchIndex:
 
     Attributes:
         members: ``profile``, ``id``, ``doc_key`` and ``indexed_at`` of every document.
-        postings: The terms of each profile, with its ``copies`` and its first ``id`` and
-            ``doc_key`` in tie-break order.
-        terms: The statistics of each field and term, in which every copy counts.
+        postings: The terms of each profile with their saturation as ``weight``, the profile's
+            ``copies``, and its first ``id`` and ``doc_key`` in tie-break order.
+        terms: The statistics of each field and term, in which every copy counts, and the term's
+            ``peak`` weight.
     """
 
     members: DataFrame
@@ -46,8 +50,15 @@ class SearchIndex:
         )
         postings = count_terms(profiles, ["profile", "copies", *bm25.TIES], recipe_texts(searched))
         postings = materialize_table(postings, "postings")
+        n, avgdl = _field_statistics(postings)
+        postings = postings.withColumn("weight", bm25.saturation(F.col("tf"), F.col("dl"), avgdl))
+        terms = (
+            postings.groupBy("field", "term")
+            .agg(F.sum("copies").alias("df"), F.max("weight").alias("peak"))
+            .withColumns({"avgdl": avgdl, "idf": bm25.idf(F.col("df"), n)})
+        )
         members = documents.select(profile, *bm25.TIES, "indexed_at")
-        return cls(members, postings, term_statistics(term_totals(postings)))
+        return cls(members, postings, materialize_table(terms, "terms"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SearchIndex:
@@ -60,27 +71,24 @@ class SearchIndex:
             getattr(self, part.name).write.parquet(f"{path}/{part.name}")
 
     def look_up(self, queries: DataFrame, traits: Sequence[str] = ()) -> TermSets:
-        """Set the distinct queries of :func:`as_queries` against the profiles, with BM25 weights.
+        """Set the distinct queries of :func:`as_queries` against the profiles, for ``SCORING``.
 
         Left rows have ``query`` and ``traits``; right rows are those of :meth:`against`.
         """
         key = ["query", *traits]
         asked = query_terms(queries, key).join(self.terms, ["field", "term"])
-        weight = (F.col("qtf") * F.col("idf")).alias("weight")
-        return self.against(asked.select(*key, field_term(), weight), key)
+        weight, gain = F.expr("qtf * idf AS weight"), F.expr("qtf * idf * peak AS gain")
+        return self.against(asked.select(*key, field_term(), weight, gain), key, ["weight"])
 
-    def against(self, left: DataFrame, key: Sequence[str], details: Sequence[str] = ()) -> TermSets:
-        """Set rows with a :func:`field_term` against the profiles, weighted by saturation.
+    def against(self, left: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> TermSets:
+        """Set rows with a :func:`field_term` against the profiles.
 
         Right rows have ``profile``, ``copies``, ``id``, ``doc_key`` and a list for each of the
-        postings' columns in ``details``.
+        postings' columns in ``values``.
         """
         profile = ["profile", "copies", *bm25.TIES]
-        # There is one row for each searched field.
-        lengths = F.broadcast(self.terms.select("field", "avgdl").distinct())
-        weight = bm25.saturation(F.col("tf"), F.col("dl"), F.col("avgdl")).alias("weight")
-        right = self.postings.join(lengths, "field").select(*profile, field_term(), weight, *details)
-        return TermSets.encode(left, key, right, profile)
+        right = self.postings.select(*profile, field_term(), *values)
+        return TermSets.encode(materialize(left), key, right, profile)
 
 
 def as_queries(requests: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
@@ -105,3 +113,13 @@ def request_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
 def field_term() -> Column:
     """A word together with its field, as one ``term``. Words never hold a colon."""
     return F.concat_ws(":", "field", "term").alias("term")
+
+
+def _field_statistics(postings: DataFrame) -> tuple[Column, Column]:
+    """Expressions for a row's ``field``: its documents with a token, and their mean length."""
+    sizes = postings.where("is_first").groupBy("field").agg(F.sum("copies"), F.expr("sum(copies * dl)"))
+    n = avgdl = F.lit(None).cast("double")
+    for field, documents, words in sizes.collect():
+        n = F.when(F.col("field") == field, documents).otherwise(n)
+        avgdl = F.when(F.col("field") == field, words / documents).otherwise(avgdl)
+    return n, avgdl

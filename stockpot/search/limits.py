@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.answers import minutes_limit
 from stockpot.functions.text import fold
+from stockpot.operators.overlap import TermSets
+from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize
 from stockpot.search import bm25
-from stockpot.search.index import SearchIndex, as_queries
+from stockpot.search.index import SCORING, SearchIndex, as_queries
 from stockpot.search.ranking import HIT_COLUMNS
 
 
@@ -33,16 +36,20 @@ def best_matches_within_limits(
         .join(sets.right.drop(*bm25.TIES), "profile")
         .join(_unfit_diets(index, diet_rules), "profile", "left")
     )
-    ruled_out = F.expr("prep_minutes > minutes_allowed OR array_contains(unfit_for, wanted_diet)")
-    scoring = replace(
-        bm25.scoring(),
-        score=lambda total: F.when(ruled_out, None).otherwise(bm25.to_score(total)),
-        traits=["prep_minutes", "unfit_for"],
+    sets = TermSets(
+        sets.left.withColumn("left_vetoes", F.array_compact(F.array("wanted_diet"))),
+        materialize(entrants.withColumn("right_vetoes", F.coalesce("right_vetoes", F.array()))),
     )
-    best = top_matches(replace(sets, right=materialize(entrants)), "query", scoring, 1)
+    scoring = replace(SCORING, score=_score_if_in_time, traits=["prep_minutes", "right_vetoes"])
+    best = top_matches(sets, "query", scoring, 1, bm25.least_total()).select("query", *HIT_COLUMNS)
     return queries.join(best, "query", "left").select(*requests.columns, *HIT_COLUMNS)
 
 
+def _score_if_in_time(total: np.ndarray, pair: Columns) -> np.ndarray:
+    """Unknown minutes on either side are NaN, which is never greater."""
+    return np.where(pair("prep_minutes") > pair("minutes_allowed"), np.nan, bm25.to_score(total))
+
+
 def _first_for_each_time(index: SearchIndex, labels: DataFrame) -> DataFrame:
     """Of a profile's documents with equal ``prep_minutes``, only the first can ever be chosen."""
     timed = index.members.join(labels.select("doc_key", "prep_minutes"), "doc_key", "left")
@@ -51,10 +58,11 @@ def _first_for_each_time(index: SearchIndex, labels: DataFrame) -> DataFrame:
 
 
 def _unfit_diets(index: SearchIndex, diet_rules: DataFrame) -> DataFrame:
+    """For each profile with a banned word, the diets that rule it out."""
     banned = diet_rules.select(fold("diet").alias("diet"), fold("banned_term").alias("term"))
     return (
         index.postings.where(F.col("field") == "ingredients")
         .join(banned.distinct(), "term")
         .groupBy("profile")
-        .agg(F.sort_array(F.collect_set("diet")).alias("unfit_for"))
+        .agg(F.sort_array(F.collect_set("diet")).alias("right_vetoes"))
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import tokens
-from stockpot.operators.overlap import TermSets
+from stockpot.operators.overlap import TermSets, most_shared
 from stockpot.operators.rows import top_rows
-from stockpot.operators.top_matches import most_shared, top_matches
+from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize
 
 
@@ -30,8 +30,8 @@ def top_phrase_matches(requests: DataFrame, recipes: DataFrame, k: int = 5) -> D
     entrants = top_rows(recipes.select("id", "ingredients"), ["ingredients"], ["id"], k)
     held = materialize(_phrases_in(entrants, asked))
     sets = TermSets.encode(asked, ["query"], held, ["id", "elements"])
-    ranked = top_matches(sets, "query", most_shared("elements"), k, keep=["elements"])
-    phrases = F.col("score.shared").cast("bigint").alias("phrases")
+    ranked = top_matches(sets, "query", most_shared("elements"), k, need=F.col("overlap"))
+    phrases = F.col("overlap").cast("bigint").alias("phrases")
     return queries.join(ranked, "query").select("request_id", "rank", "id", phrases, "elements")
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.cards import NO_MATCH_NOTICE, reply_text
+from stockpot.operators.overlap import TermSets
 from stockpot.operators.rows import top_rows
-from stockpot.operators.top_matches import Scoring, top_matches
+from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize
 from stockpot.search import bm25
-from stockpot.search.index import SearchIndex, as_queries
+from stockpot.search.index import SCORING, SearchIndex, as_queries
 
 HIT_COLUMNS = ("doc_key", "id", "score")
 
@@ -20,7 +21,7 @@ HIT_COLUMNS = ("doc_key", "id", "score")
 def top_hits(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
     """The ``k`` most relevant documents: each request's columns, ``rank`` and ``HIT_COLUMNS``."""
     queries = as_queries(requests)
-    return queries.join(_rank_documents(queries, index, k, bm25.scoring()), "query").drop("query")
+    return queries.join(_rank_documents(queries, index, k), "query").drop("query")
 
 
 def likely_top_hits(
@@ -34,14 +35,13 @@ def likely_top_hits(
     "Efficient Query Evaluation using a Two-Level Retrieval Process", 2003).
     """
     queries = as_queries(requests)
-    hasty = replace(bm25.scoring(), least_overlap=lambda bar: bar * haste)
-    return queries.join(_rank_documents(queries, index, k, hasty), "query").drop("query")
+    return queries.join(_rank_documents(queries, index, k, haste), "query").drop("query")
 
 
 def best_matches(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """Every request with the ``HIT_COLUMNS`` of its first hit, which are null if it has none."""
     queries = as_queries(requests)
-    best = _rank_documents(queries, index, 1, bm25.scoring())
+    best = _rank_documents(queries, index, 1)
     return queries.join(best.drop("rank"), "query", "left").drop("query")
 
 
@@ -56,7 +56,7 @@ def answer_requests(
     Pass the ``index`` of ``documents`` if there is one already.
     """
     queries = as_queries(requests)
-    best = _rank_documents(queries, index or SearchIndex.build(documents), 1, bm25.scoring())
+    best = _rank_documents(queries, index or SearchIndex.build(documents), 1)
     texts = documents.select("doc_key", "title", "ingredients", "instructions")
     matched = queries.join(best.join(texts, "doc_key"), "query", "left")
     reply = reply_text(F.col("doc_key").isNotNull(), notice).alias("reply")
@@ -76,18 +76,20 @@ def top_recipes(requests: DataFrame, index: SearchIndex, k: int = 5) -> DataFram
     holders = materialize(holders.join(sets.right.drop("copies", *bm25.TIES), "profile"))
     # Ids that share a profile tie on it, so only the lowest can be listed through it.
     entrants = materialize(top_rows(holders, ["profile"], ["id"], k).drop("rank"))
-    by_recipe = replace(bm25.scoring(), one_per="id")
-    ranked = top_matches(replace(sets, right=entrants), "query", by_recipe, k)
+    by_recipe = replace(SCORING, one_per="id")
+    ranked = top_matches(replace(sets, right=entrants), "query", by_recipe, k, bm25.least_total())
+    ranked = ranked.select("query", "rank", *HIT_COLUMNS)
 
     listed = ranked.select("query", "id").join(sets.left.select("query", "left_terms"), "query")
-    hit = replace(sets, left=listed, right=holders).count_partners(["query", "id"], within=["id"])
+    copies = TermSets(listed, holders.select("id", "copies", "right_terms"), within=["id"])
+    hit = copies.count_partners(["query", "id"])
     counted = ranked.join(hit.withColumnRenamed("partners", "copies_hit"), ["query", "id"])
     return queries.join(counted, "query").drop("query")
 
 
-def _rank_documents(queries: DataFrame, index: SearchIndex, k: int, scoring: Scoring) -> DataFrame:
+def _rank_documents(queries: DataFrame, index: SearchIndex, k: int, haste: float = 1.0) -> DataFrame:
     """Rank profiles, then their members. The best documents all belong to the best profiles."""
-    ranked = top_matches(index.look_up(queries), "query", scoring, k, keep=["profile"])
+    ranked = top_matches(index.look_up(queries), "query", SCORING, k, bm25.least_total() * haste)
     if k > 1:
         members = top_rows(index.members, ["profile"], bm25.TIES, k).select("profile", *bm25.TIES)
         documents = ranked.select("query", "profile", "score").join(members, "profile")

@@ -39,7 +39,7 @@ class AlertStore:
     def add(self, arrivals: DataFrame, requests: DataFrame, batch: int) -> None:
         """Update the alerts of the ``requests`` whose baskets cover one of the ``arrivals``."""
         kinds = arrivals.select("kind", "names").distinct()
-        covering = materialize(covered_recipes(requests, kinds, key="kind").select("basket", "kind"))
+        covering = materialize(covered_recipes(requests, kinds, ["kind"]).select("basket", "kind"))
         if covering.isEmpty():
             return
         requests = requests.drop("names")
