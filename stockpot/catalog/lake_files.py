@@ -13,6 +13,7 @@ from stockpot.functions.periods import week_start
 from stockpot.functions.text import strip
 from stockpot.ingest.messages import with_recipe
 from stockpot.schemas import RECIPE, RECIPE_FIELDS
+from stockpot.scratch import materialize
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import write_json_lines
 
@@ -36,7 +37,7 @@ def restore(objects: DataFrame, catalog: Catalog) -> None:
     recipes = lake_lines(objects).where(F.col("id").isNotNull())
     key = F.concat_ws(":", F.lit("lake"), "object_name", "line_number").alias("doc_key")
     indexed_at = F.col("written_at").alias("indexed_at")
-    catalog.add(recipes.select(key, *RECIPE_FIELDS, "batch_id", indexed_at))
+    catalog.add(materialize(recipes.select(key, *RECIPE_FIELDS, "batch_id", indexed_at)))
 
 
 def compact_by_week(objects: DataFrame, path: str) -> None:

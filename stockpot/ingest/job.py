@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpot.ingest.messages import valid_messages
 from stockpot.schemas import RECIPE_FIELDS
-from stockpot.scratch import materialize
+from stockpot.scratch import materialize, materialize_table
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import Topic, distinct_messages
@@ -34,9 +34,13 @@ class Bounded:
 
 @dataclass(frozen=True)
 class Continuous:
-    """Follow the topic, and after a restart resume from ``checkpoint``."""
+    """Follow the topic, and after a restart resume from ``checkpoint``.
+
+    With ``until_drained`` the job stops once it has caught up, which suits a schedule.
+    """
 
     checkpoint: str
+    until_drained: bool = False
 
     def batch_id(self, number: int) -> str:
         """Micro-batches are numbered per checkpoint, so their ids name the checkpoint too."""
@@ -62,12 +66,14 @@ def run_ingest(
         ingest_messages(messages, mode.batch_id(number), lake, catalog)
 
     writer = topic.read_stream().writeStream.foreachBatch(ingest_micro_batch)
+    if mode.until_drained:
+        writer = writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", mode.checkpoint).start()
 
 
 def rescan_into_catalog(topic: Topic, catalog: Catalog, batch_id: str = "rescan") -> None:
     """Index the messages that the catalog lacks, wherever they lie. The lake is left alone."""
-    catalog.add(materialize(as_documents(topic.read(), batch_id)))
+    catalog.add(materialize_table(as_documents(topic.read(), batch_id), "batch"))
 
 
 def as_documents(messages: DataFrame, batch_id: str | Column) -> DataFrame:
@@ -87,18 +93,17 @@ def ingest_messages(messages: DataFrame, batch_id: str | Column, lake: Lake, cat
     stored before and adds the rest, so both stores hold each message once. If one store fails, the
     other is still written before :class:`SinkFailure` is raised.
     """
-    documents = materialize(as_documents(messages, batch_id))
-    count = documents.count()
-    log.info("batch %s has %d valid recipes", batch_id, count)
-    if count == 0:
+    documents = materialize_table(as_documents(messages, batch_id), "batch")
+    counts = dict(documents.groupBy("batch_id").count().collect())
+    log.info("valid recipes by batch: %s", counts or "none, so nothing is written")
+    if not counts:
         return 0
 
     errors: dict[str, Exception] = {}
     whole_batch, unseen = documents, None
     with _attempt("catalog", errors):
         unseen = materialize(catalog.unseen(documents))
-        batch_ids = documents.select("batch_id").distinct()
-        stored = catalog.read().join(batch_ids, "batch_id", "left_semi")
+        stored = catalog.read().where(F.col("batch_id").isin(*counts))
         whole_batch = unseen.unionByName(stored.select(unseen.columns))
     with _attempt("lake", errors):
         lake.write(whole_batch)
@@ -107,7 +112,7 @@ def ingest_messages(messages: DataFrame, batch_id: str | Column, lake: Lake, cat
             catalog.append(unseen)
     if errors:
         raise SinkFailure(errors) from next(iter(errors.values()))
-    return count
+    return sum(counts.values())
 
 
 @contextmanager

@@ -19,7 +19,7 @@ def weekly_batch_id(instant: Column | str) -> Column:
     return week_start(instant).cast("string")
 
 
-def refresh(
+def run_refresh(
     responses: DataFrame, defaults: DataFrame, topic: Topic, lake: Lake, catalog: Catalog
 ) -> None:
     """Bring the topic and both stores up to date with ``responses``. It is safe to retry."""

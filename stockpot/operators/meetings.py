@@ -14,6 +14,8 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.scratch import materialize, materialize_table
@@ -24,6 +26,9 @@ TILE_ROWS = 4096
 # How many pairs a task compares for the cost of moving one row on to a longer path.
 PAIRS_PER_STEP = 512
 
+# Moving on takes several more stages, which pays only if it saves this many pairs in all.
+MIN_CROWDED_PAIRS = 200_000_000
+
 # Long lists have very many paths, so paths grow no longer than this. The rest is only tiled.
 MAX_PATH_LENGTH = 4
 
@@ -66,16 +71,16 @@ class Meeting:
             right = right.where("size(path) + size(right_terms) - right_at >= right_need")
         return replace(self, left=left, right=right, length=self.length + 1)
 
-    @cached_property
-    def totals(self) -> Row:
-        """The ``pairs`` and tiled ``rows`` of all paths, and how many are ``crowded`` or ``busy``."""
-        return self._loads.selectExpr(
-            "zeroifnull(sum(double(left_rows) * right_rows)) AS pairs",
-            "zeroifnull(sum(left_rows * greatest(right_tiles, 1) + "
-            "right_rows * greatest(left_tiles, 1))) AS rows",
-            "count_if(crowded) AS crowded",
-            "count_if(busy) AS busy",
-        ).first()
+    @property
+    def pairs(self) -> float:
+        """How many pairs of rows meet, crowded paths included."""
+        return self._totals.pairs
+
+    @property
+    def has_crowds(self) -> bool:
+        """Whether any rows move on to longer paths."""
+        may_move_on = self.length < MAX_PATH_LENGTH and not self.closing
+        return may_move_on and self._totals.costly_pairs > MIN_CROWDED_PAIRS
 
     def crowds(self, thin: Thinning) -> Meeting:
         """The rows on crowded paths. Right rows that are alike from here on are thinned out."""
@@ -91,25 +96,34 @@ class Meeting:
 
     def compare(self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Hand the paths that are not crowded to ``kernel``, a bounded batch of tiles at a time."""
-        batches = max(1, math.ceil(self.totals.rows / TILE_ROWS))
-
-        def tiled(rows: DataFrame, side: str, other: str):
-            tile = self.on
-            if self.totals.busy:
-                salt = F.pmod(F.xxhash64(*rows.columns), F.nvl(f"{side}_tiles", F.lit(1)))
-                facing = F.sequence(F.lit(0), F.nvl(f"{other}_tiles", F.lit(1)) - 1)
-                tile = [*self.on, "left_salt", "right_salt"]
-                rows = (
-                    rows.join(self._busy_paths, self.on, "left")
-                    .where(f"nvl(NOT crowded AND {other}_tiles > 0, true)")
-                    .withColumn(f"{side}_salt", salt)
-                    .withColumn(f"{other}_salt", F.explode(facing))
-                )
-            batch = F.pmod(F.hash(*tile), F.lit(batches))
-            return rows.withColumns({"tile": F.xxhash64(*tile), "batch": batch}).groupBy("batch")
-
-        left, right = tiled(self.left, "left", "right"), tiled(self.right, "right", "left")
-        return left.cogroup(right).applyInArrow(kernel, schema)
+        left_columns, right_columns = ([*rows.columns, "tile"] for rows in (self.left, self.right))
+        # Times arrive in the session's zone and have to be returned in UTC.
+        result_types = to_arrow_schema(StructType.fromDDL(schema))
+
+        def run(rows: pa.Table) -> pa.Table:
+            left = rows.select(left_columns).filter(rows["left_at"].is_valid())
+            right = rows.select(right_columns).filter(rows["right_at"].is_valid())
+            return kernel(left, right).cast(result_types)
+
+        left, right = self._tiled(self.left, "left", "right"), self._tiled(self.right, "right", "left")
+        both = left.unionByName(right, allowMissingColumns=True)
+        return both.groupBy("batch").applyInArrow(run, schema)
+
+    def _tiled(self, rows: DataFrame, side: str, other: str) -> DataFrame:
+        """Put each row in one band of its path's tiles, with a copy for each tile of the band."""
+        columns, tile = rows.columns, self.on
+        if self.has_crowds or self._totals.oversized:
+            band = F.pmod(F.xxhash64(*columns), F.nvl(f"{side}_tiles", F.lit(1)))
+            facing = F.sequence(F.lit(0), F.nvl(f"{other}_tiles", F.lit(1)) - 1)
+            tile = [*self.on, "left_band", "right_band"]
+            rows = (
+                rows.join(self._busy_paths, self.on, "left")
+                .where(f"nvl(NOT crowded AND {other}_tiles > 0, true)")
+                .withColumn(f"{side}_band", band)
+                .withColumn(f"{other}_band", F.explode(facing))
+            )
+        batch = F.pmod(F.hash(*tile), F.lit(max(1, math.ceil(self._totals.rows / TILE_ROWS))))
+        return rows.select(*columns, F.xxhash64(*tile).alias("tile"), batch.alias("batch"))
 
     @property
     def _loads(self) -> DataFrame:
@@ -117,8 +131,6 @@ class Meeting:
             rows.selectExpr(*self.on, f"'{side}' AS side", f"1 + size({side}_terms) - {side}_at AS steps")
             for side, rows in (("left", self.left), ("right", self.right))
         )
-        costly = F.expr(f"double(left_rows) * right_rows > {PAIRS_PER_STEP}D * steps")
-        may_split = self.length < MAX_PATH_LENGTH and not self.closing
         return (
             left.union(right)
             .groupBy(*self.on)
@@ -129,14 +141,27 @@ class Meeting:
             )
             .withColumn("left_tiles", F.ceil(F.col("left_rows") / TILE_ROWS))
             .withColumn("right_tiles", F.ceil(F.col("right_rows") / TILE_ROWS))
-            .withColumn("crowded", costly & F.lit(may_split))
-            .withColumn("busy", F.expr("crowded OR left_tiles > 1 OR right_tiles > 1"))
+            .withColumn("pairs", F.expr("double(left_rows) * right_rows"))
+            .withColumn("costly", F.col("pairs") / F.col("steps") > PAIRS_PER_STEP)
+            .withColumn("oversized", F.expr("left_tiles > 1 OR right_tiles > 1"))
         )
 
+    @cached_property
+    def _totals(self) -> Row:
+        copies = "left_rows * greatest(right_tiles, 1) + right_rows * greatest(left_tiles, 1)"
+        return self._loads.selectExpr(
+            "zeroifnull(sum(pairs)) AS pairs",
+            "zeroifnull(sum(pairs) FILTER (WHERE costly)) AS costly_pairs",
+            f"zeroifnull(sum({copies})) AS rows",
+            "count_if(oversized) AS oversized",
+        ).first()
+
     @cached_property
     def _busy_paths(self) -> DataFrame:
-        busy = self._loads.where("busy").select(*self.on, "left_tiles", "right_tiles", "crowded")
-        return materialize_table(busy, "busy-paths")
+        """The paths that need more than a single tile."""
+        paths = self._loads.withColumn("crowded", F.col("costly") & F.lit(self.has_crowds))
+        busy = paths.where("crowded OR oversized")
+        return materialize_table(busy.select(*self.on, "left_tiles", "right_tiles", "crowded"))
 
     def _thinned(self, right: DataFrame, thin: Thinning, outlook: list[Column]) -> DataFrame:
         on_path = (

@@ -116,7 +116,7 @@ class TermSets:
     @property
     def comparisons(self) -> float:
         """How many pairs would be compared if no path were split."""
-        return self._first_meeting.totals.pairs
+        return self._first_meeting.pairs
 
     def pairs(self, scoring: Scoring, k: int | None = None) -> DataFrame:
         """Each pair that shares a term and has a ``score``, once, with its ``overlap``.
@@ -158,7 +158,7 @@ class TermSets:
     def _meetings(self, thin: Thinning) -> Iterator[Meeting]:
         meeting = self._first_meeting
         yield meeting
-        while meeting.totals.crowded:
+        while meeting.has_crowds:
             crowds = meeting.crowds(thin)
             yield crowds.close(thin)
             meeting = crowds.step()

@@ -15,7 +15,7 @@ from stockpot.functions.periods import utc_day
 from stockpot.ingest import drill, publish
 from stockpot.ingest.job import Bounded, as_documents, rescan_into_catalog, run_ingest
 from stockpot.ingest.messages import message_text, parse_messages, rejected_messages, valid_messages
-from stockpot.ingest.refresh import refresh, refresh_report, weekly_batch_id
+from stockpot.ingest.refresh import refresh_report, run_refresh, weekly_batch_id
 from stockpot.ingest.responses import unnest_records
 from stockpot.operators.rows import union_all
 from stockpot.plans.workspace import Workspace
@@ -144,7 +144,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job from responses to both stores, retry it, and report on each week."""
     tables, work = Tables(spark, data_dir), Workspace.new(spark, "refresh")
     for _ in range(2):
-        refresh(tables.responses, tables.defaults, work.topic, work.lake, work.catalog)
+        run_refresh(tables.responses, tables.defaults, work.topic, work.lake, work.catalog)
     return refresh_report(tables.responses, work.topic, work.lake, work.catalog)
 
 

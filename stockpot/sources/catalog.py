@@ -47,6 +47,12 @@ class Catalog:
         log.info("the catalog at %s already exists", self.path)
         return False
 
+    def register(self, table: str) -> None:
+        """Make the catalog available to SQL as ``table``, unless that name is taken."""
+        self.ensure()
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, self.path, "parquet", StructType.fromDDL(CATALOG))
+
     def stored_schema(self) -> StructType:
         """The schema as the table's files state it."""
         return self.spark.read.parquet(self.path).schema
@@ -70,7 +76,9 @@ class Catalog:
             first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
             published_at = F.col("published_at")
             stored = stored.where(published_at.isNull() | published_at.between(first, last))
-        return documents.join(stored, "doc_key", "left_anti")
+        # Asked this way, Spark can broadcast a small batch's keys and need not shuffle the catalog.
+        repeats = stored.join(documents, "doc_key", "left_semi")
+        return documents.join(repeats, "doc_key", "left_anti")
 
     def append(self, documents: DataFrame) -> None:
         """Store documents that are known to be new, creating the table if need be."""

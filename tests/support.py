@@ -9,10 +9,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockpot.plans import sql
+from stockpot.plans.workspace import Workspace
 from stockpot.sources.tables import SCHEMAS
+from stockpot.streaming.replay import Replay, play
 
 SUNDAY = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -27,6 +31,42 @@ def at(seconds: float = 0, days: int = 0) -> dt.datetime:
     return SUNDAY + dt.timedelta(days=days, seconds=seconds)
 
 
+def message(
+    offset: int,
+    value: bytes | None,
+    time: dt.datetime = SUNDAY,
+    partition: int = 0,
+    topic: str = "recipes",
+) -> tuple:
+    """A row of the landed message log."""
+    return (topic, partition, offset, time, 0, None, value, None)
+
+
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table with a schema in Spark's notation."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """A DataFrame's rows as dictionaries, with times in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def run_batches(work: Workspace, schema: str, batches: list[list[tuple]], start) -> None:
+    """Start a job on a stream, and give it each list of rows as one micro-batch."""
+    replay = Replay(work.spark, work.path("replay"), schema, len(batches))
+    Path(replay.folder, "inbox").mkdir(parents=True)
+    for part, rows in enumerate(batches):
+        frame(work.spark, rows, schema).write.parquet(f"{replay.folder}/waiting/part={part}")
+    play(lambda: start(replay.stream()), replay)
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each input table."""
     connection = duckdb.connect()
