@@ -103,7 +103,8 @@ def _known(forms: DataFrame) -> DataFrame:
 
 def _qualified(forms: DataFrame) -> DataFrame:
     parts = F.split("form", " ", 2)
-    split = forms.select("form", "uses", parts[0].alias("word"), F.get(parts, 1).alias("known"))
+    rest = F.explode(_with_singulars(F.get(parts, 1))).alias("known")
+    split = forms.select("form", "uses", parts[0].alias("word"), rest)
     headed = split.join(_known(forms), "known")
     qualifiers = (
         headed.groupBy("word")
@@ -113,10 +114,16 @@ def _qualified(forms: DataFrame) -> DataFrame:
     return headed.join(qualifiers, "word").selectExpr("form", "known", "known_uses", "'qualifier' rule")
 
 
-def _plurals(forms: DataFrame) -> DataFrame:
+def _with_singulars(form: Column) -> Column:
+    """A form and everything that it could be the plural of."""
     endings = {"s$": "", "(?<=[osxz]|ch|sh)es$": "", "ies$": "y", "ves$": "f"}
-    singulars = F.array(*(F.regexp_replace("form", end, bare) for end, bare in endings.items()))
-    guesses = forms.select("form", F.explode(F.array_remove(singulars, F.col("form"))).alias("known"))
+    singulars = (F.regexp_replace(form, ending, bare) for ending, bare in endings.items())
+    return F.array_distinct(F.array(form, *singulars))
+
+
+def _plurals(forms: DataFrame) -> DataFrame:
+    guesses = forms.select("form", F.explode(_with_singulars(F.col("form"))).alias("known"))
+    guesses = guesses.where("known != form")
     # "oat" as a slip for "oats" in a pantry does not make "oats" its plural.
     singular = _known(forms.where("in_recipes"))
     return guesses.join(singular, "known").selectExpr("form", "known", "known_uses", "'plural' rule")

@@ -107,7 +107,9 @@ def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame
     """Pair each user with the recipes checked most by the users whose factors point their way."""
     vectors = users.sortWithinPartitions("user_id").withColumn("raw", array_to_vector("user_factors"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    model = KMeans(k=TASTES, predictionCol="taste", maxIter=10, seed=seed).fit(directions)
+    # The block solver fails if there are fewer distinct users than tastes.
+    learner = KMeans(k=TASTES, predictionCol="taste", maxIter=10, solver="row", seed=seed)
+    model = learner.fit(directions)
     tastes = materialize(model.transform(directions).select("user_id", "taste"))
     counts = seen.join(tastes, "user_id").groupBy("taste", "id").count()
     favourites = top_rows(counts, ["taste"], [F.desc("count"), "id"], FAVOURITES_PER_TASTE)

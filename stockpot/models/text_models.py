@@ -126,11 +126,10 @@ def _fit(learner: LogisticRegression | LinearRegression, training: DataFrame, ro
     counter = CountVectorizer(
         inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2
     ).fit(training)
-    weights = [FIELD_WEIGHTS[word.partition(":")[0]] for word in counter.vocabulary]
-    steps = [
-        counter,
-        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
-        VectorAssembler(inputCols=["weighted", *_MEASURES], outputCol="features"),
-    ]
+    steps, features = [], list(_MEASURES)
+    if weights := [FIELD_WEIGHTS[word.partition(":")[0]] for word in counter.vocabulary]:
+        steps += [counter, ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="bag")]
+        features.append("bag")
+    steps.append(VectorAssembler(inputCols=features, outputCol="features"))
     learner.setParams(regParam=_PENALTY / rows, standardization=False)
     return PipelineModel([*steps, learner.fit(PipelineModel(steps).transform(training))])

@@ -65,7 +65,7 @@ def test_events_at_a_rows_own_time_are_past(spark, many_partitions, skewed, late
         frame(spark, events, "key string, happened int"),
         "happened",
         ["key"],
-        events=(F.sum, F.lit(1)),
+        count=(F.sum, F.lit(1)),
     )
     counts = [sum(k == key and (t > time) == later for k, t in events) for key, time, _ in probes]
     assert_same_rows(found, [(*probe, count or None) for probe, count in zip(probes, counts)])
