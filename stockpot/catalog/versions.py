@@ -10,6 +10,7 @@ from stockpot.functions.names import name_set
 from stockpot.operators.ordered import runs
 from stockpot.operators.rows import evaluate_once, latest
 from stockpot.schemas import TEXT_FIELDS
+from stockpot.scratch import materialize
 
 # The order of a recipe's documents, oldest first.
 AGE = ("indexed_at", "doc_key")
@@ -43,7 +44,7 @@ def history(documents: DataFrame) -> DataFrame:
         fingerprint("ingredients").alias("ingredients"),
         fingerprint("title", "instructions").alias("prose"),
     )
-    digests = documents.select("id", *AGE, content.alias("content"))
+    digests = materialize(documents.select("id", *AGE, content.alias("content")))
     changed = F.col("content.ingredients") != F.col("previous.content.ingredients")
     return runs(digests, ["id"], AGE, "content").select(
         "id",

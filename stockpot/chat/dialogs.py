@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.chat.rules import ANSWER, CANCEL, IDLE, LAST_STAGE, OTHER, QUESTIONS, START, walk
 from stockpot.functions.answers import command_name, message_kind
-from stockpot.functions.periods import seconds_between
+from stockpot.functions.periods import period_number, seconds_between
 from stockpot.operators.ordered import SLICE, OrderedGroups
 
 _WALKED = ("user_id", "event_id", "move")
@@ -40,8 +40,29 @@ def dialog_moves(chat: DataFrame) -> DataFrame:
     return sent.select("user_id", "ts", "event_id", "text", move.alias("move"))
 
 
+def with_timeouts(moves: DataFrame, seconds: int) -> DataFrame:
+    """Add a cancelling move wherever a user pauses for more than ``seconds``.
+
+    No such pause fits inside one period of that length, so only the periods' ends are compared.
+    """
+    pause = seconds_between("last", F.lead("first").over(Window.partitionBy("user_id").orderBy("first")))
+    expiries = (
+        moves.groupBy("user_id", period_number("ts", seconds))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .withColumn("pause", pause)
+        .where(F.col("pause") > seconds)
+        .selectExpr("user_id", "last + INTERVAL 1 MICROSECOND AS ts", "0L AS event_id")
+    )
+    return moves.unionByName(expiries.withColumn("move", F.lit(CANCEL)), allowMissingColumns=True)
+
+
 def dialogs(chat: DataFrame) -> DataFrame:
     """One row per opened dialog: its answers and their times, and how and when it ended."""
+    return fold_moves(dialog_moves(chat).distinct())
+
+
+def fold_moves(moves: DataFrame) -> DataFrame:
+    """The :func:`dialogs` of distinct :func:`dialog_moves`."""
     stage, move = F.col("stage"), F.col("move")
 
     def of_answer(number: int, column: str) -> Column:
@@ -49,7 +70,7 @@ def dialogs(chat: DataFrame) -> DataFrame:
 
     numbered = list(enumerate(QUESTIONS, start=1))
     folded = (
-        _label_messages(dialog_moves(chat).distinct())
+        _label_messages(moves)
         .where((stage != IDLE) | (move == START))
         .groupBy("start_event_id", "user_id")
         .agg(
@@ -74,7 +95,12 @@ def dialogs(chat: DataFrame) -> DataFrame:
 
 def completed_requests(chat: DataFrame) -> DataFrame:
     """The search request of each completed dialog, named and timed after its last answer."""
-    completed = dialogs(chat).where(F.isnotnull("request_id"))
+    return requests_of(dialogs(chat))
+
+
+def requests_of(folded: DataFrame) -> DataFrame:
+    """The :func:`completed_requests` of dialogs that are folded already."""
+    completed = folded.where(F.isnotnull("request_id"))
     return completed.select("request_id", "user_id", "requested_at", *QUESTIONS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import field_text, tokens
-from stockpot.operators.overlap import Scoring, TermSets, weight_product
+from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.operators.rows import top_rows
 from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
@@ -62,7 +62,7 @@ def by_similar_words(recipes: DataFrame, k: int = 5, threshold: float = 0.4) ->
     def cosine(product: np.ndarray, pair: Columns) -> np.ndarray:
         return np.where(product >= threshold, np.minimum(product, 1.0), np.nan)
 
-    scoring = Scoring(cosine, weight_product, ties=["other_id"])
+    scoring = Scoring(cosine, ties=["other_id"])
     neighbours = _nearest_others(members, sets, scoring, k, need=F.col("score"))
     return neighbours.selectExpr("id", "rank", "other_id", "score AS similarity")
 

@@ -37,16 +37,22 @@ def interests(checks: DataFrame, documents: DataFrame) -> DataFrame:
 def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """``k`` recipes for each user of ``seen`` that others checked and the user did not.
 
-    Scores come from implicit-feedback ALS. Scoring every recipe for every user would be a cross
-    join, so a user is offered the favourites of their taste, plus enough of the most popular
-    recipes to fill the list whatever they have seen.
+    Implicit-feedback ALS groups users into tastes. Scoring every recipe for every user would be a
+    cross join, so a user is offered the favourites of their taste, plus enough of the most popular
+    recipes to fill the list whatever they have seen. The score is the preference that ALS predicts
+    plus the share of the taste's users who checked the recipe.
     """
     if seen.isEmpty():
         return seen.selectExpr("user_id", "0L AS rank", "id", "0D AS score")
     users, recipes = _factorize(seen, seed)
-    offers = _taste_favourites(users, seen, seed).unionByName(most_popular(seen, k)).distinct()
+    offers = (
+        _taste_favourites(users, seen, seed)
+        .unionByName(most_popular(seen, k).withColumn("share", F.lit(0.0)))
+        .groupBy("user_id", "id")
+        .agg(F.max("share").alias("share"))
+    )
     products = F.zip_with("user_factors", "recipe_factors", lambda a, b: a * b)
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    score = F.aggregate(products, "share", lambda total, product: total + product)
     scored = (
         offers.join(seen, ["user_id", "id"], "left_anti")
         .join(recipes, "id")
@@ -112,6 +118,10 @@ def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame
     model = learner.fit(directions)
     tastes = materialize(model.transform(directions).select("user_id", "taste"))
     counts = seen.join(tastes, "user_id").groupBy("taste", "id").count()
-    favourites = top_rows(counts, ["taste"], [F.desc("count"), "id"], FAVOURITES_PER_TASTE)
+    favourites = (
+        top_rows(counts, ["taste"], [F.desc("count"), "id"], FAVOURITES_PER_TASTE)
+        .join(tastes.groupBy("taste").agg(F.count("*").alias("users")), "taste")
+        .selectExpr("taste", "id", "count / users AS share")
+    )
     # There are at most TASTES times FAVOURITES_PER_TASTE rows.
-    return tastes.join(F.broadcast(favourites), "taste").select("user_id", "id")
+    return tastes.join(F.broadcast(favourites), "taste").select("user_id", "id", "share")

@@ -40,14 +40,14 @@ def near_words(words: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _deletions(rows: DataFrame, word: str, limit: str) -> DataFrame:
-    def shortened(texts: str) -> str:
-        without_one = "transform(sequence(1, length(text) + 1), n -> overlay(text, '', n, 1))"
-        return f"array_distinct(flatten(transform({texts}, text -> {without_one})))"
-
-    once = shortened(f"array({word})")
-    variants = F.expr(f"IF({limit} > 1, {shortened(once)}, {once})")
-    exploded = rows.withColumn("variant", F.explode(variants))
-    return exploded.withColumn("variant", F.xxhash64("variant"))
+    """Delete the characters at two positions, the later first. Position 0 deletes nothing."""
+    shorter = f"IF(later = 0, {word}, overlay({word}, '', later, 1))"
+    variant = f"IF(earlier = 0, {shorter}, overlay({shorter}, '', earlier, 1))"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, length({word}))) AS later")
+        .selectExpr("*", f"explode(sequence(0, IF({limit} > 1, greatest(later - 1, 0), 0))) AS earlier")
+        .selectExpr(*rows.columns, f"xxhash64({variant}) AS variant")
+    )
 
 
 def _pieces(known: DataFrame) -> DataFrame:

@@ -7,10 +7,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.scratch import materialize_table
+from stockpot.scratch import materialize, materialize_table
 
 _STEPS_PER_CHECK = 6
 
+# Each step overshoots by this much, which about halves their number on an undirected graph.
+_MOMENTUM = 0.15
+
+# Up to this many nodes, their masses are broadcast and the edges are never shuffled.
+_BROADCAST_NODES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its nodes.
@@ -52,7 +58,7 @@ def pagerank(
     sum to 1, and each is within ``tolerance`` of its limit, relative to its own size.
 
     The iteration solves ``mass = 1 + damping * inflow``. Scaling the masses to sum 1 accounts for
-    the isolated nodes, and a change of at most x in every mass proves a relative error below x.
+    the isolated nodes, and masses that satisfy it to within x have a relative error below x.
     """
     arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", "weight")
     arcs = materialize_table(arcs.toDF("node", "target", "weight"), "arcs")
@@ -60,18 +66,30 @@ def pagerank(
         arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
     )
     share = (damping * F.col("weight") / F.col("strength")).alias("share")
-    flows = materialize_table(arcs.join(degrees, "node").select("node", "target", share), "flows")
-
-    masses, change = degrees.select("node", F.lit(1 / (1 - damping)).alias("mass")), 1.0
-    while change > tolerance / 2:
-        before = masses.select("node", F.col("mass").alias("before"))
+    flows = arcs.join(degrees, "node").select("node", "target", share)
+    # A flow of nothing to the node itself lets each step see the node's earlier masses.
+    flows = materialize(flows.union(degrees.selectExpr("node", "node", "0D")))
+    few_nodes = degrees.count() <= _BROADCAST_NODES
+    stepped = [
+        F.expr("max(IF(node = target, mass, NULL)) AS previous"),
+        F.expr("abs(1 + sum(share * mass) - max(IF(node = target, mass, NULL))) AS residual"),
+        F.expr(
+            f"(1 + {_MOMENTUM}D) * (1 + sum(share * mass))"
+            f" - {_MOMENTUM}D * max(IF(node = target, previous, NULL)) AS mass"
+        ),
+    ]
+
+    even = F.lit(1 / (1 - damping))
+    masses, residual = degrees.select("node", even.alias("previous"), even.alias("mass")), 1.0
+    while residual > tolerance / 2:
         for _ in range(_STEPS_PER_CHECK):
-            inflows = flows.join(masses, "node").groupBy(F.col("target").alias("node"))
-            masses = inflows.agg((1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"))
+            earlier = F.broadcast(masses) if few_nodes else masses
+            masses = flows.join(earlier, "node").groupBy("target").agg(*stepped)
+            masses = masses.withColumnRenamed("target", "node")
         masses = materialize_table(masses, "masses")
-        changes = masses.join(before, "node").agg(F.max(F.abs(F.col("mass") - F.col("before"))))
-        change = changes.first()[0] or 0.0
+        residual = masses.agg(F.max("residual")).first()[0] or 0.0
 
+    masses = masses.selectExpr("node", "previous AS mass")
     everyone = nodes.join(degrees, "node", "left").join(masses, "node", "left")
     everyone = everyone.fillna({"neighbours": 0, "mass": 1.0})
     total = everyone.agg(F.sum("mass")).first()[0] or 1.0

@@ -7,7 +7,7 @@ A row's terms are in ``<side>_terms``, rarest first. Its ``path`` is a sequence
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -32,6 +32,9 @@ MIN_CROWDED_PAIRS = 200_000_000
 # Long lists have very many paths, so paths grow no longer than this. The rest is only tiled.
 MAX_PATH_LENGTH = 4
 
+# Compares the left and the right rows of a batch of tiles, inside a task.
+Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+
 # Reduces right rows that agree in the given columns to those that can still matter.
 Thinning = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -94,16 +97,19 @@ class Meeting:
         left = self.left.withColumn("left_at", F.size("left_terms"))
         return replace(self, left=left, right=self._thinned(self.right, thin, []), closing=True)
 
-    def compare(self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def compare(self, kernel: Kernel, schema: str) -> DataFrame:
         """Hand the paths that are not crowded to ``kernel``, a bounded batch of tiles at a time."""
         left_columns, right_columns = ([*rows.columns, "tile"] for rows in (self.left, self.right))
         # Times arrive in the session's zone and have to be returned in UTC.
         result_types = to_arrow_schema(StructType.fromDDL(schema))
 
-        def run(rows: pa.Table) -> pa.Table:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches)
             left = rows.select(left_columns).filter(rows["left_at"].is_valid())
             right = rows.select(right_columns).filter(rows["right_at"].is_valid())
-            return kernel(left, right).cast(result_types)
+            if len(left) and len(right):
+                for result in kernel(left, right):
+                    yield from result.cast(result_types).to_batches()
 
         left, right = self._tiled(self.left, "left", "right"), self._tiled(self.right, "right", "left")
         both = left.unionByName(right, allowMissingColumns=True)

@@ -16,7 +16,7 @@ it. This join gives the same answers and emits only the pairs that the caller ke
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -26,12 +26,17 @@ from pyspark.sql import functions as F
 
 from stockpot.operators.meetings import Meeting, Thinning
 from stockpot.operators.rows import top_rows, union_all
-from stockpot.operators.tiles import Columns, Tiles, best_cells
+from stockpot.operators.tiles import Columns, SharedElements, Tiles, best_cells
 from stockpot.scratch import materialize, materialize_table
 
 # More than any list has elements, and small enough for its square to be exact in a double.
 _LIST_LIMIT = 2.0**26
 
+# A term's weight is multiplied by this if pairs that share the term meet on another path.
+_ELSEWHERE = -1e100
+
+_ROWS_PER_RESULT = 65_536
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -40,19 +45,20 @@ class Scoring:
     Attributes:
         score: Gives scores from overlaps and the rows' other columns. A score must not fall as
             the overlap rises. NaN rules a pair out, and must stay NaN.
-        contribution: What one shared term adds to the overlap. By default terms are counted.
         ties: Right columns that identify a row. Among equal scores, the lowest comes first.
         traits: The other right columns that decide a score.
         one_per: A right column, first in ``ties``, whose values are each listed only once.
+        contribution: What a shared term adds to the overlap, a positive amount. By default it is
+            the product of its entries in ``left_weights`` and ``right_weights``, or else 1.
         contenders: By default, of right rows with equal overlap and ``traits``, only the first in
             ``ties`` can win. This replaces that rule.
     """
 
     score: Callable[[np.ndarray, Columns], np.ndarray]
-    contribution: Callable[[Columns], np.ndarray] | None = None
     ties: Sequence[str] = ()
     traits: Sequence[str] = ()
     one_per: str | None = None
+    contribution: Callable[[Columns], np.ndarray] | None = None
     contenders: Thinning | None = None
 
     def first(self, rows: DataFrame, group: list[str], k: int, *order: Column) -> DataFrame:
@@ -62,11 +68,6 @@ class Scoring:
         return top_rows(rows, group, [*order, *self.ties], k)
 
 
-def weight_product(term: Columns) -> np.ndarray:
-    """The contribution that makes the overlap a dot product."""
-    return term("left_weights") * term("right_weights")
-
-
 def in_turn(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One score that ranks by the count ``first``, and among equals by the count ``second``."""
     return first * _LIST_LIMIT + second
@@ -183,43 +184,69 @@ def _plain_columns(rows: DataFrame) -> list[str]:
 def _score_pairs(
     meeting: Meeting, of_left: list[str], of_right: list[str], scoring: Scoring, k: int | None
 ) -> DataFrame:
-    score, contribution = scoring.score, scoring.contribution
-    ties, one_per = scoring.ties, scoring.one_per
-
-    def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
-        tiles = Tiles(left, right, ties)
-        overlaps = tiles.matcher("terms", contribution, spoilers=tiles.passed_over())
-        vetoes = tiles.matcher("vetoes") if "left_vetoes" in left.column_names else None
-        kept = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
-        for rows, partners in tiles.blocks():
-            overlap, pair = overlaps(rows, partners), tiles.columns((rows, None), partners)
-            if vetoes:
-                overlap[vetoes(rows, partners) > 0] = np.nan
-            scores = score(overlap, pair)
-            at = best_cells(scores, k, pair(one_per) if one_per else None)
-            kept.append((at[0] + rows.start, at[1] + partners.start, overlap[at], scores[at]))
-        rows, partners, overlap, scores = map(np.concatenate, zip(*kept))
-        sides = tiles.left.select(of_left).take(rows), tiles.right.select(of_right).take(partners)
-        values = [*sides[0].columns, *sides[1].columns, overlap, scores]
-        return pa.table(values, [*of_left, *of_right, "overlap", "score"])
+    in_task = replace(scoring, contenders=None)
+
+    def kernel(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
+        tiles = Tiles(left, right, in_task.ties)
+        left, right = tiles.left.select(of_left), tiles.right.select(of_right)
+        for rows, partners, *numbers in _joined_up(_best_in_blocks(tiles, in_task, k)):
+            values = [*left.take(rows).columns, *right.take(partners).columns, *numbers]
+            yield pa.table(values, [*of_left, *of_right, "overlap", "score"])
 
     schemas = (meeting.left.select(of_left).schema, meeting.right.select(of_right).schema)
     columns = [schema.toNullable().toDDL() for schema in schemas]
     return meeting.compare(kernel, ", ".join([*columns, "overlap double", "score double"]))
 
 
+def _best_in_blocks(tiles: Tiles, scoring: Scoring, k: int | None) -> Iterator[tuple]:
+    """Left row, right row, overlap and score of the pairs that each block keeps."""
+
+    def contributions(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return factors[left] * scoring.contribution(tiles.columns(left, right))
+
+    terms, factors = SharedElements(tiles, "terms"), np.where(tiles.passed_over(), _ELSEWHERE, 1.0)
+    weights = [factors]
+    if "right_weights" in tiles.right.column_names:
+        weights = [factors * tiles.values("left_weights"), tiles.values("right_weights")]
+    vetoes = SharedElements(tiles, "vetoes") if "left_vetoes" in tiles.left.column_names else None
+    for rows, partners in tiles.blocks():
+        if scoring.contribution:
+            overlap = terms.total(rows, partners, contributions)
+        else:
+            overlap = terms.dot(rows, partners, *weights)
+        np.putmask(overlap, overlap < 0, np.nan)
+        if vetoes:
+            np.putmask(overlap, vetoes.dot(rows, partners) > 0, np.nan)
+        pair = tiles.columns((rows, None), partners)
+        scores = scoring.score(overlap, pair)
+        kept = best_cells(scores, k, pair(scoring.one_per) if scoring.one_per else None)
+        yield kept[0] + rows.start, kept[1] + partners.start, overlap[kept], scores[kept]
+
+
+def _joined_up(parts: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+    """Concatenate tuples of short arrays into a few of bounded length."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= _ROWS_PER_RESULT:
+            yield [np.concatenate(arrays) for arrays in zip(*waiting)]
+            waiting, rows = [], 0
+    if rows:
+        yield [np.concatenate(arrays) for arrays in zip(*waiting)]
+
+
 def _count_pairs(meeting: Meeting, key: Sequence[str]) -> DataFrame:
     """For each left row of a meeting, the ``copies`` that count there."""
     if meeting.closing:
         return meeting.left.join(meeting.right, meeting.on).select(*key, "copies")
 
-    def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
+    def kernel(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         tiles = Tiles(left, right)
-        shared_later, counts = tiles.matcher("terms", only=tiles.later()), np.zeros(len(left), int)
+        terms, later, counts = SharedElements(tiles, "terms"), tiles.later(), np.zeros(len(left), int)
         for rows, partners in tiles.blocks():
-            copies = tiles.columns(rows, partners)("copies")
-            counts[rows] = (shared_later(rows, partners) == 0) @ copies
-        return tiles.left.select(key).append_column("copies", pa.array(counts))
+            counts[rows] = (terms.dot(rows, partners, later) == 0) @ tiles.values("copies")[partners]
+        yield tiles.left.select(key).append_column("copies", pa.array(counts))
 
     schema = meeting.left.select(*key).schema.toNullable().toDDL()
     return meeting.compare(kernel, f"{schema}, copies bigint")

@@ -6,7 +6,6 @@ A tile has a bounded number of rows from each side. Its pairs exist only as cell
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,10 @@ import pyarrow as pa
 Columns = Callable[[str], np.ndarray]
 
 # A matrix of this many pairs still fits the processor's cache.
-_PAIRS_AT_ONCE = 32_768
+_PAIRS_AT_ONCE = 65_536
+
+# An element that more than this share of a block's pairs have is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 64
 
 
 class Tiles:
@@ -26,15 +28,15 @@ class Tiles:
         self.right = right.sort_by([(name, "ascending") for name in ("tile", *order)])
         both = np.concatenate([self.left["tile"].to_numpy(), self.right["tile"].to_numpy()])
         numbers = np.unique(both, return_inverse=True)[1]
-        self._left_tile, self._right_tile = np.split(numbers, [len(left)])
-        self._values = cache(self._read_values)
+        self.left_tile, self.right_tile = np.split(numbers, [len(left)])
+        self._values: dict[str, np.ndarray] = {}
 
     def blocks(self) -> Iterator[tuple[slice, slice]]:
         """Ranges of left rows, each with all the right rows of its tile."""
-        tiles = np.intersect1d(self._left_tile, self._right_tile)
+        tiles = np.intersect1d(self.left_tile, self.right_tile)
         edges = (
             numbers.searchsorted(tiles, edge).tolist()
-            for numbers in (self._left_tile, self._right_tile)
+            for numbers in (self.left_tile, self.right_tile)
             for edge in ("left", "right")
         )
         for first, end, right_first, right_end in zip(*edges):
@@ -42,74 +44,86 @@ class Tiles:
             for start in range(first, end, height):
                 yield slice(start, min(start + height, end)), slice(right_first, right_end)
 
-    def columns(self, left_index, right_index) -> Columns:
-        """Look up values at the given positions. Those of a list column count its elements."""
-
-        def column(name: str) -> np.ndarray:
-            is_left, values = self._values(name)
-            return values[left_index if is_left else right_index]
+    def values(self, name: str) -> np.ndarray:
+        """A column of either side. That of a list column holds all rows' elements in sequence."""
+        if name not in self._values:
+            side = self.left if name in self.left.column_names else self.right
+            column = side[name].combine_chunks()
+            column = column.flatten() if pa.types.is_list(column.type) else column
+            self._values[name] = column.to_numpy(zero_copy_only=False)
+        return self._values[name]
 
-        return column
+    def columns(self, left_index, right_index) -> Columns:
+        """Look up :meth:`values` at the given positions."""
+        on_left = self.left.column_names
+        return lambda name: self.values(name)[left_index if name in on_left else right_index]
 
     def later(self) -> np.ndarray:
         """For each term of each left row, whether it comes after the end of the row's path."""
-        rows = self.left["left_terms"].combine_chunks().value_parent_indices().to_numpy()
-        return np.arange(len(rows)) - rows.searchsorted(rows) >= self._values("left_at")[1][rows]
+        rows = _owners(self.left["left_terms"])
+        return np.arange(len(rows)) - rows.searchsorted(rows) >= self.values("left_at")[rows]
 
     def passed_over(self) -> np.ndarray:
-        """For each term of each left row, whether the row's path has skipped it.
-
-        A pair that shares such a term meets on another path.
-        """
-        rows = self.left["left_terms"].combine_chunks().value_parent_indices().to_numpy()
-        terms, steps = self._values("left_terms")[1], self._values("path")[1]
-        paths = steps.reshape(len(self.left), len(steps) // max(1, len(self.left)))
-        return ~self.later() & (paths[rows] != terms[:, None]).all(axis=1)
-
-    def matcher(
-        self,
-        lists: str,
-        contribution: Callable[[Columns], np.ndarray] | None = None,
-        only: np.ndarray | bool = True,
-        spoilers: np.ndarray | bool = False,
-    ) -> Callable[[slice, slice], np.ndarray]:
-        """A function that gives a block's matrix of sums over the elements that pairs share.
-
-        It compares the columns ``left_<lists>`` and ``right_<lists>``. A shared element adds its
-        ``contribution``, or 1. Left elements count only if ``only`` marks them, and make the sum
-        NaN if ``spoilers`` does.
-        """
-        left, right = self.left[f"left_{lists}"], self.right[f"right_{lists}"]
-        left, right = left.combine_chunks(), right.combine_chunks()
-        left_row, right_row = (side.value_parent_indices().to_numpy() for side in (left, right))
-        codes = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode().indices
-        tiles = np.concatenate([self._left_tile[left_row], self._right_tile[right_row]])
-        left_keys, right_keys = np.split(tiles * len(codes) + codes.to_numpy(), [len(left_row)])
-        by_key = right_keys.argsort(kind="stable")
-        firsts = right_keys[by_key].searchsorted(left_keys, "left")
-        counts = (right_keys[by_key].searchsorted(left_keys, "right") - firsts) * only
-        factors = np.where(spoilers, np.nan, np.ones(len(left_row)))
-
-        def sums(rows: slice, partners: slice) -> np.ndarray:
-            elements = np.arange(*left_row.searchsorted([rows.start, rows.stop]))
-            found = counts[elements]
-            shift = firsts[elements] - (found.cumsum() - found)
-            matched = by_key[np.arange(found.sum()) + shift.repeat(found)]
-            shape = (rows.stop - rows.start, partners.stop - partners.start)
-            row_start = (left_row[elements] - rows.start) * shape[1] - partners.start
-            cells = row_start.repeat(found) + right_row[matched]
-            amounts = factors[elements].repeat(found)
-            if contribution:
-                amounts *= contribution(self.columns(elements.repeat(found), matched))
-            return np.bincount(cells, amounts, shape[0] * shape[1]).reshape(shape)
-
+        """For each term of each left row, whether the row's path has skipped it."""
+        paths = self.values("path").reshape(len(self.left), -1)[_owners(self.left["left_terms"])]
+        return ~self.later() & (paths != self.values("left_terms")[:, None]).all(axis=1)
+
+
+class SharedElements:
+    """Sums over the elements that pairs have in both ``left_<lists>`` and ``right_<lists>``."""
+
+    def __init__(self, tiles: Tiles, lists: str):
+        left, right = tiles.left[f"left_{lists}"], tiles.right[f"right_{lists}"]
+        self._left_row, self._right_row = _owners(left), _owners(right)
+        elements = pa.concat_arrays([side.combine_chunks().flatten() for side in (left, right)])
+        tile = np.concatenate([tiles.left_tile[self._left_row], tiles.right_tile[self._right_row]])
+        keys = tile * len(elements) + elements.dictionary_encode().indices.to_numpy()
+        left_keys, right_keys = np.split(keys, [len(self._left_row)])
+        # Each left element matches one run of the right elements, once those are in key order.
+        self._by_key = right_keys.argsort()
+        self._run = right_keys[self._by_key].searchsorted(left_keys, "left")
+        self._run_length = right_keys[self._by_key].searchsorted(left_keys, "right") - self._run
+
+    def total(self, rows: slice, partners: slice, amounts: Callable) -> np.ndarray:
+        """A block's matrix of summed ``amounts(left elements, right elements)``."""
+        return self._add_up(self._elements(rows), rows, partners, amounts)
+
+    def dot(self, rows: slice, partners: slice, left=None, right=None) -> np.ndarray:
+        """A faster :meth:`total` for products of two weights per element, which default to 1."""
+        left = np.broadcast_to(1.0, self._left_row.shape) if left is None else left
+        right = np.broadcast_to(1.0, self._right_row.shape) if right is None else right
+        elements = self._elements(rows)
+        height, width = rows.stop - rows.start, partners.stop - partners.start
+        _, examples, kinds, uses = np.unique(self._run[elements], True, True, True)
+        dense = (uses - 1) * self._run_length[elements[examples]] > _DENSE_SHARE * height * width
+        common, rare = elements[dense[kinds]], elements[~dense[kinds]]
+        sums = self._add_up(rare, rows, partners, lambda a, b: left[a] * right[b])
+        if count := dense.sum():
+            lefts, rights = np.zeros((height, count)), np.zeros((count, width))
+            columns = (dense.cumsum() - 1)[kinds[dense[kinds]]]
+            lefts[self._left_row[common] - rows.start, columns] = left[common]
+            lengths, matched = self._matches(elements[examples[dense]])
+            cells = np.arange(count).repeat(lengths), self._right_row[matched] - partners.start
+            rights[cells] = right[matched]
+            sums += lefts @ rights
         return sums
 
-    def _read_values(self, name: str) -> tuple[bool, np.ndarray]:
-        is_left = name in self.left.column_names
-        values = (self.left if is_left else self.right)[name].combine_chunks()
-        values = values.flatten() if pa.types.is_list(values.type) else values
-        return is_left, values.to_numpy(zero_copy_only=False)
+    def _elements(self, rows: slice) -> np.ndarray:
+        first, end = self._left_row.searchsorted([rows.start, rows.stop])
+        return first + np.flatnonzero(self._run_length[first:end])
+
+    def _matches(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self._run_length[elements]
+        shifts = self._run[elements] - (lengths.cumsum() - lengths)
+        return lengths, self._by_key[np.arange(lengths.sum()) + shifts.repeat(lengths)]
+
+    def _add_up(self, elements: np.ndarray, rows: slice, partners: slice, amounts: Callable):
+        height, width = rows.stop - rows.start, partners.stop - partners.start
+        lengths, matched = self._matches(elements)
+        row_starts = (self._left_row[elements] - rows.start) * width - partners.start
+        cells = row_starts.repeat(lengths) + self._right_row[matched]
+        sums = np.bincount(cells, amounts(elements.repeat(lengths), matched), height * width)
+        return sums.astype(float, copy=False).reshape(height, width)
 
 
 def best_cells(
@@ -121,17 +135,22 @@ def best_cells(
     """
     if k is None or scores.shape[1] <= k:
         return np.nonzero(~np.isnan(scores))
-    scores = rivals = np.fmax(scores, -np.inf)
+    opens = np.arange(scores.shape[1])
     if groups is not None:
-        opens = np.append(True, groups[1:] != groups[:-1])
-        rivals = np.maximum.reduceat(scores, np.flatnonzero(opens), axis=1)
-    place = max(0, rivals.shape[1] - k)
-    bars = rivals.max(axis=1) if k == 1 else np.partition(rivals, place, axis=1)[:, place]
-    passing = np.flatnonzero(scores >= bars.clip(min=np.finfo(float).min)[:, None])
+        opens = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    # The k-th best of a few stretches' best scores is a bar that few cells reach.
+    stretches = opens[:: max(1, len(opens) // (4 * k))]
+    peaks = np.sort(np.fmax(np.fmax.reduceat(scores, stretches, axis=1), -np.inf), axis=1)
+    passing = np.flatnonzero(scores >= peaks[:, -k:][:, :1])
     rows, columns = np.divmod(passing, scores.shape[1])
     order = np.lexsort((-scores[rows, columns], rows))
     if groups is not None:
-        row_and_group = (rows * (len(opens) + 1) + opens.cumsum()[columns])[order]
+        row_and_group = (rows * len(opens) + opens.searchsorted(columns, "right"))[order]
         order = order[np.sort(np.unique(row_and_group, return_index=True)[1])]
     ranks = np.arange(len(order)) - rows[order].searchsorted(rows[order])
     return rows[order[ranks < k]], columns[order[ranks < k]]
+
+
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
+    """For each element of a list column, the number of its row."""
+    return lists.combine_chunks().value_parent_indices().to_numpy()

@@ -24,7 +24,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the catalog trails each partition of the topic."""
     tables = Tables(spark, data_dir)
-    return topic.index_lag(tables.topic.read(), tables.read("recipe_docs"))
+    return topic.index_lag(tables.topic.read(), tables.documents)
 
 
 def message_sizes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def message_sizes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of searchable documents."""
-    return catalog.document_count(Tables(spark, data_dir).read("recipe_docs"))
+    return catalog.document_count(Tables(spark, data_dir).documents)
 
 
 def catalog_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five documents of the catalog."""
-    return catalog.sample_documents(Tables(spark, data_dir).read("recipe_docs"))
+    return catalog.sample_documents(Tables(spark, data_dir).documents)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of recipes that each batch stored, and when it was indexed."""
-    batches = Tables(spark, data_dir).read("recipe_docs").groupBy("batch_id")
+    batches = Tables(spark, data_dir).documents.groupBy("batch_id")
     return batches.agg(F.count("*").alias("recipes"), F.max("indexed_at").alias("indexed_at"))
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the documents that lack text for search or for replies."""
-    return catalog.batch_completeness(Tables(spark, data_dir).read("recipe_docs"))
+    return catalog.batch_completeness(Tables(spark, data_dir).documents)
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,13 +54,13 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipe's versions and when they were valid."""
-    return versions.history(Tables(spark, data_dir).documents)
+    return versions.history(Tables(spark, data_dir).read_spread("recipe_docs"))
 
 
 def ingredient_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog with lost ingredient lists recovered, and list the documents concerned."""
     tables = Tables(spark, data_dir)
-    repaired = backfill_ingredients(tables.read("recipe_docs"), tables.responses)
+    repaired = backfill_ingredients(tables.documents, tables.responses)
     stored = Workspace.new(spark, "backfill").store(repaired, "catalog")
     return stored.where("lacked_ingredients").select("doc_key", "id", "ingredients", "fetch_id")
 
@@ -85,4 +85,4 @@ def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch, whether the lake and the catalog hold the same recipes."""
     tables = Tables(spark, data_dir)
-    return lake_files.reconcile(tables.lake_objects, tables.documents)
+    return lake_files.reconcile(tables.lake_objects, tables.read_spread("recipe_docs"))

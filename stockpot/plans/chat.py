@@ -46,7 +46,7 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users come back in the weeks after their first request."""
-    return usage.weekly_retention(Tables(spark, data_dir).read("search_requests"))
+    return usage.weekly_retention(Tables(spark, data_dir).requests)
 
 
 def request_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def request_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that repeat or reword the user's previous one within ten minutes."""
-    return usage.quick_retries(Tables(spark, data_dir).read("search_requests"))
+    return usage.quick_retries(Tables(spark, data_dir).requests)

@@ -149,9 +149,10 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_write_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a lake from the catalog, each document under its batch, and read it back."""
-    lake = Workspace.new(spark, "lake").lake
-    lake.write(Tables(spark, data_dir).read("recipe_docs").hint("rebalance", "batch_id"))
+    """Refill a lake from the catalog, one batch for each week of indexing, and read it back."""
+    documents, lake = Tables(spark, data_dir).documents, Workspace.new(spark, "lake").lake
+    weekly = documents.withColumn("batch_id", weekly_batch_id("indexed_at"))
+    lake.write(weekly.hint("rebalance", "batch_id"))
     return lake.read().select("batch_id", *RECIPE_FIELDS)
 
 

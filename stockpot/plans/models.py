@@ -12,7 +12,7 @@ from stockpot.sources.tables import Tables
 def meal_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's meal type, learned from its text."""
     tables = Tables(spark, data_dir)
-    predictions = text_models.predict_meal_types(tables.documents, tables.labels)
+    predictions = text_models.predict_meal_types(tables.read_spread("recipe_docs"), tables.labels)
     text_models.evaluate_meal_types(predictions, tables.labels)
     return predictions
 
@@ -20,7 +20,7 @@ def meal_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def prep_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's preparation time, estimated from its text."""
     tables = Tables(spark, data_dir)
-    predictions = text_models.predict_prep_times(tables.documents, tables.labels)
+    predictions = text_models.predict_prep_times(tables.read_spread("recipe_docs"), tables.labels)
     text_models.evaluate_prep_times(predictions, tables.labels)
     return predictions
 
@@ -33,7 +33,7 @@ def recipe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recipes for each user, learned without the recipe that the user checked last."""
     tables = Tables(spark, data_dir)
-    interests = recommendations.interests(tables.read("pantry_checks"), tables.read("recipe_docs"))
+    interests = recommendations.interests(tables.read("pantry_checks"), tables.documents)
     lists = recommendations.recommend(interests.where("NOT held_out"))
     recommendations.evaluate_recommendations(lists, interests)
     return lists

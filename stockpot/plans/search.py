@@ -23,20 +23,20 @@ from stockpot.sources.tables import Tables
 
 def text_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each text field of each document, in order."""
-    documents = Tables(spark, data_dir).documents
+    documents = Tables(spark, data_dir).read_spread("recipe_docs")
     return postings.field_tokens(documents, ["doc_key"], postings.recipe_texts())
 
 
 def postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inverted index of the catalog and read it back."""
     store = postings.PostingsStore(spark, Workspace.new(spark, "index").path("postings"))
-    store.add(Tables(spark, data_dir).documents, batch=0)
+    store.add(Tables(spark, data_dir).read_spread("recipe_docs"), batch=0)
     return store.read()
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking statistics of every term of every text field."""
-    index = postings.postings(Tables(spark, data_dir).documents)
+    index = postings.postings(Tables(spark, data_dir).read_spread("recipe_docs"))
     return postings.term_statistics(postings.term_totals(index))
 
 
@@ -50,7 +50,7 @@ def grocery_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each check's groceries share a word with its document's title and ingredients."""
     tables, have = Tables(spark, data_dir), F.array_join("have", " ")
-    return tables.checks.join(tables.read("recipe_docs"), "doc_key").select(
+    return tables.checks.join(tables.documents, "doc_key").select(
         "check_id",
         shares_token(have, field_text("title")).alias("in_title"),
         shares_token(have, field_text("ingredients")).alias("in_ingredients"),
@@ -79,7 +79,7 @@ def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, title and score of the best recipe for each request that has a hit."""
     best = ranking.top_hits(*_requests_and_index(spark, data_dir), k=1)
-    titles = Tables(spark, data_dir).read("recipe_docs").select("doc_key", "title")
+    titles = Tables(spark, data_dir).documents.select("doc_key", "title")
     return best.join(titles, "doc_key").select("request_id", "id", "title", "score")
 
 

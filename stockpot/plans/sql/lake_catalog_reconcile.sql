@@ -1,10 +1,11 @@
--- uses: lake_lines, lake_restore, lake_write_jsonl
-WITH tagged AS (
+-- uses: lake_lines, lake_restore
+WITH stored AS (SELECT batch_id, id, title, ingredients, instructions FROM recipe_docs),
+tagged AS (
     SELECT batch_id, 'line' AS tag FROM lake_lines
     UNION ALL SELECT batch_id, 'lake' FROM lake_restore
     UNION ALL SELECT batch_id, 'catalog' FROM recipe_docs
-    UNION ALL SELECT batch_id, 'lake only' FROM (FROM lake_restore EXCEPT ALL FROM lake_write_jsonl)
-    UNION ALL SELECT batch_id, 'catalog only' FROM (FROM lake_write_jsonl EXCEPT ALL FROM lake_restore)
+    UNION ALL SELECT batch_id, 'lake only' FROM (FROM lake_restore EXCEPT ALL FROM stored)
+    UNION ALL SELECT batch_id, 'catalog only' FROM (FROM stored EXCEPT ALL FROM lake_restore)
 )
 SELECT
     batch_id,

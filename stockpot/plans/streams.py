@@ -96,7 +96,7 @@ def dialog_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the chat stream, with dialogs carried across a restart."""
     replay, work = _replay_chat(spark, data_dir), Workspace.new(spark, "dialogs")
     table = AppendTable(spark, work.path("requests"), REQUEST)
-    job = partial(dialogs.record_requests, replay.stream(), table, work.checkpoint)
+    job = partial(dialogs.follow_dialogs, replay.stream(), work.checkpoint, table.append)
     play(job, replay, restart=True)
     return table.read()
 
@@ -105,8 +105,8 @@ def dialog_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the chat stream when dialogs expire after half an hour of silence."""
     replay, work = _replay_chat(spark, data_dir), Workspace.new(spark, "expiring-dialogs")
     table, chat = AppendTable(spark, work.path("requests"), REQUEST), replay.stream()
-    job = partial(dialogs.record_requests, chat, table, work.checkpoint, DIALOG_TIMEOUT_SECONDS)
-    play(job, replay)
+    job = partial(dialogs.follow_dialogs, chat, work.checkpoint, table.append)
+    play(partial(job, timeout_seconds=DIALOG_TIMEOUT_SECONDS), replay)
     return table.read()
 
 
@@ -125,7 +125,7 @@ def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, work = _replay(spark, data_dir, "chat_messages"), Workspace.new(spark, "sessions")
     table, lateness = sessions.session_table(spark, work.path("sessions")), replay.lateness("ts")
     play(partial(sessions.track_sessions, replay.stream(), table, work.checkpoint, lateness), replay)
-    return sessions.current_sessions(table.read())
+    return table.read()
 
 
 def trending_groceries_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def best_matches_as_of(requests: DataFrame, index: SearchIndex) -> DataFrame:
     sets = index.against(asked, ["query", "requested_at"], ["tf", "dl"])
     entrants = _ever_first(arrivals, ["profile"]).join(sets.right.drop(*bm25.TIES), "profile")
     sets = replace(sets, right=materialize(entrants))
-    scoring = Scoring(_score_if_visible, _contribution, bm25.TIES, contenders=_ever_first)
+    scoring = Scoring(
+        _score_if_visible, bm25.TIES, contribution=_contribution, contenders=_ever_first
+    )
     best = top_matches(sets, "query", scoring, 1, bm25.least_total()).select("query", *HIT_COLUMNS)
     return queries.join(best, "query", "left").select(*requests.columns, "visible_docs", *HIT_COLUMNS)
 

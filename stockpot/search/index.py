@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import tokens
-from stockpot.operators.overlap import Scoring, TermSets, weight_product
+from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.scratch import materialize, materialize_table
 from stockpot.search import bm25
 from stockpot.search.postings import count_terms, recipe_texts
 
 # Ranks the term sets of ``SearchIndex.look_up``.
-SCORING = Scoring(lambda total, pair: bm25.to_score(total), weight_product, bm25.TIES)
+SCORING = Scoring(lambda total, pair: bm25.to_score(total), bm25.TIES)
 
 
 @dataclass(frozen=True)
@@ -70,15 +70,19 @@ class SearchIndex:
         for part in fields(self):
             getattr(self, part.name).write.parquet(f"{path}/{part.name}")
 
-    def look_up(self, queries: DataFrame, traits: Sequence[str] = ()) -> TermSets:
+    def look_up(
+        self, queries: DataFrame, traits: Sequence[str] = (), values: Sequence[str] = ()
+    ) -> TermSets:
         """Set the distinct queries of :func:`as_queries` against the profiles, for ``SCORING``.
 
-        Left rows have ``query`` and ``traits``; right rows are those of :meth:`against`.
+        Left rows have ``query``, ``traits`` and a list for each of the terms' columns in
+        ``values``. Right rows are those of :meth:`against`.
         """
         key = ["query", *traits]
         asked = query_terms(queries, key).join(self.terms, ["field", "term"])
         weight, gain = F.expr("qtf * idf AS weight"), F.expr("qtf * idf * peak AS gain")
-        return self.against(asked.select(*key, field_term(), weight, gain), key, ["weight"])
+        left = asked.select(*key, field_term(), weight, gain, *values)
+        return self.against(left, key, ["weight"])
 
     def against(self, left: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> TermSets:
         """Set rows with a :func:`field_term` against the profiles.

@@ -21,27 +21,31 @@ HIT_COLUMNS = ("doc_key", "id", "score")
 def top_hits(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
     """The ``k`` most relevant documents: each request's columns, ``rank`` and ``HIT_COLUMNS``."""
     queries = as_queries(requests)
-    return queries.join(_rank_documents(queries, index, k), "query").drop("query")
+    return queries.join(_rank_documents(index.look_up(queries), index, k), "query").drop("query")
 
 
 def likely_top_hits(
-    requests: DataFrame, index: SearchIndex, k: int = 10, haste: float = 1.5
+    requests: DataFrame, index: SearchIndex, k: int = 10, skipped_share: float = 0.5
 ) -> DataFrame:
     """:func:`top_hits` at lower cost: as many rows, with true scores, but a few hits are missed.
 
-    The exact search follows a word as long as the shortest document of the catalog could enter the
-    list through it. This one follows it only if such a document would clear the bar ``haste``
-    times over, which spares the longest posting lists (the threshold factor of Broder et al.,
-    "Efficient Query Evaluation using a Two-Level Retrieval Process", 2003).
+    A request does not look up its commonest words, up to ``skipped_share`` of the score that it
+    could reach. They have the longest posting lists, and still count in the documents that its
+    other words find. The first word with enough documents to fill the list is always looked up.
     """
     queries = as_queries(requests)
-    return queries.join(_rank_documents(queries, index, k, haste), "query").drop("query")
+    sets = index.look_up(queries, values=["df"])
+    skippable = F.zip_with("left_gains", "left_dfs", lambda gain, df: F.when(df >= 3 * k, gain))
+    reach = F.aggregate(F.array_compact(skippable), F.lit(0.0), lambda total, gain: total + gain)
+    left = materialize(sets.left.withColumn("left_need", reach * skipped_share).drop("left_dfs"))
+    ranked = _rank_documents(replace(sets, left=left), index, k)
+    return queries.join(ranked, "query").drop("query")
 
 
 def best_matches(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """Every request with the ``HIT_COLUMNS`` of its first hit, which are null if it has none."""
     queries = as_queries(requests)
-    best = _rank_documents(queries, index, 1)
+    best = _rank_documents(index.look_up(queries), index, 1)
     return queries.join(best.drop("rank"), "query", "left").drop("query")
 
 
@@ -56,7 +60,8 @@ def answer_requests(
     Pass the ``index`` of ``documents`` if there is one already.
     """
     queries = as_queries(requests)
-    best = _rank_documents(queries, index or SearchIndex.build(documents), 1)
+    index = index or SearchIndex.build(documents)
+    best = _rank_documents(index.look_up(queries), index, 1)
     texts = documents.select("doc_key", "title", "ingredients", "instructions")
     matched = queries.join(best.join(texts, "doc_key"), "query", "left")
     reply = reply_text(F.col("doc_key").isNotNull(), notice).alias("reply")
@@ -87,9 +92,9 @@ def top_recipes(requests: DataFrame, index: SearchIndex, k: int = 5) -> DataFram
     return queries.join(counted, "query").drop("query")
 
 
-def _rank_documents(queries: DataFrame, index: SearchIndex, k: int, haste: float = 1.0) -> DataFrame:
+def _rank_documents(sets: TermSets, index: SearchIndex, k: int) -> DataFrame:
     """Rank profiles, then their members. The best documents all belong to the best profiles."""
-    ranked = top_matches(index.look_up(queries), "query", SCORING, k, bm25.least_total() * haste)
+    ranked = top_matches(sets, "query", SCORING, k, bm25.least_total())
     if k > 1:
         members = top_rows(index.members, ["profile"], bm25.TIES, k).select("profile", *bm25.TIES)
         documents = ranked.select("query", "profile", "score").join(members, "profile")

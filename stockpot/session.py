@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Continuous jobs checkpoint in every micro-batch; Spark drops the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job emits rows when only the watermark moves, so an idle stream has nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Micro-batches and iterations repeat their plans; the default cache is too small to notice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

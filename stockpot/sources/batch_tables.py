@@ -44,7 +44,7 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``, in which each batch inserts or replaces rows.
+    """A table with one row per ``key``, in which each batch inserts, replaces or deletes rows.
 
     A batch writes only the rows that it changes. After ``snapshot_every`` batches the whole table
     is written once, which bounds what a reader has to merge. Old files are left to the storage's
@@ -58,7 +58,10 @@ class UpsertTable:
     snapshot_every: int = 32
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows``, at most one per key, unless a batch of this number is stored already."""
+        """Store ``rows``, at most one per key, unless a batch of this number is stored already.
+
+        If ``rows`` has a column ``deleted``, it marks the keys to remove.
+        """
         self._changes.append(rows.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
         _, pending = self._parts(before=batch + 1)
         if len(pending) >= self.snapshot_every:
@@ -82,8 +85,8 @@ class UpsertTable:
             changes = changes.join(wanted, wanted.columns, "left_semi")
         if len(pending) > 1:
             changes = latest(changes, self.key, ["changed_in"])
-        unchanged = base.join(changes, list(self.key), "left_anti")
-        return unchanged.unionByName(changes.drop("changed_in")).select(base.columns)
+        unchanged = base.join(changes, list(self.key), "left_anti").select(base.columns)
+        return unchanged.unionByName(changes.where("deleted IS NOT TRUE").select(base.columns))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches that came after it."""
@@ -95,7 +98,8 @@ class UpsertTable:
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes", f"{self.schema}, changed_in bigint")
+        schema = f"{self.schema}, changed_in bigint, deleted boolean"
+        return AppendTable(self.spark, f"{self.path}/changes", schema)
 
     @property
     def _snapshots(self) -> AppendTable:

@@ -74,7 +74,7 @@ class Tables:
 
     @property
     def documents(self) -> DataFrame:
-        return self.read_spread("recipe_docs")
+        return self.read("recipe_docs")
 
     @property
     def lake_objects(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Tables:
 
     @property
     def requests(self) -> DataFrame:
-        return self.read_spread("search_requests")
+        return self.read("search_requests")
 
     @property
     def checks(self) -> DataFrame:

@@ -1,90 +1,68 @@
-"""The bot over a live chat stream: dialogs as keyed state, and a reply to each request.
+"""The bot over a live chat stream: dialogs that span micro-batches, and a reply to each request.
+
+Each micro-batch goes through the same fold as a stored log, after the open dialogs of its users.
+That fold spreads a very busy user over many tasks, which Spark's keyed state cannot do.
 
 Messages may come in any order within a micro-batch, but a user's messages must be in order across
-micro-batches, as in a topic keyed by user. One that is not newer than the user's last is taken for
-a repeat. A task holds one user's messages of one micro-batch, so bound the size of micro-batches.
+micro-batches, as in a topic keyed by user. One that is not newer than the user's last is a repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockpot.chat.dialogs import dialog_moves
+from stockpot.chat.dialogs import dialog_moves, fold_moves, requests_of, with_timeouts
 from stockpot.chat.replies import reply_to_requests
-from stockpot.chat.rules import ANSWER, IDLE, LAST_STAGE, QUESTIONS, next_stage
-from stockpot.functions.periods import MICROS_PER_SECOND
+from stockpot.chat.rules import ANSWER, QUESTIONS, START
+from stockpot.functions.periods import seconds_between
+from stockpot.scratch import materialize
 from stockpot.search.index import SearchIndex
-from stockpot.sources.batch_tables import AppendTable
+from stockpot.sources.batch_tables import AppendTable, UpsertTable
 from stockpot.streaming.sinks import for_each_batch
 
-_MESSAGE = ("micros", "event_id", "move", "text")
-_STATE = "stage int, answers array<string>, last_micros bigint, last_event_id bigint"
-_COMPLETED = "request_id bigint, user_id bigint, micros bigint, answers array<string>"
+
+def dialog_state(spark: SparkSession, checkpoint: str) -> UpsertTable:
+    """Each user's ``last`` message, and the ``answers`` of their open dialog, null if idle."""
+    schema = "user_id bigint, last struct<ts: timestamp, event_id: bigint>, answers array<string>"
+    return UpsertTable(spark, f"{checkpoint}/dialogs", schema, key=("user_id",))
 
 
-def request_stream(chat: DataFrame, timeout_seconds: int | None = None) -> DataFrame:
-    """The requests of a chat stream, each as soon as its dialog is complete.
+def follow_dialogs(
+    chat: DataFrame,
+    checkpoint: str,
+    on_requests: Callable[[DataFrame, int], None],
+    timeout_seconds: int | None = None,
+) -> StreamingQuery:
+    """Call ``on_requests`` with the requests that each micro-batch completes, and its number.
 
     With ``timeout_seconds``, a dialog is abandoned when its user is silent for longer than that,
-    by message time. The user's state is then dropped once the stream has moved past that moment,
-    which requires the whole stream, not just each user, to be in order across micro-batches.
+    by message time. A user is then forgotten once the stream has moved on by as much, so no
+    message may trail an earlier micro-batch by more than the timeout.
     """
-    timeout_micros = None if timeout_seconds is None else timeout_seconds * MICROS_PER_SECOND
-
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        messages = [row for chunk in chunks for row in zip(*(chunk[c].tolist() for c in _MESSAGE))]
-        stage, answers, *last = state.getOption or (IDLE, [])
-        completed = []
-        for micros, event_id, move, text in sorted(messages, key=lambda message: message[:2]):
-            if [micros, event_id] <= last:
-                continue
-            if last and timeout_micros is not None and micros - last[0] > timeout_micros:
-                stage = IDLE
-            if stage == IDLE:
-                answers = []
-            elif move == ANSWER:
-                answers = [*answers, text]
-                if stage == LAST_STAGE:
-                    completed.append((event_id, key[0], micros, answers))
-            stage, last = next_stage(stage, move), [micros, event_id]
-
-        if state.hasTimedOut:
-            state.remove()
-        else:
-            state.update((stage, [] if stage == IDLE else answers, *last))
-            if timeout_micros is not None:
-                expiry_ms = (last[0] + timeout_micros) // 1000
-                state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs()) + 1)
-        if completed:
-            yield pd.DataFrame(completed, columns=["request_id", "user_id", "micros", "answers"])
-
-    moves = dialog_moves(chat).withColumn("micros", F.unix_micros("ts"))
-    if timeout_seconds is None:
-        moves, expiry = moves.drop("ts"), GroupStateTimeout.NoTimeout
-    else:
-        moves, expiry = moves.withWatermark("ts", "0 seconds"), GroupStateTimeout.EventTimeTimeout
-    requests = moves.groupBy("user_id").applyInPandasWithState(
-        advance, _COMPLETED, _STATE, "append", expiry
-    )
-    return requests.select(
-        "request_id",
-        "user_id",
-        F.timestamp_micros("micros").alias("requested_at"),
-        *(F.col("answers")[number].alias(question) for number, question in enumerate(QUESTIONS)),
-    )
+    state = dialog_state(chat.sparkSession, checkpoint)
 
+    def advance(moves: DataFrame, number: int) -> None:
+        known = materialize(state.read(before=number, matching=moves.select("user_id")))
+        unseen = moves.join(known, "user_id", "left").where("nvl(struct(ts, event_id) > last, true)")
+        timeline = moves = unseen.select(moves.columns).distinct().unionByName(_resumed(known))
+        if timeout_seconds is not None:
+            clock = state.read(before=number).agg(F.max("last.ts")).scalar()
+            moves = materialize(moves.where(F.zeroifnull(seconds_between("ts", clock)) <= timeout_seconds))
+            timeline = with_timeouts(moves, timeout_seconds)
 
-def record_requests(
-    chat: DataFrame, table: AppendTable, checkpoint: str, timeout_seconds: int | None = None
-) -> StreamingQuery:
-    """Append each request of :func:`request_stream` to ``table``, exactly once."""
-    return for_each_batch(request_stream(chat, timeout_seconds), checkpoint, table.append)
+        dialogs = materialize(fold_moves(timeline))
+        on_requests(requests_of(dialogs), number)
+
+        changes = _positions(moves, dialogs)
+        if timeout_seconds is not None:
+            changes = _forgetting(changes, state.read(before=number), timeout_seconds)
+        state.upsert(changes, number)
+
+    return for_each_batch(dialog_moves(chat), checkpoint, advance)
 
 
 def reply_continuously(
@@ -95,4 +73,30 @@ def reply_continuously(
     def reply(requests: DataFrame, number: int) -> None:
         table.append(reply_to_requests(requests, documents, index), number)
 
-    return for_each_batch(request_stream(chat), checkpoint, reply)
+    return follow_dialogs(chat, checkpoint, reply)
+
+
+def _resumed(known: DataFrame) -> DataFrame:
+    """Each open dialog as the moves that led to it, ending at its user's last message."""
+    texts = F.posexplode(F.array_prepend("answers", F.lit(None).cast("string")))
+    return known.select("*", texts.alias("step", "text")).select(
+        "user_id",
+        "last.ts",
+        (F.col("last.event_id") - F.size("answers") + F.col("step")).alias("event_id"),
+        "text",
+        F.when(F.col("step") == 0, START).otherwise(ANSWER).alias("move"),
+    )
+
+
+def _positions(moves: DataFrame, dialogs: DataFrame) -> DataFrame:
+    answers = F.array_compact(F.array(*QUESTIONS)).alias("answers")
+    lasts = moves.groupBy("user_id").agg(F.max(F.struct("ts", "event_id")).alias("last"))
+    return lasts.join(dialogs.where("outcome = 'open'").select("user_id", answers), "user_id", "left")
+
+
+def _forgetting(changes: DataFrame, stored: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Add to ``changes`` the deletion of every user who has been silent for too long."""
+    changes = materialize(changes)
+    expired = seconds_between("last.ts", changes.agg(F.max("last.ts")).scalar()) > timeout_seconds
+    silent = stored.where(expired).join(changes, "user_id", "left_anti")
+    return changes.unionByName(silent).withColumn("deleted", expired)

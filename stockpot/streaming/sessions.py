@@ -18,19 +18,14 @@ from stockpot.streaming.watermarks import first_deliveries
 
 
 def session_table(spark: SparkSession, path: str) -> UpsertTable:
-    """One row per session. ``absorbed`` marks those that became part of an earlier one."""
+    """One row per session, with its numbers of messages and of start commands."""
     schema = (
         "user_id bigint, session_start timestamp, session_end timestamp, "
-        "messages bigint, starts bigint, absorbed boolean"
+        "messages bigint, starts bigint"
     )
     return UpsertTable(spark, path, schema, key=("user_id", "session_start"))
 
 
-def current_sessions(rows: DataFrame) -> DataFrame:
-    """The rows of a :func:`session_table` that still stand."""
-    return rows.where("NOT absorbed").drop("absorbed")
-
-
 def track_sessions(
     chat: DataFrame,
     table: UpsertTable,
@@ -49,7 +44,7 @@ def track_sessions(
             F.count("*").alias("messages"),
             F.count_if("is_start").alias("starts"),
         )
-        stored = current_sessions(table.read(before=number, matching=messages.select("user_id")))
+        stored = table.read(before=number, matching=messages.select("user_id"))
         table.upsert(_changed_sessions(spans.drop("period"), stored, gap_seconds), number)
 
     sent = chat.where(F.isnotnull("user_id")).select(
@@ -80,6 +75,6 @@ def _changed_sessions(spans: DataFrame, stored: DataFrame, gap_seconds: int) ->
     return (
         merged.where("changed")
         .withColumn("session_start", F.explode(F.array_union(F.array("first_start"), "old_starts")))
-        .withColumn("absorbed", F.col("session_start") != F.col("first_start"))
-        .select(*stored.columns, "absorbed")
+        .withColumn("deleted", F.col("session_start") != F.col("first_start"))
+        .select(*stored.columns, "deleted")
     )

@@ -14,7 +14,7 @@ from stockpot.plans import chat as chat_queries
 from stockpot.plans import streams
 from stockpot.schemas import CHAT_MESSAGE, REQUEST
 from stockpot.sources.batch_tables import AppendTable
-from stockpot.streaming.dialogs import record_requests
+from stockpot.streaming.dialogs import dialog_state, follow_dialogs
 from stockpot.streaming.replay import Replay, play
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, records, rows_of, run_batches, sql_result
@@ -48,7 +48,8 @@ def test_conversations_in_batch(chat, many_partitions):
 
 def test_conversations_across_micro_batches_and_a_restart(spark, chat, work):
     replay, table = Replay.by_time(chat, "ts"), AppendTable(spark, work.path("requests"), REQUEST)
-    play(partial(record_requests, replay.stream(), table, work.checkpoint), replay, restart=True)
+    job = partial(follow_dialogs, replay.stream(), work.checkpoint, table.append)
+    play(job, replay, restart=True)
     assert_same_rows(table.read().select("user_id", *QUESTIONS), REQUESTS)
 
 
@@ -62,7 +63,7 @@ def test_one_dialog_can_span_many_slices(spark, many_partitions):
 def test_a_repeat_in_a_later_micro_batch_is_no_answer(spark, work):
     turns = [(n, 1, at(n), text) for n, text in enumerate(["/start", *"abcd"])]
     table = AppendTable(spark, work.path("requests"), REQUEST)
-    job = partial(record_requests, table=table, checkpoint=work.checkpoint)
+    job = partial(follow_dialogs, checkpoint=work.checkpoint, on_requests=table.append)
     run_batches(work, CHAT_MESSAGE, [turns[:3], turns[1:], turns], job)
     assert rows_of(table.read(), *QUESTIONS) == [tuple("abcd")]
 
@@ -75,11 +76,10 @@ def test_silence_expires_a_dialog_and_its_state(spark, work):
     in_time, too_late = dialog(1, 1800), dialog(2, 1800.000001)
     batches = [in_time[:2] + too_late[:2], in_time[2:] + too_late[2:], [(99, 3, at(days=1), "hi")]]
     table = AppendTable(spark, work.path("requests"), REQUEST)
-    job = partial(record_requests, table=table, checkpoint=work.checkpoint, timeout_seconds=1800)
-    run_batches(work, CHAT_MESSAGE, batches, job)
+    job = partial(follow_dialogs, checkpoint=work.checkpoint, on_requests=table.append)
+    run_batches(work, CHAT_MESSAGE, batches, partial(job, timeout_seconds=1800))
     assert rows_of(table.read(), "user_id") == [(1,)]
-    state = spark.read.format("statestore").load(work.checkpoint)
-    assert rows_of(state.select("key.user_id")) == [(3,)]
+    assert rows_of(dialog_state(spark, work.checkpoint).read(), "user_id") == [(3,)]
 
 
 @pytest.mark.parametrize("query", [chat_queries.chat_replies, streams.chat_replies_stream])

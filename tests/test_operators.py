@@ -145,7 +145,7 @@ def test_no_task_gets_a_hot_term_whole(spark, monkeypatch):
     sets = term_sets(spark, [{0}] * 10, [{0}] * 2000)
 
     def size(left, right):
-        return left.from_pydict({"rows": [len(right)]})
+        yield left.from_pydict({"rows": [len(right)]})
 
     sizes = [rows for (rows,) in rows_of(meetings.Meeting.first(sets.left, sets.right, []).compare(size, "rows long"))]
     assert sum(sizes) == 2000 and max(sizes) < 400
