@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.text import field_text, has_token
+from stockpot.operators.rows import join_skewed
 from stockpot.schemas import RECIPE_FIELDS, TEXT_FIELDS
-from stockpot.scratch import materialize_table
 from stockpot.sources.catalog import Catalog
 
 
@@ -57,6 +57,6 @@ def copies_by_store(lake_rows: DataFrame, documents: DataFrame, key: str = "id")
 
 def with_lake_copies(documents: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Each document with ``lake_copies``, the number of lake lines that have its id."""
-    copies = materialize_table(lake_rows.groupBy("id").agg(F.count("*").alias("lake_copies")))
-    counted = documents.join(copies, "id", "left").fillna(0, "lake_copies")
+    copies = lake_rows.groupBy("id").agg(F.count("*").alias("lake_copies"))
+    counted = join_skewed(documents, copies, "id", "left").fillna(0, "lake_copies")
     return counted.select("doc_key", *RECIPE_FIELDS, "batch_id", "lake_copies")

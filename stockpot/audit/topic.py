@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stockpot.functions.periods import week_start
 from stockpot.ingest.messages import message_text, parse_messages
 from stockpot.operators.ordered import OrderedGroups
+from stockpot.operators.rows import join_skewed
 from stockpot.schemas import MESSAGE_KEY
-from stockpot.scratch import materialize, materialize_table
+from stockpot.scratch import materialize
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import distinct_messages
 
@@ -82,12 +83,12 @@ def index_lag(rows: DataFrame, documents: DataFrame) -> DataFrame:
             (valid & F.isnull("stored")).alias("pending"),
         )
     )
-    fronts = materialize_table(
-        messages.where("indexed").groupBy("msg_partition").agg(F.max("msg_offset").alias("front"))
+    fronts = messages.groupBy("msg_partition").agg(
+        F.max(F.when(F.col("indexed"), F.col("msg_offset"))).alias("front")
     )
     pending = F.col("pending")
     return (
-        messages.join(fronts, "msg_partition", "left")
+        join_skewed(messages, fronts, "msg_partition", "left")
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("messages"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.json_text import list_under, string_under
 from stockpot.ingest.responses import unnest_records
-from stockpot.operators.rows import evaluate_once, latest
+from stockpot.operators.rows import evaluate_once, join_skewed, latest
 
 
 def backfill_ingredients(documents: DataFrame, responses: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def backfill_ingredients(documents: DataFrame, responses: DataFrame) -> DataFram
     """
     marked = documents.withColumn("lacked_ingredients", F.isnull("ingredients"))
     lacking = marked.where("lacked_ingredients").drop("ingredients")
-    repaired = lacking.join(_donors(responses), "id", "left")
+    repaired = join_skewed(lacking, _donors(responses), "id", "left")
     return marked.where("NOT lacked_ingredients").unionByName(repaired, allowMissingColumns=True)
 
 

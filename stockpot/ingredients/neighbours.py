@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import field_text, tokens
 from stockpot.operators.overlap import Scoring, TermSets
-from stockpot.operators.rows import top_rows
+from stockpot.operators.rows import join_skewed, top_rows
 from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
-from stockpot.scratch import materialize, materialize_table
+from stockpot.scratch import materialize
 from stockpot.search.postings import count_terms
 
 
@@ -78,7 +78,7 @@ def _unit_tf_idf(members: DataFrame) -> DataFrame:
     counts = materialize(count_terms(kinds, ["kind", "recipes"], {"text": F.col("text")}))
     total = counts.where("is_first").agg(F.sum("recipes")).first()[0] or 0
     idf = F.log1p(total / F.sum("recipes")).alias("idf")
-    weighted = counts.join(materialize_table(counts.groupBy("term").agg(idf)), "term")
+    weighted = join_skewed(counts, counts.groupBy("term").agg(idf), "term")
     raw = weighted.selectExpr("kind", "term", "tf * idf AS weight")
     length = "sqrt(sum(weight * weight) OVER (PARTITION BY kind))"
     return materialize(raw.selectExpr("kind", "term", f"weight / {length} AS weight"))
@@ -97,6 +97,6 @@ def _nearest_others(
     kinds = top_matches(replace(sets, right=right), "kind", scoring, k + 1, need)
     order = [F.desc("score"), "other_id"]
     listed = kinds.drop("other_id", "rank").join(lowest.drop("rank"), "other")
-    lists = materialize(top_rows(listed, ["kind"], order, k + 1))
-    handed_out = members.select("id", "kind").join(lists, "kind").where("id != other_id")
+    lists = top_rows(listed, ["kind"], order, k + 1)
+    handed_out = join_skewed(members.select("id", "kind"), lists, "kind").where("id != other_id")
     return top_rows(handed_out, ["id"], order, k)

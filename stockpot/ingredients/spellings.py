@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.names import name_set
 from stockpot.operators.edit_distance import near_words
 from stockpot.operators.graphs import connected_components
-from stockpot.operators.rows import top_rows, union_all
+from stockpot.operators.rows import join_skewed, top_rows, union_all
 from stockpot.scratch import materialize, materialize_table
 
 # Kitchen measures, in the singular.
@@ -88,7 +88,7 @@ def name_groups(documents: DataFrame, checks: DataFrame) -> DataFrame:
     plainest = [F.isnotnull("rule"), F.desc("uses"), "spelling"]
     names = top_rows(grouped, ["component"], plainest, 1).selectExpr("component", "spelling AS name")
     rule = F.expr("IF(spelling = name, 'same', coalesce(rule, 'accent'))").alias("rule")
-    named = grouped.join(materialize_table(names), "component")
+    named = join_skewed(grouped, names, "component")
     return named.select("spelling", "name", rule, "recipe_uses", "pantry_uses")
 
 

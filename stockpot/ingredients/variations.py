@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.operators.graphs import connected_components
+from stockpot.operators.rows import join_skewed
 from stockpot.pantry.baskets import distinct_name_sets
-from stockpot.scratch import materialize, materialize_table
+from stockpot.scratch import materialize
 
 # Fewer shared names than this do not make two recipes variations of each other.
 MIN_BASE = 3
@@ -29,8 +30,8 @@ def swaps(recipes: DataFrame) -> DataFrame:
     """
     options = materialize(_without_one_name(distinct_name_sets(recipes)))
     shared = options.groupBy("base").count().where("count > 1")
-    sides = materialize_table(shared.select("base", F.ceil(F.col("count") / _TILE).alias("tiles")))
-    tiled = options.join(sides, "base").selectExpr(
+    sides = shared.select("base", F.ceil(F.col("count") / _TILE).alias("tiles"))
+    tiled = join_skewed(options, sides, "base").selectExpr(
         "base",
         "base_size",
         "name",
@@ -57,7 +58,7 @@ def families(recipes: DataFrame) -> DataFrame:
     whole = recipes.where(F.size("names") >= MIN_BASE).select("id", fingerprint("names").alias("base"))
     holders = materialize(whole.unionByName(_without_one_name(recipes).select("id", "base")))
     hubs = holders.groupBy("base").agg(F.min("id").alias("hub"), F.count("*").alias("holders"))
-    links = holders.join(materialize_table(hubs.where("holders > 1")), "base").where("id != hub")
+    links = join_skewed(holders, hubs.where("holders > 1"), "base").where("id != hub")
     components = connected_components(links.selectExpr("id AS a", "hub AS b"))
 
     members = materialize(
@@ -68,7 +69,7 @@ def families(recipes: DataFrame) -> DataFrame:
     summaries = members.groupBy("component").agg(
         F.min("id").alias("family_id"), F.count("*").alias("family_size")
     )
-    return members.join(materialize_table(summaries), "component").drop("component")
+    return join_skewed(members, summaries, "component").drop("component")
 
 
 def _without_one_name(recipes: DataFrame) -> DataFrame:

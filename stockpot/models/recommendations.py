@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockpot.models.evaluation import Evaluation
 from stockpot.operators.ordered import numbered
-from stockpot.operators.rows import top_rows
+from stockpot.operators.rows import join_skewed, top_rows
 from stockpot.scratch import materialize
 
 # Users are grouped into this many tastes, each of which offers this many favourites.
@@ -30,7 +30,7 @@ def interests(checks: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("checked_at", "check_id")).alias("last_check"))
     )
     last_id = F.when(F.count("*") > 1, F.max_by("id", "last_check")).alias("last_id")
-    marked = pairs.join(materialize(pairs.groupBy("user_id").agg(last_id)), "user_id")
+    marked = join_skewed(pairs, pairs.groupBy("user_id").agg(last_id), "user_id")
     return materialize(marked.selectExpr("user_id", "id", "id <=> last_id AS held_out"))
 
 

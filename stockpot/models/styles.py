@@ -7,6 +7,7 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators.rows import join_skewed
 from stockpot.pantry.baskets import distinct_name_sets
 from stockpot.scratch import materialize, materialize_table
 
@@ -23,7 +24,7 @@ def cooking_styles(recipes: DataFrame, styles: int = 12, seed: int = 7) -> DataF
     recipes = materialize(recipes)
     clustered = materialize(_assign(distinct_name_sets(recipes), styles, seed))
     measured = clustered.join(_distances(clustered), "id").select("names", "cluster", "distance")
-    return recipes.join(materialize(measured), "names").drop("names")
+    return join_skewed(recipes, measured, "names").drop("names")
 
 
 def _assign(sets: DataFrame, styles: int, seed: int) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpot.operators.rows import join_skewed
 from stockpot.scratch import materialize
 
 SLICE = "slice"
@@ -108,7 +109,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     )
     length = F.coalesce("next.earlier", "group_size") - F.zeroifnull("earlier")
     number = F.zeroifnull("run") + 1
-    return starts.rows.join(sizes, list(groups.keys)).select(
+    return join_skewed(starts.rows, sizes, list(groups.keys)).select(
         *rows.columns, number.alias("run"), length.alias("length"), "previous", "next"
     )
 

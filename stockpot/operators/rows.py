@@ -1,4 +1,4 @@
-"""Small building blocks: the best rows of each group, and columns computed only once."""
+"""Small building blocks for grouping and joining when one key may hold most of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpot.scratch import materialize_table
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -34,6 +36,16 @@ def latest(
     return rows.groupBy(*keys).agg(newest, *extras).select(*keys, "newest.*", *aggregates)
 
 
+def join_skewed(rows: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be very common, to a ``summary`` with few rows per key.
+
+    Spark does not split a hot key when the other side comes straight from grouping by that key.
+    Once the summary is stored, it is broadcast if it turns out small, and otherwise both sides are
+    shuffled and the hot key's rows are split over many tasks.
+    """
+    return rows.join(materialize_table(summary, "summary"), on, how)
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

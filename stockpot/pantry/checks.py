@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.cards import recipe_card
 from stockpot.functions.names import matched_count, missing_names, name_set, normalize
 from stockpot.functions.periods import week_start
-from stockpot.operators.rows import latest
+from stockpot.operators.rows import join_skewed, latest
 from stockpot.schemas import RECIPE_FIELDS
 from stockpot.scratch import materialize
 
@@ -81,13 +81,11 @@ def weekly_shopping_lists(checks: DataFrame, documents: DataFrame) -> DataFrame:
         )
     )
     last_checks = latest(counted.drop("doc_key"), week, ["checked_at", "check_id"])
-    # Stored first, so that the join shuffles both sides and Spark can split a very busy user.
-    stocks = materialize(last_checks.select(*week, name_set("have").alias("stock")))
+    stocks = last_checks.select(*week, name_set("have").alias("stock"))
+    needs = documents.select("doc_key", "id", name_set("ingredients").alias("need"))
+    checked = counted.select(*week, "doc_key").distinct().join(needs, "doc_key")
     return (
-        counted.select(*week, "doc_key")
-        .distinct()
-        .join(documents.select("doc_key", "id", name_set("ingredients").alias("need")), "doc_key")
-        .join(stocks, week)
+        join_skewed(checked, stocks, week)
         .select(*week, "id", F.explode(F.array_except("need", "stock")).alias("ingredient"))
         .groupBy(*week, "ingredient")
         .agg(F.count_distinct("id").alias("recipes"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.names import grocery_names, missing_names
 from stockpot.operators.overlap import Scoring, in_turn, most_shared
-from stockpot.operators.rows import top_rows, union_all
+from stockpot.operators.rows import join_skewed, top_rows, union_all
 from stockpot.operators.top_matches import top_matches
 from stockpot.pantry.baskets import (
     baskets_against,
@@ -63,7 +63,7 @@ def cookable_recipes(requests: DataFrame, recipes: DataFrame) -> DataFrame:
             F.max("size").alias("fullest_size"),
         )
     )
-    answered = baskets.join(materialize(covered), "basket", "left")
+    answered = join_skewed(baskets, covered, "basket", "left")
     return answered.drop("basket", "names").fillna(0, "cookable")
 
 
@@ -78,8 +78,9 @@ def next_purchases(requests: DataFrame, recipes: DataFrame) -> DataFrame:
         .groupBy("basket", F.array_except("names", "have")[0].alias("buy"))
         .agg(F.sum("recipes").alias("unlocked"), F.min("id").alias("example_id"))
     )
-    best = materialize(top_rows(options, ["basket"], [F.desc("unlocked"), "buy"], 1))
-    return baskets.join(best, "basket").select("request_id", "buy", "unlocked", "example_id")
+    best = top_rows(options, ["basket"], [F.desc("unlocked"), "buy"], 1)
+    advised = join_skewed(baskets, best, "basket")
+    return advised.select("request_id", "buy", "unlocked", "example_id")
 
 
 def leftover_menus(requests: DataFrame, recipes: DataFrame, meals: int = 5) -> DataFrame:

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.plans import audit, catalog, chat, ingest, ingredients, models, pantry, search, streams
+from stockpot.plans import (
+    audit,
+    catalog,
+    chat,
+    ingest,
+    ingredients,
+    models,
+    pantry,
+    search,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

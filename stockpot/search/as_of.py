@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockpot.operators.ordered import OrderedGroups, fold_past_events
 from stockpot.operators.overlap import Scoring
+from stockpot.operators.rows import join_skewed
 from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
 from stockpot.scratch import materialize
@@ -65,7 +66,7 @@ def _with_sizes(requests: DataFrame, arrivals: DataFrame, index: SearchIndex) ->
         amounts[f"{field}_tokens"] = F.col(field) * F.col("arrived")
         size = F.struct(F.col(f"{field}_n").alias("n"), F.col(f"{field}_tokens").alias("tokens"))
         sizes += [F.lit(field), size]
-    growth = arrivals.join(lengths, "profile", "left")
+    growth = join_skewed(arrivals, lengths, "profile", "left")
     sums = {name: (F.sum, amount) for name, amount in amounts.items()}
     order = ("requested_at", "request_id")
     sized = fold_past_events(requests, order, growth, "indexed_at", [], **sums).fillna(0, list(sums))
@@ -82,7 +83,7 @@ def _weighted_terms(queries: DataFrame, arrivals: DataFrame, index: SearchIndex)
     asked = asked.withColumn("size", F.col("sizes")[F.col("field")]).drop("sizes")
     today = index.terms.selectExpr("field", "term", "peak", "avgdl AS avgdl_today")
     asked = materialize(asked.join(today, ["field", "term"]))
-    postings = index.postings.join(asked, ["field", "term"], "left_semi")
+    postings = join_skewed(index.postings, asked.select("field", "term").distinct(), ["field", "term"])
     growth = postings.select("profile", "field", "term").join(arrivals, "profile")
     order, df = ("requested_at", "query"), (F.sum, F.col("arrived"))
     dated = fold_past_events(asked, order, growth, "indexed_at", ["field", "term"], df=df)

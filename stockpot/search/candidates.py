@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators.rows import join_skewed
 from stockpot.scratch import materialize
 from stockpot.search.index import SearchIndex, as_queries, field_term, query_terms, request_terms
 
@@ -36,7 +37,7 @@ def hit_counts(requests: DataFrame, index: SearchIndex) -> DataFrame:
     variants = requests.select("request_id", F.inline(F.array(*map(variant, _COUNTS))))
     queries = materialize(as_queries(variants))
     sets = index.against(query_terms(queries, ["query"]).select("query", field_term()), ["query"])
-    counted = queries.join(sets.count_partners(["query"]), "query", "left").fillna(0, "partners")
-    return counted.groupBy("request_id").agg(
+    counted = join_skewed(queries, sets.count_partners(["query"]), "query", "left")
+    return counted.fillna(0, "partners").groupBy("request_id").agg(
         *(F.max(F.when(F.col("count") == name, F.col("partners"))).alias(name) for name in _COUNTS)
     )

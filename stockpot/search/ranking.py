@@ -97,6 +97,6 @@ def _rank_documents(sets: TermSets, index: SearchIndex, k: int) -> DataFrame:
     ranked = top_matches(sets, "query", SCORING, k, bm25.least_total())
     if k > 1:
         members = top_rows(index.members, ["profile"], bm25.TIES, k).select("profile", *bm25.TIES)
-        documents = ranked.select("query", "profile", "score").join(members, "profile")
-        ranked = top_rows(documents, ["query"], [F.desc("score"), *bm25.TIES], k)
+        documents = ranked.select("query", "profile", "score").join(materialize(members), "profile")
+        ranked = materialize(top_rows(documents, ["query"], [F.desc("score"), *bm25.TIES], k))
     return ranked.select("query", "rank", *HIT_COLUMNS)

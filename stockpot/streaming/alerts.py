@@ -12,6 +12,7 @@ from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.names import name_set
 from stockpot.ingest.messages import valid_messages
 from stockpot.operators.ordered import fold_later_events
+from stockpot.operators.rows import join_skewed
 from stockpot.pantry.baskets import covered_recipes, with_baskets
 from stockpot.scratch import materialize
 from stockpot.sources.batch_tables import UpsertTable
@@ -44,7 +45,7 @@ class AlertStore:
             return
         requests = requests.drop("names")
         counted = fold_later_events(
-            requests.join(covering.select("basket").distinct(), "basket", "left_semi"),
+            join_skewed(requests, covering.select("basket").distinct(), "basket"),
             ("requested_at", "request_id"),
             self._record_fits(arrivals, covering, batch),
             "last_at",
