@@ -106,7 +106,10 @@ def lake_batch_report(rows: DataFrame, batch_id: Column, lake: Lake) -> DataFram
     lines = (
         lake.read()
         .groupBy("batch_id")
-        .agg(F.count("*").alias("lake_lines"), F.count("ingredients").alias("lines_with_ingredients"))
+        .agg(
+            F.count("*").alias("lake_lines"),
+            F.count("ingredients").alias("lines_with_ingredients"),
+        )
     )
     return (
         batches.agg(F.count("*").alias("messages"))
@@ -119,7 +122,7 @@ def lake_batch_report(rows: DataFrame, batch_id: Column, lake: Lake) -> DataFram
 def weekly_message_sizes(rows: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Weekly percentiles of message size, each off by at most ``1 / accuracy`` in rank."""
     size = F.length("msg_value").cast("bigint").alias("size")
-    sizes = distinct_messages(rows.where("msg_value IS NOT NULL").select(*MESSAGE_KEY, "msg_ts", size))
+    sizes = distinct_messages(rows.select(*MESSAGE_KEY, "msg_ts", size).dropna(subset="size"))
     weeks = sizes.groupBy(week_start("msg_ts").alias("week_start")).agg(
         F.count("*").alias("messages"),
         F.max("size").alias("max_bytes"),

@@ -43,7 +43,8 @@ def restore(objects: DataFrame, catalog: Catalog) -> None:
 def compact_by_week(objects: DataFrame, path: str) -> None:
     """Copy the recipes to one folder of few large files per week. A rerun replaces those weeks."""
     recipes = lake_lines(objects).where(F.col("id").isNotNull())
-    weekly = recipes.select(*RECIPE_FIELDS, "batch_id", week_start("written_at").alias("week_start"))
+    week = week_start("written_at").alias("week_start")
+    weekly = recipes.select(*RECIPE_FIELDS, "batch_id", week)
     # Rebalancing gives a small week one file and splits a large one over many tasks.
     write_json_lines(weekly.hint("rebalance", "week_start"), path, "week_start")
 

@@ -45,7 +45,8 @@ def with_timeouts(moves: DataFrame, seconds: int) -> DataFrame:
 
     No such pause fits inside one period of that length, so only the periods' ends are compared.
     """
-    pause = seconds_between("last", F.lead("first").over(Window.partitionBy("user_id").orderBy("first")))
+    resumed = F.lead("first").over(Window.partitionBy("user_id").orderBy("first"))
+    pause = seconds_between("last", resumed)
     expiries = (
         moves.groupBy("user_id", period_number("ts", seconds))
         .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))

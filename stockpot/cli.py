@@ -89,7 +89,8 @@ def reply(spark: SparkSession, args: Namespace) -> None:
         replies = AppendTable(spark, args.output, REPLY)
         reply_continuously(chat, documents, index, replies, args.checkpoint).awaitTermination()
     else:
-        _emit(reply_to_chat(_read(spark, "chat_messages", args.chat), documents, index), args.output)
+        chat = _read(spark, "chat_messages", args.chat)
+        _emit(reply_to_chat(chat, documents, index), args.output)
 
 
 def audit_topic(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +148,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--batch-bytes", type=int, default=1 << 27, help="most per micro-batch")
     add(audit_topic, "", "output", topic=True)
     add(audit_catalog, "catalog")
-    add(query, "data", "output").add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    command = add(query, "data", "output")
+    command.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     return parser
 
 

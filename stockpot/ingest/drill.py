@@ -46,7 +46,9 @@ def outage(sink: str, lake: Lake, catalog: Catalog) -> Iterator[tuple[Lake, Cata
         log.info("ingest stopped because the %s sink failed, as the drill intends", sink)
 
 
-def recover_stream(sink: str, replay: Replay, lake: Lake, catalog: Catalog, checkpoint: str) -> None:
+def recover_stream(
+    sink: str, replay: Replay, lake: Lake, catalog: Catalog, checkpoint: str
+) -> None:
     """Stream until ``sink`` fails its first write, then restart healthy and read to the end."""
     mode, parts = Continuous(checkpoint), range(replay.parts)
     with outage(sink, lake, catalog) as stores:

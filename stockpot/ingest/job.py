@@ -86,7 +86,9 @@ def as_documents(messages: DataFrame, batch_id: str | Column) -> DataFrame:
     )
 
 
-def ingest_messages(messages: DataFrame, batch_id: str | Column, lake: Lake, catalog: Catalog) -> int:
+def ingest_messages(
+    messages: DataFrame, batch_id: str | Column, lake: Lake, catalog: Catalog
+) -> int:
     """Write the valid messages to the lake, then the catalog, and return their number.
 
     A message that an earlier batch stored stays there. A batch that runs again keeps what it

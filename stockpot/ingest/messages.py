@@ -45,7 +45,7 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`valid_messages` drops, unchanged, with ``doc_key`` and ``reason``."""
+    """The messages that :func:`valid_messages` drops, with ``doc_key`` and ``reason`` added."""
     untyped = _untyped_object(message_text())
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")

@@ -33,7 +33,10 @@ def refresh_report(responses: DataFrame, topic: Topic, lake: Lake, catalog: Cata
     fetched = (
         read_fetches(responses)
         .groupBy(batch_id)
-        .agg(F.count("*").alias("fetches"), F.count_if(~F.col("succeeded")).alias("fallback_fetches"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(~F.col("succeeded")).alias("fallback_fetches"),
+        )
     )
     published = published_records(topic).groupBy(batch_id).agg(F.count("*").alias("published"))
     in_lake = lake.read().groupBy("batch_id").agg(F.count("*").alias("lake_rows"))

@@ -31,4 +31,5 @@ def unnest_records(responses: DataFrame) -> DataFrame:
     records = read_fetches(responses).select(
         "fetch_id", "fetched_at", F.posexplode("records").alias("pos", "record")
     )
-    return records.withColumns({"pos": F.col("pos").cast("bigint"), "id": int_under("record", "id")})
+    position = F.col("pos").cast("bigint")
+    return records.withColumns({"pos": position, "id": int_under("record", "id")})

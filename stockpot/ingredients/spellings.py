@@ -86,21 +86,40 @@ def name_groups(documents: DataFrame, checks: DataFrame) -> DataFrame:
         .withColumn("rule", F.expr("IF(bare != form, 'amount', rule)"))
     )
     plainest = [F.isnotnull("rule"), F.desc("uses"), "spelling"]
-    names = top_rows(grouped, ["component"], plainest, 1).selectExpr("component", "spelling AS name")
+    leaders = top_rows(grouped, ["component"], plainest, 1)
+    names = leaders.selectExpr("component", "spelling AS name")
     rule = F.expr("IF(spelling = name, 'same', coalesce(rule, 'accent'))").alias("rule")
     named = join_skewed(grouped, names, "component")
     return named.select("spelling", "name", rule, "recipe_uses", "pantry_uses")
 
 
+def with_group_names(rows: DataFrame, key: str, items: str, groups: DataFrame) -> DataFrame:
+    """Replace each row's list ``items`` by the set of its :func:`name_groups` names.
+
+    A spelling that ``groups`` does not know stays as it is.
+    """
+    renamed = (
+        rows.select(key, F.explode(name_set(items)).alias("spelling"))
+        .join(groups, "spelling", "left")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set(F.coalesce("name", "spelling"))).alias(items))
+    )
+    return rows.drop(items).join(renamed, key, "left")
+
+
 def _without_accents(text: Column) -> Column:
     letters = F.translate(text, "".join(_BARE_LETTERS) + "’", "".join(_BARE_LETTERS.values()) + "'")
-    return F.regexp_replace(F.regexp_replace(letters, "[̀-ͯ]", ""), r"(?U)\s+", " ")
+    return F.regexp_replace(F.regexp_replace(letters, "[\u0300-\u036f]", ""), r"(?U)\s+", " ")
 
 
 def _known(forms: DataFrame) -> DataFrame:
     return forms.selectExpr("form AS known", "uses AS known_uses")
 
 
+def _links(pairs: DataFrame, rule: str) -> DataFrame:
+    return pairs.select("form", "known", "known_uses", F.lit(rule).alias("rule"))
+
+
 def _qualified(forms: DataFrame) -> DataFrame:
     parts = F.split("form", " ", 2)
     rest = F.explode(_with_singulars(F.get(parts, 1))).alias("known")
@@ -111,7 +130,7 @@ def _qualified(forms: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("known_uses") > F.col("uses")).alias("qualified"))
         .where(F.col("word").isin(QUALIFIERS) | (F.col("qualified") >= MIN_QUALIFIED))
     )
-    return headed.join(qualifiers, "word").selectExpr("form", "known", "known_uses", "'qualifier' rule")
+    return _links(headed.join(qualifiers, "word"), "qualifier")
 
 
 def _with_singulars(form: Column) -> Column:
@@ -126,18 +145,18 @@ def _plurals(forms: DataFrame) -> DataFrame:
     guesses = guesses.where("known != form")
     # "oat" as a slip for "oats" in a pantry does not make "oats" its plural.
     singular = _known(forms.where("in_recipes"))
-    return guesses.join(singular, "known").selectExpr("form", "known", "known_uses", "'plural' rule")
+    return _links(guesses.join(singular, "known"), "plural")
 
 
 def _typos(forms: DataFrame) -> DataFrame:
-    """One letter added, dropped or changed, or two neighbours swapped."""
+    """One letter added, dropped or changed, or two letters swapped."""
     words = forms.where("length(form) >= 3").selectExpr(
         "form AS word", "uses", "in_recipes", "2 AS max_distance"
     )
     letters = [F.sort_array(F.split(name, "")) for name in ("word", "known")]
-    return (
+    slips = (
         near_words(words, _known(forms.where("in_recipes")))
         .where((F.col("distance") == 1) | ((F.col("distance") == 2) & (letters[0] == letters[1])))
         .where(f"known_uses >= uses * IF(in_recipes, {TYPO_RARITY}, 1)")
-        .selectExpr("word AS form", "known", "known_uses", "'typo' rule")
     )
+    return _links(slips.withColumnRenamed("word", "form"), "typo")

@@ -55,7 +55,8 @@ def families(recipes: DataFrame) -> DataFrame:
     recipes as linking them all.
     """
     recipes = materialize(recipes)
-    whole = recipes.where(F.size("names") >= MIN_BASE).select("id", fingerprint("names").alias("base"))
+    large_enough = recipes.where(F.size("names") >= MIN_BASE)
+    whole = large_enough.select("id", fingerprint("names").alias("base"))
     holders = materialize(whole.unionByName(_without_one_name(recipes).select("id", "base")))
     hubs = holders.groupBy("base").agg(F.min("id").alias("hub"), F.count("*").alias("holders"))
     links = join_skewed(holders, hubs.where("holders > 1"), "base").where("id != hub")

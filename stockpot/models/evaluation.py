@@ -29,4 +29,5 @@ class Evaluation:
         return result
 
     def __str__(self) -> str:
-        return f"{self.measure} on {self.cases} held-out cases: {self.model}, baseline {self.baseline}"
+        outcome = f"{self.model}, baseline {self.baseline}"
+        return f"{self.measure} on {self.cases} held-out cases: {outcome}"

@@ -111,7 +111,8 @@ def _factorize(seen: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
     """Pair each user with the recipes checked most by the users whose factors point their way."""
-    vectors = users.sortWithinPartitions("user_id").withColumn("raw", array_to_vector("user_factors"))
+    in_order = users.sortWithinPartitions("user_id")
+    vectors = in_order.withColumn("raw", array_to_vector("user_factors"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
     # The block solver fails if there are fewer distinct users than tastes.
     learner = KMeans(k=TASTES, predictionCol="taste", maxIter=10, solver="row", seed=seed)

@@ -85,7 +85,8 @@ def evaluate_prep_times(predictions: DataFrame, labels: DataFrame) -> Evaluation
     """Held-out mean absolute error, against always guessing the median training label."""
     labelled = predictions.join(_time_labels(labels), "doc_key")
     guess = labelled.where("NOT held_out").agg(F.percentile_approx("prep_minutes", 0.5)).scalar()
-    errors = [F.abs(F.col("prep_minutes") - answer) for answer in (F.col("predicted_minutes"), guess)]
+    answers = (F.col("predicted_minutes"), guess)
+    errors = [F.abs(F.col("prep_minutes") - answer) for answer in answers]
     return Evaluation.of("preparation time error in minutes", labelled.where("held_out"), *errors)
 
 
@@ -106,7 +107,8 @@ def _describe(documents: DataFrame) -> DataFrame:
 
     stated = F.regexp_extract_all("instructions", F.lit(_STATED_MINUTES), 1).cast("array<double>")
     minutes = F.zeroifnull(F.aggregate(stated, F.lit(0.0), lambda total, step: total + step))
-    measures = (F.log1p(minutes), F.signum(minutes), F.log1p(F.zeroifnull(F.array_size("ingredients"))))
+    ingredients = F.zeroifnull(F.array_size("ingredients"))
+    measures = (F.log1p(minutes), F.signum(minutes), F.log1p(ingredients))
     words = F.concat(*map(words_of, FIELD_WEIGHTS))
     return documents.withColumns({"words": words, **dict(zip(_MEASURES, measures))})
 
@@ -128,7 +130,8 @@ def _fit(learner: LogisticRegression | LinearRegression, training: DataFrame, ro
     ).fit(training)
     steps, features = [], list(_MEASURES)
     if weights := [FIELD_WEIGHTS[word.partition(":")[0]] for word in counter.vocabulary]:
-        steps += [counter, ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="bag")]
+        weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="bag")
+        steps += [counter, weigher]
         features.append("bag")
     steps.append(VectorAssembler(inputCols=features, outputCol="features"))
     learner.setParams(regParam=_PENALTY / rows, standardization=False)

@@ -33,9 +33,11 @@ def ingredient_vectors(
     never cooked with a staple has the zero vector and no stand-ins. Only the staples' own rows are
     collected, a square of fixed size.
     """
-    uses = distinct_name_sets(recipes).select("id", "recipes", F.explode("names").alias("ingredient"))
+    sets = distinct_name_sets(recipes)
+    uses = sets.select("id", "recipes", F.explode("names").alias("ingredient"))
     counts = materialize_table(uses.groupBy("ingredient").agg(F.sum("recipes").alias("recipes")))
-    names = [row.ingredient for row in counts.orderBy(F.desc("recipes"), "ingredient").take(staples)]
+    commonest = counts.orderBy(F.desc("recipes"), "ingredient").take(staples)
+    names = [row.ingredient for row in commonest]
     profiles = materialize(counts.join(_associations(uses, names), "ingredient", "left"))
 
     def as_matrix(rows: pd.DataFrame) -> np.ndarray:

@@ -43,9 +43,10 @@ def _deletions(rows: DataFrame, word: str, limit: str) -> DataFrame:
     """Delete the characters at two positions, the later first. Position 0 deletes nothing."""
     shorter = f"IF(later = 0, {word}, overlay({word}, '', later, 1))"
     variant = f"IF(earlier = 0, {shorter}, overlay({shorter}, '', earlier, 1))"
+    last_earlier = f"IF({limit} > 1, greatest(later - 1, 0), 0)"
     return (
         rows.selectExpr("*", f"explode(sequence(0, length({word}))) AS later")
-        .selectExpr("*", f"explode(sequence(0, IF({limit} > 1, greatest(later - 1, 0), 0))) AS earlier")
+        .selectExpr("*", f"explode(sequence(0, {last_earlier})) AS earlier")
         .selectExpr(*rows.columns, f"xxhash64({variant}) AS variant")
     )
 
@@ -67,7 +68,8 @@ def _possible_pieces(words: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, word: str) -> DataFrame:
-    start, end = (f"int(known_length * {piece} div {_PIECES})" for piece in ("piece", "(piece + 1)"))
+    start = f"int(known_length * piece div {_PIECES})"
+    end = f"int(known_length * (piece + 1) div {_PIECES})"
     text = F.expr(f"substring({word}, {start} + shift + 1, {end} - {start})")
     return (
         rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(_PIECES - 1))))

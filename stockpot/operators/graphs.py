@@ -63,7 +63,9 @@ def pagerank(
     arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", "weight")
     arcs = materialize_table(arcs.toDF("node", "target", "weight"), "arcs")
     degrees = materialize_table(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
+        arcs.groupBy("node").agg(
+            F.sum("weight").alias("strength"), F.count("*").alias("neighbours")
+        )
     )
     share = (damping * F.col("weight") / F.col("strength")).alias("share")
     flows = arcs.join(degrees, "node").select("node", "target", share)

@@ -66,7 +66,8 @@ class Meeting:
         left, right = _extend(self.left, "left"), _extend(self.right, "right")
         if "left_need" in left.columns and "left_gains" in left.columns:
             left = left.withColumn("gained", F.expr("gained + element_at(left_gains, left_at)"))
-            reach = F.aggregate(_later("left", "left_gains"), "gained", lambda sum_, gain: sum_ + gain)
+            gains = _later("left", "left_gains")
+            reach = F.aggregate(gains, "gained", lambda total, gain: total + gain)
             left = left.where(reach >= F.col("left_need"))
         elif "left_need" in left.columns:
             left = left.where("size(path) + size(left_terms) - left_at >= left_need")
@@ -111,7 +112,8 @@ class Meeting:
                 for result in kernel(left, right):
                     yield from result.cast(result_types).to_batches()
 
-        left, right = self._tiled(self.left, "left", "right"), self._tiled(self.right, "right", "left")
+        left = self._tiled(self.left, "left", "right")
+        right = self._tiled(self.right, "right", "left")
         both = left.unionByName(right, allowMissingColumns=True)
         return both.groupBy("batch").applyInArrow(run, schema)
 
@@ -134,7 +136,9 @@ class Meeting:
     @property
     def _loads(self) -> DataFrame:
         left, right = (
-            rows.selectExpr(*self.on, f"'{side}' AS side", f"1 + size({side}_terms) - {side}_at AS steps")
+            rows.selectExpr(
+                *self.on, f"'{side}' AS side", f"1 + size({side}_terms) - {side}_at AS steps"
+            )
             for side, rows in (("left", self.left), ("right", self.right))
         )
         return (

@@ -169,10 +169,11 @@ class TermSets:
 def _gather(rows: DataFrame, key: Sequence[str], side: str, vocabulary: DataFrame) -> DataFrame:
     values = [name for name in rows.columns if name not in (*key, "term")]
     lists = {f"{side}_terms": "number", **{f"{side}_{name}s": name for name in values}}
+    entry = F.struct("frequency", "number", *values)
     return materialize(
         rows.join(vocabulary, "term")
         .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "number", *values))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(*key, *(F.col("entries")[name].alias(alias) for alias, name in lists.items()))
     )
 
@@ -243,9 +244,10 @@ def _count_pairs(meeting: Meeting, key: Sequence[str]) -> DataFrame:
 
     def kernel(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         tiles = Tiles(left, right)
-        terms, later, counts = SharedElements(tiles, "terms"), tiles.later(), np.zeros(len(left), int)
+        terms, later = SharedElements(tiles, "terms"), tiles.later()
+        copies, counts = tiles.values("copies"), np.zeros(len(left), int)
         for rows, partners in tiles.blocks():
-            counts[rows] = (terms.dot(rows, partners, later) == 0) @ tiles.values("copies")[partners]
+            counts[rows] = (terms.dot(rows, partners, later) == 0) @ copies[partners]
         yield tiles.left.select(key).append_column("copies", pa.array(counts))
 
     schema = meeting.left.select(*key).schema.toNullable().toDDL()

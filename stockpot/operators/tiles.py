@@ -14,7 +14,7 @@ import pyarrow as pa
 Columns = Callable[[str], np.ndarray]
 
 # A matrix of this many pairs still fits the processor's cache.
-_PAIRS_AT_ONCE = 65_536
+_PAIRS_AT_ONCE = 131_072
 
 # An element that more than this share of a block's pairs have is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 64

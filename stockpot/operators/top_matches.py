@@ -37,15 +37,21 @@ def top_matches(sets: TermSets, key: str, scoring: Scoring, k: int, need: Column
         if best is None:
             found = wave.pairs(scoring, k)
         else:
-            bars = best.where(F.col("rank") == k).select(key, need.alias("bar"))
-            own_need = F.col("left_need") if "left_need" in sets.left.columns else F.lit(0)
-            left = sets.left.join(bars, key, "left").withColumn("left_need", F.greatest(own_need, "bar"))
-            found = replace(wave, left=materialize(left.drop("bar"))).pairs(scoring, k)
-            found = found.unionByName(best.drop("rank"))
+            left = _with_bars(sets.left, best.where(F.col("rank") == k), key, need)
+            found = replace(wave, left=left).pairs(scoring, k).where("nvl(score >= bar, true)")
+            found = found.drop("bar").unionByName(best.drop("rank"))
         best = materialize(scoring.first(found, [key], k, F.desc("score")))
     return best
 
 
+def _with_bars(left: DataFrame, last_listed: DataFrame, key: str, need: Column) -> DataFrame:
+    """Add the score to reach, which is null while a list has room, and raise the need to it."""
+    bars = last_listed.select(key, F.col("score").alias("bar"), need.alias("need"))
+    own_need = F.col("left_need") if "left_need" in left.columns else F.lit(0)
+    raised = left.join(bars, key, "left").withColumn("left_need", F.greatest(own_need, "need"))
+    return materialize(raised.drop("need"))
+
+
 def _waves(sets: TermSets, scoring: Scoring) -> list[TermSets]:
     """Deal every right row to exactly one wave, by a hash of its identity."""
     if sets.comparisons <= SINGLE_WAVE_COMPARISONS:

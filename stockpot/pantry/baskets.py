@@ -16,7 +16,7 @@ from stockpot.scratch import materialize
 
 
 def with_baskets(requests: DataFrame, *keep: str) -> DataFrame:
-    """``request_id``, ``keep``, the set of grocery ``names``, and ``basket``, a key for that set."""
+    """``request_id``, ``keep``, the set of grocery ``names``, and a key for it, ``basket``."""
     named = requests.select("request_id", *keep, grocery_names("groceries").alias("names"))
     return materialize(named.withColumn("basket", fingerprint("names")))
 

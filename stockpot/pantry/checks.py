@@ -63,7 +63,8 @@ def close_names(checks: DataFrame, documents: DataFrame, max_distance: int = 2)
     return (
         checks.withColumn("have", name_set("have"))
         .join(needs, "doc_key")
-        .selectExpr("check_id", "array_except(need, have) missing", "array_except(have, need) spare")
+        .withColumn("missing", F.array_except("need", "have"))
+        .withColumn("spare", F.array_except("have", "need"))
         .select("check_id", F.inline(F.array_compact(F.transform("missing", near_miss))))
         .select("check_id", "ingredient", "have_name", "distance")
     )

@@ -1,4 +1,4 @@
-"""What to cook from a request's groceries. ``recipes`` has one row per ``id`` with its ``names``."""
+"""What to cook from a request's groceries. ``recipes`` has each ``id`` once, with its ``names``."""
 
 from __future__ import annotations
 

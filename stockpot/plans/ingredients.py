@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.catalog.versions import current_recipes, recipe_names
 from stockpot.ingredients import cooccurrence, neighbours, variations
-from stockpot.ingredients.spellings import name_groups
+from stockpot.ingredients.spellings import name_groups, with_group_names
+from stockpot.pantry.checks import with_shortfall
+from stockpot.scratch import materialize, materialize_table
 from stockpot.sources.tables import Tables
 
 
@@ -52,5 +54,14 @@ def ingredient_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_groups(tables.documents, tables.checks)
 
 
+def pantry_match_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each check has and lacks when amounts, plurals, qualifiers and typos are forgiven."""
+    tables, groups = Tables(spark, data_dir), ingredient_name_groups(spark, data_dir)
+    groups = materialize_table(groups.select("spelling", "name"), "name-groups")
+    checks = with_group_names(tables.checks, "check_id", "have", groups)
+    documents = materialize(with_group_names(tables.documents, "doc_key", "ingredients", groups))
+    return with_shortfall(checks, "have", documents).select("check_id", "id", "matched", "missing")
+
+
 def _recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe_names(Tables(spark, data_dir).documents)

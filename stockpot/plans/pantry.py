@@ -14,7 +14,8 @@ from stockpot.sources.tables import Tables
 
 def ingredient_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ingredients as a clean, sorted set."""
-    named = Tables(spark, data_dir).documents.select("doc_key", normalize("ingredients").alias("names"))
+    documents = Tables(spark, data_dir).documents
+    named = documents.select("doc_key", normalize("ingredients").alias("names"))
     return named.withColumn("n_names", F.size("names").cast("bigint"))
 
 

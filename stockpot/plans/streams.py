@@ -31,7 +31,8 @@ def topic_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic from its earliest offset, landing every delivery in a table."""
     replay, work = _replay(spark, data_dir, "topic_messages"), Workspace.new(spark, "landing")
     table = AppendTable(spark, work.path("messages"), LANDED_MESSAGE)
-    play(partial(for_each_batch, replay.topic().read_stream(), work.checkpoint, table.append), replay)
+    messages = replay.topic().read_stream()
+    play(partial(for_each_batch, messages, work.checkpoint, table.append), replay)
     return message_positions(table.read())
 
 
@@ -115,7 +116,8 @@ def chat_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, work = _replay_chat(spark, data_dir), Workspace.new(spark, "bot")
     documents = Tables(spark, data_dir).documents
     index, table = SearchIndex.build(documents), AppendTable(spark, work.path("replies"), REPLY)
-    job = partial(dialogs.reply_continuously, replay.stream(), documents, index, table, work.checkpoint)
+    chat = replay.stream()
+    job = partial(dialogs.reply_continuously, chat, documents, index, table, work.checkpoint)
     play(job, replay, restart=True)
     return table.read()
 
@@ -124,7 +126,8 @@ def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits in the chat stream, late messages included."""
     replay, work = _replay(spark, data_dir, "chat_messages"), Workspace.new(spark, "sessions")
     table, lateness = sessions.session_table(spark, work.path("sessions")), replay.lateness("ts")
-    play(partial(sessions.track_sessions, replay.stream(), table, work.checkpoint, lateness), replay)
+    job = partial(sessions.track_sessions, replay.stream(), table, work.checkpoint, lateness)
+    play(job, replay)
     return table.read()
 
 
@@ -133,7 +136,8 @@ def trending_groceries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, work = _replay(spark, data_dir, "search_requests"), Workspace.new(spark, "trends")
     table = requests.trend_table(spark, work.path("trends"))
     stream, lateness = replay.stream(), replay.lateness("requested_at")
-    play(partial(requests.track_trending_groceries, stream, table, work.checkpoint, lateness), replay)
+    job = partial(requests.track_trending_groceries, stream, table, work.checkpoint, lateness)
+    play(job, replay)
     return table.read()
 
 

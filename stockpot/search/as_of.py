@@ -42,7 +42,8 @@ def best_matches_as_of(requests: DataFrame, index: SearchIndex) -> DataFrame:
         _score_if_visible, bm25.TIES, contribution=_contribution, contenders=_ever_first
     )
     best = top_matches(sets, "query", scoring, 1, bm25.least_total()).select("query", *HIT_COLUMNS)
-    return queries.join(best, "query", "left").select(*requests.columns, "visible_docs", *HIT_COLUMNS)
+    matched = queries.join(best, "query", "left")
+    return matched.select(*requests.columns, "visible_docs", *HIT_COLUMNS)
 
 
 def _contribution(term: Columns) -> np.ndarray:
@@ -69,7 +70,8 @@ def _with_sizes(requests: DataFrame, arrivals: DataFrame, index: SearchIndex) ->
     growth = join_skewed(arrivals, lengths, "profile", "left")
     sums = {name: (F.sum, amount) for name, amount in amounts.items()}
     order = ("requested_at", "request_id")
-    sized = fold_past_events(requests, order, growth, "indexed_at", [], **sums).fillna(0, list(sums))
+    sized = fold_past_events(requests, order, growth, "indexed_at", [], **sums)
+    sized = sized.fillna(0, list(sums))
     return sized.select(*requests.columns, "visible_docs", F.create_map(*sizes).alias("sizes"))
 
 
@@ -83,7 +85,8 @@ def _weighted_terms(queries: DataFrame, arrivals: DataFrame, index: SearchIndex)
     asked = asked.withColumn("size", F.col("sizes")[F.col("field")]).drop("sizes")
     today = index.terms.selectExpr("field", "term", "peak", "avgdl AS avgdl_today")
     asked = materialize(asked.join(today, ["field", "term"]))
-    postings = join_skewed(index.postings, asked.select("field", "term").distinct(), ["field", "term"])
+    wanted = asked.select("field", "term").distinct()
+    postings = join_skewed(index.postings, wanted, ["field", "term"])
     growth = postings.select("profile", "field", "term").join(arrivals, "profile")
     order, df = ("requested_at", "query"), (F.sum, F.col("arrived"))
     dated = fold_past_events(asked, order, growth, "indexed_at", ["field", "term"], df=df)

@@ -121,7 +121,8 @@ def field_term() -> Column:
 
 def _field_statistics(postings: DataFrame) -> tuple[Column, Column]:
     """Expressions for a row's ``field``: its documents with a token, and their mean length."""
-    sizes = postings.where("is_first").groupBy("field").agg(F.sum("copies"), F.expr("sum(copies * dl)"))
+    fields_used = postings.where("is_first").groupBy("field")
+    sizes = fields_used.agg(F.sum("copies"), F.expr("sum(copies * dl)"))
     n = avgdl = F.lit(None).cast("double")
     for field, documents, words in sizes.collect():
         n = F.when(F.col("field") == field, documents).otherwise(n)

@@ -75,7 +75,7 @@ def term_totals(index: DataFrame) -> DataFrame:
 
 
 def term_statistics(totals: DataFrame) -> DataFrame:
-    """Add to each term its field's ``n`` (documents with a token) and ``avgdl``, and its ``idf``."""
+    """Give each term its ``idf``, and its field's ``n`` (documents with a token) and ``avgdl``."""
     totals = materialize_table(totals, "term-totals")
     fields = totals.groupBy("field").agg(
         F.sum("first_in").alias("n"), (F.sum("total_tf") / F.sum("first_in")).alias("avgdl")

@@ -24,7 +24,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "stockpot", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "stockpot", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with ``SETTINGS``. Master, memory and folders are left to the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -26,7 +26,8 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return [int(name.removeprefix("batch-")) for name in files.list_names(self.spark, self.path)]
+        folders = files.list_names(self.spark, self.path)
+        return [int(folder.removeprefix("batch-")) for folder in folders]
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that were there before the batch numbered ``before``."""

@@ -107,7 +107,7 @@ class KafkaTopic:
         self._connect(records.write.mode("append").option("topic", self.name)).save()
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
+        reader.options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
         return self._connect(reader).load().withColumnsRenamed(_KAFKA_COLUMNS)
 
     def _connect(self, endpoint):

@@ -71,7 +71,8 @@ class AlertStore:
 
     def _record_fits(self, arrivals: DataFrame, covering: DataFrame, batch: int) -> DataFrame:
         """Store and return when each recipe last fitted each of the ``covering`` baskets."""
-        newest = arrivals.groupBy("kind", "arrival.id").agg(F.max("arrival.msg_ts").alias("last_at"))
+        last_at = F.max("arrival.msg_ts").alias("last_at")
+        newest = arrivals.groupBy("kind", "arrival.id").agg(last_at)
         fits = materialize(
             covering.join(newest, "kind")
             .drop("kind")

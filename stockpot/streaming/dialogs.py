@@ -47,11 +47,13 @@ def follow_dialogs(
 
     def advance(moves: DataFrame, number: int) -> None:
         known = materialize(state.read(before=number, matching=moves.select("user_id")))
-        unseen = moves.join(known, "user_id", "left").where("nvl(struct(ts, event_id) > last, true)")
+        is_unseen = "last IS NULL OR struct(ts, event_id) > last"
+        unseen = moves.join(known, "user_id", "left").where(is_unseen)
         timeline = moves = unseen.select(moves.columns).distinct().unionByName(_resumed(known))
         if timeout_seconds is not None:
             clock = state.read(before=number).agg(F.max("last.ts")).scalar()
-            moves = materialize(moves.where(F.zeroifnull(seconds_between("ts", clock)) <= timeout_seconds))
+            behind = F.zeroifnull(seconds_between("ts", clock))
+            moves = materialize(moves.where(behind <= timeout_seconds))
             timeline = with_timeouts(moves, timeout_seconds)
 
         dialogs = materialize(fold_moves(timeline))
@@ -68,7 +70,7 @@ def follow_dialogs(
 def reply_continuously(
     chat: DataFrame, documents: DataFrame, index: SearchIndex, table: AppendTable, checkpoint: str
 ) -> StreamingQuery:
-    """Answer the requests of each micro-batch from ``index`` and append the replies to ``table``."""
+    """Answer each micro-batch's requests from ``index``, and append the replies to ``table``."""
 
     def reply(requests: DataFrame, number: int) -> None:
         table.append(reply_to_requests(requests, documents, index), number)
@@ -91,7 +93,8 @@ def _resumed(known: DataFrame) -> DataFrame:
 def _positions(moves: DataFrame, dialogs: DataFrame) -> DataFrame:
     answers = F.array_compact(F.array(*QUESTIONS)).alias("answers")
     lasts = moves.groupBy("user_id").agg(F.max(F.struct("ts", "event_id")).alias("last"))
-    return lasts.join(dialogs.where("outcome = 'open'").select("user_id", answers), "user_id", "left")
+    still_open = dialogs.where("outcome = 'open'").select("user_id", answers)
+    return lasts.join(still_open, "user_id", "left")
 
 
 def _forgetting(changes: DataFrame, stored: DataFrame, timeout_seconds: int) -> DataFrame:

@@ -37,7 +37,8 @@ def keep_newest_recipes(messages: DataFrame, table: UpsertTable, checkpoint: str
         arrived = materialize(newest_messages(batch))
         stored = table.read(before=number, matching=arrived.select("id"))
         both = arrived.unionByName(stored).withColumnRenamed("first_seen", "seen")
-        table.upsert(latest(both, ["id"], MESSAGE_AGE, first_seen=F.min("seen")).drop("seen"), number)
+        merged = latest(both, ["id"], MESSAGE_AGE, first_seen=F.min("seen"))
+        table.upsert(merged.drop("seen"), number)
 
     return for_each_batch(messages, checkpoint, merge)
 
@@ -50,13 +51,15 @@ def keep_index_current(
     def add(batch: DataFrame, number: int) -> None:
         index.add(valid_messages(batch), number)
 
-    return for_each_batch(first_deliveries(messages, MESSAGE_KEY, "msg_ts", lateness), checkpoint, add)
+    distinct = first_deliveries(messages, MESSAGE_KEY, "msg_ts", lateness)
+    return for_each_batch(distinct, checkpoint, add)
 
 
 def hourly_rate_table(spark: SparkSession, path: str) -> UpsertTable:
     """One row per UTC hour. ``alert`` is set while more than half its messages are rejected."""
     schema = (
-        "window_start timestamp, messages bigint, rejected bigint, value_bytes bigint, alert boolean"
+        "window_start timestamp, messages bigint, rejected bigint, value_bytes bigint, "
+        "alert boolean"
     )
     return UpsertTable(spark, path, schema, key=("window_start",))
 
@@ -66,7 +69,10 @@ def watch_hourly_rates(
 ) -> StreamingQuery:
     """Count every distinct message in its own hour, and update that hour's row in ``table``."""
     verdicts = parse_messages(messages).select(
-        *MESSAGE_KEY, "msg_ts", F.isnull("id").alias("rejected"), F.length("msg_value").alias("size")
+        *MESSAGE_KEY,
+        "msg_ts",
+        F.isnull("id").alias("rejected"),
+        F.length("msg_value").alias("size"),
     )
     hours = (
         first_deliveries(verdicts, MESSAGE_KEY, "msg_ts", lateness)

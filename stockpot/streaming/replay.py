@@ -65,7 +65,8 @@ class Replay:
 
     def lateness(self, event_time: str) -> str:
         """A watermark delay under which no row is late. Ask before delivering any part."""
-        waiting = self.spark.read.schema(f"{self.schema}, part int").parquet(f"{self.folder}/waiting")
+        reader = self.spark.read.schema(f"{self.schema}, part int")
+        waiting = reader.parquet(f"{self.folder}/waiting")
         second = F.unix_seconds(event_time)
         spans = waiting.groupBy("part").agg(F.min(second), F.max(second)).collect()
         newest, delay = -math.inf, 0

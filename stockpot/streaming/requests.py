@@ -39,7 +39,8 @@ def track_trending_groceries(
             .groupBy("window_start", "grocery")
             .agg(F.max("requests").alias("requests"))
         )
-        table.upsert(top_rows(contenders, ["window_start"], [F.desc("requests"), "grocery"], k), number)
+        ranked = top_rows(contenders, ["window_start"], [F.desc("requests"), "grocery"], k)
+        table.upsert(ranked, number)
 
     counts = (
         allow_lateness(requests, "requested_at", lateness)
@@ -65,23 +66,30 @@ def log_followups(
     lateness: tuple[str | None, str | None] = (None, None),
     within_seconds: int = 1800,
 ) -> StreamingQuery:
-    """Pair each request with its user's checks of the next ``within_seconds``, in any arrival order.
+    """Pair each request with its user's checks of the next ``within_seconds``.
 
-    ``lateness`` is that of the requests and that of the checks. The join key has the period of
-    time as well as the user, which spreads a very busy user over all tasks.
+    Either side may arrive first. ``lateness`` is that of the requests and that of the checks. The
+    join key has the period of time as well as the user, which spreads a very busy user over tasks.
     """
     asked = allow_lateness(requests, "requested_at", lateness[0])
     period = period_number("requested_at", within_seconds)
     waiting = asked.select(
-        "request_id", "user_id", "requested_at", F.explode(F.array(period, period + 1)).alias("period")
+        "request_id",
+        "user_id",
+        "requested_at",
+        F.explode(F.array(period, period + 1)).alias("period"),
     )
     checked = allow_lateness(checks, "checked_at", lateness[1]).select(
-        "check_id", "user_id", "checked_at", period_number("checked_at", within_seconds).alias("period")
+        "check_id",
+        "user_id",
+        "checked_at",
+        period_number("checked_at", within_seconds).alias("period"),
     )
     delay = seconds_between("requested_at", "checked_at").alias("delay_seconds")
     pairs = (
         waiting.join(checked, ["user_id", "period"])
-        .where(f"checked_at BETWEEN requested_at AND requested_at + INTERVAL {within_seconds} SECONDS")
+        .where("checked_at >= requested_at")
+        .where(f"checked_at <= requested_at + INTERVAL {within_seconds} SECONDS")
         .select("request_id", "user_id", "check_id", delay)
     )
     entries = pairs.unionByName(asked.select("request_id", "user_id"), allowMissingColumns=True)

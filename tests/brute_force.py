@@ -56,7 +56,7 @@ def menu(groceries: frozenset[str], recipes: dict[int, frozenset[str]]) -> list[
     """The greedy picks as (pick, id, used, remaining)."""
     picks = []
     for pick in range(1, 6):
-        best = min(recipes, key=lambda id_: (-len(recipes[id_] & groceries), len(recipes[id_]), id_))
+        *_, best = min((-len(need & groceries), len(need), id_) for id_, need in recipes.items())
         if used := recipes[best] & groceries:
             groceries -= used
             picks.append((pick, best, len(used), len(groceries)))

@@ -16,11 +16,13 @@ from tests.support import arrow_table, at, message
 
 COMMON = ["salt", "egg", "olive oil", "flour", "milk", "sesame oil", "fig", "rice", "leek", "ham"]
 UNUSUAL = [
-    None, "", " ", " Egg\t", " SALT　", "eggs", "egg egg", "2 cups olive oil", "oil olive",
-    "İncir", "ΟΔΟΣ", "jalapeño", "jalapeño", "baker's yeast", "🍋", "floru", "mlik", "\x1fham",
+    None, "", " ", " Egg\t", "\u00a0SALT\u3000", "eggs", "egg egg", "2 cups olive oil", "oil olive",
+    "İncir", "ΟΔΟΣ", "jalapeño", "jalapen\u0303o", "baker's yeast", "🍋", "floru", "mlik", "\x1fham",
     "worcestershiresauce", "worcestershiresauces", "donaudampfschiffsuppe",
 ]
 TITLES = ["Lunch", "Quick Lunch", "lunch LUNCH box", "Dinner Rolls", "Fig Pie", "", "!!", None]
+INSTRUCTIONS = ['Mix.\r\nBake "20 minutes", 100%s.', "<p>1.5 h</p>", "", None]
+LABELLED_MEALS = ["lunch", "snack", "Lunch", None]
 BATCH_IDS = ["feed_1", "007", "a/b c=%20", "rescan", "2025-03-02"]
 HOT_USER = 9_007_199_254_740_993
 
@@ -53,17 +55,20 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
 
     def items(most: int) -> list | None:
         chosen = rng.sample(COMMON[: rng.randint(most, len(COMMON))], rng.randint(0, most))
-        return None if rng.random() < 0.06 else chosen + rng.sample(UNUSUAL, rng.choice([0, 0, 1, 2]))
+        if rng.random() < 0.06:
+            return None
+        return chosen + rng.sample(UNUSUAL, rng.choice([0, 0, 1, 2]))
 
     def moment():
-        return at(rng.choice([0, 0, 600, 600.5, 1800, 3600, 3601, 86_399]), rng.choice([-1, 0, 6, 7, 22]))
+        seconds = rng.choice([0, 0, 600, 600.5, 1800, 3600, 3601, 86_399])
+        return at(seconds, days=rng.choice([-1, 0, 6, 7, 22]))
 
     def recipe() -> dict:
         return {
             "id": 1 if rng.random() < 0.33 else rng.randint(-3, 110),
             "title": rng.choice(TITLES),
             "ingredients": items(6),
-            "instructions": rng.choice(['Mix.\r\nBake "20 minutes", 100%s.', "<p>1.5 h</p>", "", None]),
+            "instructions": rng.choice(INSTRUCTIONS),
         }
 
     def user() -> int:
@@ -95,6 +100,10 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
 
     chat = [(n, rng.choice([user()] * 9 + [None]), moment(), chat_text()) for n in range(400)]
     keys = [row[0] for row in documents]
+
+    def checked_key() -> str | None:
+        return rng.choice([keys[0], None, "gone", *rng.sample(keys, 5)])
+
     return {
         "recipe_docs": documents,
         "topic_messages": messages,
@@ -102,7 +111,7 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         "default_recipes": [(5, 0, "Toast", ["bread", None], None), (2, None, "No id", None, "x")],
         "lake_objects": [
             ("recipes_batch_feed_1.json", moment(), lake_file("feed_1") + "\n"),
-            ("recipes_batch_007.json", moment(), lake_file("007")[9:] + '\n \n{"id":1}\r\n{}'),
+            ("recipes_batch_007.json", moment(), lake_file("007")[9:] + '\n\u00a0\n{"id":1}\r\n{}'),
             ("recipes_batch_rescan.json", at(days=40), ""),
             ("stray.json.json", moment(), '{"id":3}\n{"id":3}'),
         ],
@@ -119,15 +128,18 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
             )
             for n in range(70)
         ],
-        "pantry_checks": [
-            (n, user(), moment(), rng.choice([keys[0], None, "gone", *rng.sample(keys, 5)]), items(5))
-            for n in range(150)
-        ],
+        "pantry_checks": [(n, user(), moment(), checked_key(), items(5)) for n in range(150)],
         "recipe_labels": [
-            (key, rng.choice(["lunch", "snack", "Lunch", None]), rng.choice([-5, 15, 31, 90, None]), n % 4 == 0)
+            (key, rng.choice(LABELLED_MEALS), rng.choice([-5, 15, 31, 90, None]), n % 4 == 0)
             for n, key in enumerate([*rng.sample(keys, 200), "gone"])
         ],
-        "diet_rules": [("vegan", "egg"), (" VEGAN", "Ham "), ("vegan", "egg"), ("no oil", "oil"), ("all", "fig")],
+        "diet_rules": [
+            ("vegan", "egg"),
+            ("vegan", "egg"),
+            (" VEGAN", "Ham "),
+            ("no oil", "oil"),
+            ("all", "fig"),
+        ],
     }
 
 

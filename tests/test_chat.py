@@ -24,7 +24,7 @@ CONVERSATIONS = [
     (["egg", "lunch", "20", "none"], []),
     (["/start", "egg", "lunch"], []),
     (["/start", "egg", "/cancel", "lunch", "20", "none"], []),
-    (["/start", "egg", "/cancel", "/start", "rice", "", "5", "vegan"], [("rice", "", "5", "vegan")]),
+    (["/start", "egg", "/cancel", "/start", "rice", "", "5", "keto"], [("rice", "", "5", "keto")]),
     (["/start", "egg", "/start", "/help", None, "tea", "soon", "/"], [("egg", "tea", "soon", "/")]),
     (["/start", *"abcdx", "/start", *"efgh"], [tuple("abcd"), tuple("efgh")]),
 ]
@@ -56,7 +56,8 @@ def test_conversations_across_micro_batches_and_a_restart(spark, chat, work):
 def test_one_dialog_can_span_many_slices(spark, many_partitions):
     texts = ["/start", "a", *[None] * 30_000, "b", "c", *["/start"] * 70_000, "d", "e"]
     rows = [(turn, 1, at(), text) for turn, text in enumerate(texts)]
-    found = dialogs(frame(spark, rows, CHAT_MESSAGE)).select("start_event_id", "ignored", *QUESTIONS)
+    chat = frame(spark, rows, CHAT_MESSAGE)
+    found = dialogs(chat).select("start_event_id", "ignored", *QUESTIONS)
     assert_same_rows(found, [(0, 100_000, "a", "b", "c", "d")])
 
 
@@ -88,7 +89,8 @@ def test_each_completed_dialog_is_answered_with_its_best_match(odd, query):
     hits = brute_force.hits(requests, records(odd.documents))
     cards = dict(rows_of(sql_result("recipe_card", odd.folder)))
     replies = rows_of(query(odd.spark, odd.folder))
-    assert [reply[:2] for reply in replies] == sorted((r["request_id"], r["user_id"]) for r in requests)
+    askers = sorted((request["request_id"], request["user_id"]) for request in requests)
+    assert [reply[:2] for reply in replies] == askers
     for request_id, _, *match, reply in replies:
         assert tuple(match) == (hits[request_id] or [(None, None, None)])[0]
         assert reply == f"Best match: {cards[match[0]]}" if match[0] else reply.startswith("Sorry")

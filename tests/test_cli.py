@@ -18,7 +18,8 @@ def test_refresh_index_and_search(spark, odd, work, capsys):
     valid = sum(rows for (rows,) in rows_of(sql_result("weekly_refresh", odd.folder), "lake_rows"))
 
     assert run(f"setup-catalog {catalog}") == "created\n"
-    run(f"refresh --responses {odd.path('api_responses')} --defaults {odd.path('default_recipes')} {stores}")
+    inputs = f"--responses {odd.path('api_responses')} --defaults {odd.path('default_recipes')}"
+    run(f"refresh {inputs} {stores}")
     assert run(f"ingest {stores}") == f"{valid} valid recipes\n"
     assert run(f"setup-catalog {catalog} --table recipes") == "already exists\n"
     assert spark.table("recipes").count() == work.lake.read().count() == valid
@@ -26,7 +27,8 @@ def test_refresh_index_and_search(spark, odd, work, capsys):
 
     index = f"--index {work.path('index')}"
     run(f"build-index {catalog} {index}")
-    run(f"search --requests {odd.path('search_requests')} {catalog} {index} --output {work.path('out')}")
+    requests = f"--requests {odd.path('search_requests')}"
+    run(f"search {requests} {catalog} {index} --output {work.path('out')}")
     assert spark.read.parquet(work.path("out")).count() == odd.requests.count()
 
 

@@ -16,7 +16,8 @@ from tests.support import records, rows_of
 
 def assert_frequent(reported, counts: Counter) -> None:
     total, rows = counts.total(), rows_of(reported)
-    assert {name for name, count in counts.items() if count >= 0.003 * total} <= {r[0] for r in rows}
+    frequent = {name for name, count in counts.items() if count >= 0.003 * total}
+    assert frequent <= {name for name, _, _ in rows}
     for name, estimate, stated_total in rows:
         assert stated_total == total and counts[name] >= 0.0025 * total
         assert abs(estimate - counts[name]) <= 0.0005 * total

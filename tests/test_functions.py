@@ -15,7 +15,7 @@ from stockpot.search.postings import count_terms
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, records
 
-AWKWARD_TEXT = st.text("aB7_'’.,- \t\n\x1c\x85\xa0　​é́İß½🍋", max_size=12)
+AWKWARD_TEXT = st.text("aB7_'’.,- \t\n\x1c\x85\xa0\u3000\u200bé\u0301İß½🍋", max_size=12)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text('a "\\[]{},:é', max_size=5),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('k "', max_size=2), inner),
@@ -65,16 +65,21 @@ def test_pantry_compares_whole_names(spark):
     ]
     pairs = frame(spark, cases, "have array<string>, need array<string>")
     sets = names.normalize("have"), names.normalize("need")
-    assert_same_rows(pairs.select("*", names.matched_count(*sets), names.missing_names(*sets)), cases)
+    compared = pairs.select("*", names.matched_count(*sets), names.missing_names(*sets))
+    assert_same_rows(compared, cases)
 
 
 def test_cards_spell_out_nulls_and_list_only_real_shortfalls(spark):
-    rows = [("Pie", ["it's", None], None, ["fig", "rice"]), (None, [], "100%s", []), ("", None, "", [])]
+    rows = [
+        ("Pie", ["it's", None], None, ["a", "b"]),
+        (None, [], "100%s", []),
+        ("", None, "", []),
+    ]
     schema = "title string, ingredients array<string>, instructions string, missing array<string>"
     assert_same_rows(
         frame(spark, rows, schema).select(cards.recipe_card(F.col("missing"))),
         [
-            ("Pie\nIngredients: ['it's', None]\nInstructions: None\nMissing ingredients: fig, rice",),
+            ("Pie\nIngredients: ['it's', None]\nInstructions: None\nMissing ingredients: a, b",),
             ("None\nIngredients: []\nInstructions: 100%s",),
             ("\nIngredients: None\nInstructions: ",),
         ],
@@ -89,13 +94,15 @@ def test_only_a_leading_slash_and_name_make_a_command(spark):
 
 
 def test_time_limits_are_plain_digits(spark):
-    found = apply(spark, answers.minutes_limit, [" 30\n", "0007", "12345", "３０", "20 min", "", None])
+    typed = [" 30\n", "0007", "12345", "３０", "20 min", "", None]
+    found = apply(spark, answers.minutes_limit, typed)
     assert found == [30, 7, None, None, None, None, None]
 
 
 def test_weeks_start_on_sunday_midnight_utc(spark):
     before_1970 = dt.datetime(1969, 12, 27, 23, 59, 59, 500_000, tzinfo=dt.timezone.utc)
-    found = apply(spark, periods.week_start, [at(-0.001), at(0), at(-1, days=7), before_1970], "timestamp")
+    instants = [at(-0.001), at(0), at(-1, days=7), before_1970]
+    found = apply(spark, periods.week_start, instants, "timestamp")
     assert list(map(str, found)) == ["2025-02-23", "2025-03-02", "2025-03-02", "1969-12-21"]
 
 

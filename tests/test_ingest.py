@@ -31,11 +31,11 @@ VALID = {
     b'{"id":9,"ingredients":[{"a": 1},2,null]}': (9, None, ['{"a":1}', "2", None], None),
     b'{"id":10,"title":42}': (10, "42", None, None),
     b" {'id':-14} junk": (-14, None, None, None),
-    b'{"id":16,"title":"Caf\xe9 pie"}': (16, "Caf� pie", None, None),
+    b'{"id":16,"title":"Caf\xe9 pie"}': (16, "Caf\ufffd pie", None, None),
 }
 REJECTED = {
     "no_value": [None, b""],
-    "not_object": [b" ", b"plain", b"null", b'[{"id":1}]', b'{"id":1,"ti', b'{"id":1,"title":"\\u0"}'],
+    "not_object": [b" ", b"text", b"null", b'[{"id":1}]', b'{"id":1,', b'{"id":1,"title":"\\u0"}'],
     "no_id": [b"{}", b'{"id":null}', b'{"ID":1}', b'{"source":{"id":1}}'],
     "bad_id": [b'{"id":"4"}', b'{"id":5.0}', b'{"id":true}', b'{"id":2147483648}'],
 }
@@ -97,9 +97,12 @@ def test_an_unreadable_catalog_does_not_block_the_lake(spark, work):
 
 
 @pytest.mark.parametrize(
-    "sink, store, method, copies", [("lake", Lake, "write", (0, 1)), ("catalog", Catalog, "append", (1, 0))]
+    "sink, store, method, copies",
+    [("lake", Lake, "write", (0, 1)), ("catalog", Catalog, "append", (1, 0))],
 )
-def test_a_stream_serves_the_healthy_sink_then_fails_and_recovers(spark, work, sink, store, method, copies):
+def test_a_stream_serves_the_healthy_sink_then_fails_and_recovers(
+    spark, work, sink, store, method, copies
+):
     def run() -> None:
         mode = Continuous(work.checkpoint, until_drained=True)
         run_ingest(work.topic, work.lake, work.catalog, mode).awaitTermination()

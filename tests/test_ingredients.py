@@ -25,7 +25,8 @@ def test_leftover_menus_are_greedy(tables):
     expected = [
         (request["request_id"], *pick)
         for request in records(tables.requests)
-        for pick in brute_force.menu(brute_force.names((request["groceries"] or "").split(",")), recipes)
+        for groceries in [brute_force.names((request["groceries"] or "").split(","))]
+        for pick in brute_force.menu(groceries, recipes)
     ]
     assert_same_rows(pantry.leftover_menu(tables.spark, tables.folder), expected)
 
@@ -37,9 +38,7 @@ def test_centrality_solves_the_pagerank_equations(tables):
     for a, b in itertools.chain(*(itertools.permutations(names, 2) for names in recipes)):
         weights[place[a], place[b]] += 1
     neighbours = (weights > 0).sum(axis=1)
-    weights[neighbours == 0] = 1
-    flows = weights / weights.sum(axis=1, keepdims=True)
-    limit = np.linalg.solve(np.eye(len(place)) - 0.85 * flows.T, np.full(len(place), 0.15 / len(place)))
+    limit = brute_force.pagerank(weights)
     found = rows_of(ingredients.ingredient_centrality(tables.spark, tables.folder))
     assert [row[:2] for row in found] == list(zip(place, neighbours))
     assert [row[2] for row in found] == pytest.approx(limit, rel=1e-4)
@@ -47,9 +46,11 @@ def test_centrality_solves_the_pagerank_equations(tables):
 
 def test_similar_words_have_true_cosines_and_few_misses(tables):
     recipes = brute_force.newest(records(tables.documents))
-    bags = [Counter(brute_force.words([r["title"], *(r["ingredients"] or [])])) for r in recipes.values()]
+    texts = ([row["title"], *(row["ingredients"] or [])] for row in recipes.values())
+    bags = [Counter(brute_force.words(parts)) for parts in texts]
     frequencies, worded = Counter(itertools.chain(*bags)), sum(map(bool, bags))
-    weights = np.array([[bag[t] * math.log1p(worded / df) for t, df in frequencies.items()] for bag in bags])
+    idf = {term: math.log1p(worded / df) for term, df in frequencies.items()}
+    weights = np.array([[bag[term] * idf[term] for term in idf] for bag in bags])
     weights /= np.linalg.norm(weights, axis=1, keepdims=True).clip(min=1e-9)
     cosines, place = weights @ weights.T, {id_: n for n, id_ in enumerate(recipes)}
     np.fill_diagonal(cosines, 0)
@@ -72,11 +73,30 @@ def test_spellings_map_to_the_plain_name_and_other_foods_stay_apart(spark):
         "200g beef": "beef",
         "a pinch of oats": "oats",
         "dried cranberries": "cranberry",
-        "jalapeño": "jalapeño",
+        "jalapen\u0303o": "jalapeño",
     }
     # Misspellings made up for the test.
-    in_pantries = {"tomtao": "tomato", "jalapeno": "jalapeño", "oat": "oats", "olive  oyl": "olive oil"}
-    documents = frame(spark, [(common,)] * 5 + [(list(in_recipes),), (None,)], "ingredients array<string>")
+    in_pantries = {
+        "tomtao": "tomato",
+        "jalapeno": "jalapeño",
+        "oat": "oats",
+        "olive  oyl": "olive oil",
+    }
+    lists = [(common,)] * 5 + [(list(in_recipes),), (None,)]
+    documents = frame(spark, lists, "ingredients array<string>")
     checks = frame(spark, [([*in_pantries, " Tomato", "quince", "", None],)], "have array<string>")
     mapped = dict(rows_of(name_groups(documents, checks), "spelling", "name"))
     assert mapped == {**{name: name for name in [*common, "quince"]}, **in_recipes, **in_pantries}
+
+
+def test_pantry_matching_by_group_compares_group_names(odd):
+    name_of = dict(rows_of(name_groups(odd.documents, odd.checks), "spelling", "name"))
+    documents = {row["doc_key"]: row for row in records(odd.documents)}
+    expected = []
+    for check in records(odd.checks):
+        if document := documents.get(check["doc_key"]):
+            have = set(map(name_of.get, brute_force.names(check["have"])))
+            need = set(map(name_of.get, brute_force.names(document["ingredients"])))
+            shortfall = len(need & have), sorted(need - have)
+            expected.append((check["check_id"], document["id"], *shortfall))
+    assert_same_rows(ingredients.pantry_match_by_group(odd.spark, odd.folder), expected)

@@ -48,7 +48,9 @@ def test_preparation_times_beat_the_median(provided):
     assert error <= 0.75 * baseline
 
 
-@pytest.mark.parametrize("predict", [text_models.predict_meal_types, text_models.predict_prep_times])
+@pytest.mark.parametrize(
+    "predict", [text_models.predict_meal_types, text_models.predict_prep_times]
+)
 def test_held_out_labels_have_no_influence(odd, predict):
     without = odd.labels.where("NOT held_out")
     assert_same_rows(predict(odd.documents, odd.labels), predict(odd.documents, without))
@@ -58,15 +60,16 @@ def test_held_out_labels_have_no_influence(odd, predict):
 def test_every_document_gets_an_estimate_with_nothing_to_learn_from(odd, kept):
     blank = {"title": F.lit(""), "ingredients": F.array(F.lit("")), "instructions": F.lit("")}
     documents, labels = odd.documents.withColumns(blank), odd.labels.where(kept)
-    (meal,) = set(rows_of(text_models.predict_meal_types(documents, labels), "predicted", "confidence"))
-    ((minutes,),) = set(rows_of(text_models.predict_prep_times(documents, labels), "predicted_minutes"))
+    (meal,) = set(rows_of(text_models.predict_meal_types(documents, labels).drop("doc_key")))
+    ((minutes,),) = set(rows_of(text_models.predict_prep_times(documents, labels).drop("doc_key")))
     assert meal[0] in MEAL_TYPES and 0.25 <= meal[1] <= 1 and 0 < minutes < 100
 
 
 @pytest.mark.parametrize("data", ["provided", "odd"])
 def test_styles_are_a_k_means_solution(request, data):
     tables = request.getfixturevalue(data)
-    recipes = {i: names for i, names in brute_force.recipe_names(records(tables.documents)).items() if names}
+    recipes = brute_force.recipe_names(records(tables.documents))
+    recipes = {id_: names for id_, names in recipes.items() if names}
     ids, clusters, distances = zip(*rows_of(models.recipe_clusters(tables.spark, tables.folder)))
     assert list(ids) == sorted(recipes) and set(clusters) <= set(range(12))
 
@@ -99,13 +102,15 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(provided):
     popular = sorted(users, key=lambda id_: (-users[id_], id_))
 
     lists = defaultdict(dict)
-    for user, _, id_, score in rows_of(models.recipe_recommendations(provided.spark, provided.folder)):
+    recommended = models.recipe_recommendations(provided.spark, provided.folder)
+    for user, _, id_, score in rows_of(recommended):
         lists[user][id_] = score
     for user, own in seen.items():
         assert len(lists[user]) == 10 and set(lists[user]) <= set(users) - own
         assert list(lists[user].values()) == sorted(lists[user].values(), reverse=True)
     hits = sum(id_ in lists[user] for user, id_ in held_out.items())
-    baseline = sum(id_ in [p for p in popular if p not in seen[user]][:10] for user, id_ in held_out.items())
+    unseen = {user: [id_ for id_ in popular if id_ not in own] for user, own in seen.items()}
+    baseline = sum(id_ in unseen[user][:10] for user, id_ in held_out.items())
     assert hits >= 1.5 * baseline
 
 

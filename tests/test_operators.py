@@ -25,6 +25,7 @@ from stockpot.operators.ordered import (
 )
 from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.operators.tiles import best_cells
+from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -35,7 +36,8 @@ def skewed() -> list[tuple]:
 
 
 def test_a_hot_group_is_spread_over_slices(spark, many_partitions, skewed):
-    groups = OrderedGroups.of(frame(spark, skewed, "key string, time int, x int"), ["key"], ["time"])
+    rows = frame(spark, skewed, "key string, time int, x int")
+    groups = OrderedGroups.of(rows, ["key"], ["time"])
     sizes = groups.rows.groupBy(SLICE).count()
     assert max(count for _, count in rows_of(sizes)) < len(skewed) / 4
 
@@ -58,7 +60,7 @@ def test_numbering_has_no_gaps(spark, many_partitions):
 @pytest.mark.parametrize("later", [False, True])
 def test_events_at_a_rows_own_time_are_past(spark, many_partitions, skewed, later):
     events = [(key, time // 10) for key, time, _ in skewed]
-    probes = [(key, time, n) for n, (key, time) in enumerate(itertools.product("abz", [-1, 7, 7, 29]))]
+    probes = [(*probe, n) for n, probe in enumerate(itertools.product("abz", [-1, 7, 7, 29]))]
     found = (fold_later_events if later else fold_past_events)(
         frame(spark, probes, "key string, time int, n int"),
         ("time", "n"),
@@ -83,10 +85,9 @@ def test_pagerank_reaches_its_limit_on_a_bipartite_graph_with_isolated_nodes(spa
     weights = np.zeros((13, 13))
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
-    weights[weights.sum(axis=1) == 0] = 1
-    flows = weights / weights.sum(axis=1, keepdims=True)
-    limit = np.linalg.solve(np.eye(13) - 0.85 * flows.T, np.full(13, 0.15 / 13))
-    ranks = pagerank(spark.range(13).toDF("node"), frame(spark, edges, "a long, b long, weight long"))
+    limit = brute_force.pagerank(weights)
+    nodes = spark.range(13).toDF("node")
+    ranks = pagerank(nodes, frame(spark, edges, "a long, b long, weight long"))
     assert [rank for _, rank in rows_of(ranks, "node", "rank")] == pytest.approx(limit, rel=1e-4)
 
 
@@ -136,7 +137,8 @@ def test_overlap_join_returns_every_pair_once(spark, as_if_huge):
 
 def test_a_term_that_all_rows_share_yields_few_pairs(spark, as_if_huge):
     sets = [{0, n} for n in range(1, 400)]
-    found = term_sets(spark, sets, sets).pairs(Scoring(lambda shared, pair: shared, ties=["b"]), k=2)
+    most_shared = Scoring(lambda shared, pair: shared, ties=["b"])
+    found = term_sets(spark, sets, sets).pairs(most_shared, k=2)
     assert found.count() <= 3 * len(sets)
 
 
@@ -147,7 +149,8 @@ def test_no_task_gets_a_hot_term_whole(spark, monkeypatch):
     def size(left, right):
         yield left.from_pydict({"rows": [len(right)]})
 
-    sizes = [rows for (rows,) in rows_of(meetings.Meeting.first(sets.left, sets.right, []).compare(size, "rows long"))]
+    meeting = meetings.Meeting.first(sets.left, sets.right, [])
+    sizes = [rows for (rows,) in rows_of(meeting.compare(size, "rows long"))]
     assert sum(sizes) == 2000 and max(sizes) < 400
 
 

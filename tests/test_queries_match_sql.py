@@ -39,7 +39,8 @@ def with_canonical_json(table: pa.Table) -> pa.Table:
 
 def check(name: str, tables: Tables) -> None:
     actual = QUERIES[name](tables.spark, tables.folder).toArrow()
-    assert_same_rows(with_canonical_json(actual), with_canonical_json(sql_result(name, tables.folder)))
+    expected = sql_result(name, tables.folder)
+    assert_same_rows(with_canonical_json(actual), with_canonical_json(expected))
 
 
 @pytest.mark.parametrize("name", sql.names())

@@ -81,7 +81,8 @@ def test_hasty_search_lists_true_hits_and_misses_few(request, monkeypatch, data)
     tables = request.getfixturevalue(data)
     found = rows_of(search.search_top_hits_approx(tables.spark, tables.folder))
     good = 0
-    for request_id, hits in brute_force.hits(records(tables.requests), records(tables.documents)).items():
+    all_hits = brute_force.hits(records(tables.requests), records(tables.documents))
+    for request_id, hits in all_hits.items():
         listed = [row[2:] for row in found if row[0] == request_id]
         assert len(listed) == len(hits[:10])
         assert listed == [hit for hit in hits if hit in listed]
