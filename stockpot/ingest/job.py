@@ -21,7 +21,7 @@ from stockpot.sources.topic import Topic, distinct_messages
 
 log = logging.getLogger(__name__)
 
-# The batch id under which scheduled runs have always been stored.
+# The batch id of a scheduled run that names no other.
 SCHEDULED_BATCH_ID = "airflow_batch_0"
 
 
@@ -108,7 +108,8 @@ def ingest_messages(
         stored = catalog.read().where(F.col("batch_id").isin(*counts))
         whole_batch = unseen.unionByName(stored.select(unseen.columns))
     with _attempt("lake", errors):
-        lake.write(whole_batch)
+        # Rebalancing keeps every task from writing a small file for each of several batches.
+        lake.write(whole_batch.hint("rebalance", "batch_id") if len(counts) > 1 else whole_batch)
     if "catalog" not in errors:
         with _attempt("catalog", errors):
             catalog.append(unseen)

@@ -6,7 +6,6 @@ A row's terms are in ``<side>_terms``, rarest first. Its ``path`` is a sequence
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -23,6 +22,9 @@ from stockpot.scratch import materialize, materialize_table
 # A tile has about this many rows of each side at most. Small tiles are batched up to that size.
 TILE_ROWS = 4096
 
+# Rows with more later terms than this, on average, get smaller batches.
+_STEPS_PER_ROW = 16
+
 # How many pairs a task compares for the cost of moving one row on to a longer path.
 PAIRS_PER_STEP = 512
 
@@ -57,23 +59,14 @@ class Meeting:
     def first(cls, left: DataFrame, right: DataFrame, within: list[str]) -> Meeting:
         """Every row on each of its single terms."""
         no_path = F.array().cast("array<bigint>")
-        left = left.withColumns({"path": no_path, "left_at": F.lit(0), "gained": F.lit(0.0)})
+        left = left.withColumns({"path": no_path, "left_at": F.lit(0)})
         right = right.withColumns({"path": no_path, "right_at": F.lit(0)})
         return cls(left, right, [*within, "path"]).step()
 
     def step(self) -> Meeting:
-        """Extend each path by each later term, for the rows that can still get what they need."""
+        """Extend each row's path by each of its later terms."""
         left, right = _extend(self.left, "left"), _extend(self.right, "right")
-        if "left_need" in left.columns and "left_gains" in left.columns:
-            left = left.withColumn("gained", F.expr("gained + element_at(left_gains, left_at)"))
-            gains = _later("left", "left_gains")
-            reach = F.aggregate(gains, "gained", lambda total, gain: total + gain)
-            left = left.where(reach >= F.col("left_need"))
-        elif "left_need" in left.columns:
-            left = left.where("size(path) + size(left_terms) - left_at >= left_need")
-        if "right_need" in right.columns:
-            right = right.where("size(path) + size(right_terms) - right_at >= right_need")
-        return replace(self, left=left, right=right, length=self.length + 1)
+        return replace(self, left=left, right=right, length=self.length + 1)._hopeful()
 
     @property
     def pairs(self) -> float:
@@ -96,7 +89,9 @@ class Meeting:
     def close(self, thin: Thinning) -> Meeting:
         """Settle the pairs that share only the path. A few right rows stand in for all."""
         left = self.left.withColumn("left_at", F.size("left_terms"))
-        return replace(self, left=left, right=self._thinned(self.right, thin, []), closing=True)
+        right = self.right.withColumn("right_at", F.size("right_terms"))
+        ended = replace(self, left=left, right=right, closing=True)._hopeful()
+        return replace(ended, right=self._thinned(ended.right, thin, []))
 
     def compare(self, kernel: Kernel, schema: str) -> DataFrame:
         """Hand the paths that are not crowded to ``kernel``, a bounded batch of tiles at a time."""
@@ -117,6 +112,19 @@ class Meeting:
         both = left.unionByName(right, allowMissingColumns=True)
         return both.groupBy("batch").applyInArrow(run, schema)
 
+    def _hopeful(self) -> Meeting:
+        """Keep the rows whose path and later terms together can give them what they need."""
+        left, right = self.left, self.right
+        if "left_need" in left.columns:
+            reach = F.expr("size(path) + size(left_terms) - left_at")
+            if "left_gains" in left.columns:
+                gains = F.concat(_on_path("left", "left_gains"), _later("left", "left_gains"))
+                reach = F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain)
+            left = left.where(reach >= F.col("left_need"))
+        if "right_need" in right.columns:
+            right = right.where("size(path) + size(right_terms) - right_at >= right_need")
+        return replace(self, left=left, right=right)
+
     def _tiled(self, rows: DataFrame, side: str, other: str) -> DataFrame:
         """Put each row in one band of its path's tiles, with a copy for each tile of the band."""
         columns, tile = rows.columns, self.on
@@ -130,7 +138,8 @@ class Meeting:
                 .withColumn(f"{side}_band", band)
                 .withColumn(f"{other}_band", F.explode(facing))
             )
-        batch = F.pmod(F.hash(*tile), F.lit(max(1, math.ceil(self._totals.rows / TILE_ROWS))))
+        volume = max(self._totals.rows, self._totals.steps / _STEPS_PER_ROW)
+        batch = F.pmod(F.hash(*tile), F.lit(1 + int(volume / TILE_ROWS)))
         return rows.select(*columns, F.xxhash64(*tile).alias("tile"), batch.alias("batch"))
 
     @property
@@ -163,6 +172,7 @@ class Meeting:
             "zeroifnull(sum(pairs)) AS pairs",
             "zeroifnull(sum(pairs) FILTER (WHERE costly)) AS costly_pairs",
             f"zeroifnull(sum({copies})) AS rows",
+            "zeroifnull(sum(steps)) AS steps",
             "count_if(oversized) AS oversized",
         ).first()
 
@@ -174,10 +184,7 @@ class Meeting:
         return materialize_table(busy.select(*self.on, "left_tiles", "right_tiles", "crowded"))
 
     def _thinned(self, right: DataFrame, thin: Thinning, outlook: list[Column]) -> DataFrame:
-        on_path = (
-            F.expr(f"transform(path, term -> {name}[int(array_position(right_terms, term)) - 1])")
-            for name in _value_lists(right)
-        )
+        on_path = (_on_path("right", name) for name in _value_lists(right))
         marked = right.withColumn("likeness", fingerprint("path", *on_path, *outlook))
         return materialize(thin(marked, [*self.on, "likeness"]).drop("likeness"))
 
@@ -189,6 +196,12 @@ def _extend(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumn(at, F.explode(positions)).withColumn("path", longer)
 
 
+def _on_path(side: str, values: str) -> Column:
+    """The entries of a list that belong to the terms of the row's path."""
+    position = f"int(array_position({side}_terms, term))"
+    return F.expr(f"transform(path, term -> element_at({values}, {position}))")
+
+
 def _later(side: str, values: str) -> Column:
     """The part of a list that comes after the end of the row's path."""
     return F.expr(f"slice({values}, {side}_at + 1, size({values}) - {side}_at)")

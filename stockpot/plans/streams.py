@@ -21,7 +21,7 @@ from stockpot.search.postings import PostingsStore
 from stockpot.sources.batch_tables import AppendTable
 from stockpot.sources.tables import Tables
 from stockpot.streaming import alerts, dialogs, recipes, requests, sessions
-from stockpot.streaming.replay import Replay, play
+from stockpot.streaming.replay import Replay, play, play_stateful
 from stockpot.streaming.sinks import for_each_batch
 
 DIALOG_TIMEOUT_SECONDS = 1800
@@ -71,7 +71,7 @@ def term_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     index, messages = PostingsStore(spark, work.path("postings")), replay.topic().read_stream()
     lateness = replay.lateness("msg_ts")
     job = partial(recipes.keep_index_current, messages, index, work.checkpoint, lateness)
-    play(job, replay, restart=True)
+    play_stateful(job, replay, restart=True)
     return index.statistics().drop("idf")
 
 
@@ -80,7 +80,8 @@ def topic_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, work = _replay(spark, data_dir, "topic_messages"), Workspace.new(spark, "rates")
     table = recipes.hourly_rate_table(spark, work.path("hours"))
     messages, lateness = replay.topic().read_stream(), replay.lateness("msg_ts")
-    play(partial(recipes.watch_hourly_rates, messages, table, work.checkpoint, lateness), replay)
+    job = partial(recipes.watch_hourly_rates, messages, table, work.checkpoint, lateness)
+    play_stateful(job, replay)
     return table.read()
 
 
@@ -127,7 +128,7 @@ def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, work = _replay(spark, data_dir, "chat_messages"), Workspace.new(spark, "sessions")
     table, lateness = sessions.session_table(spark, work.path("sessions")), replay.lateness("ts")
     job = partial(sessions.track_sessions, replay.stream(), table, work.checkpoint, lateness)
-    play(job, replay)
+    play_stateful(job, replay)
     return table.read()
 
 
@@ -137,7 +138,7 @@ def trending_groceries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = requests.trend_table(spark, work.path("trends"))
     stream, lateness = replay.stream(), replay.lateness("requested_at")
     job = partial(requests.track_trending_groceries, stream, table, work.checkpoint, lateness)
-    play(job, replay)
+    play_stateful(job, replay)
     return table.read()
 
 
@@ -149,7 +150,8 @@ def request_followup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     log = requests.followup_log(spark, work.path("log"))
     lateness = (asked.lateness("requested_at"), checked.lateness("checked_at"))
     streams = (asked.stream(), checked.stream())
-    play(partial(requests.log_followups, *streams, log, work.checkpoint, lateness), asked, checked)
+    job = partial(requests.log_followups, *streams, log, work.checkpoint, lateness)
+    play_stateful(job, asked, checked)
     return requests.followups(log)
 
 

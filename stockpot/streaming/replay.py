@@ -19,18 +19,22 @@ from stockpot.sources.topic import FileTopic
 
 MIN_PARTS = 3
 
-# A part becomes one micro-batch, so this bounds what any key can bring to a stateful task at once.
-ROWS_PER_PART = 5_000_000
+# A part becomes one micro-batch.
+ROWS_PER_PART = 50_000_000
+
+# Every state partition commits files in every micro-batch, so it should have at least this to do.
+_ROWS_PER_STATE_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A table cut into ``parts``, which appear in an inbox folder as they are delivered."""
+    """A table's ``rows`` cut into ``parts``, which appear in an inbox folder when delivered."""
 
     spark: SparkSession
     folder: str
     schema: str
     parts: int
+    rows: int
 
     @classmethod
     def as_stored(cls, table: DataFrame) -> Replay:
@@ -45,14 +49,15 @@ class Replay:
     @classmethod
     def in_order(cls, table: DataFrame, position: Column) -> Replay:
         """Cut ``table`` into parts of about equal size along a numeric ``position``."""
-        parts = max(MIN_PARTS, math.ceil(table.count() / ROWS_PER_PART))
+        rows = table.count()
+        parts = max(MIN_PARTS, math.ceil(rows / ROWS_PER_PART))
         shares = [part / parts for part in range(1, parts)]
         cuts = table.select(F.percentile_approx(position, shares, 100 * parts)).first()[0] or [0]
         part = F.size(F.filter(F.lit(cuts), lambda cut: cut < position))
         folder = scratch_folder(table.sparkSession, "replay")
         table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
         files.make_folder(table.sparkSession, f"{folder}/inbox")
-        return cls(table.sparkSession, folder, table.schema.toDDL(), parts)
+        return cls(table.sparkSession, folder, table.schema.toDDL(), parts, rows)
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
@@ -100,3 +105,22 @@ def play(start: Callable[[], StreamingQuery], *replays: Replay, restart: bool =
     halfway = (parts + 1) // 2
     for run in (range(halfway), range(halfway, parts)) if restart else (range(parts),):
         feed(start(), run, *replays)
+
+
+def play_stateful(
+    start: Callable[[], StreamingQuery], *replays: Replay, restart: bool = False
+) -> None:
+    """:func:`play` a job that uses Spark's state store, with no more partitions than it needs."""
+    spark, rows = replays[0].spark, sum(replay.rows // replay.parts for replay in replays)
+    enough = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    conf, setting = spark.conf, "spark.sql.shuffle.partitions"
+
+    def start_sized() -> StreamingQuery:
+        usual = conf.get(setting)
+        conf.set(setting, min(int(usual), enough))
+        try:
+            return start()
+        finally:
+            conf.set(setting, usual)
+
+    play(start_sized, *replays, restart=restart)

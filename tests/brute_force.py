@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import regex
 
 _TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*")
@@ -61,3 +62,11 @@ def menu(groceries: frozenset[str], recipes: dict[int, frozenset[str]]) -> list[
             groceries -= used
             picks.append((pick, best, len(used), len(groceries)))
     return picks
+
+
+def pagerank(weights: np.ndarray) -> np.ndarray:
+    """The exact ranks for a matrix of edge weights. A node without edges links to all."""
+    flows = weights + (weights.sum(axis=1, keepdims=True) == 0)
+    flows /= flows.sum(axis=1, keepdims=True)
+    nodes = len(flows)
+    return np.linalg.solve(np.eye(nodes) - 0.85 * flows.T, np.full(nodes, 0.15 / nodes))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from stockpot.operators import meetings, top_matches
 from stockpot.plans.workspace import Workspace
 from stockpot.session import build_session
 from stockpot.sources.tables import Tables
 from tests import odd_tables
-from tests.support import data_set
+from tests.support import data_set, plans_for_huge_inputs, uncoalesced
+
+# The tests run thousands of tiny jobs, for which the optimizing compiler is wasted effort.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Xms4g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # Far from UTC, so that a result that depends on the time zone fails.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -50,17 +55,11 @@ def work(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with uncoalesced(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Make overlap joins use the tiles, longer paths and waves that only huge inputs reach."""
-    monkeypatch.setattr(meetings, "TILE_ROWS", 16)
-    monkeypatch.setattr(meetings, "PAIRS_PER_STEP", 1)
-    monkeypatch.setattr(meetings, "MIN_CROWDED_PAIRS", 0)
-    monkeypatch.setattr(meetings, "MAX_PATH_LENGTH", 3)
-    monkeypatch.setattr(top_matches, "SINGLE_WAVE_COMPARISONS", 0)
+def as_if_huge():
+    with plans_for_huge_inputs():
+        yield

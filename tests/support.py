@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockpot.operators import meetings, top_matches
 from stockpot.plans import sql
 from stockpot.plans.workspace import Workspace
 from stockpot.sources.tables import SCHEMAS
@@ -60,13 +63,31 @@ def records(rows: DataFrame) -> list[dict]:
 
 def run_batches(work: Workspace, schema: str, batches: list[list[tuple]], start) -> None:
     """Start a job on a stream, and give it each list of rows as one micro-batch."""
-    replay = Replay(work.spark, work.path("replay"), schema, len(batches))
+    replay = Replay(work.spark, work.path("replay"), schema, len(batches), sum(map(len, batches)))
     Path(replay.folder, "inbox").mkdir(parents=True)
     for part, rows in enumerate(batches):
         frame(work.spark, rows, schema).write.parquet(f"{replay.folder}/waiting/part={part}")
     play(lambda: start(replay.stream()), replay)
 
 
+@contextmanager
+def uncoalesced(spark: SparkSession):
+    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@contextmanager
+def plans_for_huge_inputs():
+    """Make overlap joins use the tiles, longer paths and waves that only huge inputs reach."""
+    limits = {"TILE_ROWS": 16, "PAIRS_PER_STEP": 1, "MIN_CROWDED_PAIRS": 0, "MAX_PATH_LENGTH": 3}
+    with patch.multiple(meetings, **limits), patch.multiple(top_matches, SINGLE_WAVE_COMPARISONS=0):
+        yield
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each input table."""
     connection = duckdb.connect()

@@ -142,6 +142,13 @@ def test_a_term_that_all_rows_share_yields_few_pairs(spark, as_if_huge):
     assert found.count() <= 3 * len(sets)
 
 
+def test_a_crowded_path_settles_only_rows_that_need_no_more(spark, as_if_huge):
+    sets = term_sets(spark, *[[{0, n} for n in range(1, 50)]] * 2)
+    needy = sets.right.withColumn("right_need", F.lit(2))
+    closing = meetings.Meeting.first(sets.left, needy, []).close(lambda rows, alike: rows)
+    assert closing.pairs == 0
+
+
 def test_no_task_gets_a_hot_term_whole(spark, monkeypatch):
     monkeypatch.setattr(meetings, "TILE_ROWS", 50)
     sets = term_sets(spark, [{0}] * 10, [{0}] * 2000)

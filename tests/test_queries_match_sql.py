@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from stockpot.plans import sql
 from stockpot.plans.registry import named_queries
 from stockpot.sources.tables import Tables
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, plans_for_huge_inputs, sql_result, uncoalesced
 
 QUERIES = named_queries()
 
@@ -43,16 +44,44 @@ def check(name: str, tables: Tables) -> None:
     assert_same_rows(with_canonical_json(actual), with_canonical_json(expected))
 
 
+def check_selected(request, tables: Tables) -> dict[str, Future]:
+    """Check the queries of all tests that use the requesting fixture.
+
+    A query over small tables leaves most cores idle, so several run side by side.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name, tables) for name in names}
+
+
+@pytest.fixture(scope="module")
+def provided_outcomes(request, provided):
+    return check_selected(request, provided)
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(request, odd):
+    with uncoalesced(odd.spark):
+        return check_selected(request, odd)
+
+
+@pytest.fixture(scope="module")
+def huge_plan_outcomes(request, odd):
+    with plans_for_huge_inputs():
+        return check_selected(request, odd)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_on_the_provided_tables(provided, name):
-    check(name, provided)
+def test_on_the_provided_tables(provided_outcomes, name):
+    provided_outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(set(sql.names()) - set(OVERLAP_JOINS)))
-def test_on_odd_rows(odd, many_partitions, name):
-    check(name, odd)
+@pytest.mark.parametrize("name", sql.names())
+def test_on_odd_rows(odd_outcomes, name):
+    odd_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", OVERLAP_JOINS)
-def test_on_odd_rows_with_the_plan_for_huge_inputs(odd, as_if_huge, name):
-    check(name, odd)
+def test_on_odd_rows_with_the_plan_for_huge_inputs(huge_plan_outcomes, name):
+    huge_plan_outcomes[name].result()

@@ -56,7 +56,7 @@ def test_late_messages_join_sessions_and_extend_them_backwards(spark, work):
     job = partial(sessions.track_sessions, table=table, checkpoint=work.checkpoint)
     run_batches(work, CHAT_MESSAGE, batches, job)
     expected = [(7, at(-1800), at(3600), 4, 2), (7, at(5401), at(5401), 1, 0)]
-    assert rows_of(sessions.current_sessions(table.read())) == expected
+    assert rows_of(table.read()) == expected
 
 
 def test_alerts_count_only_recipes_that_came_after_the_request(spark, work):
