@@ -5,7 +5,7 @@ The files come as a table of ``object_name``, ``written_at`` and ``body``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
@@ -21,6 +21,15 @@ from stockpot.sources.lake import write_json_lines
 _AROUND_BATCH_ID = r"\Arecipes_batch_|\.json\z"
 
 
+def read_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of files for a folder or bucket with one ``.json`` file per batch."""
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+        "_metadata.file_name AS object_name",
+        "_metadata.file_modification_time AS written_at",
+        "value AS body",
+    )
+
+
 def lake_lines(objects: DataFrame) -> DataFrame:
     """Every line of every file, parsed on its own. ``id`` is null unless it holds a recipe."""
     lines = objects.select(

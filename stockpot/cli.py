@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.audit.catalog import document_count, sample_documents
 from stockpot.audit.topic import listing_totals, message_listing
+from stockpot.catalog import lake_files
 from stockpot.chat.replies import REPLY, reply_to_chat
 from stockpot.ingest.job import SCHEDULED_BATCH_ID, Bounded, Continuous, run_ingest
 from stockpot.ingest.publish import publish_recipes
@@ -31,6 +32,7 @@ _PATHS = {
     "checkpoint": "run continuously and keep the progress in this folder",
     "data": "folder of the input tables",
     "defaults": "Parquet table of the recipes that stand in for a failed fetch",
+    "files": "folder with one JSON lines file per batch",
     "index": "folder of the search index",
     "lake": "folder of the lake",
     "output": "new folder for the result, as Parquet",
@@ -69,6 +71,11 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     publish_recipes(_documents(spark, args), _topic(spark, args))
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Fill a catalog from a folder of batch files."""
+    lake_files.restore(lake_files.read_objects(spark, args.files), Catalog(spark, args.catalog))
+
+
 def build_index(spark: SparkSession, args: Namespace) -> None:
     """Store a search index of the catalog for later searches."""
     SearchIndex.build(_documents(spark, args)).save(args.index)
@@ -142,6 +149,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--batch-id", default=SCHEDULED_BATCH_ID, help="for a bounded run")
     command.add_argument("--until-drained", action="store_true", help="stop after catching up")
     add(republish, "catalog", topic=True)
+    add(restore, "files catalog")
     add(build_index, "catalog index")
     add(search, "requests catalog", "index output")
     command = add(reply, "chat catalog output", "index checkpoint")

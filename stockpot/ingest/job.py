@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpot.ingest.messages import valid_messages
 from stockpot.schemas import RECIPE_FIELDS
-from stockpot.scratch import materialize, materialize_table
+from stockpot.scratch import materialize, materialize_table, short_lived_tables
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import Topic, distinct_messages
@@ -95,27 +95,32 @@ def ingest_messages(
     stored before and adds the rest, so both stores hold each message once. If one store fails, the
     other is still written before :class:`SinkFailure` is raised.
     """
-    documents = materialize_table(as_documents(messages, batch_id), "batch")
-    counts = dict(documents.groupBy("batch_id").count().collect())
-    log.info("valid recipes by batch: %s", counts or "none, so nothing is written")
-    if not counts:
-        return 0
+    with short_lived_tables(messages.sparkSession):
+        documents = materialize_table(as_documents(messages, batch_id), "batch")
+        counts = dict(documents.groupBy("batch_id").count().collect())
+        log.info("valid recipes by batch: %s", counts or "none, so nothing is written")
+        if counts:
+            _write_both(documents, list(counts), lake, catalog)
+        return sum(counts.values())
 
+
+def _write_both(documents: DataFrame, batch_ids: list[str], lake: Lake, catalog: Catalog) -> None:
     errors: dict[str, Exception] = {}
-    whole_batch, unseen = documents, None
+    # Only the catalog knows what earlier batches stored. If it cannot even be read, the lake gets
+    # all the documents for now, and the retry replaces them.
+    lines, unseen = documents, None
     with _attempt("catalog", errors):
         unseen = materialize(catalog.unseen(documents))
-        stored = catalog.read().where(F.col("batch_id").isin(*counts))
-        whole_batch = unseen.unionByName(stored.select(unseen.columns))
+        stored = catalog.read().where(F.col("batch_id").isin(batch_ids))
+        lines = unseen.unionByName(stored.select(unseen.columns))
     with _attempt("lake", errors):
         # Rebalancing keeps every task from writing a small file for each of several batches.
-        lake.write(whole_batch.hint("rebalance", "batch_id") if len(counts) > 1 else whole_batch)
-    if "catalog" not in errors:
+        lake.write(lines.hint("rebalance", "batch_id") if len(batch_ids) > 1 else lines)
+    if unseen is not None:
         with _attempt("catalog", errors):
             catalog.append(unseen)
     if errors:
         raise SinkFailure(errors) from next(iter(errors.values()))
-    return sum(counts.values())
 
 
 @contextmanager

@@ -33,7 +33,7 @@ DEFAULT_MINUTES = 30.0
 
 # A duration in the instructions, such as "25 minutes".
 _STATED_MINUTES = r"(?i)\b([0-9]{1,4}) ?min(?:ute)?s?\b"
-_MEASURES = ("log_stated_minutes", "states_minutes", "log_ingredients")
+_MEASURES = ("log_stated_minutes", "states_minutes", "log_ingredient_words")
 
 
 def predict_meal_types(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _describe(documents: DataFrame) -> DataFrame:
 
     stated = F.regexp_extract_all("instructions", F.lit(_STATED_MINUTES), 1).cast("array<double>")
     minutes = F.zeroifnull(F.aggregate(stated, F.lit(0.0), lambda total, step: total + step))
-    ingredients = F.zeroifnull(F.array_size("ingredients"))
+    ingredients = F.size(tokens(field_text("ingredients")))
     measures = (F.log1p(minutes), F.signum(minutes), F.log1p(ingredients))
     words = F.concat(*map(words_of, FIELD_WEIGHTS))
     return documents.withColumns({"words": words, **dict(zip(_MEASURES, measures))})

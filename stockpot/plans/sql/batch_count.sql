@@ -1 +1,3 @@
-SELECT batch_id, count(*) AS recipes, max(indexed_at) AS indexed_at FROM recipe_docs GROUP BY batch_id
+SELECT batch_id, count(*) AS recipes, max(indexed_at) AS indexed_at
+FROM recipe_docs
+GROUP BY batch_id

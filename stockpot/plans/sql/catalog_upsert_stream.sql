@@ -5,4 +5,6 @@ SELECT
     min(msg_ts) OVER (PARTITION BY id) AS first_seen
 FROM messages
 WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC
+) = 1

@@ -6,7 +6,9 @@ SELECT
     count(*) FILTER (NOT succeeded) AS failures,
     max(fetched_at) FILTER (succeeded) AS recovered_at
 FROM (
-    SELECT *, sum(succeeded::INTEGER) OVER (ORDER BY fetched_at, fetch_id) - succeeded::INTEGER AS run
+    SELECT
+        *,
+        sum(succeeded::INTEGER) OVER (ORDER BY fetched_at, fetch_id) - succeeded::INTEGER AS run
     FROM fetches
 )
 GROUP BY run

@@ -11,8 +11,12 @@ compared AS (
     SELECT
         term, suggestion, df,
         array_to_string(list_distinct(string_split(term || suggestion, '')), '') AS letters,
-        array_to_string(list_transform(range(1, 128), lambda code: chr(code::INTEGER)), '') AS plain,
-        levenshtein(translate(term, letters, plain), translate(suggestion, letters, plain)) AS distance
+        array_to_string(
+            list_transform(range(1, 128), lambda code: chr(code::INTEGER)), ''
+        ) AS plain,
+        levenshtein(
+            translate(term, letters, plain), translate(suggestion, letters, plain)
+        ) AS distance
     FROM unknown JOIN known ON abs(length(term) - length(suggestion)) <= 2
 )
 SELECT term, requests, suggestion, distance

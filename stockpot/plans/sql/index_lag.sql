@@ -12,5 +12,7 @@ SELECT
     count(*) FILTER (NOT stored) AS pending,
     count(*) FILTER (NOT stored AND msg_offset < front) AS skipped,
     min(msg_ts) FILTER (NOT stored) AS oldest_pending_ts
-FROM (SELECT *, max(msg_offset) FILTER (stored) OVER (PARTITION BY msg_partition) AS front FROM marked)
+FROM (
+    SELECT *, max(msg_offset) FILTER (stored) OVER (PARTITION BY msg_partition) AS front FROM marked
+)
 GROUP BY msg_partition

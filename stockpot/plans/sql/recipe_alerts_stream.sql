@@ -11,5 +11,6 @@ SELECT
     count(DISTINCT id) AS recipes,
     first(id ORDER BY msg_ts, msg_partition, msg_offset) AS first_id,
     min(msg_ts) AS first_at
-FROM request_sets JOIN named ON msg_ts > requested_at AND len(need) > 0 AND list_has_all(names, need)
+FROM request_sets
+JOIN named ON msg_ts > requested_at AND len(need) > 0 AND list_has_all(names, need)
 GROUP BY request_id, user_id

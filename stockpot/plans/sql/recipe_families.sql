@@ -1,6 +1,8 @@
 -- uses: recipe_sets, recipe_overlaps
 WITH RECURSIVE links AS (
-    SELECT id, other_id FROM recipe_overlaps WHERE shared >= 3 AND greatest(size, other_size) - shared <= 1
+    SELECT id, other_id
+    FROM recipe_overlaps
+    WHERE shared >= 3 AND greatest(size, other_size) - shared <= 1
 ),
 reached(origin, id) AS (
     SELECT id, id FROM recipe_sets

@@ -2,7 +2,8 @@
 WITH classified AS (
     SELECT
         user_id,
-        CASE WHEN m.name IN ('breakfast', 'lunch', 'dinner', 'snack') THEN m.name ELSE 'other' END AS a,
+        CASE WHEN m.name IN ('breakfast', 'lunch', 'dinner', 'snack') THEN m.name
+            ELSE 'other' END AS a,
         try_cast(regexp_extract(p.name, '^[0-9]{1,4}$') AS INTEGER) AS minutes,
         CASE
             WHEN minutes <= 15 THEN 'up_to_15'
@@ -13,7 +14,8 @@ WITH classified AS (
         END AS b,
         CASE
             WHEN d.name = 'none' THEN d.name
-            WHEN d.name <> 'all' AND d.name IN (SELECT name FROM diet_rules JOIN texts ON text = diet) THEN d.name
+            WHEN d.name <> 'all'
+                AND d.name IN (SELECT name FROM diet_rules JOIN texts ON text = diet) THEN d.name
             ELSE 'other'
         END AS c
     FROM search_requests AS r

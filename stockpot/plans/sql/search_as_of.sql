@@ -6,14 +6,16 @@ WITH sizes AS (
     JOIN search_requests ON indexed_at <= requested_at
     GROUP BY ALL
 ),
-shared AS (
-    SELECT request_id, doc_key, id, field, qtf, tf, dl, count(*) OVER per_term AS df
+matches AS MATERIALIZED (
+    SELECT request_id, doc_key, field, term, qtf, tf, dl, requested_at
     FROM request_terms
-    JOIN postings_build USING (field, term)
-    JOIN recipe_docs USING (doc_key)
     JOIN search_requests USING (request_id)
+    JOIN postings_build USING (field, term)
+),
+shared AS (
+    SELECT matches.*, id, count(*) OVER (PARTITION BY request_id, field, term) AS df
+    FROM matches JOIN recipe_docs USING (doc_key)
     WHERE indexed_at <= requested_at
-    WINDOW per_term AS (PARTITION BY request_id, field, term)
 ),
 best AS (
     SELECT request_id, doc_key, id, round(sum(

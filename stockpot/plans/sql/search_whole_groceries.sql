@@ -9,7 +9,9 @@ asked AS (
 ),
 held AS (
     SELECT DISTINCT id, elements, wanted.phrase
-    FROM (SELECT id, len(ingredients) AS elements, unnest(ingredients) AS text FROM newest_documents)
+    FROM (
+        SELECT id, len(ingredients) AS elements, unnest(ingredients) AS text FROM newest_documents
+    )
     JOIN spaced USING (text)
     JOIN (SELECT DISTINCT phrase FROM asked) AS wanted ON contains(spaced.phrase, wanted.phrase)
 )

@@ -1,6 +1,9 @@
 -- uses: texts, hits, postings_build
 WITH limits AS (
-    SELECT request_id, d.name AS diet, try_cast(regexp_extract(p.name, '^[0-9]{1,4}$') AS INTEGER) AS minutes
+    SELECT
+        request_id,
+        d.name AS diet,
+        try_cast(regexp_extract(p.name, '^[0-9]{1,4}$') AS INTEGER) AS minutes
     FROM search_requests AS r
     LEFT JOIN texts AS d ON d.text = r.diet
     LEFT JOIN texts AS p ON p.text = r.prep_time

@@ -19,7 +19,9 @@ leading_objects AS (
         text,
         string_split(quoted, '}') AS pieces,
         list_filter(
-            list_transform(range(1, len(pieces)), lambda n: array_to_string(pieces[:n], '}') || '}'),
+            list_transform(
+                range(1, len(pieces)), lambda n: array_to_string(pieces[:n], '}') || '}'
+            ),
             lambda start: json_valid(start)
         )[1]::JSON AS object
     FROM double_quoted

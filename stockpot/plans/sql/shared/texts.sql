@@ -9,7 +9,9 @@ WITH distinct_texts AS (
 )
 SELECT
     text,
-    regexp_replace(text, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS stripped,
+    regexp_replace(
+        text, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+    ) AS stripped,
     lower(regexp_replace(replace(stripped, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS name,
     regexp_extract_all(name, '[\pL\pM\pN_]+(?:[''’.][\pL\pM\pN_]+)*') AS words
 FROM distinct_texts

@@ -2,7 +2,9 @@
 WITH stocked AS (
     SELECT
         user_id, id, need,
-        time_bucket(INTERVAL 7 DAY, timezone('UTC', checked_at)::DATE, DATE '2000-01-02') AS week_start,
+        time_bucket(
+            INTERVAL 7 DAY, timezone('UTC', checked_at)::DATE, DATE '2000-01-02'
+        ) AS week_start,
         first_value(at_hand) OVER (
             PARTITION BY user_id, week_start ORDER BY checked_at DESC, check_id DESC
         ) AS stock

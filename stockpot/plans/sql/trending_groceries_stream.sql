@@ -4,6 +4,9 @@ SELECT
     row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, grocery) AS rank,
     grocery,
     count(*) AS requests
-FROM (SELECT *, unnest(range(7)) AS age FROM (SELECT requested_at, unnest(names) AS grocery FROM request_sets))
+FROM (
+    SELECT *, unnest(range(7)) AS age
+    FROM (SELECT requested_at, unnest(names) AS grocery FROM request_sets)
+)
 GROUP BY window_start, grocery
 QUALIFY rank <= 10

@@ -7,6 +7,8 @@ SELECT
     count(id) AS lake_rows,
     count(id) AS catalog_rows,
     count(DISTINCT id) AS distinct_ids,
-    count(id) FILTER (json_type(payload, '$.ingredients') IS DISTINCT FROM 'ARRAY') AS null_ingredients
+    count(id) FILTER (
+        json_type(payload, '$.ingredients') IS DISTINCT FROM 'ARRAY'
+    ) AS null_ingredients
 FROM fetches LEFT JOIN fetch_publish USING (fetch_id)
 GROUP BY week_start

@@ -7,9 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpot.sources import files
+
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -44,4 +51,23 @@ def materialize_table(rows: DataFrame, purpose: str = "table") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    if (written := _short_lived.get()) is not None:
+        written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize_table` wrote in it.
+
+    This keeps a continuous job from filling the checkpoint folder.
+    """
+    written: list[str] = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in written:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)

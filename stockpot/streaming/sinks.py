@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockpot.scratch import materialize
+from stockpot.scratch import materialize, short_lived_tables
 
 
 def for_each_batch(
@@ -25,7 +25,8 @@ def for_each_batch(
     def compute_and_handle(batch: DataFrame, number: int) -> None:
         rows = materialize(batch)
         if not rows.isEmpty():
-            handle(rows, number)
+            with short_lived_tables(rows.sparkSession):
+                handle(rows, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(compute_and_handle)
     return writer.option("checkpointLocation", checkpoint).start()

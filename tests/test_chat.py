@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockpot.chat.dialogs import completed_requests, dialogs
@@ -69,6 +70,21 @@ def test_a_repeat_in_a_later_micro_batch_is_no_answer(spark, work):
     assert rows_of(table.read(), *QUESTIONS) == [tuple("abcd")]
 
 
+def test_a_crash_after_the_output_repeats_no_request(spark, chat, work):
+    replay, table = Replay.by_time(chat, "ts"), AppendTable(spark, work.path("requests"), REQUEST)
+
+    def append_and_crash(requests, number):
+        table.append(requests, number)
+        if not requests.isEmpty():
+            raise OSError("power cut")
+
+    job = partial(follow_dialogs, replay.stream(), work.checkpoint)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        play(partial(job, append_and_crash), replay)
+    play(partial(job, table.append), replay)
+    assert_same_rows(table.read().select("user_id", *QUESTIONS), REQUESTS)
+
+
 def test_silence_expires_a_dialog_and_its_state(spark, work):
     def dialog(user: int, pause: float) -> list[tuple]:
         times = [0, 0, pause, pause, pause]

@@ -35,3 +35,11 @@ def test_refresh_index_and_search(spark, odd, work, capsys):
 def test_a_missing_catalog_is_an_error_and_not_an_empty_result(spark, work):
     with pytest.raises(SystemExit, match="no catalog"):
         main(["audit-catalog", "--catalog", work.path("absent")], spark)
+
+
+def test_restore_reads_batch_files_and_skips_damaged_lines(spark, work, tmp_path):
+    # The file and its damage are made up for the test.
+    (tmp_path / "recipes_batch_7.json").write_text('{"id":1}\n{"id":2,"ti\n\n{"id":1}')
+    for _ in range(2):
+        main(["restore", "--files", str(tmp_path), "--catalog", work.catalog.path], spark)
+    assert rows_of(work.catalog.read(), "batch_id", "id") == [("7", 1), ("7", 1)]

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from stockpot.plans import audit, chat, ingest, pantry
-from stockpot.scratch import checkpoint_root
+from stockpot.scratch import checkpoint_root, materialize_table, short_lived_tables
 from stockpot.search.postings import postings
+from stockpot.sources import files
 
 
 def plan_of(rows, capsys) -> str:
@@ -45,3 +46,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_tables_of_the_block_are_removed(spark):
+    lasting = materialize_table(spark.range(1))
+    with short_lived_tables(spark):
+        passing = materialize_table(lasting).inputFiles()[0]
+    assert lasting.count() == 1 and not files.exists(spark, passing)
