@@ -14,6 +14,9 @@ _STEPS_PER_CHECK = 6
 # Each step overshoots by this much, which about halves their number on an undirected graph.
 _MOMENTUM = 0.15
 
+# The relative error of a sum of very many doubles, which no further step can remove.
+_SUMMATION_NOISE = 1e-11
+
 # Up to this many nodes, their masses are broadcast and the edges are never shuffled.
 _BROADCAST_NODES = 500_000
 
@@ -72,22 +75,12 @@ def pagerank(
     # A flow of nothing to the node itself lets each step see the node's earlier masses.
     flows = materialize(flows.union(degrees.selectExpr("node", "node", "0D")))
     few_nodes = degrees.count() <= _BROADCAST_NODES
-    stepped = [
-        F.expr("max(IF(node = target, mass, NULL)) AS previous"),
-        F.expr("abs(1 + sum(share * mass) - max(IF(node = target, mass, NULL))) AS residual"),
-        F.expr(
-            f"(1 + {_MOMENTUM}D) * (1 + sum(share * mass))"
-            f" - {_MOMENTUM}D * max(IF(node = target, previous, NULL)) AS mass"
-        ),
-    ]
 
     even = F.lit(1 / (1 - damping))
     masses, residual = degrees.select("node", even.alias("previous"), even.alias("mass")), 1.0
     while residual > tolerance / 2:
         for _ in range(_STEPS_PER_CHECK):
-            earlier = F.broadcast(masses) if few_nodes else masses
-            masses = flows.join(earlier, "node").groupBy("target").agg(*stepped)
-            masses = masses.withColumnRenamed("target", "node")
+            masses = _flow_once(flows, F.broadcast(masses) if few_nodes else masses)
         masses = materialize_table(masses, "masses")
         residual = masses.agg(F.max("residual")).first()[0] or 0.0
 
@@ -98,6 +91,24 @@ def pagerank(
     return everyone.select("node", "neighbours", (F.col("mass") / total).alias("rank"))
 
 
+def _flow_once(flows: DataFrame, masses: DataFrame) -> DataFrame:
+    """The next ``mass`` of each node, its ``previous`` one, and how far off that one was."""
+    own = F.col("node") == F.col("target")
+    inflows = flows.join(masses, "node").groupBy("target")
+    received = inflows.agg(
+        (1 + F.sum(F.col("share") * F.col("mass"))).alias("due"),
+        F.max(F.when(own, F.col("mass"))).alias("previous"),
+        F.max(F.when(own, F.col("previous"))).alias("older"),
+    )
+    due = F.col("due")
+    return received.select(
+        F.col("target").alias("node"),
+        (due + _MOMENTUM * (due - F.col("older"))).alias("mass"),
+        "previous",
+        (F.abs(due - F.col("previous")) - _SUMMATION_NOISE * due).alias("residual"),
+    )
+
+
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into, if they were."""
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("merged_into"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.scratch import materialize
 
-# Up to this many comparisons, a single wave is cheaper than several.
-SINGLE_WAVE_COMPARISONS = 1_000_000_000
+# Up to this many comparisons, in all or per left row, a single wave is cheaper than several.
+SINGLE_WAVE_PAIRS = 1_000_000_000
+SINGLE_WAVE_PAIRS_PER_ROW = 32_768
 
 # The first wave compares about this many pairs per left row, and each further one is this many
 # times larger than the one before.
@@ -54,9 +55,12 @@ def _with_bars(left: DataFrame, last_listed: DataFrame, key: str, need: Column)
 
 def _waves(sets: TermSets, scoring: Scoring) -> list[TermSets]:
     """Deal every right row to exactly one wave, by a hash of its identity."""
-    if sets.comparisons <= SINGLE_WAVE_COMPARISONS:
+    if sets.comparisons <= SINGLE_WAVE_PAIRS:
         return [sets]
-    first_share = min(0.25, FIRST_WAVE_PAIRS_PER_ROW * sets.left.count() / sets.comparisons)
+    pairs_per_row = sets.comparisons / sets.left.count()
+    if pairs_per_row <= SINGLE_WAVE_PAIRS_PER_ROW:
+        return [sets]
+    first_share = min(0.25, FIRST_WAVE_PAIRS_PER_ROW / pairs_per_row)
     early = math.ceil(math.log(1 / first_share, WAVE_GROWTH))
     ends = [-1.0, *(first_share ** (1 - wave / early) for wave in range(early)), 1.0]
     place = F.xxhash64(*scoring.ties) / 2.0**64 + 0.5

@@ -21,8 +21,13 @@ class AppendTable:
     schema: str
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add ``rows`` unless a batch of this number is stored already."""
-        files.write_once(rows, self._folder(batch))
+        """Add ``rows`` unless a batch of this number is stored already.
+
+        Only the newest batch is ever replayed. An older number means that a stream was started
+        with a new checkpoint on a used table, where its rows would silently go missing.
+        """
+        if not files.write_once(rows, self._folder(batch)) and batch < self.batches()[-1]:
+            raise ValueError(f"{self.path} already holds batches after {batch}")
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,23 +45,18 @@ def follow_dialogs(
     """
     state = dialog_state(chat.sparkSession, checkpoint)
 
-    def advance(moves: DataFrame, number: int) -> None:
-        known = materialize(state.read(before=number, matching=moves.select("user_id")))
-        is_unseen = "last IS NULL OR struct(ts, event_id) > last"
-        unseen = moves.join(known, "user_id", "left").where(is_unseen)
-        timeline = moves = unseen.select(moves.columns).distinct().unionByName(_resumed(known))
-        if timeout_seconds is not None:
-            clock = state.read(before=number).agg(F.max("last.ts")).scalar()
-            behind = F.zeroifnull(seconds_between("ts", clock))
-            moves = materialize(moves.where(behind <= timeout_seconds))
-            timeline = with_timeouts(moves, timeout_seconds)
-
-        dialogs = materialize(fold_moves(timeline))
+    def advance(arrived: DataFrame, number: int) -> None:
+        known = materialize(state.read(before=number, matching=arrived.select("user_id")))
+        moves = _unseen(arrived, known).unionByName(_resumed(known))
+        if timeout_seconds is None:
+            dialogs = materialize(fold_moves(moves))
+            changes = _positions(moves, dialogs)
+        else:
+            everyone = state.read(before=number)
+            moves = materialize(moves.where(~_expired("ts", everyone, timeout_seconds)))
+            dialogs = materialize(fold_moves(with_timeouts(moves, timeout_seconds)))
+            changes = _forgetting(_positions(moves, dialogs), everyone, timeout_seconds)
         on_requests(requests_of(dialogs), number)
-
-        changes = _positions(moves, dialogs)
-        if timeout_seconds is not None:
-            changes = _forgetting(changes, state.read(before=number), timeout_seconds)
         state.upsert(changes, number)
 
     return for_each_batch(dialog_moves(chat), checkpoint, advance)
@@ -78,6 +73,11 @@ def reply_continuously(
     return follow_dialogs(chat, checkpoint, reply)
 
 
+def _unseen(moves: DataFrame, known: DataFrame) -> DataFrame:
+    newer = "last IS NULL OR struct(ts, event_id) > last"
+    return moves.distinct().join(known, "user_id", "left").where(newer).select(moves.columns)
+
+
 def _resumed(known: DataFrame) -> DataFrame:
     """Each open dialog as the moves that led to it, ending at its user's last message."""
     texts = F.posexplode(F.array_prepend("answers", F.lit(None).cast("string")))
@@ -97,9 +97,15 @@ def _positions(moves: DataFrame, dialogs: DataFrame) -> DataFrame:
     return lasts.join(still_open, "user_id", "left")
 
 
+def _expired(instant: str, positions: DataFrame, timeout_seconds: int) -> Column:
+    """Whether ``instant`` is more than the timeout before the newest message in ``positions``."""
+    newest = positions.agg(F.max("last.ts")).scalar()
+    return F.zeroifnull(seconds_between(instant, newest)) > timeout_seconds
+
+
 def _forgetting(changes: DataFrame, stored: DataFrame, timeout_seconds: int) -> DataFrame:
     """Add to ``changes`` the deletion of every user who has been silent for too long."""
     changes = materialize(changes)
-    expired = seconds_between("last.ts", changes.agg(F.max("last.ts")).scalar()) > timeout_seconds
+    expired = _expired("last.ts", changes, timeout_seconds)
     silent = stored.where(expired).join(changes, "user_id", "left_anti")
     return changes.unionByName(silent).withColumn("deleted", expired)

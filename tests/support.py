@@ -80,11 +80,16 @@ def uncoalesced(spark: SparkSession):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def several_waves():
+    """Make every search for best partners take more than one wave."""
+    return patch.multiple(top_matches, SINGLE_WAVE_PAIRS=0, SINGLE_WAVE_PAIRS_PER_ROW=0)
+
+
 @contextmanager
 def plans_for_huge_inputs():
     """Make overlap joins use the tiles, longer paths and waves that only huge inputs reach."""
     limits = {"TILE_ROWS": 16, "PAIRS_PER_STEP": 1, "MIN_CROWDED_PAIRS": 0, "MAX_PATH_LENGTH": 3}
-    with patch.multiple(meetings, **limits), patch.multiple(top_matches, SINGLE_WAVE_COMPARISONS=0):
+    with patch.multiple(meetings, **limits), several_waves():
         yield
 
 

@@ -164,6 +164,8 @@ def test_an_append_table_ignores_a_replayed_batch(spark, work):
     for batch, number in [(0, 1), (1, 2), (1, 3)]:
         table.append(spark.range(number, number + 1), batch)
     assert rows_of(table.read()) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="batches after 0"):
+        table.append(spark.range(1), 0)
 
 
 def test_an_upsert_table_reads_the_same_across_snapshots(spark, work):

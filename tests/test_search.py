@@ -5,13 +5,12 @@ from __future__ import annotations
 import pytest
 
 from stockpot.functions.cards import NO_MATCH_NOTICE
-from stockpot.operators import top_matches
 from stockpot.plans import ingest, search
 from stockpot.schemas import DOCUMENT
 from stockpot.search.index import SearchIndex
 from stockpot.search.ranking import answer_requests, top_hits
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, records, rows_of
+from tests.support import assert_same_rows, at, frame, records, rows_of, several_waves
 
 RECIPES = [
     (1, "Plain Pancake", ["egg", "flour", "milk"]),
@@ -76,10 +75,10 @@ def test_a_refresh_changes_matches_as_two_separate_searches_would(odd):
 
 
 @pytest.mark.parametrize("data", ["provided", "odd"])
-def test_hasty_search_lists_true_hits_and_misses_few(request, monkeypatch, data):
-    monkeypatch.setattr(top_matches, "SINGLE_WAVE_COMPARISONS", 0)
+def test_hasty_search_lists_true_hits_and_misses_few(request, data):
     tables = request.getfixturevalue(data)
-    found = rows_of(search.search_top_hits_approx(tables.spark, tables.folder))
+    with several_waves():
+        found = rows_of(search.search_top_hits_approx(tables.spark, tables.folder))
     good = 0
     all_hits = brute_force.hits(records(tables.requests), records(tables.documents))
     for request_id, hits in all_hits.items():
