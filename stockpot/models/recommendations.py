@@ -14,8 +14,9 @@ from stockpot.operators.ordered import numbered
 from stockpot.operators.rows import join_skewed, top_rows
 from stockpot.scratch import materialize
 
-# Users are grouped into this many tastes, each of which offers this many favourites.
-TASTES = 32
+# Users are grouped into tastes. One with too few users would only offer what they have all seen.
+MAX_TASTES = 32
+MIN_USERS_PER_TASTE = 30
 FAVOURITES_PER_TASTE = 50
 
 
@@ -114,8 +115,9 @@ def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame
     in_order = users.sortWithinPartitions("user_id")
     vectors = in_order.withColumn("raw", array_to_vector("user_factors"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
+    groups = max(2, min(MAX_TASTES, users.count() // MIN_USERS_PER_TASTE))
     # The block solver fails if there are fewer distinct users than tastes.
-    learner = KMeans(k=TASTES, predictionCol="taste", maxIter=10, solver="row", seed=seed)
+    learner = KMeans(k=groups, predictionCol="taste", maxIter=10, solver="row", seed=seed)
     model = learner.fit(directions)
     tastes = materialize(model.transform(directions).select("user_id", "taste"))
     counts = seen.join(tastes, "user_id").groupBy("taste", "id").count()
@@ -124,5 +126,5 @@ def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame
         .join(tastes.groupBy("taste").agg(F.count("*").alias("users")), "taste")
         .selectExpr("taste", "id", "count / users AS share")
     )
-    # There are at most TASTES times FAVOURITES_PER_TASTE rows.
+    # There are at most MAX_TASTES times FAVOURITES_PER_TASTE rows.
     return tastes.join(F.broadcast(favourites), "taste").select("user_id", "id", "share")

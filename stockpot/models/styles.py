@@ -33,7 +33,9 @@ def _assign(sets: DataFrame, styles: int, seed: int) -> DataFrame:
     counter = CountVectorizer(inputCol="names", outputCol="counts", vocabSize=VOCABULARY_SIZE)
     counted = counter.fit(sets).transform(sets.sortWithinPartitions("id"))
     vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counted))
-    learner = KMeans(k=styles, weightCol="recipes", predictionCol="cluster", maxIter=40, seed=seed)
+    # Nearly all recipes are equally far apart, so spreading out the first centres gains nothing.
+    learner = KMeans(k=styles, initMode="random", maxIter=40, seed=seed)
+    learner.setParams(weightCol="recipes", predictionCol="cluster")
     return learner.fit(vectors).transform(vectors).select(*sets.columns, "cluster")
 
 

@@ -48,6 +48,11 @@ def odd(spark, tmp_path_factory) -> Tables:
     return Tables(spark, odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build()))
 
 
+@pytest.fixture(params=["provided", "odd"])
+def tables(request) -> Tables:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def work(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path))

@@ -34,12 +34,12 @@ def test_frequent_groceries_among_more_names_than_the_sketch_holds(spark):
     assert_frequent(frequent_groceries(checks), Counter(row["have"][0] for row in records(checks)))
 
 
-def test_message_size_percentiles_are_near_their_rank(provided):
+def test_message_size_percentiles_are_near_their_rank(tables):
     weeks = defaultdict(list)
-    for row in records(provided.topic.read().distinct().where("msg_value IS NOT NULL")):
+    for row in records(tables.topic.read().distinct().where("msg_value IS NOT NULL")):
         day = row["msg_ts"].date()
         weeks[day - dt.timedelta(days=day.isoweekday() % 7)].append(len(row["msg_value"]))
-    found = rows_of(audit.message_sizes_approx(provided.spark, provided.folder))
+    found = rows_of(audit.message_sizes_approx(tables.spark, tables.folder))
     assert [row[:3] for row in found] == sorted((w, len(s), max(s)) for w, s in weeks.items())
     for week, n, _, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

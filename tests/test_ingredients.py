@@ -15,11 +15,6 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame, records, rows_of
 
 
-@pytest.fixture(params=["provided", "odd"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_leftover_menus_are_greedy(tables):
     recipes = brute_force.recipe_names(records(tables.documents))
     expected = [

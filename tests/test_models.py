@@ -15,8 +15,9 @@ from stockpot.models import recommendations, text_models
 from stockpot.models.styles import cooking_styles
 from stockpot.models.vectors import ingredient_vectors
 from stockpot.plans import models
+from stockpot.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records, rows_of
+from tests.support import assert_same_rows, at, frame, records, rows_of
 
 NAMED_RECIPE = "id int, names array<string>"
 
@@ -48,6 +49,25 @@ def test_preparation_times_beat_the_median(provided):
     assert error <= 0.75 * baseline
 
 
+def test_both_models_find_a_plain_rule_despite_odd_documents_and_labels(spark):
+    dishes = [("Porridge", "breakfast", 10), ("Wrap", "lunch", 20), ("Stew", "dinner", 90)]
+    documents, labels = [], [("unknown", "snack", 5, False)]
+    for n in range(180):
+        title, meal, minutes = dishes[n % 3]
+        ingredients = [None, [], [None, " "], ["salt"]][n % 4]
+        documents.append((f"doc{n}", n, f"{title} no.{n}", ingredients))
+        odd_label = {1: ("snack", 0), 2: (None, None), 3: ("Brunch", 9000)}.get(n, (meal, minutes))
+        labels.append((f"doc{n}", *odd_label, n % 5 == 0))
+    documents = frame(spark, documents, SCHEMAS["recipe_docs"])
+    labels = frame(spark, labels, SCHEMAS["recipe_labels"])
+
+    meals = text_models.predict_meal_types(documents, labels)
+    assert text_models.evaluate_meal_types(meals, labels).model == 1
+    times = text_models.predict_prep_times(documents, labels)
+    errors = text_models.evaluate_prep_times(times, labels)
+    assert errors.cases == 36 and errors.model < errors.baseline / 4
+
+
 @pytest.mark.parametrize(
     "predict", [text_models.predict_meal_types, text_models.predict_prep_times]
 )
@@ -65,9 +85,7 @@ def test_every_document_gets_an_estimate_with_nothing_to_learn_from(odd, kept):
     assert meal[0] in MEAL_TYPES and 0.25 <= meal[1] <= 1 and 0 < minutes < 100
 
 
-@pytest.mark.parametrize("data", ["provided", "odd"])
-def test_styles_are_a_k_means_solution(request, data):
-    tables = request.getfixturevalue(data)
+def test_styles_are_a_k_means_solution(tables):
     recipes = brute_force.recipe_names(records(tables.documents))
     recipes = {id_: names for id_, names in recipes.items() if names}
     ids, clusters, distances = zip(*rows_of(models.recipe_clusters(tables.spark, tables.folder)))
@@ -114,6 +132,27 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(provided):
     assert hits >= 1.5 * baseline
 
 
+def test_only_the_last_recipe_of_a_user_with_several_is_held_out(spark):
+    documents = frame(spark, [("a", 1), ("copy of a", 1), ("b", 2)], SCHEMAS["recipe_docs"])
+    checked = [(7, "a"), (7, "b"), (7, "copy of a"), (7, "gone"), (8, "a"), (8, "a"), (9, None)]
+    rows = [(n, user, at(), key) for n, (user, key) in enumerate(checked)]
+    found = recommendations.interests(frame(spark, rows, SCHEMAS["pantry_checks"]), documents)
+    assert rows_of(found) == [(7, 1, True), (7, 2, False), (8, 1, False)]
+
+
+def test_recommendations_follow_a_users_circle(spark):
+    rng = random.Random(6)
+    rows = [
+        (2**40 + user, 100 * (user % 6) + recipe, turn == 0)
+        for user in range(180)
+        for turn, recipe in enumerate(rng.sample(range(12), 6))
+    ]
+    interests = frame(spark, rows, "user_id bigint, id int, held_out boolean")
+    lists = recommendations.recommend(interests.where("NOT held_out"))
+    report = recommendations.evaluate_recommendations(lists, interests)
+    assert report.cases == 180 and report.model > 0.9 > 0.3 > report.baseline
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark):
     pairs = [*((user, id_) for user in (1, 2) for id_ in range(-100, 100)), (3, 500), (3, 501)]
     lists = recommendations.recommend(frame(spark, pairs, "user_id bigint, id int"))
@@ -132,3 +171,15 @@ def test_stand_ins_come_from_the_same_cuisine(spark):
             assert len(set(found[name]["stand_ins"]) & set(cuisine) - {name}) == 5
             assert np.linalg.norm(found[name]["vector"]) == pytest.approx(1)
     assert found["loner"]["vector"] == [0] * 4 and found["loner"]["stand_ins"] == []
+
+
+def test_every_name_has_a_vector_and_its_stand_ins_have_true_cosines(tables):
+    rows = records(models.ingredient_vectors(tables.spark, tables.folder))
+    recipes = brute_force.recipe_names(records(tables.documents)).values()
+    uses = Counter(name for names in recipes for name in names)
+    assert {row["ingredient"]: row["recipes"] for row in rows} == uses
+    vectors = {row["ingredient"]: np.array(row["vector"]) for row in rows}
+    for row in rows:
+        cosines = [vectors[name] @ row["vector"] for name in row["stand_ins"]]
+        assert row["similarities"] == pytest.approx(cosines)
+        assert row["ingredient"] not in row["stand_ins"]

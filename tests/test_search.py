@@ -74,9 +74,7 @@ def test_a_refresh_changes_matches_as_two_separate_searches_would(odd):
     assert_same_rows(search.search_refresh_changes(odd.spark, odd.folder), expected)
 
 
-@pytest.mark.parametrize("data", ["provided", "odd"])
-def test_hasty_search_lists_true_hits_and_misses_few(request, data):
-    tables = request.getfixturevalue(data)
+def test_hasty_search_lists_true_hits_and_misses_few(tables):
     with several_waves():
         found = rows_of(search.search_top_hits_approx(tables.spark, tables.folder))
     good = 0
