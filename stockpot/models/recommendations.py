@@ -41,14 +41,15 @@ def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     Implicit-feedback ALS groups users into tastes. Scoring every recipe for every user would be a
     cross join, so a user is offered the favourites of their taste, plus enough of the most popular
     recipes to fill the list whatever they have seen. The score is the preference that ALS predicts
-    plus the share of the taste's users who checked the recipe.
+    plus the share of users who checked the recipe, in the taste or overall if that is higher.
     """
     if seen.isEmpty():
         return seen.selectExpr("user_id", "0L AS rank", "id", "0D AS score")
     users, recipes = _factorize(seen, seed)
+    overall_share = (F.col("users") / users.count()).alias("share")
     offers = (
         _taste_favourites(users, seen, seed)
-        .unionByName(most_popular(seen, k).withColumn("share", F.lit(0.0)))
+        .unionByName(most_popular(seen, k).select("user_id", "id", overall_share))
         .groupBy("user_id", "id")
         .agg(F.max("share").alias("share"))
     )
@@ -65,13 +66,13 @@ def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
 
 
 def most_popular(seen: DataFrame, k: int = 10) -> DataFrame:
-    """For each user, the ``k`` recipes with most users among those that the user has not seen.
+    """For each user, the ``k`` recipes with most ``users`` among those they have not seen.
 
     These are the first ``k`` free places of the popularity ranking, and each lies at most ``k``
     places behind its start or behind a place that the user has seen.
     """
     popularity = seen.groupBy("id").agg((-F.count("*")).alias("fewer_users"))
-    ranking = materialize(numbered(popularity, ["fewer_users", "id"], "place").drop("fewer_users"))
+    ranking = materialize(numbered(popularity, ["fewer_users", "id"], "place"))
     taken = seen.join(ranking, "id").select("user_id", "place")
     nearby = F.expr(f"concat(sequence(1L, {k}L), sequence(place + 1, place + {k}))")
     free = (
@@ -79,7 +80,8 @@ def most_popular(seen: DataFrame, k: int = 10) -> DataFrame:
         .distinct()
         .join(taken, ["user_id", "place"], "left_anti")
     )
-    return top_rows(free, ["user_id"], ["place"], k).join(ranking, "place").select("user_id", "id")
+    chosen = top_rows(free, ["user_id"], ["place"], k).join(ranking, "place")
+    return chosen.selectExpr("user_id", "id", "-fewer_users AS users")
 
 
 def evaluate_recommendations(lists: DataFrame, all_interests: DataFrame, k: int = 10) -> Evaluation:

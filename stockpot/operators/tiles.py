@@ -16,8 +16,10 @@ Columns = Callable[[str], np.ndarray]
 # A matrix of this many pairs still fits the processor's cache.
 _PAIRS_AT_ONCE = 131_072
 
-# An element that more than this share of a block's pairs have is cheaper in a matrix product.
+# An element that more than this share of a block's pairs have is cheaper in a matrix product,
+# unless the whole block has only few matches.
 _DENSE_SHARE = 1 / 64
+_FEW_MATCHES = 4096
 
 
 class Tiles:
@@ -94,7 +96,11 @@ class SharedElements:
         right = np.broadcast_to(1.0, self._right_row.shape) if right is None else right
         elements = self._elements(rows)
         height, width = rows.stop - rows.start, partners.stop - partners.start
-        _, examples, kinds, uses = np.unique(self._run[elements], True, True, True)
+        if self._run_length[elements].sum() < _FEW_MATCHES:
+            return self._add_up(elements, rows, partners, lambda a, b: left[a] * right[b])
+        _, examples, kinds, uses = np.unique(
+            self._run[elements], return_index=True, return_inverse=True, return_counts=True
+        )
         dense = (uses - 1) * self._run_length[elements[examples]] > _DENSE_SHARE * height * width
         common, rare = elements[dense[kinds]], elements[~dense[kinds]]
         sums = self._add_up(rare, rows, partners, lambda a, b: left[a] * right[b])

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,7 +25,7 @@ from stockpot.operators.ordered import (
     runs,
 )
 from stockpot.operators.overlap import Scoring, TermSets
-from stockpot.operators.tiles import best_cells
+from stockpot.operators.tiles import SharedElements, Tiles, best_cells
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -161,6 +162,27 @@ def test_no_task_gets_a_hot_term_whole(spark, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) < 400
 
 
+@pytest.mark.parametrize("rows", [5, 900])
+def test_tile_products_equal_a_matrix_product(rows):
+    rng = np.random.default_rng(4)
+
+    def side(name: str) -> tuple[pa.Table, np.ndarray]:
+        weights = rng.random((rows, 60)) * (rng.random((rows, 60)) < 1 / np.arange(1, 61))
+        columns = {
+            "tile": np.arange(rows) * 2 // rows,
+            f"{name}_terms": [np.flatnonzero(row) for row in weights],
+            f"{name}_weights": [row[row > 0] for row in weights],
+        }
+        return pa.table(columns), weights
+
+    (left, a), (right, b) = side("left"), side("right")
+    tiles = Tiles(left, right)
+    terms = SharedElements(tiles, "terms")
+    for block in tiles.blocks():
+        found = terms.dot(*block, tiles.values("left_weights"), tiles.values("right_weights"))
+        np.testing.assert_allclose(found, (a @ b.T)[block])
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     arrays(float, (3, 9), elements=st.sampled_from([np.nan, -2.0, 0.0, 1.0, 1.5])),
