@@ -27,7 +27,10 @@ SCHEDULED_BATCH_ID = "airflow_batch_0"
 
 @dataclass(frozen=True)
 class Bounded:
-    """Read the topic to its end and stop. ``batch_id`` may be an expression over a message."""
+    """Read the topic to its end and stop.
+
+    ``batch_id`` may be an expression that sorts messages into a few batches, such as their week.
+    """
 
     batch_id: str | Column = SCHEDULED_BATCH_ID
 
