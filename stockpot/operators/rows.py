@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from stockpot.scratch import materialize_table
 
+# So many numeric keys take some tens of megabytes in each executor.
+BROADCAST_KEYS = 2_000_000
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -46,6 +49,16 @@ def join_skewed(rows: DataFrame, summary: DataFrame, on, how: str = "inner") ->
     return rows.join(materialize_table(summary, "summary"), on, how)
 
 
+def key_filter(keys: DataFrame) -> DataFrame:
+    """Prepare numeric ``keys`` for a semi or anti join with a table of wide rows.
+
+    They are stored and counted. Up to ``BROADCAST_KEYS`` they are broadcast, which leaves the wide
+    rows where they are; beyond that, the join shuffles.
+    """
+    keys = materialize_table(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 
