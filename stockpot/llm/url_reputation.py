@@ -3,7 +3,8 @@
 Reputation is empirical Bayes on labelled page outcomes. A host's rate of bad pages is shrunk
 towards its registered domain, the domain's towards its public suffix, and the suffix's towards the
 whole web. A host is blocked only if even the lower bound of its posterior is too high. So a few bad
-pages do not condemn a host, while a new host on a thoroughly bad domain is blocked unseen.
+pages do not condemn a host. A new host on a bad domain is blocked unseen, provided that the data
+show hosts to take after their domain.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm import urls
