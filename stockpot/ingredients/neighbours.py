@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.text import field_text, tokens
-from stockpot.operators.overlap import Scoring, TermSets
+from stockpot.operators.overlap import Scoring, TermSets, entries_reaching
 from stockpot.operators.rows import join_skewed, top_rows
 from stockpot.operators.tiles import Columns
 from stockpot.operators.top_matches import top_matches
@@ -46,24 +46,23 @@ def by_similar_words(recipes: DataFrame, k: int = 5, threshold: float = 0.4) ->
     """Nearly the ``k`` other recipes with the highest TF-IDF cosine of title and ingredients.
 
     All similarities are true ones. A recipe does not look up its commonest words if they could not
-    reach the bar in a partner that weighs them as it does, so it may miss a much shorter partner.
+    reach ``threshold`` in a partner that weighs them alike, so it may miss a much shorter partner.
     """
     text = F.concat_ws(" ", "title", field_text("ingredients")).alias("text")
     kind = fingerprint(F.sort_array(tokens("text")))
     members = materialize(recipes.select("id", text).withColumn("kind", kind))
     weights = _unit_tf_idf(members)
     sets = TermSets.encode(weights, ["kind"], weights.withColumnRenamed("kind", "other"), ["other"])
-    estimates = {
-        "left_need": F.lit(threshold),
-        "left_gains": F.transform("left_weights", lambda weight: weight * weight),
-    }
-    sets = replace(sets, left=materialize(sets.left.withColumns(estimates)))
+    squares = F.transform("left_weights", lambda weight: weight * weight)
+    left = sets.left.withColumns({"left_gains": squares, "left_need": _mass_for(F.lit(threshold))})
+    left = left.withColumn("left_entries", entries_reaching(F.lit(threshold)))
+    sets = replace(sets, left=materialize(left))
 
     def cosine(product: np.ndarray, pair: Columns) -> np.ndarray:
         return np.where(product >= threshold, np.minimum(product, 1.0), np.nan)
 
     scoring = Scoring(cosine, ties=["other_id"])
-    neighbours = _nearest_others(members, sets, scoring, k, need=F.col("score"))
+    neighbours = _nearest_others(members, sets, scoring, k, _mass_for(F.col("score")))
     return neighbours.selectExpr("id", "rank", "other_id", "score AS similarity")
 
 
@@ -72,6 +71,11 @@ def _share_of(size: str, similarity: Column) -> Column:
     return F.col(size) * similarity - 1e-9
 
 
+def _mass_for(cosine: Column) -> Column:
+    """What a unit vector's squared weights must add up to on the shared terms, for a cosine."""
+    return cosine * cosine - 1e-9
+
+
 def _unit_tf_idf(members: DataFrame) -> DataFrame:
     """``kind``, ``term`` and ``weight``, scaled so that each kind's weights have length 1."""
     kinds = members.groupBy("kind").agg(F.count("*").alias("recipes"), F.min("text").alias("text"))

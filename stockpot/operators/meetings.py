@@ -57,11 +57,14 @@ class Meeting:
 
     @classmethod
     def first(cls, left: DataFrame, right: DataFrame, within: list[str]) -> Meeting:
-        """Every row on each of its single terms."""
+        """Every row on each single term at which it enters."""
         no_path = F.array().cast("array<bigint>")
         left = left.withColumns({"path": no_path, "left_at": F.lit(0)})
         right = right.withColumns({"path": no_path, "right_at": F.lit(0)})
-        return cls(left, right, [*within, "path"]).step()
+        meeting = cls(left, right, [*within, "path"]).step()
+        if "left_entries" in left.columns:
+            return replace(meeting, left=meeting.left.where("left_at <= left_entries"))
+        return meeting
 
     def step(self) -> Meeting:
         """Extend each row's path by each of its later terms."""

@@ -86,6 +86,10 @@ class TermSets:
     ``left_gains`` the most that each of its terms can add (1 by default). ``right_need`` is a
     least number of shared terms. A pair is ruled out if the lists ``left_vetoes`` and
     ``right_vetoes`` have an element in common, or if its rows differ in the ``within`` columns.
+
+    Needs and gains must be true bounds, since large inputs are pruned with them. The only way to
+    trade hits for speed is ``left_entries``: a pair must then share one of so many first terms of
+    its left row, at any size.
     """
 
     left: DataFrame
@@ -102,16 +106,14 @@ class TermSets:
         a list that runs parallel to the terms, such as ``left_weights``.
         """
         sides = left.selectExpr("term", "true AS is_left").union(right.selectExpr("term", "false"))
-        vocabulary = materialize_table(
+        vocabulary = number_terms(
             sides.groupBy("term")
             .agg(F.max("is_left").alias("wanted"), F.count_if(~F.col("is_left")).alias("frequency"))
             .where("wanted AND frequency > 0")
-            .select("term", "frequency", F.monotonically_increasing_id().alias("number")),
-            "vocabulary",
         )
         return cls(
-            _gather(left, left_key, "left", vocabulary),
-            _gather(right, right_key, "right", vocabulary),
+            gather(left, left_key, "left", vocabulary),
+            gather(right, right_key, "right", vocabulary),
         )
 
     @property
@@ -166,10 +168,29 @@ class TermSets:
             yield meeting
 
 
-def _gather(rows: DataFrame, key: Sequence[str], side: str, vocabulary: DataFrame) -> DataFrame:
+def number_terms(terms: DataFrame) -> DataFrame:
+    """Store a vocabulary: each ``term`` with its ``frequency`` and a ``number`` of its own."""
+    number = F.monotonically_increasing_id().alias("number")
+    return materialize_table(terms.select("term", "frequency", number), "vocabulary")
+
+
+def entries_reaching(gain: Column) -> Column:
+    """``left_entries`` that skip a row's last terms while these add up to less than ``gain``."""
+
+    def step(state: Column, term_gain: Column) -> Column:
+        lacking = state.lacking - term_gain
+        entries = state.entries + (lacking <= 0).cast("int")
+        return F.struct(lacking.alias("lacking"), entries.alias("entries"))
+
+    start = F.struct(gain.cast("double").alias("lacking"), F.lit(0).alias("entries"))
+    return F.aggregate(F.reverse("left_gains"), start, step).entries
+
+
+def gather(rows: DataFrame, key: Sequence[str], side: str, vocabulary: DataFrame) -> DataFrame:
+    """One ``side`` of :meth:`TermSets.encode`, for a ``vocabulary`` that is used more than once."""
     values = [name for name in rows.columns if name not in (*key, "term")]
     lists = {f"{side}_terms": "number", **{f"{side}_{name}s": name for name in values}}
-    entry = F.struct("frequency", "number", *values)
+    entry = F.struct("frequency", F.xxhash64("term"), "number", *values)
     return materialize(
         rows.join(vocabulary, "term")
         .groupBy(*key)
