@@ -7,28 +7,43 @@ quotation mark: there, and only there, does a value that was a string start with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Every number that a double may alter has an exponent or many digits.
+_LONG_NUMBER = "[0-9](?:[eE]|[0-9.]{15})"
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def is_one_object(text: Column | str) -> Column:
     """Whether ``text`` is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. Inside a list, with a closing marker
-    behind it, leftover text is a syntax error.
+    behind it, leftover text is a syntax error. The marker holds the text's hash, so the text cannot
+    bring along one of its own.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"end of text":true}]'))
-    parsed = F.from_json(listed, "array<struct<`end of text`: boolean>>", _STRICT)
-    return parsed["end of text"].eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    marker = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    objects = F.from_json(listed, "array<struct<end: string>>", _STRICT)
+    ends = F.transform(objects, lambda one: F.when(one.isNotNull(), one["end"].eqNullSafe(marker)))
+    return ends.eqNullSafe(F.lit([False, True]))
 
 
 def list_under(text: Column | str, key: str) -> Column:
     """The elements of the list under an object's ``key``, each as JSON text; else null."""
-    values = F.from_json(text, f"`{key}` array<string>", _STRICT)[key]
-    marked = F.from_json(_mark_strings(text), f"` {key}` array<string>", _STRICT)[f" {key}"]
-    return F.zip_with(values, marked, _as_json)
+
+    def elements(source: Column | str, as_json: Callable) -> Column:
+        values = F.from_json(source, f"`{key}` array<string>", _STRICT)[key]
+        marked = F.from_json(_mark_strings(source), f"` {key}` array<string>", _STRICT)[f" {key}"]
+        return F.zip_with(values, marked, as_json)
+
+    return _with_exact_numbers(text, elements)
 
 
 def members(text: Column | str) -> Column:
@@ -40,9 +55,12 @@ def members(text: Column | str) -> Column:
     def entries(source: Column | str) -> Column:
         return F.map_entries(F.from_json(source, "map<string, string>", _STRICT))
 
-    def member(entry: Column, marked: Column) -> Column:
-        value = _as_json(entry["value"], marked["value"])
-        return F.struct(entry["key"].alias("key"), value.alias("value"))
+    def all_pairs(source: Column | str, as_json: Callable) -> Column:
+        def member(entry: Column, marked: Column) -> Column:
+            value = as_json(entry["value"], marked["value"])
+            return F.struct(entry["key"].alias("key"), value.alias("value"))
+
+        return F.zip_with(entries(source), entries(_mark_strings(source)), member)
 
     def last_of_each_key(pairs: Column) -> Column:
         def is_last(pair: Column, index: Column) -> Column:
@@ -50,8 +68,7 @@ def members(text: Column | str) -> Column:
 
         return F.filter(pairs, is_last)
 
-    pairs = F.zip_with(entries(text), entries(_mark_strings(text)), member)
-    return F.transform(F.array(pairs), last_of_each_key)[0]
+    return F.transform(F.array(_with_exact_numbers(text, all_pairs)), last_of_each_key)[0]
 
 
 def string_under(text: Column | str, key: str) -> Column:
@@ -78,6 +95,22 @@ def json_type(text: Column) -> Column:
     )
 
 
+def _with_exact_numbers(text: Column | str, take_apart: Callable) -> Column:
+    """Apply ``take_apart`` to the text and a function that turns its pieces back into JSON.
+
+    The parser passes fractions through doubles. If that could alter one, all numbers get past it as
+    strings that start with the text's digest, which none of its real strings can.
+    """
+    opening = F.concat(F.lit('"'), F.md5(text))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit("$1"), opening, F.lit('$2"')))
+
+    def unquoted(value: Column, marked: Column) -> Column:
+        return F.regexp_replace(_as_json(value, marked), F.concat(opening, F.lit('([^"]*)"')), "$1")
+
+    at_risk = F.regexp(text, F.lit(_LONG_NUMBER))
+    return F.when(at_risk, take_apart(quoted, unquoted)).otherwise(take_apart(text, _as_json))
+
+
 def _mark_strings(text: Column | str) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -129,3 +130,20 @@ def test_the_last_of_a_repeated_key_counts(spark):
 def test_one_object_allows_nothing_around_it(spark):
     texts = [" {} \n", "{} x", "{},{}", "{}]", "{},{}]", "[{}]", "{'a':1}", "3", "", None]
     assert apply(spark, json_text.is_one_object, texts) == [True] + [False] * 9
+
+
+def test_no_key_of_an_object_is_mistaken_for_its_end(spark):
+    texts = ['{"end":true,"end of text":true}', '{"end":{"end":[]}}', '{},{"end":"1"}]', "null"]
+    assert apply(spark, json_text.is_one_object, texts) == [True, True, False, False]
+
+
+def test_numbers_keep_every_digit(spark):
+    body = (
+        '{"x":[12345678901234567.89,{"a":1e400,"b":[-1E-400,0.10000000000000000001,7],'
+        '"1e5":"2e5 \\" 3e5 \\\\","c":"%s"},"4e5"]}' % ("long " * 50_000)
+    )
+    (elements,) = apply(spark, lambda t: json_text.list_under(t, "x"), [body])
+    exact = json.JSONDecoder(parse_float=Decimal).decode
+    assert list(map(exact, elements)) == exact(body)["x"]
+    ((huge, *_),) = apply(spark, json_text.members, [elements[1]])
+    assert apply(spark, json_text.json_type, [huge["value"]]) == ["number"]
