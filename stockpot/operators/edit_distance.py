@@ -8,11 +8,16 @@ into three pieces instead, of which two edits leave at least one intact (Li et a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.scratch import materialize_table
+
 MAX_DISTANCE = 2
 
+# A task compares a word with about so many known words that have the same piece.
+WORDS_PER_TILE = 256
+
 # Known words above this length are found by their pieces.
 _LONG = 18
 _PIECES = MAX_DISTANCE + 1
@@ -25,13 +30,15 @@ def near_words(words: DataFrame, known: DataFrame) -> DataFrame:
     """
     length = F.length("word")
     probes = _deletions(words.where(length <= _LONG + MAX_DISTANCE), "word", "max_distance")
-    probes = probes.unionByName(_possible_pieces(words.where(length > _LONG - MAX_DISTANCE)))
     is_long = F.length("known") > _LONG
     entries = _deletions(known.where(~is_long), "known", str(MAX_DISTANCE))
-    entries = entries.unionByName(_pieces(known.where(is_long)))
+    long_probes, long_entries = _tiled(
+        _possible_pieces(words.where(length > _LONG - MAX_DISTANCE)), _pieces(known.where(is_long))
+    )
     return (
-        probes.hint("merge")
-        .join(entries, "variant")
+        probes.unionByName(long_probes)
+        .hint("merge")
+        .join(entries.unionByName(long_entries), "variant")
         .withColumn("distance", F.levenshtein("word", "known", MAX_DISTANCE).cast("bigint"))
         .where(F.col("distance").between(0, F.col("max_distance")))
         .drop("variant")
@@ -39,6 +46,19 @@ def near_words(words: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _tiled(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the known words that share a piece into tiles, and send its probes to each tile."""
+    tiles = F.ceil(F.count("*") / WORDS_PER_TILE).alias("tiles")
+    crowded = materialize_table(entries.groupBy("variant").agg(tiles).where("tiles > 1"))
+
+    def salted(rows: DataFrame, tile: Column) -> DataFrame:
+        placed = rows.join(crowded, "variant", "left").fillna(1, "tiles").withColumn("tile", tile)
+        return placed.withColumn("variant", F.xxhash64("variant", "tile")).select(rows.columns)
+
+    every_tile = F.explode(F.sequence(F.lit(1), "tiles"))
+    return salted(probes, every_tile), salted(entries, F.pmod(F.xxhash64("known"), "tiles") + 1)
+
+
 def _deletions(rows: DataFrame, word: str, limit: str) -> DataFrame:
     """Delete the characters at two positions, the later first. Position 0 deletes nothing."""
     shorter = f"IF(later = 0, {word}, overlay({word}, '', later, 1))"

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from stockpot.operators import meetings
+from stockpot.operators import edit_distance, meetings
 from stockpot.operators.edit_distance import near_words
 from stockpot.operators.graphs import connected_components, pagerank
 from stockpot.operators.ordered import (
@@ -120,6 +120,14 @@ def test_near_words_finds_every_pair_of_any_length(spark):
     assert_same_rows(found.select("word", "known", "distance"), expected)
 
 
+def test_near_words_loses_nothing_when_a_shared_piece_is_tiled(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "WORDS_PER_TILE", 7)
+    known = [(f"extra virgin olive oil {n:02}",) for n in range(100)]
+    words = frame(spark, [("extra virgin olive oil 4", 1)], "word string, max_distance int")
+    found = near_words(words, frame(spark, known, "known string"))
+    assert rows_of(found, "known") == [row for row in known if "4" in row[0]]
+
+
 def term_sets(spark, left: list[set], right: list[set]) -> TermSets:
     def terms(sets: list[set], key: str):
         rows = [(n, term) for n, members in enumerate(sets) for term in members]
