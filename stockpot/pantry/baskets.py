@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
 from stockpot.functions.names import grocery_names
-from stockpot.operators.overlap import Scoring, TermSets
+from stockpot.operators.overlap import Scoring, TermSets, gather, number_terms
+from stockpot.operators.tiles import Columns
 from stockpot.scratch import materialize
 
 
@@ -42,15 +43,53 @@ def baskets_against(baskets: DataFrame, recipes: DataFrame, key: Sequence[str])
     )
 
 
-def covered_recipes(
-    baskets: DataFrame, recipes: DataFrame, key: Sequence[str], lacking: int = 0
-) -> DataFrame:
-    """Pair each ``basket`` with the recipes of which it has some names and lacks ``lacking``.
+@dataclass(frozen=True)
+class Stocks:
+    """Distinct baskets, encoded once, to hold any number of tables of recipes against.
 
-    A recipe is looked up only under its ``lacking + 1`` rarest names, since a basket that
-    qualifies has one of them. Returns ``basket``, and the recipe's ``key`` and ``size``.
+    A recipe is looked up only under the one or two of its names that the fewest baskets have, since
+    a basket that qualifies has one of them. Pairs come straight from the tasks that find them, so a
+    grouping that follows reduces them before anything is shuffled.
     """
-    sets = baskets_against(baskets, recipes, key)
-    right = sets.right.withColumn("right_need", F.col("size") - lacking)
-    exactly = Scoring(lambda shared, pair: np.where(shared == pair("right_need"), shared, np.nan))
-    return replace(sets, right=right).pairs(exactly).select("basket", *key, "size")
+
+    _left: DataFrame
+    _vocabulary: DataFrame
+
+    @classmethod
+    def of(cls, baskets: DataFrame) -> Stocks:
+        distinct = baskets.select("basket", "names").distinct()
+        terms = distinct.select("basket", F.explode("names").alias("term"))
+        vocabulary = number_terms(terms.groupBy("term").agg(F.count("*").alias("frequency")))
+        return cls(gather(terms, ["basket"], "left", vocabulary), vocabulary)
+
+    def covering(self, recipes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each ``basket`` with the ``key`` and ``size`` of the recipes that it covers."""
+        size = F.size("names").cast("bigint").alias("size")
+        terms = recipes.select(*key, size, F.explode("names").alias("term"))
+        right = gather(terms, [*key, "size"], "right", self._vocabulary)
+        sets = TermSets(self._left, right.withColumn("right_need", F.col("size")))
+        whole = Scoring(lambda shared, pair: np.where(shared == pair("size"), shared, np.nan))
+        return sets.pairs(whole).select("basket", *key, "size")
+
+    def lacking_one(self, recipes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each ``basket`` with the ``key`` of the recipes that it has some of but for ``lacking``.
+
+        A recipe's names weigh its size plus their position. What an overlap falls short of the
+        total then tells whether exactly one name is missing, and which.
+        """
+
+        def position_lacking(shared: np.ndarray, pair: Columns) -> np.ndarray:
+            size = pair("size")
+            position = size * (3 * size - 1) / 2 - shared - size
+            return np.where((position >= 0) & (position < size), position, np.nan)
+
+        placed = recipes.select("*", F.posexplode("names").alias("position", "term"))
+        terms = placed.selectExpr(*key, "term", "double(size(names) + position) AS weight")
+        right = gather(terms, key, "right", self._vocabulary).join(recipes, list(key))
+        size = F.size("names").cast("bigint")
+        sets = TermSets(
+            self._left.withColumn("left_weights", F.array_repeat(F.lit(1.0), F.size("left_terms"))),
+            materialize(right.withColumns({"size": size, "right_need": size - 1})),
+        )
+        lacking = F.get("names", F.col("score").cast("int")).alias("lacking")
+        return sets.pairs(Scoring(position_lacking)).select("basket", *key, lacking)

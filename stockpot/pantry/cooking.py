@@ -12,12 +12,7 @@ from stockpot.functions.names import grocery_names, missing_names
 from stockpot.operators.overlap import Scoring, in_turn, most_shared
 from stockpot.operators.rows import join_skewed, top_rows, union_all
 from stockpot.operators.top_matches import top_matches
-from stockpot.pantry.baskets import (
-    baskets_against,
-    covered_recipes,
-    distinct_name_sets,
-    with_baskets,
-)
+from stockpot.pantry.baskets import Stocks, baskets_against, distinct_name_sets, with_baskets
 from stockpot.pantry.checks import with_shortfall
 from stockpot.scratch import materialize
 
@@ -53,7 +48,8 @@ def cookable_recipes(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """How many recipes each request's groceries cover completely, and the one with most names."""
     baskets = with_baskets(requests)
     covered = (
-        covered_recipes(baskets, distinct_name_sets(recipes), ["id", "recipes"])
+        Stocks.of(baskets)
+        .covering(distinct_name_sets(recipes), ["id", "recipes"])
         .groupBy("basket", "size")
         .agg(F.sum("recipes").alias("recipes"), F.min("id").alias("id"))
         .groupBy("basket")
@@ -70,12 +66,10 @@ def cookable_recipes(requests: DataFrame, recipes: DataFrame) -> DataFrame:
 def next_purchases(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """The one name to ``buy`` that completes the most recipes, for requests that have one."""
     baskets = with_baskets(requests)
-    sets = distinct_name_sets(recipes)
     options = (
-        covered_recipes(baskets, sets, ["id"], lacking=1)
-        .join(sets, "id")
-        .join(baskets.select("basket", F.col("names").alias("have")).distinct(), "basket")
-        .groupBy("basket", F.array_except("names", "have")[0].alias("buy"))
+        Stocks.of(baskets)
+        .lacking_one(distinct_name_sets(recipes), ["id", "recipes"])
+        .groupBy("basket", F.col("lacking").alias("buy"))
         .agg(F.sum("recipes").alias("unlocked"), F.min("id").alias("example_id"))
     )
     best = top_rows(options, ["basket"], [F.desc("unlocked"), "buy"], 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockpot.catalog.versions import recipe_names
 from stockpot.functions import cards
 from stockpot.functions.names import normalize
-from stockpot.pantry import checks, cooking
+from stockpot.pantry import checks, cooking, stand_ins
 from stockpot.sources.tables import Tables
 
 
@@ -47,6 +47,12 @@ def pantry_close_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.close_names(*_checks_and_documents(spark, data_dir))
 
 
+def pantry_stand_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For what a check lacks, something that the user has and cooks have accepted in its place."""
+    tables = Tables(spark, data_dir)
+    return stand_ins.offer_stand_ins(tables.checks, tables.documents, tables.read("cook_swaps"))
+
+
 def shopping_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's weekly shopping list for the recipes that they checked."""
     return checks.weekly_shopping_lists(*_checks_and_documents(spark, data_dir))

@@ -6,6 +6,7 @@ WITH distinct_texts AS (
     UNION SELECT unnest([meal_type, prep_time, diet]) FROM search_requests
     UNION SELECT unnest(string_split(groceries, ',')) FROM search_requests
     UNION SELECT unnest([diet, banned_term]) FROM diet_rules
+    UNION SELECT unnest([ingredient, stand_in]) FROM cook_swaps
 )
 SELECT
     text,

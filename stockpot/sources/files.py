@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,10 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files are at or under ``path``, and their total size."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -44,17 +47,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_once(rows: DataFrame, path: str) -> bool:
-    """Write ``rows`` as Parquet unless ``path`` exists, and return whether it wrote.
-
-    The folder is filled under a hidden name, so readers find it complete or not at all.
-    """
-    spark = rows.sparkSession
-    if exists(spark, path):
-        return False
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden place to fill, which then becomes ``path``: complete or not at all."""
     unfinished = f"{posixpath.dirname(path)}/_writing-{uuid.uuid4().hex}"
-    rows.write.parquet(unfinished)
+    yield unfinished
     rename(spark, unfinished, path)
+
+
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write ``rows`` as Parquet unless ``path`` exists, and return whether it wrote."""
+    if exists(rows.sparkSession, path):
+        return False
+    with new_folder(rows.sparkSession, path) as unfinished:
+        rows.write.parquet(unfinished)
     return True
 
 

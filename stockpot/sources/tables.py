@@ -23,6 +23,11 @@ SCHEMAS = {
     ),
     "recipe_labels": "doc_key string, meal_type string, prep_minutes int, held_out boolean",
     "diet_rules": "diet string, banned_term string",
+    "spelling_reviews": "review_id bigint, spelling_a string, spelling_b string, same_food boolean",
+    "cook_swaps": (
+        "swap_id bigint, user_id bigint, tried_at timestamp, doc_key string, "
+        "ingredient string, stand_in string, accepted boolean"
+    ),
 }
 
 # A table is worth a shuffle from the first size on, and has a row group for every core from the
@@ -53,10 +58,8 @@ class Tables:
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = files.total_bytes(self.spark, self.path(name))
-        if _SPREAD_FROM_BYTES <= size < cores * _ROW_GROUP_BYTES:
+        count, size = files.count_and_bytes(self.spark, self.path(name))
+        if count < cores and _SPREAD_FROM_BYTES <= size < cores * _ROW_GROUP_BYTES:
             return rows.repartition(cores)
         return rows
 

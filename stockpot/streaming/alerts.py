@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from stockpot.functions.names import name_set
 from stockpot.ingest.messages import valid_messages
 from stockpot.operators.ordered import fold_later_events
 from stockpot.operators.rows import join_skewed
-from stockpot.pantry.baskets import covered_recipes, with_baskets
+from stockpot.pantry.baskets import Stocks, with_baskets
 from stockpot.scratch import materialize
 from stockpot.sources.batch_tables import UpsertTable
 from stockpot.streaming.sinks import for_each_batch
@@ -21,11 +21,27 @@ from stockpot.streaming.sinks import for_each_batch
 _ARRIVAL = "struct<msg_ts: timestamp, msg_partition: int, msg_offset: bigint, id: int>"
 
 
+@dataclass(frozen=True)
+class StandingRequests:
+    """Requests as prepared once per stream. ``horizon`` is an instant just after the last one."""
+
+    requests: DataFrame
+    stocks: Stocks
+    horizon: Column
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> StandingRequests:
+        baskets = with_baskets(requests, "user_id", "requested_at")
+        last = baskets.agg(F.max(F.unix_micros("requested_at"))).first()[0] or 0
+        return cls(baskets.drop("names"), Stocks.of(baskets), F.timestamp_micros(F.lit(last + 1)))
+
+
 @dataclass(frozen=True)
 class AlertStore:
-    """The alerts of all requests, and the bookkeeping needed to count recipes exactly.
+    """The alerts of all requests, and when each version of each recipe last arrived.
 
-    It keeps only earliest and latest times, so repeated and late messages do no harm.
+    That is enough to count recipes exactly, also with repeated and late messages. No pair of a
+    request and a recipe is stored.
     """
 
     spark: SparkSession
@@ -37,51 +53,43 @@ class AlertStore:
             "request_id", "user_id", "recipes", "first.id AS first_id", "first.msg_ts AS first_at"
         )
 
-    def add(self, arrivals: DataFrame, requests: DataFrame, batch: int) -> None:
-        """Update the alerts of the ``requests`` whose baskets cover one of the ``arrivals``."""
-        kinds = arrivals.select("kind", "names").distinct()
-        covering = materialize(covered_recipes(requests, kinds, ["kind"]).select("basket", "kind"))
-        if covering.isEmpty():
+    def add(self, arrivals: DataFrame, standing: StandingRequests, batch: int) -> None:
+        """Update the alerts of the requests whose baskets cover one of the ``arrivals``."""
+        versions = self._with_earlier_versions(arrivals, standing.horizon, batch)
+        events = _basket_events(versions, standing.stocks)
+        if events.isEmpty():
             return
-        requests = requests.drop("names")
-        counted = fold_later_events(
-            join_skewed(requests, covering.select("basket").distinct(), "basket"),
+        gains = fold_later_events(
+            standing.requests.join(events, "basket", "left_semi"),
             ("requested_at", "request_id"),
-            self._record_fits(arrivals, covering, batch),
-            "last_at",
+            events,
+            "at",
             ["basket"],
-            recipes=(F.sum, F.lit(1)),
-        )
-        next_arrivals = fold_later_events(
-            requests.join(covering, "basket"),
-            ("requested_at", "request_id"),
-            arrivals,
-            "arrival.msg_ts",
-            ["kind"],
+            recipes=(F.sum, F.col("gain")),
             first=(F.min, F.col("arrival")),
         )
-        stored = self._alerts.read(before=batch, matching=counted.select("request_id"))
-        firsts = (
-            next_arrivals.unionByName(stored, allowMissingColumns=True)
-            .groupBy("request_id")
-            .agg(F.min("first").alias("first"))
+        gains = materialize(gains.where("first IS NOT NULL"))
+        stored = self._alerts.read(before=batch, matching=gains.select("request_id"))
+        alerts = (
+            gains.unionByName(stored, allowMissingColumns=True)
+            .groupBy("request_id", "user_id")
+            .agg(F.sum("recipes").alias("recipes"), F.min("first").alias("first"))
         )
-        alerts = counted.where("recipes > 0").join(firsts, "request_id")
-        self._alerts.upsert(alerts.select("request_id", "user_id", "recipes", "first"), batch)
-
-    def _record_fits(self, arrivals: DataFrame, covering: DataFrame, batch: int) -> DataFrame:
-        """Store and return when each recipe last fitted each of the ``covering`` baskets."""
-        last_at = F.max("arrival.msg_ts").alias("last_at")
-        newest = arrivals.groupBy("kind", "arrival.id").agg(last_at)
-        fits = materialize(
-            covering.join(newest, "kind")
-            .drop("kind")
-            .unionByName(self._fits.read(before=batch, matching=covering.select("basket")))
-            .groupBy("basket", "id")
-            .agg(F.max("last_at").alias("last_at"))
-        )
-        self._fits.upsert(fits, batch)
-        return fits
+        self._alerts.upsert(alerts, batch)
+
+    def _with_earlier_versions(self, arrivals: DataFrame, horizon: Column, batch: int) -> DataFrame:
+        """Record the ``arrivals``, and return them with the known versions of the same recipes.
+
+        Those have no ``arrival``. No request can tell times after the ``horizon`` apart, so in
+        ``at`` they are all the same. A version is ``alone`` if its recipe has no other row.
+        """
+        at = F.least("arrival.msg_ts", horizon).alias("at")
+        arrived = arrivals.groupBy("arrival.id", "names", at).agg(F.min("arrival").alias("arrival"))
+        known = self._versions.read(before=batch, matching=arrivals.select("arrival.id"))
+        versions = materialize(arrived.unionByName(known, allowMissingColumns=True))
+        self._versions.upsert(versions.groupBy("id", "names").agg(F.max("at").alias("at")), batch)
+        sizes = versions.groupBy("id").agg((F.count("*") == 1).alias("alone"))
+        return join_skewed(versions, sizes, "id").withColumn("kind", fingerprint("names"))
 
     @property
     def _alerts(self) -> UpsertTable:
@@ -89,22 +97,40 @@ class AlertStore:
         return UpsertTable(self.spark, f"{self.path}/alerts", schema, key=("request_id",))
 
     @property
-    def _fits(self) -> UpsertTable:
-        schema = "basket binary, id int, last_at timestamp"
-        return UpsertTable(self.spark, f"{self.path}/fits", schema, key=("basket", "id"))
+    def _versions(self) -> UpsertTable:
+        schema = "id int, names array<string>, at timestamp"
+        return UpsertTable(self.spark, f"{self.path}/versions", schema, key=("id", "names"))
 
 
 def raise_alerts(
     messages: DataFrame, requests: DataFrame, store: AlertStore, checkpoint: str
 ) -> StreamingQuery:
     """Match each arriving recipe against the earlier ``requests`` that have all its names."""
-    standing = with_baskets(requests, "user_id", "requested_at")
+    standing = StandingRequests.of(requests)
     arrivals = valid_messages(messages).select(
         F.struct("msg_ts", "msg_partition", "msg_offset", "id").alias("arrival"),
         name_set("ingredients").alias("names"),
     )
-    return for_each_batch(
-        arrivals.withColumn("kind", fingerprint("names")),
-        checkpoint,
-        lambda batch, number: store.add(batch, standing, number),
+    return for_each_batch(arrivals, checkpoint, lambda rows, n: store.add(rows, standing, n))
+
+
+def _basket_events(versions: DataFrame, stocks: Stocks) -> DataFrame:
+    """What changes for the requests of a ``basket`` that were made before ``at``.
+
+    They ``gain`` so many recipes, and ``arrival`` may be their first. A recipe that fitted before
+    is taken off at its old time and counted at its new one.
+    """
+    recipe = F.when(~F.col("alone"), F.col("id")).alias("id")
+    fits = materialize(
+        stocks.covering(versions, ["id", "kind", "at", "arrival", "alone"])
+        .groupBy("basket", recipe, "at", F.isnull("arrival").alias("known"))
+        .agg(F.count_if("alone").alias("gain"), F.min("arrival").alias("arrival"))
+    )
+    moves = (
+        fits.where("id IS NOT NULL")
+        .groupBy("basket", "id")
+        .agg(F.max("at").alias("now"), F.max(F.when(F.col("known"), F.col("at"))).alias("before"))
+        .selectExpr("basket", "stack(2, now, 1L, before, -1L) AS (at, gain)")
+        .where("at IS NOT NULL")
     )
+    return fits.drop("id", "known").unionByName(moves, allowMissingColumns=True)

@@ -140,6 +140,10 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
             ("no oil", "oil"),
             ("all", "fig"),
         ],
+        "cook_swaps": [
+            (n, user(), moment(), None, *rng.choices(2 * COMMON + UNUSUAL[:6], k=2), accepted)
+            for n, accepted in enumerate(rng.choices([True, True, False, None], k=500))
+        ],
     }
 
 
