@@ -32,11 +32,16 @@ QUALIFIERS = (
     "toasted torn unsalted whipped whole wholegrain wild young"
 ).split()
 
-# A word is learned as a qualifier if it stands before this many commoner ingredients.
+# A word that is no ingredient itself is learned as a qualifier if it stands before so many commoner
+# ingredients, and this share of what goes with the longer names also goes with the plain ones.
 MIN_QUALIFIED = 5
+MIN_SHARED_COMPANIONS = 0.5
 
-# A form that recipes use is taken for a typo only of one that is this many times commoner.
-TYPO_RARITY = 50
+# A typo is so many times rarer than its form: if recipes use it, if it is short, and otherwise.
+RECIPE_TYPO_RARITY, SHORT_TYPO_RARITY, TYPO_RARITY = 50, 10, 2
+
+# Up to this length, changing one letter often gives another food, as with beef, beer and beet.
+SHORT_WORD = 4
 
 _NUMBER = r"\p{N}[\p{N}.,/⁄-]*+(?: \p{N}[\p{N}/⁄]*+)?"
 _UNIT = rf"(?:{'|'.join(UNITS)})(?:e?s)?\.?"
@@ -68,14 +73,15 @@ def name_groups(documents: DataFrame, checks: DataFrame) -> DataFrame:
         )
         .withColumn("uses", F.col("recipe_uses") + F.col("pantry_uses"))
         .withColumn("bare", _without_accents(F.col("spelling")))
-        .withColumn("form", F.regexp_replace("bare", _AMOUNT, ""))
+        .withColumn("form", _form(F.col("spelling")))
     )
     forms = materialize_table(
         spellings.groupBy("form").agg(
             F.sum("uses").alias("uses"), F.max(F.col("recipe_uses") > 0).alias("in_recipes")
         )
     )
-    candidates = union_all([_qualified(forms), _plurals(forms), _typos(forms)])
+    recipe_forms = documents.select(F.transform(name_set("ingredients"), _form).alias("forms"))
+    candidates = union_all([_qualified(forms, recipe_forms), _plurals(forms), _typos(forms)])
     links = materialize(top_rows(candidates, ["form"], ["rule", F.desc("known_uses"), "known"], 1))
     components = connected_components(links.selectExpr("form AS a", "known AS b"))
 
@@ -107,6 +113,10 @@ def with_group_names(rows: DataFrame, key: str, items: str, groups: DataFrame) -
     return rows.drop(items).join(renamed, key, "left")
 
 
+def _form(spelling: Column) -> Column:
+    return F.regexp_replace(_without_accents(spelling), _AMOUNT, "")
+
+
 def _without_accents(text: Column) -> Column:
     letters = F.translate(text, "".join(_BARE_LETTERS) + "’", "".join(_BARE_LETTERS.values()) + "'")
     return F.regexp_replace(F.regexp_replace(letters, "[\u0300-\u036f]", ""), r"(?U)\s+", " ")
@@ -120,17 +130,42 @@ def _links(pairs: DataFrame, rule: str) -> DataFrame:
     return pairs.select("form", "known", "known_uses", F.lit(rule).alias("rule"))
 
 
-def _qualified(forms: DataFrame) -> DataFrame:
+def _qualified(forms: DataFrame, recipe_forms: DataFrame) -> DataFrame:
     parts = F.split("form", " ", 2)
     rest = F.explode(_with_singulars(F.get(parts, 1))).alias("known")
     split = forms.select("form", "uses", parts[0].alias("word"), rest)
-    headed = split.join(_known(forms), "known")
-    qualifiers = (
-        headed.groupBy("word")
-        .agg(F.count_if(F.col("known_uses") > F.col("uses")).alias("qualified"))
-        .where(F.col("word").isin(QUALIFIERS) | (F.col("qualified") >= MIN_QUALIFIED))
+    headed = materialize_table(split.join(_known(forms), "known"))
+    listed = F.col("word").isin(QUALIFIERS)
+    frequent = (
+        headed.where(~listed & (F.col("known_uses") > F.col("uses")))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= MIN_QUALIFIED)
+        .join(forms.where("in_recipes").selectExpr("form AS word"), "word", "left_anti")
+    )
+    learned = _keeping_company(headed.join(frequent, "word", "left_semi"), recipe_forms)
+    qualified = headed.where(listed).unionByName(headed.join(learned, "word", "left_semi"))
+    return _links(qualified, "qualifier")
+
+
+def _keeping_company(headed: DataFrame, recipe_forms: DataFrame) -> DataFrame:
+    """Each ``word`` whose forms are mostly cooked with the same things as their ``known``."""
+    headed = materialize_table(headed)
+    concerned = headed.select(F.explode(F.array("form", "known")).alias("form"))
+    company = materialize(
+        recipe_forms.select("forms", F.explode("forms").alias("form"))
+        .join(concerned, "form", "left_semi")
+        .select("form", F.explode(F.array_except("forms", F.array("form"))).alias("companion"))
+        .distinct()
+    )
+    of_known = company.selectExpr("form AS known", "companion", "1 AS shared")
+    return (
+        headed.join(company, "form")
+        .join(of_known, ["known", "companion"], "left")
+        .groupBy("word")
+        .agg(F.avg(F.zeroifnull("shared")).alias("share"))
+        .where(F.col("share") >= MIN_SHARED_COMPANIONS)
     )
-    return _links(headed.join(qualifiers, "word"), "qualifier")
 
 
 def _with_singulars(form: Column) -> Column:
@@ -141,22 +176,30 @@ def _with_singulars(form: Column) -> Column:
 
 
 def _plurals(forms: DataFrame) -> DataFrame:
-    guesses = forms.select("form", F.explode(_with_singulars(F.col("form"))).alias("known"))
-    guesses = guesses.where("known != form")
-    # "oat" as a slip for "oats" in a pantry does not make "oats" its plural.
-    singular = _known(forms.where("in_recipes"))
-    return _links(guesses.join(singular, "known"), "plural")
+    """A plural points to its singular, unless recipes use only the plural, as with oats."""
+    guesses = forms.select("*", F.explode(_with_singulars(F.col("form"))).alias("singular"))
+    singulars = forms.toDF("singular", "singular_uses", "singular_in_recipes")
+    pairs = guesses.where("singular != form").join(singulars, "singular")
+    forward = "struct(form, singular, singular_uses)"
+    backward = "struct(singular AS form, form AS singular, uses AS singular_uses)"
+    linked = pairs.where("in_recipes OR singular_in_recipes").selectExpr(
+        f"inline(array(IF(singular_in_recipes, {forward}, {backward})))"
+    )
+    return _links(linked.toDF("form", "known", "known_uses"), "plural")
 
 
 def _typos(forms: DataFrame) -> DataFrame:
-    """One letter added, dropped or changed, or two letters swapped."""
+    """One letter added or dropped, two swapped, or in a word that is not short one changed."""
     words = forms.where("length(form) >= 3").selectExpr(
         "form AS word", "uses", "in_recipes", "2 AS max_distance"
     )
     letters = [F.sort_array(F.split(name, "")) for name in ("word", "known")]
+    distance, short = F.col("distance"), F.length("word") <= SHORT_WORD
+    one_slip = (distance == 1) & ~(short & (F.length("word") == F.length("known")))
+    rarity = F.when(F.col("in_recipes"), RECIPE_TYPO_RARITY).when(short, SHORT_TYPO_RARITY)
     slips = (
         near_words(words, _known(forms.where("in_recipes")))
-        .where((F.col("distance") == 1) | ((F.col("distance") == 2) & (letters[0] == letters[1])))
-        .where(f"known_uses >= uses * IF(in_recipes, {TYPO_RARITY}, 1)")
+        .where(one_slip | ((distance == 2) & (letters[0] == letters[1])))
+        .where(F.col("known_uses") >= F.col("uses") * rarity.otherwise(TYPO_RARITY))
     )
     return _links(slips.withColumnRenamed("word", "form"), "typo")

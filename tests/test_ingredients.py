@@ -95,3 +95,27 @@ def test_pantry_matching_by_group_compares_group_names(odd):
             shortfall = len(need & have), sorted(need - have)
             expected.append((check["check_id"], document["id"], *shortfall))
     assert_same_rows(ingredients.pantry_match_by_group(odd.spark, odd.folder), expected)
+
+
+@pytest.mark.parametrize("coconut_goes_with", ["coconut", "curry paste"])
+def test_foods_with_similar_names_are_not_merged(spark, coconut_goes_with):
+    plain = ["milk", "oil", "cream", "flour", "sugar"]
+    lists = [([name, "beef", "egg"],) for name in plain] * 20
+    lists += [([f"warm {name}", "egg"],) for name in plain]
+    company = ["egg", "beef", "coconut"] if coconut_goes_with == "coconut" else ["curry paste"]
+    lists += [([f"coconut {name}", *company],) for name in plain]
+    # "beeef" and "sugra" are misspellings made up for the test.
+    checks = frame(spark, [(["beer", "beet", "beeef", "sugra"],)], "have array<string>")
+    groups = name_groups(frame(spark, lists, "ingredients array<string>"), checks)
+    merged = dict(rows_of(groups.where("spelling != name"), "spelling", "name"))
+    assert merged == {"beeef": "beef", "sugra": "sugar", **{f"warm {name}": name for name in plain}}
+
+
+def test_name_groups_agree_with_the_editors(provided):
+    name_of = dict(rows_of(name_groups(provided.documents, provided.checks), "spelling", "name"))
+    outcomes = Counter()
+    for _, *pair, same_food in rows_of(provided.read("spelling_reviews")):
+        a, b = (name_of.get((spelling or "").strip().lower()) for spelling in pair)
+        outcomes[same_food, a == b] += bool(a and b)
+    assert outcomes[True, True] > 5 * outcomes[True, False]
+    assert outcomes[False, False] > 10 * outcomes[False, True]
