@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.models.evaluation import Evaluation
+from stockpot.operators.directions import direction_groups
 from stockpot.operators.ordered import numbered
 from stockpot.operators.rows import join_skewed, top_rows
 from stockpot.scratch import materialize
 
-# Users are grouped into tastes. One with too few users would only offer what they have all seen.
-MAX_TASTES = 32
-MIN_USERS_PER_TASTE = 30
-FAVOURITES_PER_TASTE = 50
+# Each user is put in a few circles of like-minded users, so circles multiply as users do.
+USERS_PER_CIRCLE = 24
+CIRCLES_PER_USER = 3
+
+# A circle's favourites are this many times as many as a list holds.
+_CHOICE = 6
 
 
 def interests(checks: DataFrame, documents: DataFrame) -> DataFrame:
@@ -38,17 +38,17 @@ def interests(checks: DataFrame, documents: DataFrame) -> DataFrame:
 def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """``k`` recipes for each user of ``seen`` that others checked and the user did not.
 
-    Implicit-feedback ALS groups users into tastes. Scoring every recipe for every user would be a
-    cross join, so a user is offered the favourites of their taste, plus enough of the most popular
-    recipes to fill the list whatever they have seen. The score is the preference that ALS predicts
-    plus the share of users who checked the recipe, in the taste or overall if that is higher.
+    Implicit-feedback ALS tells which users are alike. Scoring every recipe for every user would be
+    a cross join, so a user is offered the favourites of their circles, however obscure those are
+    elsewhere, plus enough of the most popular recipes to fill the list. The score is the preference
+    that ALS predicts plus the share of users who checked the recipe, in the circles or overall.
     """
     if seen.isEmpty():
         return seen.selectExpr("user_id", "0L AS rank", "id", "0D AS score")
     users, recipes = _factorize(seen, seed)
     overall_share = (F.col("users") / users.count()).alias("share")
     offers = (
-        _taste_favourites(users, seen, seed)
+        _circle_favourites(users, seen, k, seed)
         .unionByName(most_popular(seen, k).select("user_id", "id", overall_share))
         .groupBy("user_id", "id")
         .agg(F.max("share").alias("share"))
@@ -112,21 +112,13 @@ def _factorize(seen: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return materialize(users), materialize(model.itemFactors.toDF("id", "recipe_factors"))
 
 
-def _taste_favourites(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
+def _circle_favourites(users: DataFrame, seen: DataFrame, k: int, seed: int) -> DataFrame:
     """Pair each user with the recipes checked most by the users whose factors point their way."""
-    in_order = users.sortWithinPartitions("user_id")
-    vectors = in_order.withColumn("raw", array_to_vector("user_factors"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    groups = max(2, min(MAX_TASTES, users.count() // MIN_USERS_PER_TASTE))
-    # The block solver fails if there are fewer distinct users than tastes.
-    learner = KMeans(k=groups, predictionCol="taste", maxIter=10, solver="row", seed=seed)
-    model = learner.fit(directions)
-    tastes = materialize(model.transform(directions).select("user_id", "taste"))
-    counts = seen.join(tastes, "user_id").groupBy("taste", "id").count()
-    favourites = (
-        top_rows(counts, ["taste"], [F.desc("count"), "id"], FAVOURITES_PER_TASTE)
-        .join(tastes.groupBy("taste").agg(F.count("*").alias("users")), "taste")
-        .selectExpr("taste", "id", "count / users AS share")
+    circles = direction_groups(
+        users, "user_id", "user_factors", USERS_PER_CIRCLE, CIRCLES_PER_USER, seed
     )
-    # There are at most MAX_TASTES times FAVOURITES_PER_TASTE rows.
-    return tastes.join(F.broadcast(favourites), "taste").select("user_id", "id", "share")
+    counts = seen.join(circles, "user_id").groupBy("group", "id").count()
+    most_checked = [F.desc("count"), F.xxhash64("group", "id")]
+    favourites = top_rows(counts, ["group"], most_checked, _CHOICE * k)
+    share = (F.sum("count") / (USERS_PER_CIRCLE * CIRCLES_PER_USER)).alias("share")
+    return circles.join(favourites, "group").groupBy("user_id", "id").agg(share)

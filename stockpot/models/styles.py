@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.models.hashing import word_hasher
 from stockpot.operators.rows import join_skewed
 from stockpot.pantry.baskets import distinct_name_sets
 from stockpot.scratch import materialize, materialize_table
 
-# Cluster centres cover at most this many names, the commonest, so their size is fixed.
-VOCABULARY_SIZE = 1 << 18
-
 
 def cooking_styles(recipes: DataFrame, styles: int = 12, seed: int = 7) -> DataFrame:
     """k-means over recipes as unit vectors of their names.
@@ -30,8 +28,7 @@ def cooking_styles(recipes: DataFrame, styles: int = 12, seed: int = 7) -> DataF
 def _assign(sets: DataFrame, styles: int, seed: int) -> DataFrame:
     if sets.isEmpty():
         return sets.withColumn("cluster", F.lit(0))
-    counter = CountVectorizer(inputCol="names", outputCol="counts", vocabSize=VOCABULARY_SIZE)
-    counted = counter.fit(sets).transform(sets.sortWithinPartitions("id"))
+    counted = word_hasher(sets, "names", "counts").transform(sets.sortWithinPartitions("id"))
     vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counted))
     # Nearly all recipes are equally far apart, so spreading out the first centres gains nothing.
     learner = KMeans(k=styles, initMode="random", maxIter=40, seed=seed)

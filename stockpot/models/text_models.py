@@ -6,9 +6,10 @@ well a model does against the obvious guess.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,12 @@ from pyspark.sql import functions as F
 from stockpot.functions.answers import MEAL_TYPES
 from stockpot.functions.text import field_text, tokens
 from stockpot.models.evaluation import Evaluation
+from stockpot.models.hashing import word_hasher
 from stockpot.scratch import materialize
 
 # Words of the longer fields say less each, so they enter smaller and are penalised more.
 FIELD_WEIGHTS = {"title": 1.0, "ingredients": 0.5, "instructions": 0.3}
 
-# The size of a model does not grow with the catalog.
-VOCABULARY_SIZE = 1 << 17
-
 # The ridge penalty, in training rows. It matters less the more labels there are.
 _PENALTY = 2.0
 
@@ -99,25 +98,20 @@ def _time_labels(labels: DataFrame) -> DataFrame:
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """Add ``words``, each marked with its field, and the numbers in ``_MEASURES``."""
-
-    def words_of(field: str) -> Column:
-        words = F.array_distinct(tokens(field_text(field)))
-        return F.transform(words, lambda word: F.concat(F.lit(f"{field}:"), word))
-
+    """Replace each text field by its distinct words, and add the numbers in ``_MEASURES``."""
     stated = F.regexp_extract_all("instructions", F.lit(_STATED_MINUTES), 1).cast("array<double>")
     minutes = F.zeroifnull(F.aggregate(stated, F.lit(0.0), lambda total, step: total + step))
     ingredients = F.size(tokens(field_text("ingredients")))
     measures = (F.log1p(minutes), F.signum(minutes), F.log1p(ingredients))
-    words = F.concat(*map(words_of, FIELD_WEIGHTS))
-    return documents.withColumns({"words": words, **dict(zip(_MEASURES, measures))})
+    words = {field: F.array_distinct(tokens(field_text(field))) for field in FIELD_WEIGHTS}
+    return documents.withColumns(words | dict(zip(_MEASURES, measures)))
 
 
 def _training_rows(documents: DataFrame, labels: DataFrame, label: Column) -> DataFrame:
     taught = labels.where("NOT held_out").select("doc_key", label.cast("double").alias("label"))
     # A fixed row order makes training repeatable.
     rows = documents.join(taught, "doc_key").repartition("doc_key").sortWithinPartitions("doc_key")
-    return materialize(_describe(rows).select("label", "words", *_MEASURES))
+    return materialize(_describe(rows).select("label", *FIELD_WEIGHTS, *_MEASURES))
 
 
 def _label_range(training: DataFrame) -> tuple[int, float | None, float | None]:
@@ -125,14 +119,13 @@ def _label_range(training: DataFrame) -> tuple[int, float | None, float | None]:
 
 
 def _fit(learner: LogisticRegression | LinearRegression, training: DataFrame, rows: int):
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2
-    ).fit(training)
     steps, features = [], list(_MEASURES)
-    if weights := [FIELD_WEIGHTS[word.partition(":")[0]] for word in counter.vocabulary]:
-        weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="bag")
-        steps += [counter, weigher]
-        features.append("bag")
+    for field, weight in FIELD_WEIGHTS.items():
+        counts, bag = f"{field}_counts", f"{field}_bag"
+        hasher = word_hasher(training, field, counts)
+        weights = np.full(hasher.getNumFeatures(), weight)
+        steps += hasher, ElementwiseProduct(scalingVec=weights, inputCol=counts, outputCol=bag)
+        features.append(bag)
     steps.append(VectorAssembler(inputCols=features, outputCol="features"))
     learner.setParams(regParam=_PENALTY / rows, standardization=False)
     return PipelineModel([*steps, learner.fit(PipelineModel(steps).transform(training))])

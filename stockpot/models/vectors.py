@@ -1,9 +1,10 @@
 """Ingredient vectors, and the stand-ins that they suggest.
 
 Two names are alike if they are cooked with the same things. Each name is described by its positive
-pointwise mutual information with the commonest names, the *staples*, and a truncated SVD smooths
-that into a short vector (Levy, Goldberg and Dagan, "Improving Distributional Similarity with
-Lessons Learned from Word Embeddings", 2015).
+pointwise mutual information with all others, and a truncated SVD smooths that into a short vector
+(Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned from Word
+Embeddings", 2015). The SVD is randomized subspace iteration, in which each product of matrices is a
+join (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
 """
 
 from __future__ import annotations
@@ -11,90 +12,145 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators.directions import as_lists, as_matrix, direction_groups
+from stockpot.operators.rows import top_rows
 from stockpot.pantry.baskets import distinct_name_sets
 from stockpot.scratch import materialize, materialize_table
 
-_RESULT = (
-    "ingredient string, recipes bigint, vector array<double>, "
-    "stand_ins array<string>, similarities array<double>"
-)
+# Stand-ins are sought in a few groups of names with similar vectors.
+NAMES_PER_GROUP = 512
+GROUPS_PER_NAME = 8
 
+_SPARE_DIMENSIONS = 16
+_POWER_STEPS = 2
 
-def ingredient_vectors(
-    recipes: DataFrame, dimensions: int = 24, staples: int = 512, k: int = 5
-) -> DataFrame:
-    """Every name's unit ``vector``, and as ``stand_ins`` the ``k`` staples nearest to it.
+# What rests on so many recipes counts half. What rests on fewer is mostly chance.
+_HALF_TRUST_RECIPES = 4
 
-    Stand-ins are staples because a user who lacks a name is likely to have those. A name that was
-    never cooked with a staple has the zero vector and no stand-ins. Only the staples' own rows are
-    collected, a square of fixed size.
+
+def ingredient_vectors(recipes: DataFrame, dimensions: int = 24, k: int = 5) -> DataFrame:
+    """Every name's unit ``vector``, and as ``stand_ins`` about the ``k`` names nearest to it.
+
+    Any name can be a stand-in, but one that is rarer must be closer, since its vector is less sure.
+    ``similarities`` are true cosines. A name that goes with nothing has the zero vector and no
+    stand-ins.
     """
     sets = distinct_name_sets(recipes)
-    uses = sets.select("id", "recipes", F.explode("names").alias("ingredient"))
-    counts = materialize_table(uses.groupBy("ingredient").agg(F.sum("recipes").alias("recipes")))
-    commonest = counts.orderBy(F.desc("recipes"), "ingredient").take(staples)
-    names = [row.ingredient for row in commonest]
-    profiles = materialize(counts.join(_associations(uses, names), "ingredient", "left"))
-
-    def as_matrix(rows: pd.DataFrame) -> np.ndarray:
-        matrix = np.zeros((len(rows), max(len(names), dimensions)))
-        for row, columns, strengths in zip(matrix, rows["staples"], rows["strengths"]):
-            if columns is not None:
-                row[columns] = strengths
-        return matrix
-
-    def embed(rows: pd.DataFrame) -> np.ndarray:
-        vectors = as_matrix(rows) @ axes
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-
-    staple_rows = profiles.where(F.col("ingredient").isin(names)).toArrow().to_pandas()
-    staple_rows = staple_rows.sort_values("ingredient")
-    square = as_matrix(staple_rows)
-    axes = np.linalg.eigh(square.T @ square).eigenvectors[:, ::-1][:, :dimensions]
-    staple_names, staple_vectors = staple_rows["ingredient"].to_numpy(), embed(staple_rows)
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            vectors = embed(rows)
-            cosines = vectors @ staple_vectors.T
-            cosines[rows["ingredient"].to_numpy()[:, None] == staple_names] = 0
-            nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-            nearest = [best[row[best] > 0] for row, best in zip(cosines, nearest)]
-            yield rows[["ingredient", "recipes"]].assign(
-                vector=list(vectors),
-                stand_ins=[staple_names[best].tolist() for best in nearest],
-                similarities=[row[best].tolist() for row, best in zip(cosines, nearest)],
-            )
-
-    return profiles.mapInPandas(describe, _RESULT)
-
-
-def _associations(uses: DataFrame, names: list[str]) -> DataFrame:
-    """For each name, the numbers of the ``staples`` it goes with and the ``strengths`` of that."""
-    numbers = uses.sparkSession.createDataFrame(enumerate(names), "staple int, ingredient string")
-    # Both broadcast tables have one row per staple.
-    contexts = uses.join(F.broadcast(numbers), "ingredient").selectExpr(
-        "id", "staple", "ingredient AS context"
+    uses = sets.select("recipes", "names", F.explode("names").alias("ingredient"))
+    vectors = _embed(_associations(uses), dimensions)
+    counts = uses.groupBy("ingredient").agg(F.sum("recipes").alias("recipes"))
+    described = counts.join(vectors, "ingredient", "left")
+    nearest = _nearest(materialize(counts.join(vectors, "ingredient")), k)
+    return described.join(nearest, "ingredient", "left").select(
+        "ingredient",
+        "recipes",
+        F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).alias("vector"),
+        F.coalesce("nearest.stand_in", F.array()).alias("stand_ins"),
+        F.coalesce("nearest.similarity", F.array()).alias("similarities"),
     )
-    together = materialize(
-        uses.join(contexts, "id")
+
+
+def _trust(recipes):
+    """How much to rely on what so many ``recipes`` show. They may be a column or an array."""
+    return recipes / (recipes + _HALF_TRUST_RECIPES)
+
+
+def _associations(uses: DataFrame) -> DataFrame:
+    """The sparse matrix: each ``ingredient`` and ``context`` that go together, and how strongly."""
+    pairs = materialize_table(
+        uses.withColumn("context", F.explode("names"))
         .where("ingredient != context")
-        .groupBy("ingredient", "staple")
-        .agg(F.sum("recipes").cast("double").alias("together"))
+        .groupBy("ingredient", "context")
+        .agg(F.sum("recipes").alias("together"))
     )
-    # Smoothing the staples' frequencies keeps the rarer ones from looking too telling.
-    weights = together.groupBy("staple").agg(F.pow(F.sum("together"), 0.75).alias("weight"))
-    chance = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    observed = F.expr("together / sum(together) OVER (PARTITION BY ingredient)")
-    return (
-        together.join(F.broadcast(weights.select("staple", chance.alias("chance"))), "staple")
-        .withColumn("strength", F.log(observed / F.col("chance")))
+    totals = materialize_table(pairs.groupBy("ingredient").agg(F.sum("together").alias("total")))
+    # Smoothing the contexts' frequencies keeps the rarer ones from looking too telling.
+    weight, together = F.pow("total", 0.75), F.col("together")
+    chance = (weight / totals.agg(F.sum(weight)).scalar()).alias("chance")
+    information = F.log(together / F.col("total") / F.col("chance"))
+    strength = information * _trust(together)
+    return materialize_table(
+        pairs.join(totals, "ingredient")
+        .join(totals.select(F.col("ingredient").alias("context"), chance), "context")
+        .select("ingredient", "context", strength.alias("strength"))
         .where("strength > 0")
-        .groupBy("ingredient")
-        .agg(F.collect_list(F.struct("staple", "strength")).alias("entries"))
-        .selectExpr("ingredient", "entries.staple AS staples", "entries.strength AS strengths")
     )
+
+
+def _embed(matrix: DataFrame, dimensions: int) -> DataFrame:
+    """Each ``ingredient``'s row along the matrix's main axes, as a unit ``vector``."""
+    width = dimensions + _SPARE_DIMENSIONS
+
+    def times(vectors: DataFrame, along: str, into: str) -> DataFrame:
+        sums = ", ".join(f"sum(strength * vector[{axis}])" for axis in range(width))
+        products = matrix.join(vectors, along).groupBy(into)
+        return materialize(products.agg(F.expr(f"array({sums}) AS vector")))
+
+    noise = F.expr(f"transform(sequence(1, {width}), axis -> xxhash64(ingredient, axis) / 1e19)")
+    rows = matrix.select("ingredient").distinct().withColumn("vector", noise)
+    for _ in range(1 + _POWER_STEPS):
+        columns = times(rows, "ingredient", "context")
+        lengths, axes = _main_axes(columns, width)
+        rows = times(_turned(columns, axes / lengths), "context", "ingredient")
+    rows = materialize(_turned(rows, _main_axes(rows, width)[1][:, :dimensions]))
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+    unit = F.expr("transform(vector, x -> x / length) AS vector")
+    return rows.withColumn("length", F.expr(length)).where("length > 0").select("ingredient", unit)
+
+
+def _main_axes(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values and right singular vectors of ``rows``, from a small square matrix."""
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (as_matrix(batch["vector"]) for batch in batches):
+            yield pa.record_batch({"cell": np.arange(width**2), "value": (part.T @ part).ravel()})
+
+    square = np.zeros(width**2)
+    cells = rows.select("vector").mapInArrow(squares, "cell bigint, value double")
+    for cell, value in cells.groupBy("cell").sum("value").collect():
+        square[cell] = value
+    values, axes = np.linalg.eigh(square.reshape(width, width))
+    # An axis that holds only rounding noise must not be blown up to unit length.
+    return np.sqrt(values[::-1].clip(min=1e-9 * values[-1] + 1e-300)), axes[:, ::-1]
+
+
+def _turned(rows: DataFrame, axes: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def turn(vectors: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(vectors) @ axes)
+
+    return rows.withColumn("vector", turn("vector"))
+
+
+def _nearest(vectors: DataFrame, k: int) -> DataFrame:
+    """For each name, the ``nearest`` others that share one of its groups, best first."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("ingredient")
+        matrix, names = as_matrix(group["vector"].combine_chunks()), group["ingredient"]
+        cosines = matrix @ matrix.T
+        np.fill_diagonal(cosines, 0)
+        trust = _trust(group["recipes"].to_numpy())
+        merits = cosines * np.minimum(trust / trust[:, None], 1)
+        best = np.argsort(-merits, axis=1, kind="stable")[:, :k]
+        own, other = np.arange(len(group)).repeat(best.shape[1]), best.ravel()
+        columns = [names.take(own), names.take(other), cosines[own, other], merits[own, other]]
+        return pa.table(columns, ["ingredient", "stand_in", "similarity", "merit"])
+
+    schema = "ingredient string, stand_in string, similarity double, merit double"
+    pairs = (
+        direction_groups(vectors, "ingredient", "vector", NAMES_PER_GROUP, GROUPS_PER_NAME)
+        .join(vectors, "ingredient")
+        .groupBy("group")
+        .applyInArrow(compare, schema)
+        .where("similarity > 0")
+        .groupBy("ingredient", "stand_in")
+        .agg(F.max("similarity").alias("similarity"), F.max("merit").alias("merit"))
+    )
+    best = top_rows(pairs, ["ingredient"], [F.desc("merit"), "stand_in"], k)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "stand_in", "similarity")))
+    return best.groupBy("ingredient").agg(ranked.alias("nearest"))

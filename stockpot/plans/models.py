@@ -40,5 +40,5 @@ def recipe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredient_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each ingredient, and the staples that could stand in for it."""
+    """A vector for each ingredient, and the names that could stand in for it."""
     return vectors.ingredient_vectors(recipe_names(Tables(spark, data_dir).documents))

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpot.functions.answers import MEAL_TYPES
-from stockpot.models import recommendations, text_models
+from stockpot.models import hashing, recommendations, text_models
 from stockpot.models.styles import cooking_styles
 from stockpot.models.vectors import ingredient_vectors
 from stockpot.plans import models
-from stockpot.sources.tables import SCHEMAS
+from stockpot.sources.tables import SCHEMAS, Tables
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, records, rows_of
+from tests.support import assert_same_rows, at, data_set, frame, records, rows_of
 
 NAMED_RECIPE = "id int, names array<string>"
 
@@ -183,3 +183,36 @@ def test_every_name_has_a_vector_and_its_stand_ins_have_true_cosines(tables):
         cosines = [vectors[name] @ row["vector"] for name in row["stand_ins"]]
         assert row["similarities"] == pytest.approx(cosines)
         assert row["ingredient"] not in row["stand_ins"]
+
+
+def test_a_rare_name_can_stand_in_for_another(spark):
+    rng = random.Random(5)
+    cuisines = [[f"{cuisine} {n}" for n in range(200)] for cuisine in ("sweet", "sour", "hot")]
+    rows = [(n, rng.sample(rng.choice(cuisines), 12)) for n in range(900)]
+    rows += [(-1, ["yuzu", *cuisines[1][:9]]), (-2, ["sudachi", *cuisines[1][:9]])]
+    found = ingredient_vectors(frame(spark, rows, NAMED_RECIPE)).where("recipes = 1")
+    nearest = found.selectExpr("ingredient", "stand_ins[0]")
+    assert rows_of(nearest) == [("sudachi", "yuzu"), ("yuzu", "sudachi")]
+
+
+def test_recommendations_reach_the_long_tail(spark):
+    pairs = [(user, 5 * (user // 4) + (user + n) % 5) for user in range(2400) for n in range(4)]
+    lists = recommendations.recommend(frame(spark, pairs, "user_id bigint, id int"))
+    assert lists.select("id").distinct().count() > 2000
+
+
+def test_names_share_columns_when_there_are_too_many_but_all_count(spark, monkeypatch):
+    monkeypatch.setattr(hashing, "MAX_COLUMNS", 8)
+    recipes = frame(spark, [(1, [f"name {n}" for n in range(100)])], NAMED_RECIPE)
+    counts = hashing.word_hasher(recipes, "names", "counts").transform(recipes).first().counts
+    assert len(counts) == 8 and counts.values.sum() == 100
+
+
+def test_swaps_that_cooks_accept_are_closer_than_those_they_reject(spark):
+    tables = Tables(spark, data_set("sf0.1"))
+    vectors = dict(rows_of(models.ingredient_vectors(spark, tables.folder), "ingredient", "vector"))
+    cosines = defaultdict(list)
+    for a, b, accepted in rows_of(tables.read("cook_swaps"), "ingredient", "stand_in", "accepted"):
+        if a != b and a in vectors and b in vectors:
+            cosines[accepted].append(np.dot(vectors[a], vectors[b]))
+    assert np.mean(cosines[True]) > np.mean(cosines[False]) + 0.1
