@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpot.chat.rules import ANSWER, CANCEL, IDLE, LAST_STAGE, OTHER, QUESTIONS, START, walk
+from stockpot.chat.rules import ANSWER, CANCEL, IDLE, LAST_STAGE, OTHER, QUESTIONS, START, Walk
 from stockpot.functions.answers import command_name, message_kind
 from stockpot.functions.periods import period_number, seconds_between
 from stockpot.operators.ordered import SLICE, OrderedGroups
@@ -63,8 +63,13 @@ def dialogs(chat: DataFrame) -> DataFrame:
 
 
 def fold_moves(moves: DataFrame) -> DataFrame:
-    """The :func:`dialogs` of distinct :func:`dialog_moves`."""
+    """The :func:`dialogs` of distinct :func:`dialog_moves`.
+
+    ``steps`` holds the at most five moves that opened, answered or cancelled each.
+    """
     stage, move = F.col("stage"), F.col("move")
+    ignored = (stage != IDLE) & move.isin(OTHER, START)
+    step = F.when(~ignored, F.struct("ts", "event_id", "text", "move"))
 
     def of_answer(number: int, column: str) -> Column:
         return F.max(F.when((move == ANSWER) & (stage == number), F.col(column)))
@@ -77,7 +82,8 @@ def fold_moves(moves: DataFrame) -> DataFrame:
         .agg(
             F.min("ts").alias("started_at"),
             F.count_if(move == ANSWER).alias("answers"),
-            F.count_if((stage != IDLE) & move.isin(OTHER, START)).alias("ignored"),
+            F.count_if(ignored).alias("ignored"),
+            F.sort_array(F.collect_list(step)).alias("steps"),
             F.max(F.when(move == CANCEL, F.col("ts"))).alias("cancelled_at"),
             F.array(*(of_answer(number, "ts") for number, _ in numbered)).alias("answered_at"),
             of_answer(LAST_STAGE, "event_id").alias("request_id"),
@@ -146,16 +152,17 @@ def _label_messages(moves: DataFrame) -> DataFrame:
     sliced = OrderedGroups.of(moves, ["user_id"], ["ts", "event_id"]).rows
     starts = _slice_starts(sliced)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("stage bigint, start_event_id bigint")
+    def label(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         position = None
-        for batch in batches:
-            position = position or starts[batch[SLICE][0].as_py()]
-            messages = (batch[name].to_numpy().tolist() for name in _WALKED)
-            position, stages, opened_by = walk(position, *messages)
-            batch = batch.append_column("stage", pa.array(stages, pa.int32()))
-            yield batch.append_column("start_event_id", pa.array(opened_by, pa.int64()))
+        for slices, *messages in batches:
+            walk = Walk(*(column.to_numpy() for column in messages))
+            position, *labels = walk.follow(position or starts[slices[0].as_py()])
+            yield pa.StructArray.from_arrays(labels, ["stage", "start_event_id"])
 
-    return sliced.mapInArrow(label, f"{sliced.schema.toDDL()}, stage int, start_event_id bigint")
+    # A label depends on the rows before it, so the optimizer must move no filter past this step.
+    labels = label.asNondeterministic()(SLICE, *_WALKED)
+    return sliced.withColumn("labels", labels).select(*moves.columns, "labels.*")
 
 
 def _slice_starts(sliced: DataFrame) -> dict[int, tuple]:
@@ -169,8 +176,8 @@ def _slice_starts(sliced: DataFrame) -> dict[int, tuple]:
                 number, first_user = batch[SLICE][0].as_py(), int(users[0])
                 ends = [(first_user, stage, None) for stage in range(LAST_STAGE + 1)]
             last_user = batch.slice(users.searchsorted(users[-1]))
-            messages = [last_user[name].to_numpy().tolist() for name in _WALKED]
-            ends = [walk(end, *messages)[0] for end in ends]
+            walk = Walk(*(last_user[name].to_numpy() for name in _WALKED))
+            ends = [walk.follow(end)[0] for end in ends]
         if ends:
             rows = [[number, first_user, stage, *end] for stage, end in enumerate(ends)]
             yield pa.record_batch({"trial": pa.array(rows, pa.list_(pa.int64()))})

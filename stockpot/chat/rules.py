@@ -6,6 +6,8 @@ it. A user's *stage* is ``IDLE`` or the number, from 1, of the question that awa
 
 from __future__ import annotations
 
+import numpy as np
+
 QUESTIONS = ("groceries", "meal_type", "prep_time", "diet")
 
 IDLE = 0
@@ -24,20 +26,45 @@ def next_stage(stage: int, move: int) -> int:
     return IDLE if move == CANCEL else stage
 
 
-def walk(position: tuple, users: list[int], events: list[int], moves: list[int]):
-    """Follow messages that are sorted by user and time, from ``(user, stage, dialog)`` on.
+# For each move, the stage that it leads to from each stage.
+_EFFECTS = np.array(
+    [[next_stage(stage, move) for stage in range(LAST_STAGE + 1)] for move in range(4)], np.int8
+)
+
 
-    A dialog is named after the event that opened it. Returns the final position, and for each
-    message the stage that it met and the user's newest dialog.
+class Walk:
+    """Messages that are sorted by user and time, followed from every possible stage at once.
+
+    A *position* is ``(user, stage, dialog)``. A dialog is named after the event that opened it.
     """
-    user, stage, dialog = position
-    stages, dialogs = [], []
-    for sender, event, move in zip(users, events, moves):
-        if sender != user:
-            user, stage, dialog = sender, IDLE, None
-        if stage == IDLE and move == START:
-            dialog = event
-        stages.append(stage)
-        dialogs.append(dialog)
-        stage = next_stage(stage, move)
-    return (user, stage, dialog), stages, dialogs
+
+    def __init__(self, users: np.ndarray, events: np.ndarray, moves: np.ndarray):
+        self._users, self._events, self._moves = users, events, moves
+        effects = _EFFECTS[moves]
+        self._newcomers = np.flatnonzero(users[1:] != users[:-1]) + 1
+        effects[self._newcomers] = effects[self._newcomers, IDLE, None]
+        self._stages_after = _combined_effects(effects)
+
+    def follow(self, position: tuple) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The final position, and for each message the stage that it met and the newest dialog.
+
+        That dialog is meaningless for a message that leaves an idle user idle.
+        """
+        user, stage, dialog = position
+        stage = stage if user == int(self._users[0]) else IDLE
+        stages = np.append(stage, self._stages_after[:, stage])
+        stages[self._newcomers] = IDLE
+        opens = (stages[:-1] == IDLE) & (self._moves == START)
+        dialogs = np.append(dialog or 0, self._events[opens])[np.cumsum(opens)]
+        newest = int(dialogs[-1]) if opens.any() else dialog
+        return (int(self._users[-1]), int(stages[-1]), newest), stages[:-1], dialogs
+
+
+def _combined_effects(effects: np.ndarray) -> np.ndarray:
+    """The effect of all moves up to each one. Neighbours are combined in pairs, recursively."""
+    if len(effects) < 2:
+        return effects
+    combined = effects.copy()
+    combined[1::2] = _combined_effects(np.take_along_axis(effects[1::2], effects[:-1:2], axis=1))
+    combined[2::2] = np.take_along_axis(effects[2::2], combined[1:-1:2], axis=1)
+    return combined

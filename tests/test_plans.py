@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from stockpot.chat.dialogs import dialogs
+from stockpot.pantry.baskets import Stocks
 from stockpot.plans import audit, chat, ingest, pantry
 from stockpot.scratch import checkpoint_root, materialize_table, short_lived_tables
 from stockpot.search.postings import postings
@@ -42,6 +45,22 @@ def test_reports_stay_in_the_jvm_and_skip_unused_columns(provided, capsys, query
         assert unwanted not in plan
 
 
+def test_chat_texts_never_enter_python(provided, capsys):
+    plan = plan_of(dialogs(provided.chat), capsys)
+    (arguments,) = re.findall(r"label\(([^)]*)\)", plan)
+    assert "text" not in arguments and "MapInArrow" not in plan
+
+
+def test_pairs_of_baskets_and_recipes_are_added_up_before_any_shuffle(spark, capsys):
+    numbers = spark.range(300)
+    baskets = numbers.selectExpr("id AS basket", "array('salt', string(id)) AS names")
+    recipes = numbers.selectExpr("id", "array('salt', 'saffron') AS names")
+    sums = Stocks.of(baskets).lacking_one(recipes, ["id"]).groupBy("basket", "lacking").count()
+    assert {tuple(row[1:]) for row in sums.collect()} == {("saffron", 300)}
+    above_tiles = plan_of(sums, capsys).partition("FlatMapGroupsInArrow")[0]
+    assert above_tiles.rindex("HashAggregate") > above_tiles.rindex("Exchange")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
