@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,26 +38,33 @@ class Replay:
 
     @classmethod
     def as_stored(cls, table: DataFrame) -> Replay:
-        """Replay a Parquet table in the order of its rows, so that late rows come late again."""
-        return cls.in_order(table, F.col("_metadata.row_index"))
+        """Replay a Parquet table by file name and then by row, so late rows come late again."""
+        located = table.select("*", "_metadata.file_path", "_metadata.row_index")
+        rows = table.count()
+        # The window runs over one row per file.
+        earlier = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+        starts = located.groupBy("file_path").count().select("file_path", earlier.alias("earlier"))
+        part = F.expr(f"(earlier + row_index) * {_part_count(rows)} div {rows or 1} AS part")
+        return cls._stage(located.join(starts, "file_path").select(*table.columns, part), rows)
 
     @classmethod
     def by_time(cls, table: DataFrame, event_time: str) -> Replay:
         """Replay a table in time order. Rows of the same instant are in the same part."""
-        return cls.in_order(table, F.unix_micros(event_time))
+        rows, instant = table.count(), F.unix_micros(event_time)
+        parts = _part_count(rows)
+        shares = [part / parts for part in range(1, parts)]
+        cuts = table.select(F.percentile_approx(instant, shares, 100 * parts)).first()[0] or [0]
+        part = F.size(F.filter(F.lit(cuts), lambda cut: cut < instant))
+        return cls._stage(table.withColumn("part", part), rows)
 
     @classmethod
-    def in_order(cls, table: DataFrame, position: Column) -> Replay:
-        """Cut ``table`` into parts of about equal size along a numeric ``position``."""
-        rows = table.count()
-        parts = max(MIN_PARTS, math.ceil(rows / ROWS_PER_PART))
-        shares = [part / parts for part in range(1, parts)]
-        cuts = table.select(F.percentile_approx(position, shares, 100 * parts)).first()[0] or [0]
-        part = F.size(F.filter(F.lit(cuts), lambda cut: cut < position))
+    def _stage(cls, table: DataFrame, rows: int) -> Replay:
+        """Put the rows of each ``part`` in a folder of their own, ready for delivery."""
         folder = scratch_folder(table.sparkSession, "replay")
-        table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
+        table.write.partitionBy("part").parquet(f"{folder}/waiting")
         files.make_folder(table.sparkSession, f"{folder}/inbox")
-        return cls(table.sparkSession, folder, table.schema.toDDL(), parts, rows)
+        schema = table.drop("part").schema.toDDL()
+        return cls(table.sparkSession, folder, schema, _part_count(rows), rows)
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
@@ -124,3 +131,7 @@ def play_stateful(
             conf.set(setting, usual)
 
     play(start_sized, *replays, restart=restart)
+
+
+def _part_count(rows: int) -> int:
+    return max(MIN_PARTS, math.ceil(rows / ROWS_PER_PART))

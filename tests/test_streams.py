@@ -5,13 +5,24 @@ from __future__ import annotations
 import json
 from functools import partial
 
+import pyarrow.parquet as pq
+
 from stockpot.plans import ingest, streams
 from stockpot.schemas import CHAT_MESSAGE, LANDED_MESSAGE, REQUEST
 from stockpot.search.postings import postings, term_statistics, term_totals
 from stockpot.streaming import alerts, recipes, sessions
 from stockpot.streaming.replay import Replay, play
 from stockpot.streaming.sinks import for_each_batch
-from tests.support import assert_same_rows, at, frame, message, rows_of, run_batches, sql_result
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    message,
+    rows_of,
+    run_batches,
+    sql_result,
+)
 
 
 def test_a_replay_delivers_each_row_once_and_in_order(odd, work):
@@ -25,6 +36,14 @@ def test_a_replay_delivers_each_row_once_and_in_order(odd, work):
     assert sum(batches, []) == rows_of(odd.chat, "ts", "event_id")
 
 
+def test_a_table_of_many_files_is_replayed_file_by_file(spark, tmp_path):
+    for number, rows in enumerate([range(4), range(4, 5), range(5, 9)]):
+        pq.write_table(arrow_table(list(zip(rows)), "n int"), tmp_path / f"{number}.parquet")
+    replay = Replay.as_stored(spark.read.parquet(str(tmp_path)))
+    parts = spark.read.parquet(f"{replay.folder}/waiting")
+    assert rows_of(parts) == [(n, n // 3) for n in range(9)]
+
+
 def test_continuous_ingest_equals_bounded_ingest(odd):
     streamed = streams.ingest_stream(odd.spark, odd.folder)
     bounded = sql_result("ingest_batch", odd.folder)
