@@ -18,7 +18,10 @@ def document_count(documents: DataFrame) -> DataFrame:
 
 def sample_documents(documents: DataFrame, size: int = 5) -> DataFrame:
     """A few documents to look at: the first by id and key, so every run shows the same."""
-    return documents.select("doc_key", *RECIPE_FIELDS).orderBy("id", "doc_key").limit(size)
+    first = documents.select("id", "doc_key").orderBy("id", "doc_key").take(size)
+    # With the keys known, Parquet skips the texts of nearly all other documents.
+    chosen = documents.where(F.col("doc_key").isin([row.doc_key for row in first]))
+    return chosen.select("doc_key", *RECIPE_FIELDS).orderBy("id", "doc_key").limit(size)
 
 
 def field_summary(catalog: Catalog) -> DataFrame:
