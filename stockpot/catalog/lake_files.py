@@ -5,7 +5,7 @@ The files come as a table of ``object_name``, ``written_at`` and ``body``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
@@ -13,28 +13,36 @@ from stockpot.functions.periods import week_start
 from stockpot.functions.text import strip
 from stockpot.ingest.messages import with_recipe
 from stockpot.schemas import RECIPE, RECIPE_FIELDS
-from stockpot.scratch import materialize
+from stockpot.sources import files
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import write_json_lines
+from stockpot.sources.weekly import Batch
 
-# A batch's file is called recipes_batch_<batch id>.json.
+# A batch is a folder batch_id=<batch id>, or a single file recipes_batch_<batch id>.json.
+_BATCH_FOLDER = r"\Abatch_id=([^/]*)/"
 _AROUND_BATCH_ID = r"\Arecipes_batch_|\.json\z"
 
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of files for a folder or bucket with one ``.json`` file per batch."""
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
-        "_metadata.file_name AS object_name",
-        "_metadata.file_modification_time AS written_at",
-        "value AS body",
+    """The table of all ``.json`` files under a folder or bucket, named by their path in it."""
+    system, location = files.locate(spark, folder)
+    depth = system.makeQualified(location).depth()
+    below = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
+        _unquote(below).alias("object_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"),
     )
 
 
 def lake_lines(objects: DataFrame) -> DataFrame:
     """Every line of every file, parsed on its own. ``id`` is null unless it holds a recipe."""
+    name = F.col("object_name")
+    batch_id = F.when(name.rlike(_BATCH_FOLDER), _unquote(F.regexp_extract(name, _BATCH_FOLDER, 1)))
     lines = objects.select(
         "object_name",
-        F.regexp_replace("object_name", _AROUND_BATCH_ID, "").alias("batch_id"),
+        batch_id.otherwise(F.regexp_replace(name, _AROUND_BATCH_ID, "")).alias("batch_id"),
         "written_at",
         F.posexplode(F.split("body", "\n")).alias("line_number", "line"),
     )
@@ -46,7 +54,7 @@ def restore(objects: DataFrame, catalog: Catalog) -> None:
     recipes = lake_lines(objects).where(F.col("id").isNotNull())
     key = F.concat_ws(":", F.lit("lake"), "object_name", "line_number").alias("doc_key")
     indexed_at = F.col("written_at").alias("indexed_at")
-    catalog.add(materialize(recipes.select(key, *RECIPE_FIELDS, "batch_id", indexed_at)))
+    catalog.add(Batch.of(recipes.select(key, *RECIPE_FIELDS, "batch_id", indexed_at)))
 
 
 def compact_by_week(objects: DataFrame, path: str) -> None:
@@ -114,3 +122,8 @@ def reconcile(objects: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise("equal")
     )
     return batches.withColumn("status", status).drop("has_object")
+
+
+def _unquote(text: Column) -> Column:
+    """Undo percent-encoding. In paths, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

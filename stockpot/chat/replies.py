@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from stockpot.chat.dialogs import completed_requests
 from stockpot.scratch import materialize
-from stockpot.search.index import SearchIndex
+from stockpot.search.index import Searchable
 from stockpot.search.ranking import HIT_COLUMNS, answer_requests
 
 REPLY = "request_id bigint, user_id bigint, doc_key string, id int, score double, reply string"
 
 
 def reply_to_requests(
-    requests: DataFrame, documents: DataFrame, index: SearchIndex | None = None
+    requests: DataFrame, documents: DataFrame, index: Searchable | None = None
 ) -> DataFrame:
     """Exactly one row of ``REPLY`` for each request."""
     answered = answer_requests(requests, documents, index)
@@ -21,7 +21,7 @@ def reply_to_requests(
 
 
 def reply_to_chat(
-    chat: DataFrame, documents: DataFrame, index: SearchIndex | None = None
+    chat: DataFrame, documents: DataFrame, index: Searchable | None = None
 ) -> DataFrame:
     """Exactly one row of ``REPLY`` for each dialog that a user completed."""
     return reply_to_requests(materialize(completed_requests(chat)), documents, index)

@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpot.audit.catalog import document_count, sample_documents
 from stockpot.audit.topic import listing_totals, message_listing
 from stockpot.catalog import lake_files
-from stockpot.chat.replies import REPLY, reply_to_chat
+from stockpot.chat.replies import reply_to_chat
 from stockpot.ingest.job import SCHEDULED_BATCH_ID, Bounded, Continuous, run_ingest
 from stockpot.ingest.publish import publish_recipes
 from stockpot.ingest.refresh import refresh_report, run_refresh
 from stockpot.plans.registry import named_queries
-from stockpot.search.index import SearchIndex
+from stockpot.scratch import scratch_folder
 from stockpot.search.ranking import answer_requests
+from stockpot.search.stored_index import StoredIndex
 from stockpot.session import build_session
-from stockpot.sources.batch_tables import AppendTable
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.tables import SCHEMAS
 from stockpot.sources.topic import RECIPES_TOPIC, FileTopic, KafkaTopic, Topic
-from stockpot.streaming.dialogs import reply_continuously
+from stockpot.streaming.late_dialogs import reply_continuously, reply_table
+
+log = logging.getLogger(__name__)
 
 _PATHS = {
     "catalog": "folder of the catalog",
@@ -32,7 +34,7 @@ _PATHS = {
     "checkpoint": "run continuously and keep the progress in this folder",
     "data": "folder of the input tables",
     "defaults": "Parquet table of the recipes that stand in for a failed fetch",
-    "files": "folder with one JSON lines file per batch",
+    "files": "a lake, or a folder with one JSON lines file per batch",
     "index": "folder of the search index",
     "lake": "folder of the lake",
     "output": "new folder for the result, as Parquet",
@@ -50,19 +52,22 @@ def setup_catalog(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Write the topic's valid recipes to the lake and the catalog."""
+    """Write the topic's valid recipes to the lake, the catalog and perhaps the search index."""
     stores = _topic(spark, args), Lake(spark, args.lake), Catalog(spark, args.catalog)
+    index = _stored_index(spark, args)
     if args.checkpoint:
-        run_ingest(*stores, Continuous(args.checkpoint, args.until_drained)).awaitTermination()
+        mode = Continuous(args.checkpoint, args.until_drained)
+        run_ingest(*stores, mode, index).awaitTermination()
     else:
-        print(run_ingest(*stores, Bounded(args.batch_id)), "valid recipes")
+        print(run_ingest(*stores, Bounded(args.batch_id), index), "valid recipes")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Publish landed API responses, ingest them, and report on each week."""
     stores = _topic(spark, args), Lake(spark, args.lake), Catalog(spark, args.catalog)
     responses = _read(spark, "api_responses", args.responses)
-    run_refresh(responses, _read(spark, "default_recipes", args.defaults), *stores)
+    defaults = _read(spark, "default_recipes", args.defaults)
+    run_refresh(responses, defaults, *stores, _stored_index(spark, args))
     _emit(refresh_report(responses, *stores).orderBy("week_start", ascending=False), args.output)
 
 
@@ -72,13 +77,13 @@ def republish(spark: SparkSession, args: Namespace) -> None:
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Fill a catalog from a folder of batch files."""
+    """Fill a catalog from a lake, or from a folder with one file per batch."""
     lake_files.restore(lake_files.read_objects(spark, args.files), Catalog(spark, args.catalog))
 
 
 def build_index(spark: SparkSession, args: Namespace) -> None:
-    """Store a search index of the catalog for later searches."""
-    SearchIndex.build(_documents(spark, args)).save(args.index)
+    """Create a search index of the catalog, or add the documents that it lacks."""
+    StoredIndex(spark, args.index).catch_up(_documents(spark, args))
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
@@ -89,15 +94,15 @@ def search(spark: SparkSession, args: Namespace) -> None:
 
 def reply(spark: SparkSession, args: Namespace) -> None:
     """Reply to every completed dialog of a chat log."""
-    documents, index = _documents(spark, args), _index(spark, args)
+    index = _index(spark, args)
     if args.checkpoint:
         reader = spark.readStream.option("maxBytesPerTrigger", args.batch_bytes)
         chat = reader.schema(SCHEMAS["chat_messages"]).parquet(args.chat)
-        replies = AppendTable(spark, args.output, REPLY)
-        reply_continuously(chat, documents, index, replies, args.checkpoint).awaitTermination()
+        replies, catalog = reply_table(spark, args.output), Catalog(spark, args.catalog)
+        reply_continuously(chat, catalog.read, index, replies, args.checkpoint).awaitTermination()
     else:
         chat = _read(spark, "chat_messages", args.chat)
-        _emit(reply_to_chat(chat, documents, index), args.output)
+        _emit(reply_to_chat(chat, _documents(spark, args), index), args.output)
 
 
 def audit_topic(spark: SparkSession, args: Namespace) -> None:
@@ -144,8 +149,8 @@ def _parser() -> ArgumentParser:
         return command
 
     add(setup_catalog, "catalog").add_argument("--table", help="also register it under this name")
-    add(refresh, "responses defaults lake catalog", "output", topic=True)
-    command = add(ingest, "lake catalog", "checkpoint", topic=True)
+    add(refresh, "responses defaults lake catalog", "index output", topic=True)
+    command = add(ingest, "lake catalog", "index checkpoint", topic=True)
     command.add_argument("--batch-id", default=SCHEDULED_BATCH_ID, help="for a bounded run")
     command.add_argument("--until-drained", action="store_true", help="stop after catching up")
     add(republish, "catalog", topic=True)
@@ -178,10 +183,18 @@ def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.read()
 
 
-def _index(spark: SparkSession, args: Namespace) -> SearchIndex:
-    if args.index:
-        return SearchIndex.load(spark, args.index)
-    return SearchIndex.build(_documents(spark, args))
+def _stored_index(spark: SparkSession, args: Namespace) -> StoredIndex | None:
+    return StoredIndex(spark, args.index) if args.index else None
+
+
+def _index(spark: SparkSession, args: Namespace) -> StoredIndex:
+    """The named index, with a warning if it trails the catalog, or else one for this job."""
+    if not (index := _stored_index(spark, args)):
+        index = StoredIndex(spark, scratch_folder(spark, "index"))
+        index.catch_up(_documents(spark, args))
+    elif (lacking := _documents(spark, args).count() - index.members.count()) > 0:
+        log.warning("the index lacks %s documents; run build-index to add them", lacking)
+    return index
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:

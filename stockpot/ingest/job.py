@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockpot.ingest.messages import valid_messages
 from stockpot.schemas import RECIPE_FIELDS
-from stockpot.scratch import materialize, materialize_table, short_lived_tables
+from stockpot.scratch import short_lived_tables
+from stockpot.search.stored_index import StoredIndex
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import Topic, distinct_messages
+from stockpot.sources.weekly import Batch
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +60,21 @@ class SinkFailure(RuntimeError):
 
 
 def run_ingest(
-    topic: Topic, lake: Lake, catalog: Catalog, mode: Bounded | Continuous = Bounded()
+    topic: Topic,
+    lake: Lake,
+    catalog: Catalog,
+    mode: Bounded | Continuous = Bounded(),
+    index: StoredIndex | None = None,
 ) -> int | StreamingQuery:
-    """Ingest the topic. Returns the number of valid recipes, or the running query if continuous."""
+    """Ingest the topic. Returns the number of valid recipes, or the running query if continuous.
+
+    With an ``index``, the next search in it finds the new recipes.
+    """
     if isinstance(mode, Bounded):
-        return ingest_messages(topic.read(), mode.batch_id, lake, catalog)
+        return ingest_messages(topic.read(), mode.batch_id, lake, catalog, index)
 
     def ingest_micro_batch(messages: DataFrame, number: int) -> None:
-        ingest_messages(messages, mode.batch_id(number), lake, catalog)
+        ingest_messages(messages, mode.batch_id(number), lake, catalog, index)
 
     writer = topic.read_stream().writeStream.foreachBatch(ingest_micro_batch)
     if mode.until_drained:
@@ -76,7 +84,8 @@ def run_ingest(
 
 def rescan_into_catalog(topic: Topic, catalog: Catalog, batch_id: str = "rescan") -> None:
     """Index the messages that the catalog lacks, wherever they lie. The lake is left alone."""
-    catalog.add(materialize_table(as_documents(topic.read(), batch_id), "batch"))
+    with short_lived_tables(catalog.spark):
+        catalog.add(Batch.of(as_documents(topic.read(), batch_id)))
 
 
 def as_documents(messages: DataFrame, batch_id: str | Column) -> DataFrame:
@@ -90,46 +99,33 @@ def as_documents(messages: DataFrame, batch_id: str | Column) -> DataFrame:
 
 
 def ingest_messages(
-    messages: DataFrame, batch_id: str | Column, lake: Lake, catalog: Catalog
+    messages: DataFrame,
+    batch_id: str | Column,
+    lake: Lake,
+    catalog: Catalog,
+    index: StoredIndex | None = None,
 ) -> int:
-    """Write the valid messages to the lake, then the catalog, and return their number.
+    """Add the valid messages to the lake, the catalog and any ``index``, and return their number.
 
-    A message that an earlier batch stored stays there. A batch that runs again keeps what it
-    stored before and adds the rest, so both stores hold each message once. If one store fails, the
-    other is still written before :class:`SinkFailure` is raised.
+    Each store takes only the messages that it lacks, so it holds each once, in the batch that first
+    brought it. If one store fails, the others are still written before :class:`SinkFailure` is
+    raised.
     """
-    with short_lived_tables(messages.sparkSession):
-        documents = materialize_table(as_documents(messages, batch_id), "batch")
-        counts = dict(documents.groupBy("batch_id").count().collect())
-        log.info("valid recipes by batch: %s", counts or "none, so nothing is written")
-        if counts:
-            _write_both(documents, list(counts), lake, catalog)
-        return sum(counts.values())
-
-
-def _write_both(documents: DataFrame, batch_ids: list[str], lake: Lake, catalog: Catalog) -> None:
+    stores = {"lake": lake, "catalog": catalog} | ({"index": index} if index else {})
     errors: dict[str, Exception] = {}
-    # Only the catalog knows what earlier batches stored. If it cannot even be read, the lake gets
-    # all the documents for now, and the retry replaces them.
-    lines, unseen = documents, None
-    with _attempt("catalog", errors):
-        unseen = materialize(catalog.unseen(documents))
-        stored = catalog.read().where(F.col("batch_id").isin(batch_ids))
-        lines = unseen.unionByName(stored.select(unseen.columns))
-    with _attempt("lake", errors):
-        # Rebalancing keeps every task from writing a small file for each of several batches.
-        lake.write(lines.hint("rebalance", "batch_id") if len(batch_ids) > 1 else lines)
-    if unseen is not None:
-        with _attempt("catalog", errors):
-            catalog.append(unseen)
+    with short_lived_tables(messages.sparkSession):
+        documents = as_documents(messages, batch_id)
+        if isinstance(batch_id, Column):
+            # Rebalancing keeps every task from writing a small file for each of several batches.
+            documents = documents.hint("rebalance", "batch_id")
+        batch = Batch.of(documents)
+        log.info("valid recipes: %s", batch.size or "none, so nothing is written")
+        for sink, store in stores.items() if batch.size else ():
+            try:
+                store.add(batch)
+            except Exception as error:
+                log.error("the %s sink failed: %s", sink, error)
+                errors[sink] = error
     if errors:
         raise SinkFailure(errors) from next(iter(errors.values()))
-
-
-@contextmanager
-def _attempt(sink: str, errors: dict[str, Exception]) -> Iterator[None]:
-    try:
-        yield
-    except Exception as error:
-        log.error("the %s sink failed: %s", sink, error)
-        errors[sink] = error
+    return batch.size

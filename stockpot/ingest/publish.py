@@ -10,8 +10,8 @@ from stockpot.ingest.responses import read_fetches
 from stockpot.schemas import RECIPE_FIELDS
 from stockpot.sources.topic import Topic, header, headers
 
-# Default recipes are a setting and travel with every task, so their number is checked.
-MAX_DEFAULT_RECIPES = 1000
+# Failed fetches are spread over so many copies of the default recipes.
+_DEFAULT_COPIES = 64
 
 
 def publish_recipes(recipes: DataFrame, topic: Topic) -> None:
@@ -30,10 +30,15 @@ def records_or_defaults(responses: DataFrame, defaults: DataFrame) -> DataFrame:
         "records",
         lambda record, pos: F.struct(pos.cast("bigint").alias("pos"), record.alias("record")),
     )
-    chosen = F.when(F.col("succeeded"), own).otherwise(_default_records(defaults))
-    return read_fetches(responses).select(
-        "fetch_id", "fetched_at", (~F.col("succeeded")).alias("from_default"), F.inline(chosen)
-    )
+    default = F.array(F.struct(F.col("slot").alias("pos"), _recipe_json().alias("record")))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(_DEFAULT_COPIES - 1)))
+    copies = defaults.select(copy.alias("copy"), default.alias("default"))
+    # Negative numbers keep the successful fetches spread out too, and match no copy.
+    lot, succeeded = F.hash("fetch_id"), F.col("succeeded")
+    wanted = F.when(succeeded, lot.bitwiseOR(-(1 << 31))).otherwise(F.pmod(lot, _DEFAULT_COPIES))
+    fetches = read_fetches(responses).withColumn("copy", wanted).join(copies, "copy", "left")
+    chosen = F.inline(F.when(succeeded, own).otherwise(F.col("default")))
+    return fetches.select("fetch_id", "fetched_at", (~succeeded).alias("from_default"), chosen)
 
 
 def publish_fetches(responses: DataFrame, defaults: DataFrame, topic: Topic) -> None:
@@ -74,11 +79,3 @@ def fetch_time() -> Column:
 
 def _recipe_json() -> Column:
     return F.to_json(F.struct(*RECIPE_FIELDS), {"ignoreNullFields": "false"})
-
-
-def _default_records(defaults: DataFrame) -> Column:
-    rows = defaults.select("slot", _recipe_json()).take(MAX_DEFAULT_RECIPES + 1)
-    if len(rows) > MAX_DEFAULT_RECIPES:
-        raise ValueError(f"there may be at most {MAX_DEFAULT_RECIPES} default recipes")
-    records = F.array(*(F.struct(F.lit(slot), F.lit(record)) for slot, record in rows))
-    return records.cast("array<struct<pos: bigint, record: string>>")

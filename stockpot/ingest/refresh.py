@@ -9,6 +9,7 @@ from stockpot.functions.periods import week_start
 from stockpot.ingest.job import Bounded, run_ingest
 from stockpot.ingest.publish import fetch_time, publish_fetches, published_records
 from stockpot.ingest.responses import read_fetches
+from stockpot.search.stored_index import StoredIndex
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import Topic
@@ -20,11 +21,17 @@ def weekly_batch_id(instant: Column | str) -> Column:
 
 
 def run_refresh(
-    responses: DataFrame, defaults: DataFrame, topic: Topic, lake: Lake, catalog: Catalog
+    responses: DataFrame,
+    defaults: DataFrame,
+    topic: Topic,
+    lake: Lake,
+    catalog: Catalog,
+    index: StoredIndex | None = None,
 ) -> None:
-    """Bring the topic and both stores up to date with ``responses``. It is safe to retry."""
+    """Bring the topic and the stores up to date with ``responses``. It is safe to retry."""
     publish_fetches(responses, defaults, topic)
-    run_ingest(topic, lake, catalog, Bounded(weekly_batch_id(F.coalesce(fetch_time(), "msg_ts"))))
+    weekly = Bounded(weekly_batch_id(F.coalesce(fetch_time(), "msg_ts")))
+    run_ingest(topic, lake, catalog, weekly, index)
 
 
 def refresh_report(responses: DataFrame, topic: Topic, lake: Lake, catalog: Catalog) -> DataFrame:

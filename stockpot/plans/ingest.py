@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpot.audit.catalog import copies_by_store, with_lake_copies
 from stockpot.audit.topic import lake_batch_report, message_listing, message_positions
+from stockpot.chat.dialogs import completed_requests
 from stockpot.functions.json_text import int_under
 from stockpot.functions.periods import utc_day
 from stockpot.ingest import drill, publish
@@ -17,10 +18,12 @@ from stockpot.ingest.job import Bounded, as_documents, rescan_into_catalog, run_
 from stockpot.ingest.messages import message_text, parse_messages, rejected_messages, valid_messages
 from stockpot.ingest.refresh import refresh_report, run_refresh, weekly_batch_id
 from stockpot.ingest.responses import unnest_records
+from stockpot.ingest.service import DATED_REPLY, serve_weeks
 from stockpot.operators.rows import union_all
 from stockpot.plans.workspace import Workspace
 from stockpot.schemas import RECIPE_FIELDS
 from stockpot.scratch import materialize
+from stockpot.sources.batch_tables import AppendTable
 from stockpot.sources.tables import Tables
 from stockpot.sources.topic import distinct_messages
 
@@ -148,6 +151,21 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_report(tables.responses, work.topic, work.lake, work.catalog)
 
 
+def ingest_and_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot's replies when each week's ingest extends the stored index that it answers from.
+
+    At the end the whole topic is ingested again, which changes no store.
+    """
+    tables, work = Tables(spark, data_dir), Workspace.new(spark, "service")
+    catalog, replies = work.catalog, AppendTable(spark, work.path("replies"), DATED_REPLY)
+    catalog.append(tables.documents)
+    work.index.catch_up(tables.documents)
+    requests = completed_requests(tables.chat)
+    serve_weeks(requests, tables.topic.read(), work.lake, catalog, work.index, replies)
+    run_ingest(tables.topic, work.lake, catalog, Bounded(weekly_batch_id("msg_ts")), work.index)
+    return replies.read()
+
+
 def lake_write_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a lake from the catalog, one batch for each week of indexing, and read it back."""
     documents, lake = Tables(spark, data_dir).documents, Workspace.new(spark, "lake").lake

@@ -92,9 +92,8 @@ def search_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot's outbox: one reply per request, addressed to its user, from a stored index."""
-    tables, path = Tables(spark, data_dir), Workspace.new(spark, "outbox").path("index")
-    SearchIndex.build(tables.documents).save(path)
-    index = SearchIndex.load(spark, path)
+    tables, index = Tables(spark, data_dir), Workspace.new(spark, "outbox").index
+    index.catch_up(tables.documents)
     answered = ranking.answer_requests(tables.requests, tables.documents, index)
     return answered.select("request_id", "user_id", F.isnotnull("id").alias("matched"), "reply")
 
@@ -153,6 +152,12 @@ def recipe_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.exposure(*_requests_and_index(spark, data_dir))
 
 
+def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how often and how high a search for a check's groceries finds its recipe."""
+    tables = Tables(spark, data_dir)
+    return review.weekly_quality(tables.checks, SearchIndex.build(tables.documents))
+
+
 def search_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the waiting messages into a copy of the catalog, and compare the best matches."""
     tables, catalog = Tables(spark, data_dir), Workspace.new(spark, "refreshed").catalog

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from stockpot.audit.catalog import copies_by_store, with_lake_copies
 from stockpot.audit.topic import message_positions
 from stockpot.catalog.upsert import RECIPE_COLUMNS
-from stockpot.chat.replies import REPLY
 from stockpot.ingest import drill
 from stockpot.ingest.job import Continuous, run_ingest
 from stockpot.operators.rows import union_all
 from stockpot.plans.workspace import Workspace
 from stockpot.schemas import LANDED_MESSAGE, REQUEST
-from stockpot.search.index import SearchIndex
 from stockpot.search.postings import PostingsStore
 from stockpot.sources.batch_tables import AppendTable
 from stockpot.sources.tables import Tables
-from stockpot.streaming import alerts, dialogs, recipes, requests, sessions
+from stockpot.streaming import alerts, dialogs, late_dialogs, recipes, requests, sessions
 from stockpot.streaming.replay import Replay, play, play_stateful
 from stockpot.streaming.sinks import for_each_batch
 
@@ -103,6 +101,15 @@ def dialog_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def dialog_late_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of the chat stream in arrival order, corrected whenever a message comes late."""
+    replay, work = _replay(spark, data_dir, "chat_messages"), Workspace.new(spark, "late-dialogs")
+    table = late_dialogs.request_table(spark, work.path("requests"))
+    job = partial(late_dialogs.track_requests, replay.stream(), work.checkpoint, table.upsert)
+    play(job, replay, restart=True)
+    return table.read()
+
+
 def dialog_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the chat stream when dialogs expire after half an hour of silence."""
     replay, work = _replay_chat(spark, data_dir), Workspace.new(spark, "expiring-dialogs")
@@ -116,9 +123,11 @@ def chat_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply to each request of the chat stream exactly once, across a restart."""
     replay, work = _replay_chat(spark, data_dir), Workspace.new(spark, "bot")
     documents = Tables(spark, data_dir).documents
-    index, table = SearchIndex.build(documents), AppendTable(spark, work.path("replies"), REPLY)
-    chat = replay.stream()
-    job = partial(dialogs.reply_continuously, chat, documents, index, table, work.checkpoint)
+    work.index.catch_up(documents)
+    table, chat = late_dialogs.reply_table(spark, work.path("replies")), replay.stream()
+    job = partial(
+        late_dialogs.reply_continuously, chat, lambda: documents, work.index, table, work.checkpoint
+    )
     play(job, replay, restart=True)
     return table.read()
 

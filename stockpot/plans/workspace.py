@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.scratch import scratch_folder
+from stockpot.search.stored_index import StoredIndex
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.topic import FileTopic
@@ -14,7 +15,7 @@ from stockpot.sources.topic import FileTopic
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder for one run's topic, lake, catalog, stream checkpoint and result tables."""
+    """A folder for one run's topic, lake, catalog, index, stream checkpoint and result tables."""
 
     spark: SparkSession
     folder: str
@@ -45,6 +46,10 @@ class Workspace:
     def catalog(self) -> Catalog:
         return Catalog(self.spark, self.path("catalog"))
 
+    @property
+    def index(self) -> StoredIndex:
+        return StoredIndex(self.spark, self.path("index"))
+
     @property
     def checkpoint(self) -> str:
         return self.path("checkpoint")

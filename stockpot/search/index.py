@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.fingerprints import fingerprint
@@ -19,9 +21,20 @@ from stockpot.search.postings import count_terms, recipe_texts
 SCORING = Scoring(lambda total, pair: bm25.to_score(total), bm25.TIES)
 
 
+class Searchable(Protocol):
+    """What ranking needs from an index, be it built for one job or stored."""
+
+    @property
+    def members(self) -> DataFrame:
+        """``profile``, ``id`` and ``doc_key`` of every document."""
+
+    def look_up(self, queries: DataFrame) -> TermSets:
+        """Set the distinct queries of :func:`as_queries` against the profiles, for ``SCORING``."""
+
+
 @dataclass(frozen=True)
 class SearchIndex:
-    """Build it once, then answer any number of tables of requests from it.
+    """An index that one job builds and then answers any number of tables of requests from.
 
     Every delivery of a recipe is a document of its own, so many documents have the same title and
     ingredients. They always score alike and are indexed together, as one *profile*.
@@ -41,16 +54,11 @@ class SearchIndex:
     @classmethod
     def build(cls, documents: DataFrame) -> SearchIndex:
         """Index the searched fields of ``documents``."""
-        searched = list(bm25.CLAUSES)
-        profile = fingerprint(*searched).alias("profile")
-        profiles = (
-            documents.groupBy(*searched)
-            .agg(F.count("*").alias("copies"), F.min(F.struct(*bm25.TIES)).alias("first"))
-            .select(*searched, profile, "copies", "first.*")
-        )
-        postings = count_terms(profiles, ["profile", "copies", *bm25.TIES], recipe_texts(searched))
-        postings = materialize_table(postings, "postings")
-        n, avgdl = _field_statistics(postings)
+        profile = fingerprint(*bm25.CLAUSES).alias("profile")
+        postings = materialize_table(profile_postings(documents, profile), "postings")
+        fields_used = postings.where("is_first").groupBy("field")
+        sizes = fields_used.agg(F.sum("copies"), F.expr("sum(copies * dl)"))
+        n, avgdl = (statistic(F.col("field")) for statistic in field_statistics(sizes))
         postings = postings.withColumn("weight", bm25.saturation(F.col("tf"), F.col("dl"), avgdl))
         terms = (
             postings.groupBy("field", "term")
@@ -60,16 +68,6 @@ class SearchIndex:
         members = documents.select(profile, *bm25.TIES, "indexed_at")
         return cls(members, postings, materialize_table(terms, "terms"))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SearchIndex:
-        """Open an index that :meth:`save` wrote."""
-        return cls(*(spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)))
-
-    def save(self, path: str) -> None:
-        """Write the index to a folder that does not hold one yet."""
-        for part in fields(self):
-            getattr(self, part.name).write.parquet(f"{path}/{part.name}")
-
     def look_up(
         self, queries: DataFrame, traits: Sequence[str] = (), values: Sequence[str] = ()
     ) -> TermSets:
@@ -119,13 +117,28 @@ def field_term() -> Column:
     return F.concat_ws(":", "field", "term").alias("term")
 
 
-def _field_statistics(postings: DataFrame) -> tuple[Column, Column]:
-    """Expressions for a row's ``field``: its documents with a token, and their mean length."""
-    fields_used = postings.where("is_first").groupBy("field")
-    sizes = fields_used.agg(F.sum("copies"), F.expr("sum(copies * dl)"))
-    n = avgdl = F.lit(None).cast("double")
-    # There is one row for each searched field.
-    for field, documents, words in sizes.collect():
-        n = F.when(F.col("field") == field, documents).otherwise(n)
-        avgdl = F.when(F.col("field") == field, words / documents).otherwise(avgdl)
-    return n, avgdl
+def profile_postings(documents: DataFrame, profile: Column) -> DataFrame:
+    """The searched terms of each ``profile``, with its ``copies`` and its first document."""
+    searched = list(bm25.CLAUSES)
+    profiles = (
+        documents.groupBy(*searched)
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*bm25.TIES)).alias("first"))
+        .select(*searched, profile, "copies", "first.*")
+    )
+    return count_terms(profiles, ["profile", "copies", *bm25.TIES], recipe_texts(searched))
+
+
+def field_statistics(sizes: DataFrame) -> tuple[Callable[[Column], Column], ...]:
+    """Look-ups of a field's ``n`` and ``avgdl``, from one row per field: documents and words."""
+    rows = sizes.collect()
+
+    def look_up(values: dict[str, float], field: Column) -> Column:
+        value = F.lit(None).cast("double")
+        for name, number in values.items():
+            value = F.when(field == name, number).otherwise(value)
+        return value
+
+    return (
+        partial(look_up, {field: documents for field, documents, _ in rows}),
+        partial(look_up, {field: words / documents for field, documents, words in rows}),
+    )

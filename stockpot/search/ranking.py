@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.cards import NO_MATCH_NOTICE, reply_text
-from stockpot.operators.overlap import TermSets
+from stockpot.operators.overlap import TermSets, entries_reaching
 from stockpot.operators.rows import top_rows
 from stockpot.operators.top_matches import top_matches
-from stockpot.scratch import materialize
+from stockpot.scratch import materialize, materialize_table
 from stockpot.search import bm25
-from stockpot.search.index import SCORING, SearchIndex, as_queries
+from stockpot.search.index import SCORING, Searchable, SearchIndex, as_queries
 
 HIT_COLUMNS = ("doc_key", "id", "score")
 
 
-def top_hits(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
+def top_hits(requests: DataFrame, index: Searchable, k: int = 10) -> DataFrame:
     """The ``k`` most relevant documents: each request's columns, ``rank`` and ``HIT_COLUMNS``."""
     queries = as_queries(requests)
     return queries.join(_rank_documents(index.look_up(queries), index, k), "query").drop("query")
@@ -37,12 +37,13 @@ def likely_top_hits(
     sets = index.look_up(queries, values=["df"])
     skippable = F.zip_with("left_gains", "left_dfs", lambda gain, df: F.when(df >= 3 * k, gain))
     reach = F.aggregate(F.array_compact(skippable), F.lit(0.0), lambda total, gain: total + gain)
-    left = materialize(sets.left.withColumn("left_need", reach * skipped_share).drop("left_dfs"))
+    left = sets.left.withColumn("left_entries", entries_reaching(reach * skipped_share))
+    left = materialize(left.drop("left_dfs"))
     ranked = _rank_documents(replace(sets, left=left), index, k)
     return queries.join(ranked, "query").drop("query")
 
 
-def best_matches(requests: DataFrame, index: SearchIndex) -> DataFrame:
+def best_matches(requests: DataFrame, index: Searchable) -> DataFrame:
     """Every request with the ``HIT_COLUMNS`` of its first hit, which are null if it has none."""
     queries = as_queries(requests)
     best = _rank_documents(index.look_up(queries), index, 1)
@@ -52,7 +53,7 @@ def best_matches(requests: DataFrame, index: SearchIndex) -> DataFrame:
 def answer_requests(
     requests: DataFrame,
     documents: DataFrame,
-    index: SearchIndex | None = None,
+    index: Searchable | None = None,
     notice: str = NO_MATCH_NOTICE,
 ) -> DataFrame:
     """:func:`best_matches` with exactly one ``reply`` each: the recipe's card, or ``notice``.
@@ -61,7 +62,8 @@ def answer_requests(
     """
     queries = as_queries(requests)
     index = index or SearchIndex.build(documents)
-    best = _rank_documents(index.look_up(queries), index, 1)
+    # Once stored, few winners are broadcast, and the catalog's texts need not be shuffled.
+    best = materialize_table(_rank_documents(index.look_up(queries), index, 1), "winners")
     texts = documents.select("doc_key", "title", "ingredients", "instructions")
     matched = queries.join(best.join(texts, "doc_key"), "query", "left")
     reply = reply_text(F.col("doc_key").isNotNull(), notice).alias("reply")
@@ -92,7 +94,7 @@ def top_recipes(requests: DataFrame, index: SearchIndex, k: int = 5) -> DataFram
     return queries.join(counted, "query").drop("query")
 
 
-def _rank_documents(sets: TermSets, index: SearchIndex, k: int) -> DataFrame:
+def _rank_documents(sets: TermSets, index: Searchable, k: int) -> DataFrame:
     """Rank profiles, then their members. The best documents all belong to the best profiles."""
     ranked = top_matches(sets, "query", SCORING, k, bm25.least_total())
     if k > 1:

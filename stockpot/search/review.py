@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.functions.periods import week_start
+from stockpot.scratch import materialize_table
 from stockpot.search import bm25
 from stockpot.search.index import SearchIndex, request_terms
 from stockpot.search.ranking import best_matches, top_hits
@@ -59,6 +61,45 @@ def exposure(requests: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
     return recipes.join(shown, "id", "left").fillna(0, ["best_for", "listed_for", "users"])
 
 
+def weekly_quality(checks: DataFrame, index: SearchIndex) -> DataFrame:
+    """Search for the groceries of each check of a known document, and look for its recipe.
+
+    Per week: the ``checks``, those with ``no_hit``, those whose recipe is ``found_first`` or
+    ``found_in_ten``, and in ``mrr`` the mean reciprocal rank, in which a miss counts 0.
+    """
+    searches = materialize_table(
+        checks.join(index.members, "doc_key").select(
+            "check_id",
+            week_start("checked_at").alias("week_start"),
+            F.col("id").alias("sought"),
+            F.array_join("have", ",").alias("groceries"),
+            F.lit("").alias("meal_type"),
+        )
+    )
+    position = F.min(F.when(F.col("id") == F.col("sought"), F.col("rank"))).alias("position")
+    found = (
+        top_hits(searches, index)
+        .groupBy("week_start", "check_id")
+        .agg(position)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("answered"),
+            F.count_if(F.col("position") == 1).alias("found_first"),
+            F.count("position").alias("found_in_ten"),
+            F.sum(1 / F.col("position")).alias("reciprocals"),
+        )
+    )
+    weeks = searches.groupBy("week_start").agg(F.count("*").alias("checks"))
+    return weeks.join(found, "week_start", "left").fillna(0).selectExpr(
+        "week_start",
+        "checks",
+        "checks - answered AS no_hit",
+        "found_first",
+        "found_in_ten",
+        "reciprocals / checks AS mrr",
+    )
+
+
 def best_match_changes(requests: DataFrame, old: SearchIndex, new: SearchIndex) -> DataFrame:
     """Each request's best recipe and score in two states of the catalog, and whether it changed."""
 

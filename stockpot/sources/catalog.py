@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from stockpot.schemas import CATALOG
 from stockpot.sources import files
+from stockpot.sources.weekly import Batch, WeeklyTable
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 class Catalog:
     """An append-only Parquet table keyed by ``doc_key``. It takes one writer at a time.
 
-    Batches are often a few dozen rows, so ``batch_id`` is a column and not a folder.
+    Batches are often a few dozen rows, so folders go by week of publication and not by batch.
     """
 
     spark: SparkSession
@@ -27,21 +29,21 @@ class Catalog:
 
     def exists(self) -> bool:
         """Whether the table has been created. An empty folder is no table."""
-        return files.exists(self.spark, self.path) and bool(self._scan().inputFiles())
+        return bool(files.list_names(self.spark, self.path))
 
     def ensure(self) -> bool:
         """Create the table unless it exists, and return whether it was created.
 
         An existing table is never changed. One with conflicting column types is refused.
         """
-        template = files.empty_table(self.spark, CATALOG)
         if not self.exists():
-            template.write.mode("append").parquet(self.path)
+            self._table.create()
             log.info("created the catalog at %s", self.path)
             return True
         stored = {column.name: column.dataType.simpleString() for column in self.stored_schema()}
         stored.setdefault("published_at", "timestamp")
-        conflicts = [name for name, kind in template.dtypes if stored.get(name) != kind]
+        expected = files.empty_table(self.spark, CATALOG).dtypes
+        conflicts = [name for name, kind in expected if stored.get(name) != kind]
         if conflicts:
             raise ValueError(f"the table at {self.path} is no catalog: it differs in {conflicts}")
         log.info("the catalog at %s already exists", self.path)
@@ -51,46 +53,36 @@ class Catalog:
         """Make the catalog available to SQL as ``table``, unless that name is taken."""
         self.ensure()
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, self.path, "parquet", StructType.fromDDL(CATALOG))
+            self.spark.catalog.createTable(
+                table, self.path, "parquet", StructType.fromDDL(CATALOG), recursiveFileLookup="true"
+            )
 
     def stored_schema(self) -> StructType:
         """The schema as the table's files state it."""
-        return self.spark.read.parquet(self.path).schema
+        return self.spark.read.parquet(self.path, recursiveFileLookup=True).schema
 
     def read(self) -> DataFrame:
         """All documents. A catalog that does not exist yet has none."""
-        if not files.exists(self.spark, self.path):
-            return files.empty_table(self.spark, CATALOG)
-        return self._scan()
-
-    def unseen(self, documents: DataFrame) -> DataFrame:
-        """Those of ``documents`` whose ``doc_key`` is not stored yet.
-
-        All deliveries of a message have the same time. So if the documents carry
-        ``published_at``, Parquet statistics skip the stored files of other periods.
-        """
-        stored = self.read()
-        if "published_at" in documents.columns:
-            micros = F.unix_micros("published_at")
-            span = documents.agg(F.min(micros), F.max(micros)).first()
-            first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-            published_at = F.col("published_at")
-            stored = stored.where(published_at.isNull() | published_at.between(first, last))
-        # Asked this way, Spark can broadcast a small batch's keys and need not shuffle the catalog.
-        repeats = stored.join(documents, "doc_key", "left_semi")
-        return documents.join(repeats, "doc_key", "left_anti")
+        return self._table.read()
 
     def append(self, documents: DataFrame) -> None:
         """Store documents that are known to be new, creating the table if need be."""
-        self.ensure()
         template = files.empty_table(self.spark, CATALOG)
         rows = template.unionByName(documents, allowMissingColumns=True).select(template.columns)
-        stamped = rows.withColumn("indexed_at", F.coalesce("indexed_at", F.current_timestamp()))
-        stamped.write.mode("append").parquet(self.path)
+        stamp = F.coalesce("indexed_at", F.current_timestamp())
+        self._checked_table.append(rows.withColumn("indexed_at", stamp))
+
+    def add(self, batch: Batch) -> None:
+        """Store the documents that are not stored yet. Adding them again touches no file."""
+        if (new := batch.missing_from(self._checked_table.read_weeks(batch.weeks))) is not None:
+            self.append(new)
 
-    def add(self, documents: DataFrame) -> None:
-        """Store the documents that are not stored yet. Adding them again changes nothing."""
-        self.append(self.unseen(documents))
+    @property
+    def _table(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, self.path, CATALOG)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(CATALOG).parquet(self.path)
+    @cached_property
+    def _checked_table(self) -> WeeklyTable:
+        """The table, set up before this object's first write and not before every one."""
+        self.ensure()
+        return self._table

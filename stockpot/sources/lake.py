@@ -6,29 +6,58 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpot.schemas import RECIPE, RECIPE_FIELDS
 from stockpot.sources import files
+from stockpot.sources.weekly import Batch, WeeklyTable, published_week
 
-_SCHEMA = f"{RECIPE}, batch_id string"
+_SCHEMA = f"{RECIPE}, batch_id string, part string"
+_KEYS = "doc_key string, batch_id string, published_at timestamp"
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A lake at any location that Spark can write to, such as an object store bucket."""
+    """A lake at any location that Spark can write to, such as an object store bucket.
+
+    Lines lie in ``batch_id=ID/part=PART``. They do not name their message, so the keys of the
+    ingested ones are listed in the hidden folder ``_keys``.
+    """
 
     spark: SparkSession
     path: str
 
+    def add(self, batch: Batch) -> None:
+        """Store the documents that are not stored yet. Adding them again touches no file.
+
+        A part is named after its week and the number of keys that its batch had in that week. Keys
+        are listed last. So a retry after a crash replaces the unlisted part, and no other.
+        """
+        keys = WeeklyTable(self.spark, f"{self.path}/_keys", _KEYS)
+        listed = keys.read_weeks(batch.weeks)
+        if (new := batch.missing_from(listed)) is None:
+            return
+        lines, earlier = new.withColumn("week", published_week()), F.lit(0)
+        if listed is not None:
+            counts = listed.groupBy("batch_id", published_week().alias("week")).count()
+            lines, earlier = lines.join(counts, ["batch_id", "week"], "left"), F.zeroifnull("count")
+        self.write(lines.withColumn("part", F.concat_ws("-", "week", earlier)))
+        keys.append(new.select("doc_key", "batch_id", "published_at"))
+
     def write(self, recipes: DataFrame) -> None:
-        """Store recipes under their ``batch_id``. A batch that is written again replaces itself."""
-        write_json_lines(recipes.select(*RECIPE_FIELDS, "batch_id"), self.path, "batch_id")
+        """Store recipes under their ``batch_id``. A ``part`` that is written again replaces itself.
+
+        Without that column, each batch is one part.
+        """
+        part = F.col("part") if "part" in recipes.columns else F.lit("whole")
+        lines = recipes.select(*RECIPE_FIELDS, "batch_id", part.alias("part"))
+        write_json_lines(lines, self.path, "batch_id", "part")
 
     def read(self) -> DataFrame:
         """Every line of the lake as a recipe, with its ``batch_id``."""
         if not files.exists(self.spark, self.path):
-            return files.empty_table(self.spark, _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).json(self.path)
+            return files.empty_table(self.spark, _SCHEMA).drop("part")
+        return self.spark.read.schema(_SCHEMA).json(self.path).drop("part")
 
     def batch_ids(self) -> list[str]:
         """The batches under which the lake holds anything."""
@@ -36,10 +65,10 @@ class Lake:
         return [unquote(folder.removeprefix("batch_id=")) for folder in folders]
 
 
-def write_json_lines(rows: DataFrame, path: str, folder_column: str) -> None:
+def write_json_lines(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """Write rows without their null fields, replacing only the folders that they belong in."""
     (
-        rows.write.partitionBy(folder_column)
+        rows.write.partitionBy(*folder_columns)
         .mode("overwrite")
         .options(partitionOverwriteMode="dynamic", ignoreNullFields=True)
         .json(path)

@@ -1,10 +1,11 @@
-"""The bot over a live chat stream: dialogs that span micro-batches, and a reply to each request.
+"""Dialogs over an ordered chat stream, with one row of state per user.
 
 Each micro-batch goes through the same fold as a stored log, after the open dialogs of its users.
 That fold spreads a very busy user over many tasks, which Spark's keyed state cannot do.
 
 Messages may come in any order within a micro-batch, but a user's messages must be in order across
 micro-batches, as in a topic keyed by user. One that is not newer than the user's last is a repeat.
+A source that cannot promise this order needs :mod:`stockpot.streaming.late_dialogs`.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpot.chat.dialogs import dialog_moves, fold_moves, requests_of, with_timeouts
-from stockpot.chat.replies import reply_to_requests
 from stockpot.chat.rules import ANSWER, QUESTIONS, START
 from stockpot.functions.periods import seconds_between
 from stockpot.scratch import materialize
-from stockpot.search.index import SearchIndex
-from stockpot.sources.batch_tables import AppendTable, UpsertTable
+from stockpot.sources.batch_tables import UpsertTable
 from stockpot.streaming.sinks import for_each_batch
 
 
@@ -62,17 +61,6 @@ def follow_dialogs(
     return for_each_batch(dialog_moves(chat), checkpoint, advance)
 
 
-def reply_continuously(
-    chat: DataFrame, documents: DataFrame, index: SearchIndex, table: AppendTable, checkpoint: str
-) -> StreamingQuery:
-    """Answer each micro-batch's requests from ``index``, and append the replies to ``table``."""
-
-    def reply(requests: DataFrame, number: int) -> None:
-        table.append(reply_to_requests(requests, documents, index), number)
-
-    return follow_dialogs(chat, checkpoint, reply)
-
-
 def _unseen(moves: DataFrame, known: DataFrame) -> DataFrame:
     newer = "last IS NULL OR struct(ts, event_id) > last"
     return moves.distinct().join(known, "user_id", "left").where(newer).select(moves.columns)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockpot.chat.dialogs import completed_requests, dialogs
-from stockpot.chat.rules import QUESTIONS
+from stockpot.chat.rules import IDLE, QUESTIONS, Walk, next_stage
 from stockpot.chat.usage import active_users
 from stockpot.plans import streams
 from stockpot.plans import chat as chat_queries
-from stockpot.schemas import CHAT_MESSAGE, REQUEST
+from stockpot.schemas import CHAT_MESSAGE, DOCUMENT, REQUEST
 from stockpot.sources.batch_tables import AppendTable
+from stockpot.streaming import late_dialogs
 from stockpot.streaming.dialogs import dialog_state, follow_dialogs
 from stockpot.streaming.replay import Replay, play
 from tests import brute_force
@@ -43,6 +48,18 @@ def chat(spark):
     return frame(spark, 2 * rows[::-1], CHAT_MESSAGE)
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=20), min_size=1, max_size=4))
+def test_the_vectorised_walk_meets_the_stages_of_a_plain_loop(moves_by_user):
+    messages = []
+    for user, moves in enumerate(moves_by_user):
+        stages = accumulate(moves, next_stage, initial=IDLE)
+        messages += [(user, move, stage) for move, stage in zip(moves, stages)]
+    users, moves, stages = np.array(messages).T
+    _, met, _ = Walk(users, np.arange(len(users)), moves).follow((-1, 3, 99))
+    assert met.tolist() == stages.tolist()
+
+
 def test_conversations_in_batch(chat, many_partitions):
     assert_same_rows(completed_requests(chat).select("user_id", *QUESTIONS), REQUESTS)
 
@@ -70,6 +87,38 @@ def test_a_repeat_in_a_later_micro_batch_is_no_answer(spark, work):
     assert rows_of(table.read(), *QUESTIONS) == [tuple("abcd")]
 
 
+def test_late_messages_add_correct_and_withdraw_requests(spark, work):
+    def turns(user: int, *texts: str) -> list[tuple]:
+        return [(10 * user + n, user, at(days=n), text) for n, text in enumerate(texts)]
+
+    added = turns(1, "/start", *"abcd")
+    shifted = turns(2, "/start", *"abcde")
+    withdrawn = turns(3, "/start", "/cancel", *"abcd")
+    changed = turns(4, "/start", "x", "/cancel", "/start", *"abcd")
+    late = [added[0], shifted[1], withdrawn[1], *changed[2:5]]
+    on_time = [row for row in added + shifted + withdrawn + changed if row not in late]
+    table = late_dialogs.request_table(spark, work.path("requests"))
+    job = partial(late_dialogs.track_requests, checkpoint=work.checkpoint, on_changes=table.upsert)
+    run_batches(work, CHAT_MESSAGE, [on_time, late + on_time[::2]], job)
+    early = [(25, *"bcde"), (35, *"abcd"), (47, *"xbcd")]
+    assert rows_of(table.read(before=1), "request_id", *QUESTIONS) == early
+    assert rows_of(table.read(), "request_id", *QUESTIONS) == [(n, *"abcd") for n in (14, 24, 47)]
+
+
+def test_a_late_cancel_withdraws_the_reply(spark, work):
+    documents = frame(spark, [("doc", 7, "Stew", ["a"])], DOCUMENT)
+    work.index.catch_up(documents)
+    turns = [(n, 1, at(n), text) for n, text in enumerate(["/start", "/cancel", *"abcd"])]
+    table = late_dialogs.reply_table(spark, work.path("replies"))
+
+    def job(chat):
+        stores = lambda: documents, work.index, table, work.checkpoint
+        return late_dialogs.reply_continuously(chat, *stores)
+
+    run_batches(work, CHAT_MESSAGE, [turns[:1] + turns[2:], turns], job)
+    assert rows_of(table.read(before=1), "id") == [(7,)] and table.read().isEmpty()
+
+
 def test_a_crash_after_the_output_repeats_no_request(spark, chat, work):
     replay, table = Replay.by_time(chat, "ts"), AppendTable(spark, work.path("requests"), REQUEST)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from stockpot.audit.catalog import copies_by_store
+from stockpot.catalog import lake_files
 from stockpot.ingest import publish
 from stockpot.ingest.job import Bounded, Continuous, SinkFailure, ingest_messages, run_ingest
 from stockpot.ingest.messages import rejected_messages, valid_messages
@@ -21,6 +22,7 @@ from stockpot.sources.catalog import Catalog
 from stockpot.sources.lake import Lake
 from stockpot.sources.tables import SCHEMAS
 from stockpot.sources.topic import KafkaTopic
+from stockpot.sources.weekly import WeeklyTable
 from tests.support import assert_same_rows, at, frame, message, rows_of
 
 VALID = {
@@ -72,7 +74,7 @@ def test_rejected_messages_keep_their_bytes(spark, reason):
 
 def test_lake_lines_are_json_without_null_fields(spark, work):
     ingest_messages(messages(spark, [b'{"id":1,"title":"A"}']), "first", work.lake, work.catalog)
-    files = Path(work.lake.path, "batch_id=first").glob("*.json")
+    files = Path(work.lake.path, "batch_id=first").rglob("*.json")
     assert [json.loads(file.read_text()) for file in files] == [{"id": 1, "title": "A"}]
 
 
@@ -137,10 +139,94 @@ def test_a_later_refresh_adds_only_the_new_fetches(spark, work):
     assert stored(work) == [("2025-03-02", 1), ("2025-03-02", 1), ("2025-03-09", 99)]
 
 
-def test_too_many_default_recipes_are_refused(odd, monkeypatch):
-    monkeypatch.setattr(publish, "MAX_DEFAULT_RECIPES", 1)
-    with pytest.raises(ValueError, match="at most 1"):
-        publish.records_or_defaults(odd.responses, odd.defaults)
+def test_any_number_of_default_recipes_is_published(spark):
+    fetches = [(1, at(), 200, '{"recipes":[{"id":1}]}'), (2, at(), 503, None), (3, at())]
+    responses = frame(spark, fetches, SCHEMAS["api_responses"])
+    defaults = frame(spark, [(slot, slot) for slot in range(3000)], SCHEMAS["default_recipes"])
+    records = publish.records_or_defaults(responses, defaults)
+    assert rows_of(records.groupBy("fetch_id").count()) == [(1, 1), (2, 3000), (3, 3000)]
+
+
+def test_a_rerun_touches_no_file_and_a_new_week_neither_reads_nor_rewrites_an_old_one(spark, work):
+    def written() -> dict[Path, int]:
+        paths = Path(work.folder).rglob("*part-*")
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    ingest_messages(recipes(spark, 1, 2), "a", work.lake, work.catalog, work.index)
+    before = written()
+    ingest_messages(recipes(spark, 1, 2), "a", work.lake, work.catalog, work.index)
+    assert written() == before
+
+    for path in Path(work.folder).rglob("week=2025-03-02/part-*"):
+        # Made-up damage, which any read of the old week would trip over.
+        path.write_text("unreadable")
+    before, later = written(), frame(spark, [message(3, b'{"id":3}', at(days=7))], LANDED_MESSAGE)
+    for _ in range(2):
+        ingest_messages(later, "a", work.lake, work.catalog)
+    assert before.items() < written().items() and work.lake.read().count() == 3
+
+
+def test_a_repeat_during_a_catalog_outage_stays_out_of_the_lake(spark, work):
+    ingest_messages(recipes(spark, 1), "a", work.lake, work.catalog)
+    with patch.object(Catalog, "stored_schema", side_effect=OSError("unreachable")):
+        with pytest.raises(SinkFailure, match="the catalog sink failed"):
+            ingest_messages(recipes(spark, 1), "b", work.lake, work.catalog)
+    ingest_messages(recipes(spark, 1), "b", work.lake, work.catalog)
+    assert stored(work) == [("a", 1)]
+
+
+def test_a_crash_between_the_lakes_lines_and_keys_repeats_nothing(spark, work):
+    ingest_messages(recipes(spark, 1), "a", work.lake, work.catalog)
+    with patch.object(WeeklyTable, "append", side_effect=OSError("power cut")):
+        with pytest.raises(SinkFailure):
+            ingest_messages(recipes(spark, 1, 2), "a", work.lake, work.catalog)
+    ingest_messages(recipes(spark, 1, 2, 3), "a", work.lake, work.catalog)
+    assert stored(work) == [("a", 1), ("a", 2), ("a", 3)]
+
+
+def test_a_catalog_is_restored_from_its_own_lake(spark, work):
+    for batch_id, ids in [("a", [1, 2]), ("b/c d+=%20", [3]), ("a", [4])]:
+        ingest_messages(recipes(spark, *ids), batch_id, work.lake, work.catalog)
+    restored = Catalog(spark, work.path("restored"))
+    for _ in range(2):
+        lake_files.restore(lake_files.read_objects(spark, work.lake.path), restored)
+    assert rows_of(restored.read(), "batch_id", "id") == stored(work)
+    assert len(set(rows_of(restored.read(), "doc_key"))) == 4
+
+
+class RecordingConnector:
+    """Stands in for Spark's reader or writer, since there is no broker in tests."""
+
+    def __init__(self):
+        self.settings, self.load, self.save = {}, Mock(), Mock()
+
+    def options(self, **settings):
+        self.settings |= settings
+        return self
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+    def format(self, name):
+        return self.options(format=name)
+
+    def mode(self, name):
+        return self.options(mode=name)
+
+
+def test_kafka_is_read_from_the_earliest_offset_and_written_to_the_named_topic(spark):
+    session = Mock(read=RecordingConnector(), readStream=RecordingConnector())
+    outgoing = Mock(**{"select.return_value.write": RecordingConnector()})
+    topic = KafkaTopic(session, "broker.invalid:9092", "soups", {"kafka.client.id": "tests"})
+    topic.read()
+    topic.read_stream()
+    topic.publish(outgoing)
+    common = {"format": "kafka", "kafka.bootstrap.servers": topic.brokers, **topic.options}
+    reading = dict(common, subscribe="soups", startingOffsets="earliest", includeHeaders=True)
+    assert session.readStream.settings == reading
+    assert session.read.settings == {**reading, "endingOffsets": "latest"}
+    assert outgoing.select().write.settings == {**common, "topic": "soups", "mode": "append"}
+    outgoing.select().write.save.assert_called_once_with()
 
 
 def test_setup_refuses_a_foreign_table_and_leaves_it_alone(spark, work):

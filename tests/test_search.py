@@ -5,12 +5,23 @@ from __future__ import annotations
 import pytest
 
 from stockpot.functions.cards import NO_MATCH_NOTICE
-from stockpot.plans import ingest, search
+from stockpot.ingest.job import as_documents
+from stockpot.plans import ingest, ingredients, search
 from stockpot.schemas import DOCUMENT
+from stockpot.search import stored_index
 from stockpot.search.index import SearchIndex
-from stockpot.search.ranking import answer_requests, top_hits
+from stockpot.search.ranking import HIT_COLUMNS, answer_requests, likely_top_hits, top_hits
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, records, rows_of, several_waves
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    plans_for_huge_inputs,
+    records,
+    rows_of,
+    several_waves,
+    sql_result,
+)
 
 RECIPES = [
     (1, "Plain Pancake", ["egg", "flour", "milk"]),
@@ -85,3 +96,47 @@ def test_hasty_search_lists_true_hits_and_misses_few(tables):
         assert listed == [hit for hit in hits if hit in listed]
         good += sum(score >= hits[:10][-1][2] for _, _, score in listed)
     assert good >= 0.9 * len(found)
+
+
+@pytest.mark.parametrize(
+    "query", [search.search_top_hits_approx, ingredients.more_like_this_approx]
+)
+def test_approximate_results_do_not_depend_on_the_plan(provided, query):
+    usual = query(provided.spark, provided.folder).toArrow()
+    with plans_for_huge_inputs():
+        assert_same_rows(query(provided.spark, provided.folder), usual)
+
+
+def test_hasty_search_fills_lists_whose_hits_all_match_one_common_word(spark, as_if_huge):
+    staples = ["salt", "egg", "milk", "rice"]
+    documents = [(f"doc:{n}", n, None, [staples[n % 4], f"own{n}"]) for n in range(200)]
+    asked = [(n, ", ".join([*staples, f"q{n}"])) for n in range(50)]
+    requests = frame(spark, asked, "request_id bigint, groceries string, meal_type string")
+    hits = likely_top_hits(requests, SearchIndex.build(frame(spark, documents, DOCUMENT)))
+    assert hits.count() == 10 * len(asked)
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_an_index_grown_in_steps_ranks_like_a_rebuild(odd, work, request, monkeypatch, huge):
+    for share in (1, 3):
+        work.index.catch_up(odd.documents.where(f"pmod(hash(doc_key), 3) < {share}"))
+    if huge:
+        request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(stored_index, "SCAN_FILTER_TERMS", 0)
+    hits = top_hits(odd.requests, work.index).select("request_id", "rank", *HIT_COLUMNS)
+    assert_same_rows(hits, sql_result("search_top_hits", odd.folder))
+
+
+def test_each_week_is_answered_from_what_earlier_weeks_ingested(odd):
+    stored = records(odd.documents)
+    known = {row["doc_key"] for row in stored}
+    published = records(as_documents(odd.topic.read(), "any"))
+    expected = []
+    for request in sql_result("dialog_requests", odd.folder).to_pylist():
+        sunday = at(days=(request["requested_at"] - at()).days // 7 * 7)
+        added = [d for d in published if d["published_at"] < sunday and d["doc_key"] not in known]
+        (hits,) = brute_force.hits([request], stored + added).values()
+        expected.append((request["request_id"], len(known) + len(added), *[*hits, [None] * 3][0]))
+    assert len({row[1] for row in expected}) > 2
+    replies = ingest.ingest_and_reply(odd.spark, odd.folder)
+    assert_same_rows(replies.select("request_id", "visible_docs", *HIT_COLUMNS), expected)
