@@ -30,8 +30,10 @@ def candidate_pools(texts: DataFrame, width: int, percent: int, signatures: floa
     """
     shards = int(signatures // SIGNATURES_PER_SHARD) + 1
     sign = partial(_signature_packets, width=width, percent=percent, shards=shards)
+    # Packets depend on which rows share a chunk, so a task that runs again needs the same order.
     shared = (
-        texts.mapInArrow(sign, _PACKET)
+        texts.sortWithinPartitions("doc")
+        .mapInArrow(sign, _PACKET)
         .groupBy("shard")
         .applyInArrow(_shared_signatures, "signature bigint, doc bigint, slack int")
     )
