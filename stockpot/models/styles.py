@@ -32,7 +32,8 @@ def _assign(sets: DataFrame, styles: int, seed: int) -> DataFrame:
     vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counted))
     # Nearly all recipes are equally far apart, so spreading out the first centres gains nothing.
     learner = KMeans(k=styles, initMode="random", maxIter=40, seed=seed)
-    learner.setParams(weightCol="recipes", predictionCol="cluster")
+    # The block solver fails if there are fewer distinct recipes than styles.
+    learner.setParams(weightCol="recipes", predictionCol="cluster", solver="row")
     return learner.fit(vectors).transform(vectors).select(*sets.columns, "cluster")
 
 
