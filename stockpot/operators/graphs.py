@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.scratch import materialize, materialize_table
@@ -35,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if merges and edges.isEmpty():
             break
-        end_a_wins = F.xxhash64("a", F.lit(salt)) <= F.xxhash64("b", F.lit(salt))
+        end_a_wins = _priority("a", salt) <= _priority("b", salt)
         merge = materialize_table(
             edges.withColumn("winner", F.when(end_a_wins, F.col("a")).otherwise(F.col("b")))
             .select(F.explode(F.array("a", "b")).alias("node"), "winner")
             .groupBy("node")
-            .agg(F.min_by("winner", F.xxhash64("winner", F.lit(salt))).alias("component")),
+            .agg(F.min_by("winner", _priority("winner", salt)).alias("component")),
             "merges",
         )
         merges.append(merge)
@@ -109,6 +109,11 @@ def _flow_once(flows: DataFrame, masses: DataFrame) -> DataFrame:
     )
 
 
+def _priority(node: str, salt: int) -> Column:
+    """The first pass goes by the nodes themselves, as many graphs are stars around the lowest."""
+    return F.xxhash64(node, F.lit(salt)) if salt else F.col(node)
+
+
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into, if they were."""
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("merged_into"))

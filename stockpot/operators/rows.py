@@ -49,6 +49,15 @@ def join_skewed(rows: DataFrame, summary: DataFrame, on, how: str = "inner") ->
     return rows.join(materialize_table(summary, "summary"), on, how)
 
 
+def join_grouped(rows: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+    """:func:`join_skewed` for narrow ``rows``, which cost less to shuffle than a table to write.
+
+    Passing the summary through a generator hides how it is partitioned. Both sides are then
+    shuffled anew, and Spark is free to split a hot key.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), on, how)
+
+
 def key_filter(keys: DataFrame) -> DataFrame:
     """Prepare numeric ``keys`` for a semi or anti join with a table of wide rows.
 
