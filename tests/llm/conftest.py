@@ -22,9 +22,9 @@ def corpus() -> str:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    """Odd texts, some of them twice, one very long text, and benchmark items that quote them."""
+    """Odd texts, some of them twice, one long text, and benchmark items that quote them."""
     rng = random.Random(8)
-    long_text = prose(rng, 20_000, "abc")
+    long_text = prose(rng, 2000, "abc")
     texts = [*ODD_TEXTS, *ODD_TEXTS[::2], long_text, "la " * 300, *(prose(rng, 60) for _ in "abc")]
     sources = [None, "a", "a", "b"]
     docs = [(n - 3, text, "en", sources[n % 4], None) for n, text in enumerate(texts)]

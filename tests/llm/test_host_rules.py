@@ -21,6 +21,7 @@ def test_signals_of_worked_examples(spark):
         None: (0, 0, 0, 0, 0),
         "a a a": (3, 3, 0, 0, 0),
         "a a a a": (4, 4, 0, 0, 4),
+        "a b\n" * 100_000 + "end": (200_001, 200_003, 0, 99_999, 200_000),
         "a b c x a b c A b c": (10, 10, 0, 0, 6),
         "🍋#\n \n🍋#\n \n🍋#\r\n<\u00a0>": (4, 9, 5, 1, 0),
     }
