@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,11 +112,14 @@ def lake_batch_report(rows: DataFrame, batch_id: Column, lake: Lake) -> DataFram
             F.count("ingredients").alias("lines_with_ingredients"),
         )
     )
+    folders = pa.table({"batch_id": pa.array(lake.batch_ids(), pa.string())})
+    written = rows.sparkSession.createDataFrame(folders).withColumn("written", F.lit(True))
     return (
         batches.agg(F.count("*").alias("messages"))
         .join(lines, "batch_id", "left")
+        .join(written, "batch_id", "left")
         .fillna(0)
-        .withColumn("written", F.col("batch_id").isin(lake.batch_ids()))
+        .fillna(False)
     )
 
 

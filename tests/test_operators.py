@@ -25,6 +25,7 @@ from stockpot.operators.ordered import (
     runs,
 )
 from stockpot.operators.overlap import Scoring, TermSets
+from stockpot.operators.rows import join_grouped
 from stockpot.operators.tiles import SharedElements, Tiles, best_cells
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
@@ -43,6 +44,18 @@ def test_a_hot_group_is_spread_over_slices(spark, many_partitions, skewed):
     assert max(count for _, count in rows_of(sizes)) < len(skewed) / 4
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_summary(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = session.range(50_000).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
+    joined = join_grouped(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_runs_continue_across_slices(spark, many_partitions, skewed):
     expected = []
     for key in "abc":
