@@ -43,14 +43,12 @@ class Batch:
 
     def missing_from(self, stored: DataFrame | None) -> DataFrame | None:
         """The documents whose ``doc_key`` is not ``stored``, or None if there are none."""
-        if stored is None:
-            return self.documents if self.size else None
-        # Asked this way, Spark can broadcast a small batch's keys and need not shuffle the store.
-        repeats = stored.select("doc_key").join(self.documents, "doc_key", "left_semi")
-        known = repeats.count()
-        if known == self.size:
-            return None
-        return self.documents.join(repeats, "doc_key", "left_anti") if known else self.documents
+        new = self
+        if stored is not None:
+            # Asked this way, Spark can broadcast a small batch's keys and not shuffle the store.
+            repeats = stored.select("doc_key").join(self.documents, "doc_key", "left_semi")
+            new = Batch.of(self.documents.join(repeats, "doc_key", "left_anti"))
+        return new.documents if new.size else None
 
 
 @dataclass(frozen=True)
