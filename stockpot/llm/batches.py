@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,7 +18,9 @@ from stockpot.llm.arrays import offsets_of
 from stockpot.operators.rows import evaluate_once
 
 # Kernels need some thirty times the size of their text as working memory.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable(text_column: str) -> Column:
@@ -26,11 +28,26 @@ def readable(text_column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(text_column).cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one chunk at a time, unless it has a limit of its own.
+
+    By default a batch holds up to 64 MB of text, of which both sides keep several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Divide ``texts`` into runs that exceed ``chunk_bytes`` by at most their last text."""
+    """Divide ``texts`` into runs that exceed ``chunk_bytes`` by at most their last text.
+
+    After each run, Arrow hands the memory that it has freed back to the system. Python workers
+    outlive their tasks and would otherwise keep the most that any kernel ever needed.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // chunk_bytes)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -40,6 +57,7 @@ def annotate(
 
     Only the text travels to Python, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm.arrays import offsets_of, owners_of, ranges
-from stockpot.llm.batches import chunks, readable
+from stockpot.llm.batches import chunks, limit_arrow_batches, readable
 from stockpot.llm.tokenizing import TOKEN_TYPE, Vocabulary
 
 GROUP_TEXT_BYTES = 16 << 20
@@ -48,6 +48,7 @@ def pack_documents(
     repeated. The id comes back as ``doc_id`` and other columns are dropped. Pieces of equal length
     are placed by id and start, so the result does not depend on partitioning.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), readable(text_column).alias("text"))
     groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_text_bytes + 1
     piece = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE}"
@@ -61,8 +62,10 @@ def pack_documents(
         pieces = pieces.append_column("sequence_id", [windows * groups + key[0].as_py()])
         return pieces.append_column("offset", [offsets])
 
+    # With a fixed row order, a task that runs again deals repeated rows to the same groups.
     return (
-        texts.mapInArrow(cut, f"{piece}, repeat bigint")
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(cut, f"{piece}, repeat bigint")
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "repeat"), F.lit(groups)))
         .groupBy("group")
         .applyInArrow(place, f"{piece}, sequence_id bigint, offset bigint")

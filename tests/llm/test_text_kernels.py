@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockpot.llm import words
-from stockpot.llm.batches import annotate, chunks
+from stockpot.llm.batches import CHUNK_BYTES, annotate, chunks, limit_arrow_batches
 from stockpot.llm.sampling import SampleBound
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, frame
@@ -46,6 +46,16 @@ def test_chunks_cover_all_texts_and_never_cut_one():
     assert [len(texts[chunk]) for chunk in chunks(texts, 10)] == [2, 2, 2]
 
 
+def test_python_gets_about_one_chunk_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    limit_arrow_batches(spark)
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 10000)")
+    assert max(texts.mapInArrow(sizes, "size bigint").collect()).size < 1.1 * CHUNK_BYTES
+
+
 def test_annotating_replaces_only_its_own_columns_and_mends_broken_bytes(spark):
     rows = frame(spark, [(b"ab\xff", 1, "x"), (None, 2, "x")], "raw binary, `a.b` int, N string")
     docs = rows.selectExpr("string(raw) AS body", "`a.b`", "N")
