@@ -15,7 +15,7 @@ from stockpot.llm import partenum
 from stockpot.llm.arrays import bucket_of, mix, run_starts
 from stockpot.llm.batches import chunks
 from stockpot.llm.shingles import ShingleSets
-from stockpot.operators.rows import join_skewed
+from stockpot.operators.rows import join_grouped
 from stockpot.scratch import materialize_table
 
 SIGNATURES_PER_SHARD = 1 << 20
@@ -91,7 +91,7 @@ def _telling_buckets(shared: DataFrame) -> DataFrame:
     identity = F.xxhash64(F.min("doc"), F.bit_xor(F.xxhash64("doc"))).alias("bucket")
     buckets = shared.groupBy("signature").agg(F.count("*").alias("members"), identity)
     memberships = (
-        join_skewed(shared, buckets, "signature")
+        join_grouped(shared, buckets, "signature")
         .groupBy("doc", "slack", "members", "bucket")
         .agg(F.count("*").alias("signatures"))
     )
@@ -111,7 +111,7 @@ def _merge_buckets(memberships: DataFrame) -> DataFrame:
         .where("leader < last")
     )
     lowest = F.min("leader").over(Window.partitionBy("doc")).alias("lowest")
-    near = join_skewed(memberships, leaders, "bucket").select("bucket", "doc", lowest)
+    near = join_grouped(memberships, leaders, "bucket").select("bucket", "doc", lowest)
     near = materialize_table(near, "buckets")
     pools = near.groupBy("bucket").agg(F.min("lowest").alias("pool"))
-    return join_skewed(near, pools, "bucket").select("pool", "doc").distinct()
+    return join_grouped(near, pools, "bucket").select("pool", "doc").distinct()

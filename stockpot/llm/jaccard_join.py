@@ -23,7 +23,7 @@ from stockpot.llm.candidates import candidate_pools
 from stockpot.llm.partenum import expected_signatures
 from stockpot.llm.shingles import ShingleSets
 from stockpot.operators.graphs import connected_components
-from stockpot.operators.rows import join_skewed, key_filter
+from stockpot.operators.rows import join_grouped, key_filter
 from stockpot.scratch import materialize_table
 
 # A block holds about so many shingles, or so many sets if they are small.
@@ -105,8 +105,8 @@ class JaccardJoin:
         edges = stars.where("doc != centre").selectExpr("doc AS a", "centre AS b")
         labels = materialize_table(connected_components(edges), "components")
         lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-        linked = join_skewed(labels, lowest, "component").selectExpr("node AS class_id", "lowest")
-        return join_skewed(self.classes, linked, "class_id", "left").select(
+        linked = join_grouped(labels, lowest, "component").selectExpr("node AS class_id", "lowest")
+        return self.classes.join(linked, "class_id", "left").select(
             *self.classes.columns, F.coalesce("lowest", "class_id").alias("component_id")
         )
 
@@ -127,7 +127,7 @@ class JaccardJoin:
             .agg(blocks_for(~settled).alias("open_blocks"), blocks_for(settled).alias("closed"))
         )
         block = F.when(settled, F.col("open_blocks") + F.pmod(lot, "closed"))
-        return join_skewed(members, counts, "pool").select(
+        return join_grouped(members, counts, "pool").select(
             "pool",
             "doc",
             block.otherwise(F.pmod(lot, "open_blocks")).alias("block"),
@@ -207,7 +207,7 @@ def _classes(texts: DataFrame, width: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
     )
-    classes = join_skewed(sets, copied, "fingerprint", "left").select(
+    classes = join_grouped(sets, copied, "fingerprint", "left").select(
         "doc_id", "n_shingles", "n_rows", F.coalesce("first", "doc_id").alias("class_id")
     )
     return materialize_table(classes, "classes")
@@ -217,7 +217,7 @@ def _mark_settled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """Call those members ``settled`` that are connected to their pool's most common centre."""
     sizes = stars.groupBy("pool", "centre").count()
     largest = sizes.groupBy("pool").agg(F.max(F.struct("count", "centre")).centre.alias("centre"))
-    core = join_skewed(stars, largest, ["pool", "centre"]).distinct()
+    core = join_grouped(stars, largest, ["pool", "centre"]).distinct()
     marked = members.join(core, ["pool", "doc"], "left")
     return materialize_table(marked.select("pool", "doc", F.isnotnull("centre").alias("settled")))
 
