@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stockpot.llm.arrays import offsets_of, ranges
+from stockpot.llm.arrays import offsets_of
 from stockpot.llm.words import SPACED, Words
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -20,8 +21,9 @@ TOKEN_TYPE = np.dtype("<u4")
 # The ids of all texts in a row, and the offsets that divide them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 600_000
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?"
 _PROBE = "It's  two\twords,\nthen  more ."
 
 
@@ -42,14 +44,14 @@ class Vocabulary:
         vocabulary = cls(Path(path).read_text(encoding="utf-8"), by_word)
         if by_word:
             tokenizer, probe = vocabulary._tokenizer(), pa.array([_PROBE])
-            if not np.array_equal(_WordEncoder(tokenizer)(probe)[0], _encode(tokenizer, probe)[0]):
+            if not np.array_equal(_WordMemory(tokenizer)(probe)[0], _encode(tokenizer, probe)[0]):
                 raise ValueError(f"{path} keeps white space, so it cannot encode word by word")
         return vocabulary
 
     def encoder(self) -> Callable[[pa.Array], Encoded]:
         """A function for one task that encodes whole texts and adds no special tokens."""
         tokenizer = self._tokenizer()
-        return _WordEncoder(tokenizer) if self.by_word else lambda texts: _encode(tokenizer, texts)
+        return _WordMemory(tokenizer) if self.by_word else lambda texts: _encode(tokenizer, texts)
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -63,37 +65,77 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), offsets_of(list(map(len, ids)))
 
 
-class _WordEncoder:
-    """Encodes texts from the remembered ids of their words. A full memory starts afresh."""
+class _WordMemory:
+    """Encodes texts from the remembered ids of their words.
+
+    When the memory is full, it keeps the half that was used most often.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._forget()
+        self._encode_word = _word_encoder(tokenizer)
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> Encoded:
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            kept = np.argsort(self._uses, kind="stable")[-_REMEMBERED_WORDS // 2 :]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
         words = Words.split(texts, SPACED)
-        entries = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        entries = self._entries(words.vocabulary.cast(pa.string()))
+        encoded = self._ids.take(entries).take(words.ids)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets].astype(int)
+
+    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered. Unknown ones are encoded first."""
+        # The look-up table is built from the second argument, so that must be the smaller one.
+        places = pc.index_in(self._words, vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._remember(words.vocabulary.take(unknown))
-
-        starts = offsets_of(self._counts)[entries][words.ids]
-        counts = self._counts[entries][words.ids]
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._counts = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, TOKEN_TYPE)
-
-    def _remember(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [self._counts]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+
+        new = vocabulary.take(unknown)
+        encoded = map(self._encode_word, new.to_numpy(zero_copy_only=False))
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, self._ids.type)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
+        return entries
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function that encodes one word, and plain words three times faster than the tokenizer.
+
+    Most of the tokenizer's time goes into normalizing and splitting. It is asked once how it spells
+    each Latin letter for its model, and words of those letters then go to the model directly. A
+    tokenizer that does not treat letters one by one, or keeps closing marks on, gets no shortcut.
+    """
+
+    def encode(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    if tokenizer.pre_tokenizer is None:
+        return encode
+    letters = "".join(letter for letter in _LATIN_LETTERS if len(pieces(letter)) == 1)
+    spelling = {ord(letter): pieces(letter)[0] for letter in letters}
+    plain = re.compile(f"([{letters}]+)([{_CLOSING_MARKS}]?)").fullmatch
+    marks = {mark: encode(mark) for mark in ("", *_CLOSING_MARKS)}
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(map(plain, added)) or any(
+        pieces(letters + mark) != [letters.translate(spelling), *pieces(mark)] for mark in marks
+    ):
+        return encode
+    tokenize = tokenizer.model.tokenize
+
+    def encode_quickly(word: str) -> list[int]:
+        if parts := plain(word):
+            return [token.id for token in tokenize(parts[1].translate(spelling))] + marks[parts[2]]
+        return encode(word)
+
+    return encode_quickly

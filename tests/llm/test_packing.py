@@ -66,6 +66,14 @@ def test_encoding_by_word_equals_encoding_whole_texts_as_memory_fills(vocabulary
         assert [[*part, 1] for part in np.split(ids, offsets[1:-1])] == plain_ids(texts)
 
 
+def test_the_shortcut_for_plain_words_changes_no_id(vocabulary, rng):
+    characters = [*map(chr, range(0x21, 0x190)), *"aeioustn" * 20]
+    endings = ["", ".", ",", "?", "?!", "'s"]
+    words = ["".join(rng.choices(characters, k=3)) + rng.choice(endings) for _ in range(20_000)]
+    ids, _ = vocabulary.encoder()(pa.array([" ".join(words)]))
+    assert [[*ids, 1]] == plain_ids([" ".join(words)])
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="keeps white space"):
         Vocabulary.from_file(tokenizer_path("byte_bpe_50k.json"), by_word=True)
