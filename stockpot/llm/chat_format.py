@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators.ordered import OrderedGroups
+from stockpot.scratch import materialize_table
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 PART = (
@@ -87,8 +90,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, parts)``, where ``parts`` is an array of ``PART``.
 
-    Returns one row per ``conv_id`` and ``segment``, which is ``turn // turns_per_segment``. So an
-    endless conversation does not make an endless row, and its segments join up to the whole text.
+    Returns one row per ``conv_id``, ``segment`` and ``section``, and a conversation's rows join up
+    to its whole text. The segment is ``turn // turns_per_segment``. Its section is 0, and more
+    follow only where missing or repeated numbers overfill it. So no row has more turns than that.
+
     ``formatted`` holds ``n_turns`` turns. ``loss_spans`` cover the texts of ``trained_role``, and
     with ``train_on_end`` its end markers. ``attachments`` lists the placeholders in order, and
     ``attachment_tokens`` adds up their tokens. Positions count code points from 0.
@@ -110,16 +115,23 @@ def format_conversations(
         F.array(_piece(F.lit(END)).withField("trained", trained & F.lit(train_on_end))),
         F.array(_piece(F.lit("\n"))),
     )
-    turn = F.struct("turn", F.coalesce("role", F.lit("")), pieces.alias("pieces"))
+    role = F.coalesce("role", F.lit("")).alias("role")
+    visited = turns.select(
+        "conv_id",
+        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
+        F.struct("turn", role, pieces.alias("pieces")).alias("turn"),
+    )
     segments = (
-        turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("n_turns"))
+        _in_sections(visited, turns_per_segment)
+        .groupBy("conv_id", "segment", "section")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.count("*").alias("n_turns"))
         .withColumn("pieces", F.flatten("turns.pieces"))
     )
     empty = F.struct(F.lit(0), F.array(), F.array()).cast(_LAYOUT)
     laid_out = segments.select(
         "conv_id",
         "segment",
+        "section",
         "n_turns",
         F.array_join("pieces.text", "").alias("formatted"),
         F.inline(F.array(F.aggregate("pieces", empty, _lay_out))),
@@ -160,6 +172,31 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     )
 
 
+def _in_sections(turns: DataFrame, size: int) -> DataFrame:
+    """Add the ``section`` that cuts the turns of each segment, in order, into runs of ``size``.
+
+    Only overfull segments are sorted for this, and each is spread over many tasks. Equal turns are
+    counted first, so they need no arbitrary order that a retried task could change.
+    """
+    keys = ["conv_id", "segment"]
+    key, count, section = F.struct(*keys), F.col("count"), F.col("section")
+    uncut = turns.withColumn("section", F.lit(0).cast("bigint"))
+    overfull = turns.groupBy(*keys).count().where(count > size).select(key.alias("overfull"))
+    overfull, listed = materialize_table(overfull, "segments"), key == F.col("overfull")
+    if overfull.isEmpty():
+        return uncut
+
+    distinct = turns.join(overfull, listed, "left_semi").groupBy(*keys, "turn").count()
+    placed = OrderedGroups.of(distinct, keys, ["turn"]).preceding(before=(F.sum, count)).rows
+    start = F.zeroifnull("before")
+    sections = F.sequence(F.floor(start / size), F.floor((start + count - 1) / size))
+    copies = F.least(start + count, (section + 1) * size) - F.greatest(start, section * size)
+    cut = placed.withColumn("section", F.explode(sections)).select(
+        *keys, "section", F.explode(F.array_repeat("turn", copies.cast("int"))).alias("turn")
+    )
+    return uncut.join(overfull, listed, "left_anti").unionByName(cut)
+
+
 def _piece(text: Column, media: Column | None = None) -> Column:
     """A stretch of formatted text that is not trained on."""
     media = F.lit(None) if media is None else media

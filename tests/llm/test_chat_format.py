@@ -79,7 +79,8 @@ def test_no_text_or_role_can_forge_a_marker(spark, rng):
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, 1, "user", "b"), (None, None, "user", "z"), (None, 1, None, None)]
     turns = plain_turns(spark, [*rows, (None, 1, "user", "a"), (None, 1, "user", "a")])
-    formatted = format_conversations(with_extra_columns(turns, "segment pieces turns formatted"))
+    turns = with_extra_columns(turns, "segment section pieces turns formatted")
+    formatted = format_conversations(turns)
     found = read_back(formatted).select("conv_id", "segment", "turns.content")
     assert rows_of(found) == [(None, None, ["z"]), (None, 0, ["", "a", "a", "b"])]
 
@@ -91,6 +92,18 @@ def test_the_segments_of_a_long_conversation_join_up(spark):
     assert len(segments) == 3 and "".join(text for _, text in segments) == whole
 
 
+def test_missing_and_repeated_numbers_cannot_overfill_a_row(spark, many_partitions, capsys):
+    rows = [(None, n % 2, "assistant", str(n % 40)) for n in range(95)]
+    rows += [(1, None, "user", "same")] * 35 + [(1, None, "user", "last"), (1, 0, "user", "first")]
+    turns = plain_turns(spark, rows)
+    cut = format_conversations(turns, turns_per_segment=10)
+    sections = rows_of(cut, "conv_id", "segment", "section", "n_turns", "formatted")
+    assert len(sections) == 10 + 4 + 1 and max(row[3] for row in sections) == 10
+    for *place, whole in rows_of(format_conversations(turns), "conv_id", "segment", "formatted"):
+        assert "".join(row[4] for row in sections if list(row[:2]) == place) == whole
+    assert_runs_in_the_jvm(cut, capsys)
+
+
 def test_the_end_marker_can_be_trained_on(spark):
     turns = plain_turns(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")])
     found = read_back(format_conversations(turns, train_on_end=True))
