@@ -55,6 +55,7 @@ def filter_urls(
     host and all subdomains if the URL's path starts with the rule's. The longest fitting rule gives
     the verdict, ``allow`` or ``block``; in a tie, blocking wins. Without one, ``rule`` is null and
     ``policy`` decides by ``bad_rate_bound``, the lower bound of the host's posterior ``bad_rate``.
+    Rules see the host as written, but a user, port or closing dot does not change its reputation.
 
     A URL that is null or has no ``://`` has an empty host and path, and is judged like a host about
     which nothing is known. A rule's null path fits every path, and a rule without host or verdict
@@ -66,8 +67,13 @@ def filter_urls(
         urls.host_of(url).alias("host"),
         urls.path_of(url).alias("path"),
     )
-    hosts = host_reputation(outcomes, located.select("host"), policy)
-    hosts = hosts.join(_rules_by_host(hosts, rules), "host", "left")
+    hosts = materialize_table(located.select("host").distinct(), "hosts")
+    sites = host_reputation(outcomes, hosts, policy).withColumnRenamed("host", "site")
+    hosts = (
+        hosts.join(_rules_by_host(hosts, rules), "host", "left")
+        .withColumn("site", urls.site_of(F.col("host")))
+        .join(sites, "site")
+    )
 
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
     by_reputation = F.when(F.col("bad_rate_bound") > policy.max_bad_rate, "block")
@@ -86,7 +92,8 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, policy: Policy = Poli
     """The posterior of each ``host`` in ``hosts`` or among the ``outcomes``, which are (url, bad).
 
     Also returns its ``domain``, ``suffix``, labelled ``trials`` and bad ``failures``. Outcomes with
-    a null label or without a host are ignored, and repeated ones count repeatedly.
+    a null label or without a host are ignored, and repeated ones count repeatedly. Hosts are
+    counted and returned without user, port and closing dot.
     """
     host = F.col("host")
     labelled = outcomes.select(
@@ -94,7 +101,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, policy: Policy = Poli
     ).where(host != "")
     counts = (
         labelled.unionByName(hosts.select("host"), allowMissingColumns=True)
-        .groupBy("host")
+        .groupBy(urls.site_of(host).alias("host"))
         .agg(F.count_if("bad").alias("failures"), F.count("bad").alias("trials"))
         .withColumn("suffix", urls.public_suffix(host, policy.public_suffixes))
         .withColumn("domain", urls.registered_domain(host, F.col("suffix")))

@@ -14,7 +14,11 @@ PUBLIC_SUFFIXES = frozenset(
     "co.in co.za com.ar com.br com.mx com.tr blogspot.com github.io".split()
 )
 
+# IP addresses have no suffix of their own, so they all share this one.
+ADDRESS_SUFFIX = "(address)"
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_ADDRESS = r"^(?:\d+(?:\.\d+){3}|\[.*\])\z"
 
 
 def host_of(url: Column) -> Column:
@@ -25,6 +29,11 @@ def host_of(url: Column) -> Column:
     return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
+def site_of(host: Column) -> Column:
+    """The machine that a host names: without a user, a port and a closing dot."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
+
+
 def path_of(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``. It is empty where there is no ``://``."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
@@ -41,17 +50,21 @@ def enclosing_domains(host: Column, max_labels: int) -> Column:
 
 
 def public_suffix(host: Column, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> Column:
-    """The longest of ``suffixes`` that ``host`` lies in, or else its last label."""
+    """The longest of ``suffixes`` that ``host`` lies in, or else its last label.
+
+    An IP address has ``ADDRESS_SUFFIX``.
+    """
     suffix = F.substring_index(host, ".", -1)
     for labels in sorted({name.count(".") + 1 for name in suffixes}):
         ending = F.substring_index(host, ".", -labels)
         suffix = F.when(ending.isin(sorted(suffixes)), ending).otherwise(suffix)
-    return suffix
+    return F.when(host.rlike(_ADDRESS), ADDRESS_SUFFIX).otherwise(suffix)
 
 
 def registered_domain(host: Column, suffix: Column) -> Column:
-    """The host's public ``suffix`` and one more label, if it has one."""
-    return _last_labels(host, F.size(F.split(suffix, r"\.")) + 1)
+    """The host's public ``suffix`` and one more label, if it has one. An address is its own."""
+    named = _last_labels(host, F.size(F.split(suffix, r"\.")) + 1)
+    return F.when(suffix == ADDRESS_SUFFIX, host).otherwise(named)
 
 
 def _last_labels(host: Column, count: Column) -> Column:

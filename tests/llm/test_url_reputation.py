@@ -101,6 +101,24 @@ def test_a_host_departs_from_its_domain_only_with_enough_evidence(spark):
     assert judge(spark, expected, outcomes, []) == expected
 
 
+def test_a_port_user_or_closing_dot_does_not_shed_a_reputation(spark):
+    expected = {
+        "h0.farm.co.uk:8080": "block",
+        "h0.site0.com:x@h0.farm.co.uk.": "block",
+        "h0.farm.co.uk@h0.site0.com": "allow",
+        "192.0.2.44": "block",
+        "[2001:db8::1]:443": "allow",
+    }
+    outcomes = labelled("192.0.2.44:81", 200, 0) + labelled("[2001:db8::1]", 0, 200)
+    assert judge(spark, expected, outcomes, []) == expected
+
+
+def test_an_address_is_a_domain_of_its_own(spark):
+    host, addresses = F.col("host"), [("192.0.2.44",), ("[::ffff:192.0.2.44]",)]
+    domain = urls.registered_domain(host, urls.public_suffix(host))
+    assert rows_of(frame(spark, addresses, "host string").select(domain)) == addresses
+
+
 def test_registered_domains_respect_public_suffixes(spark):
     expected = [("", ""), ("a.b.c.com", "c.com"), ("co.uk", "co.uk"), ("x.y.co.uk", "y.co.uk")]
     host = F.col("host")
