@@ -16,12 +16,28 @@ from stockpot.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
-# The order of a date's fields, by its separator: ISO, American and continental.
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+
+# Ways to write a date: year first, American, continental, and with the English month's name.
+_DATE_NOTATIONS = (
+    "{year}-{month}-{day}",
+    "{year}/{month}/{day}",
+    "{month}/{day}/{year}",
+    "{day}.{month}.{year}",
+    "{day} {name} {year}",
+    "{day}-{name}-{year}",
+    "{name} {day}, {year}",
+)
 _DATE_FIELDS = {
-    "-": ("year", "month", "day"),
-    "/": ("month", "day", "year"),
-    ".": ("day", "month", "year"),
+    "year": r"\d{4}",
+    "month": r"\d\d?",
+    "day": r"\d\d?",
+    "name": f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})",
 }
+_DATE_PATTERNS = {n: n.replace(".", r"\.").format(**_DATE_FIELDS) for n in _DATE_NOTATIONS}
 
 # Social security numbers have no area 000, 666 or from 900 on, no group 00 and no serial 0000.
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -76,18 +92,31 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """A real day from 1900 to 2099 becomes another one, the same in every notation."""
-    separator = re.search(r"\D", value)[0]
-    fields = dict(zip(_DATE_FIELDS[separator], value.split(separator)))
+    """A real day from 1900 to 2099 becomes another one, the same in every notation of fixed width.
+
+    Where that day needs more or less room, as in "March 5, 1980", it is permuted until it fits.
+    """
+    notation = next(n for n, pattern in _DATE_PATTERNS.items() if re.fullmatch(pattern, value))
+    fields = dict(zip(re.findall(r"\w+", notation), re.findall(r"\w+", value)))
+    month = fields.get("month") or _SHORT_MONTHS.index(fields["name"][:3]) + 1
     try:
-        day = dt.date(**{name: int(text) for name, text in fields.items()})
+        day = dt.date(int(fields["year"]), int(month), int(fields["day"]))
     except ValueError:
         return None
     if not _FIRST_DAY <= day <= _LAST_DAY:
         return None
-    rank = cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
-    day = _FIRST_DAY + dt.timedelta(rank)
-    return separator.join(f"{getattr(day, name):0{len(text)}}" for name, text in fields.items())
+    while True:
+        rank = cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
+        day = _FIRST_DAY + dt.timedelta(rank)
+        written = {field: _date_field(day, field, len(text)) for field, text in fields.items()}
+        if all(len(written[field]) == len(text) for field, text in fields.items()):
+            return notation.format(**written)
+
+
+def _date_field(day: dt.date, field: str, width: int) -> str:
+    if field == "name":
+        return (_SHORT_MONTHS if width == 3 else _MONTHS)[day.month - 1]
+    return f"{getattr(day, field):0{width}}"
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -119,7 +148,8 @@ class Kind(NamedTuple):
 
 
 # A number does not continue a word or another number, and is not continued by one.
-_ALONE = r"(?<![\w+])(?<!\d[-./])(?:{})(?![-./]?\d|\w)"
+_BEGINS, _ENDS = r"(?<![\w+])(?<!\d[-./])", r"(?![-./]?\d|\w)"
+_ALONE = _BEGINS + "(?:{})" + _ENDS
 
 # Where two kinds match at the same place, the earlier one here is tried first.
 KINDS = {
@@ -137,7 +167,7 @@ KINDS = {
         _ALONE.format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card
     ),
     "ssn": Kind(_ALONE.format(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "date": Kind(_ALONE.format(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"), _date),
+    "date": Kind(rf"{_BEGINS}(?:{'|'.join(_DATE_PATTERNS.values())})(?=T\d\d:|{_ENDS})", _date),
     "ipv4": Kind(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d|\w)", _ipv4),
     "phone": Kind(
         _ALONE.format(
