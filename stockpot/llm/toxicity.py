@@ -5,8 +5,8 @@ categories before it (Read et al., "Classifier chains for multi-label classifica
 training, those probabilities come from models that were fitted on other folds. Later models thus
 learn how far the earlier ones can be trusted on text that they have not seen.
 
-The text features say which words, and which beginnings of words, a document has. They are not
-diluted by its length, so a few abusive words are found in a long text too.
+The text features say which words and stems a document has, and which stems it has in several forms.
+They are not diluted by its length, so a few abusive words are found in a long text too.
 """
 
 from __future__ import annotations
@@ -116,17 +116,22 @@ def _run_chain(models: Mapping[str, LogisticModel], texts: pa.Array) -> list[np.
 
 
 def _features(*arrays: pa.Array) -> BinaryRows:
-    """The hashed words and word stems of each text in the ``arrays``."""
+    """The hashed words, stems and recurring stems of each text in the ``arrays``.
+
+    A harmless word may begin like an abusive one by chance, but several in one text seldom do.
+    """
     features, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for texts in (texts[chunk] for texts in arrays for chunk in chunks(texts, 1 << 20)):
-        words = Words.split(texts, ALPHANUMERIC_LOWER)
-        vocabulary, owners = pc.utf8_lower(words.vocabulary), words.owners << _FEATURE_BITS
+        words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC_LOWER).distinct()
+        vocabulary, owners = words.vocabulary, words.owners << _FEATURE_BITS
         lengths = pc.utf8_length(vocabulary).to_numpy()[words.ids]
         keys = [owners | _word_features(vocabulary)[words.ids]]
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
             hashes = mix(word_hashes(stems.dictionary))[stems.indices.to_numpy()]
-            keys.append((owners | bucket_of(hashes, _FEATURE_BITS)[words.ids])[lengths > length])
+            had = np.sort((owners | bucket_of(hashes, _FEATURE_BITS)[words.ids])[lengths > length])
+            owner, stem = np.divmod(had[~run_starts(had)], 1 << _FEATURE_BITS)
+            keys += had, owner << _FEATURE_BITS | bucket_of(mix(stem), _FEATURE_BITS)
         keys = np.sort(np.concatenate(keys))
         owners, found = np.divmod(keys[run_starts(keys)], 1 << _FEATURE_BITS)
         features.append(found.astype(np.int32))

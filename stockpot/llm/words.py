@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from stockpot.llm.arrays import mix, offsets_of, owners_of
+from stockpot.llm.arrays import mix, offsets_of, owners_of, run_starts
 
 
 def _alphabet(separators: bytes, lower: bool) -> bytes:
@@ -67,6 +67,12 @@ class Words:
         kept = wanted[self.ids]
         return Words(self.ids[kept], offsets_of(kept)[self.offsets], self.vocabulary)
 
+    def distinct(self) -> Words:
+        """Each text's words once, in the order of the vocabulary."""
+        keys = np.sort(self.owners << 32 | self.ids)
+        first = run_starts(keys)
+        return Words(keys[first].astype(np.int32), offsets_of(first)[self.offsets], self.vocabulary)
+
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""

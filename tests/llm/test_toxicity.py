@@ -44,6 +44,17 @@ def test_categories_are_told_apart_and_feed_the_verdict(spark, rng, chain):
     assert min(chain.models["toxic"].weights[-2:]) > 1
 
 
+def test_unseen_forms_of_an_abusive_stem_count_but_a_lone_look_alike_does_not(spark, rng):
+    def text(forms: int) -> str:
+        return " ".join([prose(rng, 30), *(f"zorkle{prose(rng, 1)}" for _ in range(forms))])
+
+    forms = [3, 1, *[0] * 18] * 30
+    labels = frame(spark, [(n, 0, 0, int(count > 1)) for n, count in enumerate(forms)], LABELS)
+    chain = ToxicityChain.fit(documents(spark, list(map(text, forms))), labels)
+    kept = chain.remove_toxic(documents(spark, [text(2), text(1), f"{text(1)} " * 3]))
+    assert rows_of(kept, "doc_id") == [(1,), (2,)]
+
+
 def test_out_of_fold_probabilities_do_not_know_their_own_label():
     fold = np.arange(300) % 3
     positive = (fold == 0) & (np.arange(300) < 60)
