@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.models.evaluation import Evaluation
+from stockpot.models.factors import factorize
 from stockpot.operators.directions import direction_groups
 from stockpot.operators.ordered import numbered
 from stockpot.operators.rows import join_skewed, top_rows
@@ -45,7 +45,7 @@ def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """
     if seen.isEmpty():
         return seen.selectExpr("user_id", "0L AS rank", "id", "0D AS score")
-    users, recipes = _factorize(seen, seed)
+    users, recipes = factorize(seen, seed)
     overall_share = (F.col("users") / users.count()).alias("share")
     offers = (
         _circle_favourites(users, seen, k, seed)
@@ -94,24 +94,6 @@ def evaluate_recommendations(lists: DataFrame, all_interests: DataFrame, k: int
     return Evaluation.of("hit rate", cases, F.zeroifnull("by_model"), F.zeroifnull("by_baseline"))
 
 
-def _factorize(seen: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    # ALS takes 32-bit ids, so users are numbered.
-    numbers = materialize(numbered(seen.select("user_id").distinct(), ["user_id"], "user"))
-    blocks = seen.rdd.getNumPartitions()
-    model = ALS(
-        rank=12,
-        implicitPrefs=True,
-        alpha=5.0,
-        regParam=0.3,
-        itemCol="id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(seen.join(numbers, "user_id").withColumn("rating", F.lit(1.0)))
-    users = numbers.join(model.userFactors.toDF("user", "user_factors"), "user").drop("user")
-    return materialize(users), materialize(model.itemFactors.toDF("id", "recipe_factors"))
-
-
 def _circle_favourites(users: DataFrame, seen: DataFrame, k: int, seed: int) -> DataFrame:
     """Pair each user with the recipes checked most by the users whose factors point their way."""
     circles = direction_groups(

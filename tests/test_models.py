@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpot.functions.answers import MEAL_TYPES
-from stockpot.models import hashing, recommendations, text_models
+from stockpot.models import factors, hashing, recommendations, text_models
 from stockpot.models.styles import cooking_styles
 from stockpot.models.vectors import ingredient_vectors
 from stockpot.plans import models
@@ -160,6 +160,29 @@ def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark):
     assert lists.where("user_id = 3").count() == 10
 
 
+def test_a_hot_user_and_a_hot_recipe_are_fitted_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(factors, "ROWS_PER_ALIAS", 50)
+    rng = random.Random(2)
+    pairs = {(user, rng.randrange(1, 200)) for user in range(300) for _ in range(3)}
+    pairs |= {(user, 0) for user in range(20, 300)} | {(-1, id_) for id_ in range(1, 200)}
+    seen = frame(spark, sorted(pairs), "user_id bigint, id int")
+    for key, other in (("user_id", "id"), ("id", "user_id")):
+        shares = Counter(rows_of(factors.with_aliases(seen, key, other, "alias")[0], key, "alias"))
+        assert max(shares.values()) < 75 and len({alias for _, alias in shares}) == len(shares)
+    lists = recommendations.recommend(seen)
+    assert rows_of(lists.where("id = 0"), "user_id") == [(user,) for user in range(-1, 20)]
+
+
+def test_solving_from_sums_gives_the_factors_that_als_fits(spark):
+    rng = random.Random(3)
+    pairs = sorted({(rng.randrange(40), rng.randrange(30)) for _ in range(300)})
+    seen = frame(spark, pairs, "user_id bigint, id int")
+    users, recipes = factors.factorize(seen, seed=1)
+    solved = factors.solve_factors(seen.toDF("key", "partner"), recipes.toDF("partner", "factors"))
+    for (_, found), (_, fitted) in zip(rows_of(solved), rows_of(users), strict=True):
+        assert found == pytest.approx(fitted, abs=1e-4)
+
+
 def test_stand_ins_come_from_the_same_cuisine(spark):
     rng = random.Random(4)
     cuisines = [[f"{cuisine} {n}" for n in range(8)] for cuisine in ("sweet", "sour", "hot")]
