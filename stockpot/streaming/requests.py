@@ -65,11 +65,13 @@ def log_followups(
     checkpoint: str,
     lateness: tuple[str | None, str | None] = (None, None),
     within_seconds: int = 1800,
+    lanes: int = 8,
 ) -> StreamingQuery:
     """Pair each request with its user's checks of the next ``within_seconds``.
 
     Either side may arrive first. ``lateness`` is that of the requests and that of the checks. The
     join key has the period of time as well as the user, which spreads a very busy user over tasks.
+    For bursts within one period, checks are also dealt into ``lanes``, and a request waits in each.
     """
     asked = allow_lateness(requests, "requested_at", lateness[0])
     period = period_number("requested_at", within_seconds)
@@ -78,16 +80,17 @@ def log_followups(
         "user_id",
         "requested_at",
         F.explode(F.array(period, period + 1)).alias("period"),
-    )
+    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     checked = allow_lateness(checks, "checked_at", lateness[1]).select(
         "check_id",
         "user_id",
         "checked_at",
         period_number("checked_at", within_seconds).alias("period"),
+        F.pmod(F.hash("check_id"), F.lit(lanes)).alias("lane"),
     )
     delay = seconds_between("requested_at", "checked_at").alias("delay_seconds")
     pairs = (
-        waiting.join(checked, ["user_id", "period"])
+        waiting.join(checked, ["user_id", "period", "lane"])
         .where("checked_at >= requested_at")
         .where(f"checked_at <= requested_at + INTERVAL {within_seconds} SECONDS")
         .select("request_id", "user_id", "check_id", delay)
