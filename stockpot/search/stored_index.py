@@ -1,9 +1,10 @@
 """A search index on disk, which ingest extends and searches read as it stands.
 
-Each addition becomes a segment of three tables, and earlier segments are never rewritten:
+Each addition becomes a segment of four tables, and earlier segments are never rewritten:
 
 * ``terms`` has the segment's statistics of each of its terms, and the term's lasting ``number``.
 * ``profiles`` has each distinct title and ingredient list, already gathered into term numbers.
+* ``postings`` has the same entries sorted by term, so that a few requests read only their own.
 * ``members`` says which documents have which profile.
 
 Terms are numbered as they first appear, the commonest first, so a higher number means a rarer term.
@@ -26,9 +27,15 @@ from stockpot.search.index import field_statistics, profile_postings, query_term
 from stockpot.sources import files
 from stockpot.sources.weekly import Batch
 
+# Up to so many asked terms are read from the postings. For more, scanning the profiles is cheaper.
+POSTINGS_TERMS = 200
+
 # Up to so many asked terms go into the scan of the profiles, which then drops all other terms.
 SCAN_FILTER_TERMS = 10_000
 
+_PROFILE = ("profile", "copies", *bm25.TIES)
+_ENTRY = ("number", "field", "tf", "dl")
+
 _SCHEMAS = {
     "terms": (
         "field string, term string, number bigint, is_new boolean, df bigint, total_tf bigint, "
@@ -38,6 +45,10 @@ _SCHEMAS = {
         "profile binary, copies bigint, id int, doc_key string, "
         "entries array<struct<number: bigint, field: string, tf: bigint, dl: bigint>>"
     ),
+    "postings": (
+        "profile binary, copies bigint, id int, doc_key string, "
+        "number bigint, field string, tf bigint, dl bigint"
+    ),
     "members": "profile binary, id int, doc_key string",
 }
 
@@ -72,21 +83,20 @@ class StoredIndex:
         profile = fingerprint(F.lit(len(segments)), *bm25.CLAUSES).alias("profile")
         segment = f"{self.path}/segment-{len(segments):012d}"
         with short_lived_tables(self.spark), files.new_folder(self.spark, segment) as folder:
-            documents.select(profile, *bm25.TIES).write.parquet(f"{folder}/members")
+
+            def store(table: str, rows: DataFrame) -> DataFrame:
+                rows.write.parquet(f"{folder}/{table}")
+                return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{folder}/{table}")
+
+            store("members", documents.select(profile, *bm25.TIES))
             postings = materialize_table(profile_postings(documents, profile), "postings")
-            terms = _numbered_terms(postings, self._read("terms", segments))
-            terms.write.parquet(f"{folder}/terms")
-            terms = self.spark.read.schema(_SCHEMAS["terms"]).parquet(f"{folder}/terms")
-            entries = F.collect_list(F.struct("number", "field", "tf", "dl"))
-            (
-                postings.join(terms, ["field", "term"])
-                .groupBy("profile", "copies", *bm25.TIES)
-                .agg(F.sort_array(entries, asc=False).alias("entries"))
-                .write.parquet(f"{folder}/profiles")
-            )
+            terms = store("terms", _numbered_terms(postings, self._read("terms", segments)))
+            numbered = postings.join(terms, ["field", "term"]).select(*_PROFILE, *_ENTRY)
+            # With the profile in the sort key, a very common term is spread over many files.
+            store("profiles", _as_profiles(store("postings", numbered.sort("number", "profile"))))
 
     def look_up(self, queries: DataFrame) -> TermSets:
-        """Like :meth:`SearchIndex.look_up`. The stored side is scanned, but not grouped again."""
+        """Like :meth:`SearchIndex.look_up`. The stored side is never grouped again as a whole."""
         segments = self.segments()
         terms = self._read("terms", segments)
         n, avgdl = field_statistics(terms.groupBy("field").sum("first_in", "total_tf"))
@@ -111,7 +121,7 @@ class StoredIndex:
         def saturation(entry: Column) -> Column:
             return bm25.saturation(entry.tf, entry.dl, avgdl(entry.field))
 
-        right = _only_terms_of(left, self._read("profiles", segments)).withColumns(
+        right = self._profiles_for(left, segments).withColumns(
             {
                 "right_terms": F.col("entries.number"),
                 "right_weights": F.transform("entries", saturation),
@@ -119,6 +129,19 @@ class StoredIndex:
         )
         return TermSets(left, right.drop("entries"))
 
+    def _profiles_for(self, left: DataFrame, segments: list[str]) -> DataFrame:
+        """The profiles, reduced to the terms that are asked for if those are few."""
+        asked = left.select(F.explode("left_terms")).distinct().take(SCAN_FILTER_TERMS + 1)
+        if len(asked) > SCAN_FILTER_TERMS:
+            return self._read("profiles", segments)
+        numbers = ", ".join(f"{number}L" for (number,) in asked) or "NULL"
+        if len(asked) <= POSTINGS_TERMS:
+            postings = self._read("postings", segments).where(f"number IN ({numbers})")
+            return materialize(_as_profiles(postings))
+        entries = F.expr(f"filter(entries, entry -> entry.number IN ({numbers}))")
+        profiles = self._read("profiles", segments).withColumn("entries", entries)
+        return materialize(profiles.where("size(entries) > 0"))
+
     def _read(self, table: str, segments: list[str]) -> DataFrame:
         if not segments:
             return files.empty_table(self.spark, _SCHEMAS[table])
@@ -146,11 +169,7 @@ def _numbered_terms(postings: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _only_terms_of(left: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Reduce the profiles to the terms that are asked for, if those are few."""
-    asked = left.select(F.explode("left_terms")).distinct().take(SCAN_FILTER_TERMS + 1)
-    if len(asked) > SCAN_FILTER_TERMS:
-        return profiles
-    numbers = ", ".join(f"{number}L" for (number,) in asked) or "NULL"
-    entries = F.expr(f"filter(entries, entry -> entry.number IN ({numbers}))")
-    return materialize(profiles.withColumn("entries", entries).where("size(entries) > 0"))
+def _as_profiles(postings: DataFrame) -> DataFrame:
+    """Gather the ``entries`` of each profile, the rarest term first."""
+    entries = F.sort_array(F.collect_list(F.struct(*_ENTRY)), asc=False)
+    return postings.groupBy(*_PROFILE).agg(entries.alias("entries"))

@@ -9,7 +9,7 @@ from stockpot.ingest.job import as_documents
 from stockpot.plans import ingest, ingredients, search
 from stockpot.schemas import DOCUMENT
 from stockpot.search import stored_index
-from stockpot.search.index import SearchIndex
+from stockpot.search.index import SearchIndex, as_queries
 from stockpot.search.ranking import HIT_COLUMNS, answer_requests, likely_top_hits, top_hits
 from tests import brute_force
 from tests.support import (
@@ -127,6 +127,25 @@ def test_an_index_grown_in_steps_ranks_like_a_rebuild(odd, work, request, monkey
     assert_same_rows(hits, sql_result("search_top_hits", odd.folder))
 
 
+@pytest.mark.parametrize("postings_terms", [0, stored_index.POSTINGS_TERMS])
+def test_a_stored_index_ranks_alike_by_term_and_by_profile(
+    documents, requests, work, monkeypatch, postings_terms
+):
+    monkeypatch.setattr(stored_index, "POSTINGS_TERMS", postings_terms)
+    for last in (2, 5):
+        work.index.catch_up(documents.where(f"id <= {last}"))
+    expected = [(n, *hit) for n, (_, _, hits) in enumerate(WORKED_EXAMPLES) for hit in hits]
+    assert_same_rows(top_hits(requests, work.index).select("request_id", "id", "score"), expected)
+
+
+def test_a_few_requests_read_only_their_own_terms(documents, requests, work, monkeypatch, capsys):
+    work.index.catch_up(documents)
+    monkeypatch.setattr(stored_index, "materialize", lambda rows: rows)
+    work.index.look_up(as_queries(requests)).right.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(number" in plan and "/postings" in plan and "/profiles" not in plan
+
+
 def test_each_week_is_answered_from_what_earlier_weeks_ingested(odd):
     stored = records(odd.documents)
     known = {row["doc_key"] for row in stored}
