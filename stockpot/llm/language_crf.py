@@ -76,12 +76,12 @@ class LanguageTagger:
     ) -> LanguageTagger:
         """Learn from at most a ``sample`` of the documents that have a language and a letter.
 
-        Without any such document, every text is tagged ``und``.
+        The sample favours rare languages. Without any such document, every text is tagged ``und``.
         """
         examples = docs.select(
             readable(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")
         )
-        examples = sample.draw(examples.where("lang IS NOT NULL"))
+        examples = sample.draw_stratified(examples.where("lang IS NOT NULL"), "lang")
         words = _words_with_letters(examples["text"].combine_chunks())
         names = examples["lang"].to_numpy()
         languages = sorted(set(names[words.counts > 0])) or [UNDETERMINED]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.llm.batches import readable
+from stockpot.operators.rows import key_filter
 from stockpot.scratch import materialize_table
 
 
@@ -28,14 +29,23 @@ class SampleBound:
         examples = examples.where(size <= self.text_bytes)
         rows, text_bytes = examples.agg(F.count("*"), F.sum(size)).first()
         share = min(self.rows / (rows or 1), self.text_bytes / (text_bytes or 1))
-        drawn = examples.where(_lot("text") < share).distinct()
-        # The draw meets the limits on average. Running totals over it make them strict.
-        so_far = Window.orderBy(_lot("text"), *examples.columns)
-        fits = (F.count("*").over(so_far) <= self.rows) & (
-            F.sum(size).over(so_far) <= self.text_bytes
-        )
-        kept = drawn.select(F.struct("*").alias("example"), fits.alias("fits")).where("fits")
-        return kept.select("example.*").toArrow()
+        return self._fetch(examples.where(_lot("text") < share), _lot("text"))
+
+    def draw_stratified(self, examples: DataFrame, label: str) -> pa.Table:
+        """Like :meth:`draw`, but so that rare values of ``label`` are in the sample too.
+
+        A value's part of the sample grows with the square root of its number of rows.
+        """
+        size, stratum = F.octet_length("text"), F.xxhash64(label)
+        examples = examples.where(size <= self.text_bytes)
+        strata = examples.groupBy(stratum).agg(F.count("*"), F.sum(size))
+        strata = materialize_table(strata.toDF("stratum", "rows", "bytes"), "strata")
+        part = F.sqrt("rows") / (strata.agg(F.sum(F.sqrt("rows"))).first()[0] or 1)
+        room = F.least(self.rows / F.col("rows"), F.try_divide(F.lit(self.text_bytes), "bytes"))
+        shares = key_filter(strata.select("stratum", (part * room).alias("share")))
+        drawn = (stratum == F.col("stratum")) & (_lot("text") < F.col("share"))
+        # Rare values have the highest lots in the draw, so any surplus is cut by another hash.
+        return self._fetch(examples.join(shares, drawn, "left_semi"), F.hash("text"))
 
     def draw_labelled(
         self, docs: DataFrame, labels: DataFrame, id_column: str, text_column: str
@@ -51,6 +61,14 @@ class SampleBound:
         examples = texts.join(F.broadcast(chosen.limit(self.rows)), id_column).drop(id_column)
         return self.draw(materialize_table(examples, "examples"))
 
+    def _fetch(self, drawn: DataFrame, priority: Column) -> pa.Table:
+        """A draw meets the limits on average. Running totals by ``priority`` make them strict."""
+        so_far = Window.orderBy(priority, *drawn.columns)
+        rows, text_bytes = F.count("*").over(so_far), F.sum(F.octet_length("text")).over(so_far)
+        fits = (rows <= self.rows) & (text_bytes <= self.text_bytes)
+        kept = drawn.distinct().select(F.struct("*").alias("example"), fits.alias("fits"))
+        return kept.where("fits").select("example.*").toArrow()
+
 
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id's text leaves the remainder ``fold``: a stable hold-out split."""

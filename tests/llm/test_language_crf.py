@@ -12,6 +12,7 @@ import pytest
 from stockpot.llm import queries
 from stockpot.llm.chain import forward_backward
 from stockpot.llm.language_crf import LanguageTagger
+from stockpot.llm.sampling import SampleBound
 from stockpot.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_extra_columns, write_tables
 from tests.support import frame, records, rows_of
@@ -90,3 +91,12 @@ def test_texts_without_a_letter_are_undetermined(spark, tagger):
 def test_nothing_is_determined_without_training_rows(spark):
     docs = frame(spark, [("words", None)], "text string, lang string")
     assert rows_of(LanguageTagger.fit(docs).tag(docs), "lang_pred") == [("und",)]
+
+
+def test_a_rare_language_is_learned_from_a_small_sample(spark, rng):
+    rows = [(prose(rng, 20), "common") for _ in range(10_000)]
+    rows += [(prose(rng, 20, "rstuvwxyz"), "rare") for _ in range(9)]
+    docs = frame(spark, rows, "text string, lang string")
+    tagger = LanguageTagger.fit(docs, sample=SampleBound(rows=200, text_bytes=1 << 20), steps=50)
+    unseen = documents(spark, [prose(rng, 20), prose(rng, 20, "rstuvwxyz")])
+    assert rows_of(tagger.tag(unseen), "doc_id", "lang_pred") == [(0, "common"), (1, "rare")]
