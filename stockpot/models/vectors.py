@@ -13,17 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.directions import as_lists, as_matrix, direction_groups
+from stockpot.operators.directions import as_lists, as_matrix
 from stockpot.operators.rows import top_rows
+from stockpot.operators.tiles import best_cells
 from stockpot.pantry.baskets import distinct_name_sets
 from stockpot.scratch import materialize, materialize_table
 
-# Stand-ins are sought in a few groups of names with similar vectors.
-NAMES_PER_GROUP = 512
-GROUPS_PER_NAME = 8
+# These bound a task's memory while names are compared. Every pair is compared at any setting.
+NAMES_PER_BLOCK = 8192
+_NAMES_AT_ONCE = 32
 
 _SPARE_DIMENSIONS = 16
 _POWER_STEPS = 2
@@ -33,7 +35,7 @@ _HALF_TRUST_RECIPES = 4
 
 
 def ingredient_vectors(recipes: DataFrame, dimensions: int = 24, k: int = 5) -> DataFrame:
-    """Every name's unit ``vector``, and as ``stand_ins`` about the ``k`` names nearest to it.
+    """Every name's unit ``vector``, and as ``stand_ins`` the ``k`` names nearest to it.
 
     Any name can be a stand-in, but one that is rarer must be closer, since its vector is less sure.
     ``similarities`` are true cosines. A name that goes with nothing has the zero vector and no
@@ -127,30 +129,49 @@ def _turned(rows: DataFrame, axes: np.ndarray) -> DataFrame:
 
 
 def _nearest(vectors: DataFrame, k: int) -> DataFrame:
-    """For each name, the ``nearest`` others that share one of its groups, best first."""
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("ingredient")
-        matrix, names = as_matrix(group["vector"].combine_chunks()), group["ingredient"]
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, 0)
-        trust = _trust(group["recipes"].to_numpy())
-        merits = cosines * np.minimum(trust / trust[:, None], 1)
-        best = np.argsort(-merits, axis=1, kind="stable")[:, :k]
-        own, other = np.arange(len(group)).repeat(best.shape[1]), best.ravel()
-        columns = [names.take(own), names.take(other), cosines[own, other], merits[own, other]]
-        return pa.table(columns, ["ingredient", "stand_in", "similarity", "merit"])
+    """For each name, the ``nearest`` of all others, best first.
 
-    schema = "ingredient string, stand_in string, similarity double, merit double"
-    pairs = (
-        direction_groups(vectors, "ingredient", "vector", NAMES_PER_GROUP, GROUPS_PER_NAME)
-        .join(vectors, "ingredient")
-        .groupBy("group")
-        .applyInArrow(compare, schema)
-        .where("similarity > 0")
-        .groupBy("ingredient", "stand_in")
-        .agg(F.max("similarity").alias("similarity"), F.max("merit").alias("merit"))
+    Names are dealt into blocks, and each pair of blocks is a tile that emits only its ``k`` best
+    per name. The work grows with the square of the vocabulary, but the size of a tile does not.
+    """
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("ingredient")
+        rows, columns, cosines, merits = _best_in_tile(own, others, k)
+        found = [own["ingredient"].take(rows), others["ingredient"].take(columns), cosines, merits]
+        return pa.table(found, ["ingredient", "stand_in", "similarity", "merit"])
+
+    blocks = -(-vectors.count() // NAMES_PER_BLOCK) or 1
+    block = F.pmod(F.xxhash64("ingredient"), F.lit(blocks))
+    every_block = F.explode(F.expr(f"sequence(0L, {blocks - 1}L)"))
+    tile = ["own_block", "other_block"]
+    own, others = (
+        vectors.select("*", *place).toDF(*vectors.columns, *tile).groupBy(*tile)
+        for place in ((block, every_block), (every_block, block))
     )
+    schema = "ingredient string, stand_in string, similarity double, merit double"
+    pairs = own.cogroup(others).applyInArrow(compare, schema)
     best = top_rows(pairs, ["ingredient"], [F.desc("merit"), "stand_in"], k)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "stand_in", "similarity")))
     return best.groupBy("ingredient").agg(ranked.alias("nearest"))
+
+
+def _best_in_tile(own: pa.Table, others: pa.Table, k: int) -> list[np.ndarray]:
+    """Row, column, cosine and merit of the ``k`` best ``others`` for each of the ``own`` names."""
+    if not len(own) or not len(others):
+        return [np.empty(0, kind) for kind in (int, int, float, float)]
+    left, right = (as_matrix(side["vector"].combine_chunks()) for side in (own, others))
+    own_trust, trust = (_trust(side["recipes"].to_numpy()) for side in (own, others))
+    itself = pc.index_in(own["ingredient"], others["ingredient"]).fill_null(-1).to_numpy()
+    found = []
+    for start in range(0, len(own), _NAMES_AT_ONCE):
+        part = slice(start, start + _NAMES_AT_ONCE)
+        cosines = left[part] @ right.T
+        on_both_sides = np.flatnonzero(itself[part] >= 0)
+        cosines[on_both_sides, itself[part][on_both_sides]] = 0
+        merits = cosines * np.minimum(trust / own_trust[part, None], 1)
+        rows, columns = best_cells(merits, k)
+        alike = cosines[rows, columns] > 0
+        rows, columns = rows[alike], columns[alike]
+        found.append((start + rows, columns, cosines[rows, columns], merits[rows, columns]))
+    return [np.concatenate(values) for values in zip(*found)]

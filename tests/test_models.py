@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from stockpot.functions.answers import MEAL_TYPES
 from stockpot.models import factors, hashing, recommendations, text_models
 from stockpot.models.styles import cooking_styles
-from stockpot.models.vectors import ingredient_vectors
+from stockpot.models.vectors import _nearest, ingredient_vectors
 from stockpot.plans import models
 from stockpot.sources.tables import SCHEMAS, Tables
 from tests import brute_force
 from tests.support import assert_same_rows, at, data_set, frame, records, rows_of
 
 NAMED_RECIPE = "id int, names array<string>"
+NAMED_VECTOR = "ingredient string, recipes bigint, vector array<double>"
 
 
 def split_labels(tables, column: str, usable) -> tuple[list, dict]:
@@ -218,6 +219,29 @@ def test_a_rare_name_can_stand_in_for_another(spark):
     assert rows_of(nearest) == [("sudachi", "yuzu"), ("yuzu", "sudachi")]
 
 
+def test_stand_ins_are_the_nearest_of_a_large_vocabulary(spark):
+    rng, count = np.random.default_rng(8), 10_000
+    matrix, uses = rng.normal(size=(count, 24)), rng.integers(1, 40, count)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    names, trust = [f"name {n}" for n in range(count)], uses / (uses + 4)
+    vectors = frame(spark, list(zip(names, uses.tolist(), matrix.tolist())), NAMED_VECTOR)
+    found = dict(rows_of(_nearest(vectors, 5).select("ingredient", "nearest.stand_in")))
+    for n, name in enumerate(names):
+        merits = matrix @ matrix[n] * np.minimum(trust / trust[n], 1)
+        merits[n] = 0
+        assert found[name] == [names[other] for other in np.argpartition(-merits, range(5))[:5]]
+
+
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_stand_ins_are_alike_and_tie_by_name_in_blocks_of_any_size(spark, monkeypatch, block):
+    monkeypatch.setattr("stockpot.models.vectors.NAMES_PER_BLOCK", block)
+    rows = [(name, 2, [1.0, 0.0]) for name in "dcba"]
+    rows += [("opposite", 2, [-1.0, 0.0]), ("unrelated", 2, [0.0, 1.0])]
+    found = _nearest(frame(spark, rows, NAMED_VECTOR), 2).select("ingredient", "nearest.stand_in")
+    expected = [("a", ["b", "c"]), ("b", ["a", "c"]), ("c", ["a", "b"]), ("d", ["a", "b"])]
+    assert rows_of(found) == expected
+
+
 def test_recommendations_reach_the_long_tail(spark):
     pairs = [(user, 5 * (user // 4) + (user + n) % 5) for user in range(2400) for n in range(4)]
     lists = recommendations.recommend(frame(spark, pairs, "user_id bigint, id int"))
