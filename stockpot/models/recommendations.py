@@ -16,9 +16,6 @@ from stockpot.scratch import materialize
 USERS_PER_CIRCLE = 24
 CIRCLES_PER_USER = 3
 
-# A circle's favourites are this many times as many as a list holds.
-_CHOICE = 6
-
 
 def interests(checks: DataFrame, documents: DataFrame) -> DataFrame:
     """Each distinct ``user_id`` and recipe ``id`` that the user checked.
@@ -39,7 +36,7 @@ def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """``k`` recipes for each user of ``seen`` that others checked and the user did not.
 
     Implicit-feedback ALS tells which users are alike. Scoring every recipe for every user would be
-    a cross join, so a user is offered the favourites of their circles, however obscure those are
+    a cross join, so a user is offered every recipe of their circles, however obscure it is
     elsewhere, plus enough of the most popular recipes to fill the list. The score is the preference
     that ALS predicts plus the share of users who checked the recipe, in the circles or overall.
     """
@@ -48,7 +45,7 @@ def recommend(seen: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     users, recipes = factorize(seen, seed)
     overall_share = (F.col("users") / users.count()).alias("share")
     offers = (
-        _circle_favourites(users, seen, k, seed)
+        _circle_recipes(users, seen, seed)
         .unionByName(most_popular(seen, k).select("user_id", "id", overall_share))
         .groupBy("user_id", "id")
         .agg(F.max("share").alias("share"))
@@ -94,13 +91,14 @@ def evaluate_recommendations(lists: DataFrame, all_interests: DataFrame, k: int
     return Evaluation.of("hit rate", cases, F.zeroifnull("by_model"), F.zeroifnull("by_baseline"))
 
 
-def _circle_favourites(users: DataFrame, seen: DataFrame, k: int, seed: int) -> DataFrame:
-    """Pair each user with the recipes checked most by the users whose factors point their way."""
+def _circle_recipes(users: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
+    """Pair each user with all recipes checked by the users whose factors point their way.
+
+    A row of ``seen`` reaches only its user's circles, so the pairs grow in proportion to ``seen``.
+    """
     circles = direction_groups(
         users, "user_id", "user_factors", USERS_PER_CIRCLE, CIRCLES_PER_USER, seed
     )
     counts = seen.join(circles, "user_id").groupBy("group", "id").count()
-    most_checked = [F.desc("count"), F.xxhash64("group", "id")]
-    favourites = top_rows(counts, ["group"], most_checked, _CHOICE * k)
     share = (F.sum("count") / (USERS_PER_CIRCLE * CIRCLES_PER_USER)).alias("share")
-    return circles.join(favourites, "group").groupBy("user_id", "id").agg(share)
+    return circles.join(counts, "group").groupBy("user_id", "id").agg(share)

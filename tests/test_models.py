@@ -161,6 +161,15 @@ def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark):
     assert lists.where("user_id = 3").count() == 10
 
 
+def test_a_user_who_has_seen_a_circles_favourites_gets_its_other_recipes(spark):
+    favourites = [(user, id_) for user in range(24) for id_ in range(80)]
+    others = [(user, id_) for user in range(1, 24) for id_ in range(100, 110)]
+    popular_elsewhere = [(user, id_) for user in range(24, 48) for id_ in range(200, 220)]
+    seen = frame(spark, favourites + others + popular_elsewhere, "user_id bigint, id int")
+    lists = recommendations.recommend(seen)
+    assert rows_of(lists.where("user_id = 0"), "id") == [(id_,) for id_ in range(100, 110)]
+
+
 def test_a_hot_user_and_a_hot_recipe_are_fitted_in_bounded_shares(spark, monkeypatch):
     monkeypatch.setattr(factors, "ROWS_PER_ALIAS", 50)
     rng = random.Random(2)
