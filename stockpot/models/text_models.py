@@ -6,10 +6,9 @@ well a model does against the obvious guess.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.answers import MEAL_TYPES
 from stockpot.functions.text import field_text, tokens
+from stockpot.models.columns import UsedColumns
 from stockpot.models.evaluation import Evaluation
 from stockpot.models.hashing import word_hasher
 from stockpot.scratch import materialize
@@ -46,7 +46,7 @@ def predict_meal_types(documents: DataFrame, labels: DataFrame) -> DataFrame:
         scored = documents
     else:
         learner = LogisticRegression(family="multinomial", maxIter=60, tol=1e-5)
-        scored = _fit(learner, training, rows).transform(_describe(documents))
+        scored = _fit_and_score(learner, training, rows, documents)
         number, confidence = F.col("prediction"), F.array_max(vector_to_array("probability"))
     predicted = F.get(F.lit(list(MEAL_TYPES)), number.cast("int"))
     return materialize(
@@ -75,7 +75,7 @@ def predict_prep_times(documents: DataFrame, labels: DataFrame) -> DataFrame:
         scored, minutes = documents, F.exp(F.lit(lowest))
     else:
         learner = LinearRegression(solver="l-bfgs", maxIter=60, tol=1e-5)
-        scored = _fit(learner, training, rows).transform(_describe(documents))
+        scored = _fit_and_score(learner, training, rows, documents)
         minutes = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return materialize(scored.select("doc_key", minutes.alias("predicted_minutes")))
 
@@ -118,14 +118,27 @@ def _label_range(training: DataFrame) -> tuple[int, float | None, float | None]:
     return training.agg(F.count("*"), F.min("label"), F.max("label")).first()
 
 
-def _fit(learner: LogisticRegression | LinearRegression, training: DataFrame, rows: int):
-    steps, features = [], list(_MEASURES)
-    for field, weight in FIELD_WEIGHTS.items():
-        counts, bag = f"{field}_counts", f"{field}_bag"
-        hasher = word_hasher(training, field, counts)
-        weights = np.full(hasher.getNumFeatures(), weight)
-        steps += hasher, ElementwiseProduct(scalingVec=weights, inputCol=counts, outputCol=bag)
-        features.append(bag)
-    steps.append(VectorAssembler(inputCols=features, outputCol="features"))
+def _fit_and_score(
+    learner: LogisticRegression | LinearRegression,
+    training: DataFrame,
+    rows: int,
+    documents: DataFrame,
+) -> DataFrame:
+    hashers = [word_hasher(training, field, f"{field}_counts") for field in FIELD_WEIGHTS]
+    hashed, entries = PipelineModel(hashers).transform, _entries(hashers)
+    used = UsedColumns.of(hashed(training), entries)
     learner.setParams(regParam=_PENALTY / rows, standardization=False)
-    return PipelineModel([*steps, learner.fit(PipelineModel(steps).transform(training))])
+    model = learner.fit(materialize(used.vectors(hashed(training), entries, ["label"])))
+    return model.transform(used.vectors(hashed(_describe(documents)), entries, ["doc_key"]))
+
+
+def _entries(hashers: list[HashingTF]) -> Column:
+    """``indices`` and ``values`` of the measures, followed by each field's weighted counts."""
+    start = len(_MEASURES)
+    indices, values = [F.lit(list(range(start)))], [F.array(*_MEASURES)]
+    for hasher in hashers:
+        counts, weight = F.unwrap_udt(hasher.getOutputCol()), FIELD_WEIGHTS[hasher.getInputCol()]
+        indices.append(F.transform(counts["indices"], lambda index: index + start))
+        values.append(F.transform(counts["values"], lambda count: count * weight))
+        start += hasher.getNumFeatures()
+    return F.struct(F.concat(*indices).alias("indices"), F.concat(*values).alias("values"))
