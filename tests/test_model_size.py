@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import DenseMatrix
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.regression import LinearRegression
 
 from stockpot.models import text_models
 from stockpot.sources.tables import SCHEMAS
@@ -39,3 +40,10 @@ def test_meal_types_are_scored_with_dense_coefficients(spark, monkeypatch):
     predictions = rows_of(text_models.predict_meal_types(*labelled_dishes(spark)))
     assert isinstance(models[0].coefficientMatrix, DenseMatrix)
     assert len(predictions) == 10 and predictions[8][1] == "dinner"
+
+
+def test_prep_times_are_scored_with_dense_coefficients(spark, monkeypatch):
+    models = fitted_models(monkeypatch, LinearRegression)
+    predictions = rows_of(text_models.predict_prep_times(*labelled_dishes(spark)))
+    assert isinstance(models[0].coefficients, DenseVector)
+    assert len(predictions) == 10 and predictions[8][1] == predictions[1][1] > predictions[0][1]
