@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stockpot.operators.meetings import Meeting, Thinning
 from stockpot.operators.rows import top_rows, union_all
-from stockpot.operators.tiles import Columns, SharedElements, Tiles, best_cells
+from stockpot.operators.tiles import Columns, SharedElements, Tiles, best_cells, joined_up
 from stockpot.scratch import materialize, materialize_table
 
 # More than any list has elements, and small enough for its square to be exact in a double.
@@ -35,8 +35,6 @@ _LIST_LIMIT = 2.0**26
 # A term's weight is multiplied by this if pairs that share the term meet on another path.
 _ELSEWHERE = -1e100
 
-_ROWS_PER_RESULT = 65_536
-
 
 @dataclass(frozen=True)
 class Scoring:
@@ -132,7 +130,7 @@ class TermSets:
             return scoring.first(rows, [*alike, *scoring.traits], k).drop("rank") if k else rows
 
         meetings = self._meetings(scoring.contenders or contenders)
-        columns = [_plain_columns(rows) for rows in (self.left, self.right)]
+        columns = [plain_columns(rows) for rows in (self.left, self.right)]
         return union_all(_score_pairs(meeting, *columns, scoring, k) for meeting in meetings)
 
     def count_partners(self, key: Sequence[str]) -> DataFrame:
@@ -199,7 +197,8 @@ def gather(rows: DataFrame, key: Sequence[str], side: str, vocabulary: DataFrame
     )
 
 
-def _plain_columns(rows: DataFrame) -> list[str]:
+def plain_columns(rows: DataFrame) -> list[str]:
+    """The columns of one side that its pairs carry along."""
     return [name for name in rows.columns if not name.startswith(("left_", "right_"))]
 
 
@@ -211,7 +210,7 @@ def _score_pairs(
     def kernel(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         tiles = Tiles(left, right, in_task.ties)
         left, right = tiles.left.select(of_left), tiles.right.select(of_right)
-        for rows, partners, *numbers in _joined_up(_best_in_blocks(tiles, in_task, k)):
+        for rows, partners, *numbers in joined_up(_best_in_blocks(tiles, in_task, k)):
             values = [*left.take(rows).columns, *right.take(partners).columns, *numbers]
             yield pa.table(values, [*of_left, *of_right, "overlap", "score"])
 
@@ -245,19 +244,6 @@ def _best_in_blocks(tiles: Tiles, scoring: Scoring, k: int | None) -> Iterator[t
         yield kept[0] + rows.start, kept[1] + partners.start, overlap[kept], scores[kept]
 
 
-def _joined_up(parts: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
-    """Concatenate tuples of short arrays into a few of bounded length."""
-    waiting, rows = [], 0
-    for part in parts:
-        waiting.append(part)
-        rows += len(part[0])
-        if rows >= _ROWS_PER_RESULT:
-            yield [np.concatenate(arrays) for arrays in zip(*waiting)]
-            waiting, rows = [], 0
-    if rows:
-        yield [np.concatenate(arrays) for arrays in zip(*waiting)]
-
-
 def _count_pairs(meeting: Meeting, key: Sequence[str]) -> DataFrame:
     """For each left row of a meeting, the ``copies`` that count there."""
     if meeting.closing:

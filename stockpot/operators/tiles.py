@@ -21,6 +21,8 @@ _PAIRS_AT_ONCE = 131_072
 _DENSE_SHARE = 1 / 64
 _FEW_MATCHES = 4096
 
+ROWS_PER_RESULT = 65_536
+
 
 class Tiles:
     """Left and right rows with a ``tile`` column. Right rows are held in ``order``."""
@@ -157,6 +159,19 @@ def best_cells(
     return rows[order[ranks < k]], columns[order[ranks < k]]
 
 
+def joined_up(parts: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+    """Concatenate tuples of short arrays into a few of bounded length."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= ROWS_PER_RESULT:
+            yield [np.concatenate(arrays) for arrays in zip(*waiting)]
+            waiting, rows = [], 0
+    if rows:
+        yield [np.concatenate(arrays) for arrays in zip(*waiting)]
+
+
 def _owners(lists: pa.ChunkedArray) -> np.ndarray:
     """For each element of a list column, the number of its row."""
     return lists.combine_chunks().value_parent_indices().to_numpy()

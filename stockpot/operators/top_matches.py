@@ -9,11 +9,13 @@ Strategies and Optimizations", 1995).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators import bands
 from stockpot.operators.overlap import Scoring, TermSets
 from stockpot.scratch import materialize
 
@@ -26,6 +28,9 @@ SINGLE_WAVE_PAIRS_PER_ROW = 32_768
 FIRST_WAVE_PAIRS_PER_ROW = 4096
 WAVE_GROWTH = 64
 
+# A wave over bands returns about this many pairs per left row.
+BAND_WAVE_PAIRS_PER_ROW = 32
+
 
 def top_matches(sets: TermSets, key: str, scoring: Scoring, k: int, need: Column) -> DataFrame:
     """Rank the right rows that share a term with each left row, which ``key`` identifies.
@@ -33,14 +38,55 @@ def top_matches(sets: TermSets, key: str, scoring: Scoring, k: int, need: Column
     Returns the columns of :meth:`TermSets.pairs` and ``rank``, from 1 to ``k``. ``need`` is an
     expression over such a row: the overlap without which no partner can score as high.
     """
-    best = None
-    for wave in _waves(sets, scoring):
+    ends = _wave_ends(sets)
+    return _in_waves(sets, key, scoring, k, need, ends, lambda wave, share: wave.pairs(scoring, k))
+
+
+def top_products(
+    sets: TermSets, key: str, scoring: Scoring, k: int, resolution: float
+) -> DataFrame:
+    """A much faster :func:`top_matches` for scores that follow from the overlap alone.
+
+    The overlap is the sum of products of positive ``left_weights`` and ``right_weights``. Overlaps
+    that are more than ``resolution`` apart must score differently. Only ``left_need`` and
+    ``left_entries`` may narrow the join.
+    """
+    asked, held = bands.term_counts(sets)
+
+    def search(wave: TermSets, share: float) -> DataFrame:
+        return bands.best_pairs(wave, (asked, held * share), scoring, k, resolution)
+
+    growth = max(2, BAND_WAVE_PAIRS_PER_ROW // k)
+    ends = [growth * bands.RIGHT_BAND_TERMS / max(1, held)]
+    while ends[-1] < 1:
+        ends.append(ends[-1] * growth)
+    return _in_waves(sets, key, scoring, k, F.col("overlap") - resolution, ends[:-1], search)
+
+
+def _in_waves(
+    sets: TermSets,
+    key: str,
+    scoring: Scoring,
+    k: int,
+    need: Column,
+    ends: list[float],
+    search: Callable[[TermSets, float], DataFrame],
+) -> DataFrame:
+    """Deal every right row to exactly one wave, by a hash of its identity, and ``search`` each.
+
+    ``ends`` has the share of the right rows that is done after each wave but the last.
+    """
+    best, place = None, F.xxhash64(*scoring.ties) / 2.0**64 + 0.5
+    for start, end in zip([0.0, *ends], [*ends, 1.0]):
         if best is None:
-            found = wave.pairs(scoring, k)
+            first = replace(sets, right=sets.right.where(place <= end)) if ends else sets
+            found = search(first, end)
         else:
             left = _with_bars(sets.left, best.where(F.col("rank") == k), key, need)
-            found = replace(wave, left=left).pairs(scoring, k).where("nvl(score >= bar, true)")
-            found = found.drop("bar").unionByName(best.drop("rank"))
+            right = sets.right.where((place > start) & (place <= end))
+            found = search(replace(sets, left=left, right=right), end - start)
+            found = found.where("nvl(score >= bar, true)").drop("bar")
+            found = found.unionByName(best.drop("rank"))
         best = materialize(scoring.first(found, [key], k, F.desc("score")))
     return best
 
@@ -53,18 +99,12 @@ def _with_bars(left: DataFrame, last_listed: DataFrame, key: str, need: Column)
     return materialize(raised.drop("need"))
 
 
-def _waves(sets: TermSets, scoring: Scoring) -> list[TermSets]:
-    """Deal every right row to exactly one wave, by a hash of its identity."""
+def _wave_ends(sets: TermSets) -> list[float]:
     if sets.comparisons <= SINGLE_WAVE_PAIRS:
-        return [sets]
+        return []
     pairs_per_row = sets.comparisons / sets.left.count()
     if pairs_per_row <= SINGLE_WAVE_PAIRS_PER_ROW:
-        return [sets]
+        return []
     first_share = min(0.25, FIRST_WAVE_PAIRS_PER_ROW / pairs_per_row)
     early = math.ceil(math.log(1 / first_share, WAVE_GROWTH))
-    ends = [-1.0, *(first_share ** (1 - wave / early) for wave in range(early)), 1.0]
-    place = F.xxhash64(*scoring.ties) / 2.0**64 + 0.5
-    return [
-        replace(sets, right=sets.right.where((place > start) & (place <= end)))
-        for start, end in zip(ends, ends[1:])
-    ]
+    return [first_share ** (1 - wave / early) for wave in range(early)]

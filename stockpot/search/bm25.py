@@ -21,6 +21,9 @@ TIES = ("id", "doc_key")
 
 _SCORE_UNITS = 1e6
 
+# Totals that are further apart than this never have the same score.
+RESOLUTION = 1 / _SCORE_UNITS
+
 
 def idf(df: Column, n: Column) -> Column:
     """How rare a term is that ``df`` of ``n`` documents have. It is never negative."""
@@ -43,4 +46,4 @@ def to_score(total):
 
 def least_total() -> Column:
     """A total that every hit exceeds whose score is at least the row's ``score``."""
-    return F.col("score") - 1 / _SCORE_UNITS
+    return F.col("score") - RESOLUTION

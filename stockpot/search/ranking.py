@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.cards import NO_MATCH_NOTICE, reply_text
 from stockpot.operators.overlap import TermSets, entries_reaching
 from stockpot.operators.rows import top_rows
-from stockpot.operators.top_matches import top_matches
+from stockpot.operators.top_matches import top_matches, top_products
 from stockpot.scratch import materialize, materialize_table
 from stockpot.search import bm25
 from stockpot.search.index import SCORING, Searchable, SearchIndex, as_queries
@@ -96,7 +96,7 @@ def top_recipes(requests: DataFrame, index: SearchIndex, k: int = 5) -> DataFram
 
 def _rank_documents(sets: TermSets, index: Searchable, k: int) -> DataFrame:
     """Rank profiles, then their members. The best documents all belong to the best profiles."""
-    ranked = top_matches(sets, "query", SCORING, k, bm25.least_total())
+    ranked = top_products(sets, "query", SCORING, k, bm25.RESOLUTION)
     if k > 1:
         members = top_rows(index.members, ["profile"], bm25.TIES, k).select("profile", *bm25.TIES)
         documents = ranked.select("query", "profile", "score").join(materialize(members), "profile")

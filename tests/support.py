@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockpot.operators import meetings, top_matches
+from stockpot.operators import bands, meetings, top_matches
 from stockpot.plans import sql
 from stockpot.plans.workspace import Workspace
 from stockpot.sources.tables import SCHEMAS
@@ -80,9 +80,14 @@ def uncoalesced(spark: SparkSession):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@contextmanager
 def several_waves():
     """Make every search for best partners take more than one wave."""
-    return patch.multiple(top_matches, SINGLE_WAVE_PAIRS=0, SINGLE_WAVE_PAIRS_PER_ROW=0)
+    limits = {"SINGLE_WAVE_PAIRS": 0, "SINGLE_WAVE_PAIRS_PER_ROW": 0, "BAND_WAVE_PAIRS_PER_ROW": 0}
+    counts = (2 * bands.LEFT_BAND_TERMS, 3 * bands.RIGHT_BAND_TERMS)
+    with patch.multiple(top_matches, **limits), patch.object(bands, "term_counts") as term_counts:
+        term_counts.return_value = counts
+        yield
 
 
 @contextmanager
