@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.regression import LinearRegression
 
 from stockpot.models import text_models
+from stockpot.models.styles import cooking_styles
 from stockpot.sources.tables import SCHEMAS
 from tests.support import frame, rows_of
 
@@ -47,3 +49,10 @@ def test_prep_times_are_scored_with_dense_coefficients(spark, monkeypatch):
     predictions = rows_of(text_models.predict_prep_times(*labelled_dishes(spark)))
     assert isinstance(models[0].coefficients, DenseVector)
     assert len(predictions) == 10 and predictions[8][1] == predictions[1][1] > predictions[0][1]
+
+
+def test_style_centres_have_no_more_columns_than_there_are_names(spark, monkeypatch):
+    models = fitted_models(monkeypatch, KMeans)
+    recipes = [(n, [f"name {n}", f"staple {n % 3}"]) for n in range(30)]
+    assert cooking_styles(frame(spark, recipes, "id int, names array<string>")).count() == 30
+    assert len(models[0].clusterCenters()[0]) <= 33
