@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.cards import NO_MATCH_NOTICE, reply_text
 from stockpot.operators.overlap import TermSets, entries_reaching
-from stockpot.operators.rows import top_rows
+from stockpot.operators.rows import key_filter, top_rows
 from stockpot.operators.top_matches import top_matches, top_products
 from stockpot.scratch import materialize, materialize_table
 from stockpot.search import bm25
@@ -62,9 +62,11 @@ def answer_requests(
     """
     queries = as_queries(requests)
     index = index or SearchIndex.build(documents)
-    # Once stored, few winners are broadcast, and the catalog's texts need not be shuffled.
     best = materialize_table(_rank_documents(index.look_up(queries), index, 1), "winners")
     texts = documents.select("doc_key", "title", "ingredients", "instructions")
+    # Even where the winners are too many to broadcast, only their own texts are shuffled.
+    won = key_filter(best.select(F.xxhash64("doc_key").alias("won")).distinct())
+    texts = texts.join(won, F.xxhash64("doc_key") == F.col("won"), "left_semi")
     matched = queries.join(best.join(texts, "doc_key"), "query", "left")
     reply = reply_text(F.col("doc_key").isNotNull(), notice).alias("reply")
     return matched.select(*requests.columns, *HIT_COLUMNS, reply)
