@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from stockpot.chat.replies import reply_to_requests
-from stockpot.schemas import DOCUMENT, REQUEST
-from tests.support import at, frame, rows_of
+from stockpot.operators.meetings import Meeting
+from stockpot.schemas import CHAT_MESSAGE, DOCUMENT, REQUEST
+from stockpot.streaming import late_dialogs
+from tests.support import at, frame, rows_of, run_batches
 
 DOCUMENTS = [("doc:1", 1, "Omelette", ["egg", "salt"]), ("doc:2", 2, "Soup", ["leek", "salt"])]
 
@@ -21,3 +23,20 @@ def test_only_the_texts_of_winners_are_shuffled(spark, work, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin LeftSemi" in capsys.readouterr().out
+
+
+def test_streamed_replies_do_not_copy_the_catalog_for_each_term(spark, work, monkeypatch):
+    monkeypatch.delattr(Meeting, "first")
+    documents = frame(spark, DOCUMENTS, DOCUMENT)
+    work.index.catch_up(documents)
+    table = late_dialogs.reply_table(spark, work.path("replies"))
+    # These chat turns are made up for the test.
+    texts = ["/start", "leek, salt", "dinner", "30", "none"]
+    turns = [(n, 7, at(n), text) for n, text in enumerate(texts)]
+
+    def start(chat):
+        stores = (work.index, table, work.checkpoint)
+        return late_dialogs.reply_continuously(chat, lambda: documents, *stores)
+
+    run_batches(work, CHAT_MESSAGE, [turns], start)
+    assert rows_of(table.read(), "request_id", "id") == [(4, 2)]
