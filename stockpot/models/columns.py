@@ -19,43 +19,75 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 
+@dataclass(frozen=True)
+class Block:
+    """Neighbouring feature columns from ``start`` on, whose values count ``weight`` times.
+
+    ``entries`` is a struct of a row's ascending ``indices`` in the block, and their ``values``.
+    """
+
+    entries: Column
+    start: int = 0
+    weight: float = 1.0
+
+
 @dataclass(frozen=True)
 class UsedColumns:
     """The ascending ``numbers`` of the columns in use. There are no more than hashing allows.
 
-    In both methods, ``entries`` is a struct of a row's ascending ``indices`` and their ``values``.
+    In both methods, the ``blocks`` ascend and do not overlap.
     """
 
     numbers: np.ndarray
 
     @classmethod
-    def of(cls, training: DataFrame, entries: Column) -> UsedColumns:
+    def of(cls, training: DataFrame, blocks: Sequence[Block]) -> UsedColumns:
         """The columns in which any row of ``training`` has an entry."""
-        used = training.select(F.explode(entries["indices"])).distinct()
+        placed = (
+            F.struct(F.lit(block.start).alias("start"), block.entries["indices"].alias("indices"))
+            for block in blocks
+        )
+        used = (
+            training.select(F.inline(F.array(*placed)))
+            .select("start", F.explode("indices").alias("index"))
+            .selectExpr("start + index")
+            .distinct()
+        )
         return cls(np.sort(used.toArrow().column(0).to_numpy()))
 
-    def vectors(self, rows: DataFrame, entries: Column, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` of ``rows``, and ``features``, a vector of the used columns."""
+    def vectors(self, rows: DataFrame, blocks: Sequence[Block], keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of ``rows``, and ``features``, a vector of the used columns.
+
+        Blocks are moved and weighted a batch at a time. Spark would interpret a lambda per entry.
+        """
         numbers, vector = self.numbers, to_arrow_type(VectorUDT.sqlType())
+        layout = {f"block_{n}": (block.start, block.weight) for n, block in enumerate(blocks)}
 
         def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.full(numbers.max(initial=0) + 2, -1, np.int32)
             places[numbers] = np.arange(len(numbers))
+
+            def in_use(entries: pa.StructArray, start: int, weight: float) -> tuple:
+                indices, values = entries.field("indices"), entries.field("values").flatten()
+                place = places.take(indices.flatten().to_numpy() + start, mode="clip")
+                owners, used = indices.value_parent_indices().to_numpy(), place >= 0
+                return owners[used], place[used], values.to_numpy()[used] * weight
+
             for batch in batches:
-                indices, values = (batch["entries"].field(name) for name in ("indices", "values"))
-                place = places.take(indices.flatten().to_numpy(), mode="clip")
-                used = place >= 0
-                owners = indices.value_parent_indices().to_numpy()[used]
-                offsets = owners.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
+                found = (in_use(batch[name], *setting) for name, setting in layout.items())
+                owners, place, values = map(np.concatenate, zip(*found))
+                order = owners.argsort(kind="stable")
+                offsets = owners[order].searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
                 parts = (
                     np.zeros(len(batch), np.int8),
                     np.full(len(batch), len(numbers), np.int32),
-                    pa.ListArray.from_arrays(offsets, place[used]),
-                    pa.ListArray.from_arrays(offsets, values.flatten().filter(used)),
+                    pa.ListArray.from_arrays(offsets, place[order]),
+                    pa.ListArray.from_arrays(offsets, values[order]),
                 )
                 sparse = pa.StructArray.from_arrays(parts, [field.name for field in vector])
                 columns = [*batch.select(keep).columns, sparse.cast(vector)]
                 yield pa.record_batch(columns, [*keep, "features"])
 
         schema = StructType([*rows.select(*keep).schema, StructField("features", VectorUDT())])
-        return rows.select(*keep, entries.alias("entries")).mapInArrow(renumber, schema)
+        entries = (block.entries.alias(name) for name, block in zip(layout, blocks))
+        return rows.select(*keep, *entries).mapInArrow(renumber, schema)

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.models.columns import UsedColumns
+from stockpot.models.columns import Block, UsedColumns
 from stockpot.models.hashing import word_hasher
 from stockpot.operators.rows import join_skewed
 from stockpot.pantry.baskets import distinct_name_sets
@@ -31,8 +31,8 @@ def _assign(sets: DataFrame, styles: int, seed: int) -> DataFrame:
         return sets.withColumn("cluster", F.lit(0))
     counted = word_hasher(sets, "names", "counts").transform(sets.sortWithinPartitions("id"))
     units = materialize(Normalizer(inputCol="counts", outputCol="unit").transform(counted))
-    entries = F.unwrap_udt("unit")
-    vectors = materialize(UsedColumns.of(units, entries).vectors(units, entries, sets.columns))
+    blocks = [Block(F.unwrap_udt("unit"))]
+    vectors = materialize(UsedColumns.of(units, blocks).vectors(units, blocks, sets.columns))
     # Nearly all recipes are equally far apart, so spreading out the first centres gains nothing.
     learner = KMeans(k=styles, initMode="random", maxIter=40, seed=seed)
     # The block solver fails if there are fewer distinct recipes than styles.

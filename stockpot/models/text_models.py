@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.answers import MEAL_TYPES
 from stockpot.functions.text import field_text, tokens
-from stockpot.models.columns import UsedColumns
+from stockpot.models.columns import Block, UsedColumns
 from stockpot.models.evaluation import Evaluation
 from stockpot.models.hashing import word_hasher
 from stockpot.scratch import materialize
@@ -30,8 +30,8 @@ _PENALTY = 2.0
 # The estimate for every document while there is no label to learn from.
 DEFAULT_MINUTES = 30.0
 
-# A duration in the instructions, such as "25 minutes".
-_STATED_MINUTES = r"(?i)\b([0-9]{1,4}) ?min(?:ute)?s?\b"
+# A duration in the instructions, such as "25 minutes". A digit is cheaper to find than a boundary.
+_STATED_MINUTES = r"(?i)(?=[0-9])\b([0-9]{1,4}) ?min(?:ute)?s?\b"
 _MEASURES = ("log_stated_minutes", "states_minutes", "log_ingredient_words")
 
 
@@ -125,20 +125,21 @@ def _fit_and_score(
     documents: DataFrame,
 ) -> DataFrame:
     hashers = [word_hasher(training, field, f"{field}_counts") for field in FIELD_WEIGHTS]
-    hashed, entries = PipelineModel(hashers).transform, _entries(hashers)
-    used = UsedColumns.of(hashed(training), entries)
+    hashed, blocks = PipelineModel(hashers).transform, _blocks(hashers)
+    counted = materialize(hashed(training).drop(*FIELD_WEIGHTS))
+    used = UsedColumns.of(counted, blocks)
     learner.setParams(regParam=_PENALTY / rows, standardization=False)
-    model = learner.fit(materialize(used.vectors(hashed(training), entries, ["label"])))
-    return model.transform(used.vectors(hashed(_describe(documents)), entries, ["doc_key"]))
+    model = learner.fit(materialize(used.vectors(counted, blocks, ["label"])))
+    return model.transform(used.vectors(hashed(_describe(documents)), blocks, ["doc_key"]))
 
 
-def _entries(hashers: list[HashingTF]) -> Column:
-    """``indices`` and ``values`` of the measures, followed by each field's weighted counts."""
+def _blocks(hashers: list[HashingTF]) -> list[Block]:
+    """The measures, followed by each field's weighted counts."""
     start = len(_MEASURES)
-    indices, values = [F.lit(list(range(start)))], [F.array(*_MEASURES)]
+    indices, values = F.lit(list(range(start))), F.array(*_MEASURES)
+    blocks = [Block(F.struct(indices.alias("indices"), values.alias("values")))]
     for hasher in hashers:
         counts, weight = F.unwrap_udt(hasher.getOutputCol()), FIELD_WEIGHTS[hasher.getInputCol()]
-        indices.append(F.transform(counts["indices"], lambda index: index + start))
-        values.append(F.transform(counts["values"], lambda count: count * weight))
+        blocks.append(Block(counts, start, weight))
         start += hasher.getNumFeatures()
-    return F.struct(F.concat(*indices).alias("indices"), F.concat(*values).alias("values"))
+    return blocks

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from stockpot.models import text_models
+from stockpot.models.columns import Block, UsedColumns
 from stockpot.models.styles import cooking_styles
 from stockpot.sources.tables import SCHEMAS
 from tests.support import frame, rows_of
@@ -51,6 +54,37 @@ def test_prep_times_are_scored_with_dense_coefficients(spark, monkeypatch):
     assert len(predictions) == 10 and predictions[8][1] == predictions[1][1] > predictions[0][1]
 
 
+def test_prep_times_hash_rows_once_and_run_no_lambda_per_word(spark, monkeypatch, capsys):
+    hashed, transform, materialize = [], HashingTF.transform, text_models.materialize
+
+    def recording(self, rows):
+        hashed.append(self.getInputCol())
+        return transform(self, rows)
+
+    def explaining(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(HashingTF, "transform", recording)
+    monkeypatch.setattr(text_models, "materialize", explaining)
+    assert text_models.predict_prep_times(*labelled_dishes(spark)).count() == 10
+    # Once for the training rows, and once for the documents to score.
+    assert hashed == 2 * list(text_models.FIELD_WEIGHTS)
+    assert "transform(" not in capsys.readouterr().out
+
+
+def test_blocks_are_moved_weighted_and_reduced_to_the_used_columns(spark):
+    schema = "id int, indices array<int>, values array<double>"
+    rows = frame(spark, [(0, [0, 2], [1.0, 4.0]), (1, [], []), (2, [2, 3], [6.0, 8.0])], schema)
+    entries = F.struct("indices", "values")
+    blocks = [Block(entries), Block(entries, start=4, weight=0.5)]
+    used = UsedColumns.of(rows.where("id = 0"), blocks)
+    vectors = used.vectors(rows.coalesce(1), blocks, ["id"]).collect()
+    assert used.numbers.tolist() == [0, 2, 4, 6]
+    found = {number: features.toArray().tolist() for number, features in vectors}
+    assert found == {0: [1, 4, 0.5, 2], 1: [0, 0, 0, 0], 2: [0, 6, 0, 3]}
+
+
 def test_style_centres_have_no_more_columns_than_there_are_names(spark, monkeypatch):
     models = fitted_models(monkeypatch, KMeans)
     recipes = [(n, [f"name {n}", f"staple {n % 3}"]) for n in range(30)]
