@@ -58,15 +58,28 @@ def best_pairs(
 
     asked, held = counts
     cores = sets.left.sparkSession.sparkContext.defaultParallelism
-    # Right rows with the same terms and weights always tie, so only the first few can be listed.
-    contenders = scoring.first(sets.right, ["right_terms", "right_weights"], k).drop("rank")
-    right = _bands(contenders, held / RIGHT_BAND_TERMS)
-    idle_cores = cores / max(1, math.ceil(held / RIGHT_BAND_TERMS))
+    right = _right_bands(sets, held / RIGHT_BAND_TERMS, scoring, k)
+    idle_cores = cores // max(1, math.ceil(held / RIGHT_BAND_TERMS))
     left = _bands(sets.left, max(asked / LEFT_BAND_TERMS, min(idle_cores, asked / _TERMS_PER_TASK)))
     paired = left.toDF("left").crossJoin(right.toDF("right").hint("shuffle_replicate_nl"))
     return paired.mapInArrow(search, schema)
 
 
+def _right_bands(sets: TermSets, count: float, scoring: Scoring, k: int) -> DataFrame:
+    """The bands of the right rows, dealt anew unless ``sets.banded`` has those of the same rows."""
+    # Right rows with the same terms and weights always tie, so only the first few can be listed.
+    # The leading hash spares the sort nearly all comparisons of lists.
+    alike = ["right_terms", "right_weights"]
+    hashed = sets.right.withColumn("hash", F.xxhash64(*alike))
+    contenders = scoring.first(hashed, ["hash", *alike], k).drop("rank", "hash")
+    banded = [] if sets.banded is None else sets.banded
+    for rows, bands in banded:
+        if rows.sameSemantics(contenders):
+            return bands
+    banded.append((contenders, _bands(contenders, count)))
+    return banded[-1][1]
+
+
 def _bands(rows: DataFrame, count: float) -> DataFrame:
     """Deal ``rows`` evenly into bands, each stored as a single value in a partition of its own."""
 

@@ -88,11 +88,15 @@ class TermSets:
     Needs and gains must be true bounds, since large inputs are pruned with them. The only way to
     trade hits for speed is ``left_entries``: a pair must then share one of so many first terms of
     its left row, at any size.
+
+    The owner of a right side that many joins share can pass them all one list as ``banded``. A
+    search in bands then deals that side only once, and keeps it there.
     """
 
     left: DataFrame
     right: DataFrame
     within: Sequence[str] = ()
+    banded: list[tuple[DataFrame, DataFrame]] | None = None
 
     @classmethod
     def encode(

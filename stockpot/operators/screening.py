@@ -3,6 +3,9 @@
 Terms are visited rarest first, and each left row's k-th best overlap so far is its bar. A row skips
 the terms from which it cannot reach the bar. At the others, its pairs are screened with products
 rounded up to small integers, and only the few that pass are added up exactly.
+
+From a common term on, many rows have the same terms and weights: the same *tail*. Left rows with
+one tail are screened together, and of right rows with one tail only the first k can be listed.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ CELLS_AT_ONCE = 262_144
 # The most cells in a table of rounded products.
 TABLE_CELLS = 8_000_000
 
+# Longer tails are seldom equal, so they are not compared.
+_TAIL_TERMS = 6
+
 _RANKING = [("row", "ascending"), ("score", "descending"), ("partner", "ascending")]
 
 
@@ -45,11 +51,26 @@ class _Elements:
     def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _runs(self.ends[rows], self.sizes[rows])
 
+    def tails(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each element, the first one with the same tail, and how many such come before it."""
+        firsts, earlier = np.arange(len(self.rows)), np.zeros(len(self.rows), np.int32)
+        for length in range(1, _TAIL_TERMS + 1):
+            some = self.ends[self.sizes >= length] - length
+            keys = [self.weights[some], self.terms[some]]
+            if length > 1:
+                keys.append(firsts[some + 1])
+            order, places = np.lexsort(keys), np.arange(len(some))
+            differs = np.any([np.diff(key[order], prepend=0) != 0 for key in keys], axis=0)
+            some, starts = some[order], np.maximum.accumulate(places * differs)
+            firsts[some], earlier[some] = some[starts], places - starts
+        return firsts, earlier
+
 
 class Screening:
     """Finds the ``k`` best right rows of each left row. Among equal scores the first row wins.
 
-    An *entry* is an element of a left row. A pair belongs to the first entry that it shares.
+    An *entry* is an element of a left row, and a *posting* one of a right row. Both sides list
+    their terms in the same order. A pair belongs to the first entry that it shares.
     """
 
     def __init__(self, left: pa.Table, right: pa.Table, score: Callable, k: int, resolution: float):
@@ -61,8 +82,10 @@ class Screening:
         self._left = _Elements(left, "left", asked, np.isin(asked, held))
         self._right = _Elements(right, "right", held, np.isin(held, asked))
         self._term_count = len(encoded.dictionary)
-        self._holders = self._right.rows[self._right.terms.argsort()]
-        self._frequencies = np.bincount(self._right.terms, minlength=self._term_count)
+        postings = np.flatnonzero(self._right.tails()[1] < k)
+        self._postings = postings[self._right.terms[postings].argsort()]
+        self._frequencies = np.bincount(self._right.terms[postings], minlength=self._term_count)
+        self._tails = self._left.tails()[0]
         keys = self._left.rows * self._term_count + self._left.terms
         self._by_key = keys.argsort()
         self._keys = keys[self._by_key]
@@ -83,16 +106,17 @@ class Screening:
         for portion in _portions(frequencies[terms[rare]]):
             some = self._hopeful(rare[portion])
             owners, places = _runs(ends[terms[some]], frequencies[terms[some]])
-            some, partners = some[owners], self._holders[places]
+            some, partners = some[owners], self._right.rows[self._postings[places]]
             # Two long rows meet at many rare terms, and are added up at only the first.
             pairs = self._left.rows[some] * len(self._right.sizes) + partners
             first = np.unique(pairs, return_index=True)[1]
             self._settle(some[first], partners[first])
         entries, starts = entries[terms[entries].argsort()], askers.cumsum() - askers
-        for term in np.flatnonzero(common)[frequencies[common].argsort()]:
+        holders = np.bincount(self._right.terms, minlength=self._term_count)
+        for term in np.flatnonzero(common)[holders[common].argsort()]:
             some = self._hopeful(entries[starts[term] : starts[term] + askers[term]])
-            holders = self._holders[ends[term] - frequencies[term] : ends[term]]
-            for passed in joined_up(self._screen(some, holders)) if len(some) else ():
+            postings = self._postings[ends[term] - frequencies[term] : ends[term]]
+            for passed in joined_up(self._screen(some, postings)) if len(some) else ():
                 self._settle(*passed)
         found = np.isfinite(self._overlaps)
         overlaps = self._overlaps[found]
@@ -123,25 +147,23 @@ class Screening:
         """Rule out what cannot even tie with an overlap of so many ``steps``."""
         self._bars[rows] = np.fmax(self._bars[rows], steps - self._resolution / self._unit - 1)
 
-    def _screen(self, entries: np.ndarray, holders: np.ndarray) -> Iterator[tuple]:
+    def _screen(self, entries: np.ndarray, postings: np.ndarray) -> Iterator[tuple]:
         """The pairs of one term whose rounded sum, from the entry on, reaches the bar."""
-        left = self._left
-        entries = entries[np.lexsort((entries, entries - left.ends[left.rows[entries]]))]
-        rows = left.rows[entries]
-        lengths = left.ends[rows] - entries
-        later = _runs(left.ends[rows], lengths)[1]
-        kinds, lines = np.unique(self._kinds[later], return_inverse=True)
+        left, tails = self._left, self._tails
+        entries = entries[np.lexsort((tails[entries], entries - left.ends[left.rows[entries]]))]
+        rows, leads = left.rows[entries], np.diff(tails[entries], prepend=-1) != 0
+        tail_of, ends = leads.cumsum() - 1, left.ends[rows[leads]]
+        lengths = ends - entries[leads]
+        kinds, lines = np.unique(self._kinds[_runs(ends, lengths)[1]], return_inverse=True)
         starts, width = lengths.cumsum() - lengths, max(1, TABLE_CELLS // len(kinds))
-        for partners in np.split(holders, range(width, len(holders), width)):
-            table, height = self._products(kinds, partners), max(1, CELLS_AT_ONCE // len(partners))
-            for block in (slice(at, at + height) for at in range(0, len(entries), height)):
-                sums = table.take(lines[starts[block]], axis=0)
-                longer = (-lengths[block]).searchsorted(-np.arange(1, lengths[block.start]))
-                for step, count in enumerate(longer.tolist(), start=1):
-                    sums[:count] += table.take(lines[starts[block][:count] + step], axis=0)
-                live = np.flatnonzero(sums.max(axis=1) >= self._bars[rows[block]])
-                row, column = self._passing(sums[live], rows[block][live], lengths[block][live])
-                yield entries[block][live[row]], partners[column]
+        for group in np.split(postings, range(width, len(postings), width)):
+            table, partners = self._products(kinds, group), self._right.rows[group]
+            peaks = [sums.max(axis=1) for _, sums in _sums(table, lines, starts, lengths)]
+            live = np.flatnonzero(np.concatenate(peaks)[tail_of] >= self._bars[rows])
+            for block, sums in _sums(table, lines, starts[tail_of[live]], lengths[tail_of[live]]):
+                some = live[block]
+                row, column = self._passing(sums, rows[some], lengths[tail_of[some]])
+                yield entries[some[row]], partners[column]
 
     def _passing(self, sums: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> tuple:
         """Row and column of the ``sums``, each of up to ``lengths`` terms, that reach the bar."""
@@ -154,16 +176,17 @@ class Screening:
             passing = sums >= self._bars[rows, None]
         return np.divmod(np.flatnonzero(passing), width)
 
-    def _products(self, kinds: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """What each kind of entry adds with each partner, rounded up to whole steps."""
+    def _products(self, kinds: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        """What each kind of entry adds with each posting's tail, rounded up to whole steps."""
         terms, weights = np.divmod(kinds, len(self._weights))
-        columns, elements = self._right.of(partners)
+        row_ends = self._right.ends[self._right.rows[postings]]
+        columns, elements = _runs(row_ends, row_ends - postings)
         encoded = pa.array(self._right.terms[elements]).dictionary_encode()
         held, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         ends = terms.searchsorted(held, "right")
         matched, lines = _runs(ends[places], (ends - terms.searchsorted(held))[places])
         products = self._weights[weights][lines] * self._right.weights[elements[matched]]
-        table = np.zeros((len(kinds), len(partners)), self._steps)
+        table = np.zeros((len(kinds), len(postings)), self._steps)
         table[lines, columns[matched]] = np.ceil(products / self._unit)
         return table
 
@@ -194,6 +217,19 @@ class Screening:
         self._raise_bars(changed, self._overlaps[changed, -1] / self._unit)
 
 
+def _sums(
+    table: np.ndarray, lines: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Add up runs of the table's ``lines``, a block of runs at a time. The ``lengths`` descend."""
+    height = max(1, CELLS_AT_ONCE // table.shape[1])
+    for block in (slice(at, at + height) for at in range(0, len(starts), height)):
+        sums = table.take(lines[starts[block]], axis=0)
+        longer = (-lengths[block]).searchsorted(-np.arange(1, lengths[block.start]))
+        for step, count in enumerate(longer.tolist(), start=1):
+            sums[:count] += table.take(lines[starts[block][:count] + step], axis=0)
+        yield block, sums
+
+
 def _runs(ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position in the runs that stop before ``ends``: its run's number, and itself."""
     owners = np.arange(len(lengths)).repeat(lengths)

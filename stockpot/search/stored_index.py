@@ -15,6 +15,7 @@ rebuild. Indexing the catalog into a new folder merges many small segments into
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +93,11 @@ class StoredIndex:
             postings = materialize_table(profile_postings(documents, profile), "postings")
             terms = store("terms", _numbered_terms(postings, self._read("terms", segments)))
             numbered = postings.join(terms, ["field", "term"]).select(*_PROFILE, *_ENTRY)
+            # A profile's entries still lie together here, so tasks gather them before the shuffle.
+            profiles = store("profiles", _as_profiles(numbered))
+            entries = profiles.select(*_PROFILE, F.inline("entries"))
             # With the profile in the sort key, a very common term is spread over many files.
-            store("profiles", _as_profiles(store("postings", numbered.sort("number", "profile"))))
+            store("postings", entries.sort("number", "profile"))
 
     def look_up(self, queries: DataFrame) -> TermSets:
         """Like :meth:`SearchIndex.look_up`. The stored side is never grouped again as a whole."""
@@ -121,19 +125,32 @@ class StoredIndex:
         def saturation(entry: Column) -> Column:
             return bm25.saturation(entry.tf, entry.dl, avgdl(entry.field))
 
-        right = self._profiles_for(left, segments).withColumns(
+        reduced = self._reduced_profiles(left, segments)
+        profiles = self._read("profiles", segments) if reduced is None else reduced
+        right = profiles.withColumns(
             {
                 "right_terms": F.col("entries.number"),
                 "right_weights": F.transform("entries", saturation),
             }
         )
-        return TermSets(left, right.drop("entries"))
+        banded = self._banded(tuple(segments)) if reduced is None else None
+        return TermSets(left, right.drop("entries"), banded=banded)
 
-    def _profiles_for(self, left: DataFrame, segments: list[str]) -> DataFrame:
-        """The profiles, reduced to the terms that are asked for if those are few."""
+    def _banded(self, segments: tuple[str, ...]) -> list:
+        """Where searches keep the bands of all profiles, until a new segment changes weights."""
+        if segments not in self._kept:
+            self._kept.clear()
+        return self._kept.setdefault(segments, [])
+
+    @cached_property
+    def _kept(self) -> dict[tuple[str, ...], list]:
+        return {}
+
+    def _reduced_profiles(self, left: DataFrame, segments: list[str]) -> DataFrame | None:
+        """The profiles, reduced to the terms that are asked for, or None if those are many."""
         asked = left.select(F.explode("left_terms")).distinct().take(SCAN_FILTER_TERMS + 1)
         if len(asked) > SCAN_FILTER_TERMS:
-            return self._read("profiles", segments)
+            return None
         numbers = ", ".join(f"{number}L" for (number,) in asked) or "NULL"
         if len(asked) <= POSTINGS_TERMS:
             postings = self._read("postings", segments).where(f"number IN ({numbers})")

@@ -34,7 +34,8 @@ def labelled_dishes(spark) -> tuple:
         (f"doc:{n}", n, word, [word], f"{word} {minutes}min")
         for n, (word, _, minutes) in enumerate(dishes)
     ]
-    documents += [("doc:8", 8, "new stew", ["stew"], "stew it 90min"), ("doc:9", 9)]
+    # "new" and "for" hash to columns that no labelled word shares.
+    documents += [("doc:8", 8, "new stew", ["stew"], "stew for 90min"), ("doc:9", 9)]
     labels = [(f"doc:{n}", meal, minutes, False) for n, (_, meal, minutes) in enumerate(dishes)]
     tables = {"recipe_docs": documents, "recipe_labels": labels}
     return tuple(frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from stockpot.chat.replies import reply_to_requests
+from stockpot.operators import bands
 from stockpot.operators.meetings import Meeting
 from stockpot.schemas import CHAT_MESSAGE, DOCUMENT, REQUEST
+from stockpot.search import stored_index
 from stockpot.streaming import late_dialogs
 from tests.support import at, frame, rows_of, run_batches
 
@@ -40,3 +42,36 @@ def test_streamed_replies_do_not_copy_the_catalog_for_each_term(spark, work, mon
 
     run_batches(work, CHAT_MESSAGE, [turns], start)
     assert rows_of(table.read(), "request_id", "id") == [(4, 2)]
+
+
+def test_a_stream_deals_the_catalog_into_bands_again_only_once_it_grows(spark, work, monkeypatch):
+    dealt, deal = [], bands._bands
+
+    def recording(rows, count):
+        if "right_terms" in rows.columns:
+            dealt.append(rows.count())
+        return deal(rows, count)
+
+    monkeypatch.setattr(bands, "_bands", recording)
+    monkeypatch.setattr(stored_index, "SCAN_FILTER_TERMS", 0)
+    catalogs = iter([DOCUMENTS, DOCUMENTS, [*DOCUMENTS, ("doc:3", 3, "Leeks", ["leek"])]])
+    table = late_dialogs.reply_table(spark, work.path("replies"))
+    # These chat turns are made up for the test.
+    dialogs = [["/start", grocery, "dinner", "30", "none"] for grocery in ("leek", "egg", "leek")]
+    batches = [
+        [(n, 7, at(n), text) for n, text in enumerate(texts, start=10 * number)]
+        for number, texts in enumerate(dialogs)
+    ]
+
+    def indexed_catalog():
+        documents = frame(spark, next(catalogs), DOCUMENT)
+        work.index.catch_up(documents)
+        return documents
+
+    def start(chat):
+        stores = (work.index, table, work.checkpoint)
+        return late_dialogs.reply_continuously(chat, indexed_catalog, *stores)
+
+    run_batches(work, CHAT_MESSAGE, batches, start)
+    assert rows_of(table.read(), "request_id", "id") == [(4, 2), (14, 1), (24, 3)]
+    assert dealt == [2, 3]

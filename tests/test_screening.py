@@ -70,6 +70,20 @@ def test_a_very_long_row_does_not_overflow_its_sum():
     assert screened(left, right, 3) == best_of_all_pairs(left, right, 3)
 
 
+def test_rows_that_are_alike_from_a_common_term_on_are_not_all_paired(monkeypatch):
+    settled, settle = [], Screening._settle
+
+    def counting(self, entries, partners):
+        settled.append(len(partners))
+        settle(self, entries, partners)
+
+    monkeypatch.setattr(Screening, "_settle", counting)
+    right = [(n, [n + 2, 1, 0], [1.0, 1.0, 1.0]) for n in range(200)]
+    left = [(*row, 3) for row in right]
+    assert screened(left, right, 2) == best_of_all_pairs(left, right, 2)
+    assert sum(settled) <= 5 * len(left)
+
+
 @pytest.mark.parametrize("terms", [[], [2]])
 def test_bands_without_a_shared_term_have_no_pairs(terms):
     assert screened([(0, [1], [1.0], 1)], [(0, terms, [1.0] * len(terms))], 3) == []
